@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import literal
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key. Null keys are equal.
@@ -22,14 +24,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def evaluated_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that are computed once per row, however many filters use them.
+def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once per row, however many filters use it.
 
     Catalyst copies a projected expression into each predicate that it pushes down, but it pushes
     nothing through a generator's output.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def sums(*columns: str) -> list[Column]:
@@ -48,7 +49,8 @@ def days_between(rows: DataFrame, start: date | None, end: date | None, column:
 
 def site_list(spark: SparkSession, sites: Sequence[str]) -> DataFrame:
     """One row per site, for reports that must also list the sites without data."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(sites))).alias("site"))
+    listed = ", ".join(map(literal, sites))
+    return spark.range(1, numPartitions=1).selectExpr(f"explode(CAST(array({listed}) AS ARRAY<STRING>)) AS site")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,10 +17,15 @@ logger = logging.getLogger(__name__)
 
 
 def record_audit(
-    hourly: DataFrame, posteriors: DataFrame, warehouse: Warehouse, today: date, settings: Settings = DEFAULTS
+    hourly: DataFrame,
+    posteriors: DataFrame,
+    warehouse: Warehouse,
+    today: date,
+    settings: Settings = DEFAULTS,
+    also_for: Sequence[str] = (),
 ) -> list[tuple[str, str]]:
-    """Append both suites' verdicts for each site to the audit table. Returns the sites and suites that failed."""
-    with staged(audit_rows(hourly, posteriors, today, settings), "audit") as verdicts:
+    """Append the :func:`audit_rows` to the audit table, and return the sites and suites that failed."""
+    with staged(audit_rows(hourly, posteriors, today, settings, also_for), "audit") as verdicts:
         warehouse.audit.append(verdicts)
         failed = sorted((row.site, row.process) for row in verdicts.where("NOT success").collect())
     if failed:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from adtally.functions.frames import days_between
 from adtally.operators import marks
 from adtally.operators.events import select_clicks, select_conversions, select_prints
-from adtally.operators.facts import hourly_clicks, hourly_facts, site_activity
+from adtally.operators.facts import hourly_clicks, hourly_facts
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.scratch import staged
 from adtally.sources.tables import Table, scope_from
@@ -33,13 +33,19 @@ class Ingestion:
     campaigns: DataFrame | None
     settings: Settings = DEFAULTS
 
-    def backfill(self, log: DataFrame, start: date | None = None) -> None:
-        """Replace the facts with those of the log from ``start`` on, and mark each site at its held-back hour."""
+    def backfill(self, log: DataFrame, start: date | None = None) -> dict[str, int]:
+        """Replace the facts with those of the log from ``start`` on, and mark each site at its held-back hour.
+
+        Returns the number of prints that were available on each site.
+        """
         self._recover()
         log = days_between(log, start, None)
         with staged(self._count(log, log), "backfill") as counted:
+            available = dict.fromkeys(self.settings.sites, 0) | dict(counted.groupBy("site").sum("n_prints").collect())
+            logger.info("Backfilling %s with these prints per site: %s", self.facts.path, available)
             self.facts.write(marks.hold_back_open_hour(counted, self.settings.sites))
             self.marks.write(marks.newest_hours(counted, self.settings.sites))
+        return available
 
     def increment(self, log: DataFrame, today: date, earlier_clicks: bool = False) -> None:
         """Bring the facts up to date and record the hours that this added."""
@@ -81,9 +87,7 @@ def set_up_click_history(
 ) -> dict[str, int]:
     """Backfill the clicks-only facts, then take in what arrived meanwhile. Returns the prints found per site."""
     log = days_between(log, start, None)
-    available = {row.site: row.n_prints for row in site_activity(log, start, settings).collect()}
-    logger.info("Prints available per site: %s", available)
     ingestion = Ingestion(warehouse.click_facts, warehouse.click_marks, None, settings)
-    ingestion.backfill(log)
+    available = ingestion.backfill(log)
     ingestion.increment(log, today, earlier_clicks=True)
     return available

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import lookup, site_list
+from adtally.functions.frames import days_between, lookup, site_list
 from adtally.jobs.auditing import record_audit
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import artifacts
 from adtally.operators.estimation import creative_posteriors, line_item_defaults
-from adtally.operators.facts import recent_activity
+from adtally.operators.facts import site_activity
 from adtally.operators.rollups import creative_totals
 from adtally.schemas import RELEASE_KEY
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
@@ -57,7 +58,7 @@ def publish_parameters(
     writes the same facts and files.
     """
     version = version or today.isoformat()
-    active = tuple(sorted(row.site for row in recent_activity(log, today, settings).where("active").collect()))
+    active = active_sites(log, today, settings)
     logger.info("Active sites: %s", ", ".join(active) or "none")
     if active:
         ingestion = Ingestion(warehouse.facts, warehouse.marks, campaigns, replace(settings, sites=active))
@@ -65,21 +66,37 @@ def publish_parameters(
 
     hourly = warehouse.facts.read(scope_from(dict.fromkeys(active)))
     with staged(creative_posteriors(hourly, today, settings), "posteriors") as posteriors:
-        failed = tuple(record_audit(hourly, posteriors, warehouse, today, settings))
+        failed = tuple(record_audit(hourly, posteriors, warehouse, today, settings, also_for=active))
         if failed and strict:
             raise ChecksFailed(f"failed check suites: {failed}")
         trees = artifacts.nest_parameters(posteriors, line_item_defaults(creative_totals(hourly), settings))
-        activity = site_list(log.sparkSession, settings.sites).withColumn("active", F.col("site").isin(list(active)))
-        publish_documents(trees, activity, warehouse.artifacts, settings.artifact_name, version)
+        publish_documents(trees, active, warehouse.artifacts, version, settings)
 
     if active:
         ingestion.record_marks(recomputed)
     return Publication(version, active, failed)
 
 
-def publish_documents(trees: DataFrame, activity: DataFrame, store: ArtifactStore, name: str, version: str) -> None:
-    """Write the bidder's file for each site in ``activity``: its campaigns if it is active, else ``[{}]``."""
-    store.publish(name, activity.withColumn("version", F.lit(version)), artifacts.site_lines(trees, activity))
+def active_sites(log: DataFrame, today: date, settings: Settings = DEFAULTS) -> tuple[str, ...]:
+    """The sites with a valid print in the last ``lookback_days``.
+
+    One print settles it, so the earlier days are read only for the sites that have none today.
+    """
+    idle = settings.sites
+    for start, end in ((today, None), (today - timedelta(days=settings.lookback_days), today)):
+        if idle:
+            activity = site_activity(days_between(log, start, end), replace(settings, sites=idle))
+            idle = tuple(row.site for row in activity.where("NOT active").collect())
+    return tuple(site for site in settings.sites if site not in idle)
+
+
+def publish_documents(
+    trees: DataFrame, active: Sequence[str], store: ArtifactStore, version: str, settings: Settings = DEFAULTS
+) -> None:
+    """Write the bidder's file for each site: its campaigns if it is ``active``, else ``[{}]``."""
+    releases = site_list(trees.sparkSession, settings.sites).withColumn("version", F.lit(version))
+    idle = [site for site in settings.sites if site not in active]
+    store.publish(settings.artifact_name, releases, artifacts.site_lines(trees, active, idle))
 
 
 def promote(
@@ -102,8 +119,9 @@ def promote(
     readable = artifacts.parse_lines(lookup(lines, chosen, RELEASE_KEY, "inner")).where("readable")
     store.publish(target, promotions, readable)
 
-    written = artifacts.parse_lines(store.lines(target).join(promotions.select("version"), "version"))
-    if not _same_rows(readable.select("new_version", "campaign_id", "line_items"), written.select("version", "campaign_id", "line_items")):
+    written = artifacts.parse_lines(store.lines(target).join(promotions.select("version"), "version")).where("readable")
+    content = ("campaign_id", "line_items")
+    if not _same_rows(readable.select("new_version", *content), written.select("version", *content)):
         raise OSError(f"the promoted files of {target} differ from their source")
     return promotions
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import one_of
 from adtally.functions.frames import lookup
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import marks
@@ -52,7 +53,7 @@ class Revision:
     def update_facts(self, log: DataFrame) -> str:
         """Absorb each site's log from the day of its mark on, or all of it at first. Returns the scope read."""
         self.warehouse.marks.recover()
-        listed = self.warehouse.marks.read().where(F.col("site").isin(*self.settings.sites))
+        listed = self.warehouse.marks.read().where(one_of("site", self.settings.sites))
         first_days: dict[str, date | None] = dict.fromkeys(self.settings.sites)
         for site, mark in marks.latest_marks(listed).dropna().collect():
             first_days[site] = date.fromisoformat(mark[:10]) - timedelta(days=self.refiled_days)

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import one_of
 from adtally.functions.clock import hour_number
 from adtally.functions.frames import sums
 from adtally.operators.rollups import plausible
@@ -113,7 +114,7 @@ def _measure(creatives: DataFrame, factors: Mapping[str, np.ndarray]) -> dict[st
                 yield pd.DataFrame({"site": site, "position": np.arange(len(values)), "value": values})
 
     totals = (
-        creatives.where(F.col("site").isin(*factors))
+        creatives.where(one_of("site", factors))
         .select("site", "prints", "clicks")
         .mapInPandas(partial_sums, "site STRING, position BIGINT, value DOUBLE")
         .groupBy("site", "position")

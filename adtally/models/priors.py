@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import one_of
 from adtally.functions.frames import sums
 from adtally.functions.gamma import log_rising, log_rising_curvature, log_rising_slope
 from adtally.operators.estimation import eligible_creatives
@@ -74,7 +75,7 @@ def fit_site_priors(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def _histograms(hourly: DataFrame, settings: Settings) -> DataFrame:
     """How many creatives have each count ``n`` in each ``part``; the part that is subtracted weighs negatively."""
-    listed = hourly.where(F.col("site").isin(*settings.sites))
+    listed = hourly.where(one_of("site", settings.sites))
     totals = listed.groupBy(*CREATIVE_KEY).agg(*sums("n_prints", "n_clicks"))
     parts = "stack(3, 'a', n_clicks, 1, 'b', n_prints - n_clicks, 1, 'ab', n_prints, -1) AS (part, n, weight)"
     usable = plausible(eligible_creatives(totals, settings.minimum_prints))
@@ -94,7 +95,11 @@ def _next_points(trial: _Trial) -> np.ndarray:
     moves = [axes @ (axes.T @ trial.gradient / (np.abs(curvatures) + 1e-12))]
     moves += [line * (line @ trial.gradient) / (abs(line @ trial.hessian @ line) + 1e-12) for line in _DIRECTIONS]
     moves = [move * _LONGEST_STEP / max(_LONGEST_STEP, np.abs(move).max()) for move in moves]
-    return trial.point * np.exp([np.zeros(2), *(size * move for move in moves for size in _STEP_SIZES)])
+    steps = np.array([size * move for move in moves for size in _STEP_SIZES])
+    # Clipping one parameter would shift the mean off the likelihood's narrow ridge, so a step is shortened instead.
+    lowest, highest = (np.log(bound / trial.point) for bound in PARAMETER_RANGE)
+    room = np.divide(np.clip(steps, lowest, highest), steps, out=np.ones_like(steps), where=steps != 0)
+    return np.vstack([trial.point, trial.point * np.exp(steps * room.min(axis=1, keepdims=True))])
 
 
 def _best_trials(histograms: DataFrame, proposals: Mapping[str, np.ndarray]) -> dict[str, _Trial]:

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import one_of
 from adtally.functions.frames import days_between, lookup, sums
 from adtally.operators.attribution import clicked_within, with_click_delay
 from adtally.operators.events import select_clicks, select_prints
@@ -135,7 +136,7 @@ def predict_conversion_rates(hourly: DataFrame, split: date, settings: Settings
 
 def _split_totals(hourly: DataFrame, split: date, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Each creative's counts before the split day, and from it on."""
-    listed = hourly.where(F.col("site").isin(*settings.sites))
+    listed = hourly.where(one_of("site", settings.sites))
     before, after = (days_between(listed, *days).groupBy(*CREATIVE_KEY) for days in ((None, split), (split, None)))
     return before.agg(*sums(*COUNTS)), after.agg(*sums(*COUNTS))
 

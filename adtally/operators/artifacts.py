@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import lookup, sums
+from adtally.functions.frames import lookup, site_list, sums
+from adtally.functions.literals import all_present, one_of
 from adtally.functions.payload import with_json
 from adtally.schemas import CAMPAIGN_TREE, IDS, LINE_ITEM_KEY, RELEASE_KEY
 
@@ -53,12 +54,11 @@ def flatten_parameters(trees: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def site_lines(trees: DataFrame, activity: DataFrame) -> DataFrame:
-    """What each site in ``activity`` publishes: a line per campaign if it is active, else the idle line."""
-    published = trees.join(F.broadcast(activity.where("active").select("site")), "site")
-    return published.selectExpr("site", "campaign_id", "to_json(struct(campaign_id, line_items)) AS body").unionByName(
-        activity.where("NOT active").select("site", F.lit(IDLE_LINE).alias("body")), allowMissingColumns=True
-    )
+def site_lines(trees: DataFrame, active: Sequence[str], idle: Sequence[str]) -> DataFrame:
+    """What is published: a line per campaign for the ``active`` sites, and the idle line for the ``idle`` ones."""
+    campaigns = trees.where(one_of("site", active)).withColumn("body", F.expr("to_json(struct(campaign_id, line_items))"))
+    placeholders = site_list(trees.sparkSession, idle).withColumn("body", F.lit(IDLE_LINE))
+    return campaigns.drop("line_items").unionByName(placeholders, allowMissingColumns=True)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -155,7 +155,7 @@ def release_changes(lines: DataFrame) -> DataFrame:
         .distinct()
         .withColumns({"own": F.when(F.row_number().over(in_time) > 1, release), "next": F.lead(release).over(in_time)})
     )
-    entries = creative_entries(lines).dropna(subset=IDS).where("alpha > 0 AND beta > 0")
+    entries = creative_entries(lines).where(f"{all_present(IDS)} AND alpha > 0 AND beta > 0")
     return (
         lookup(entries, succession, RELEASE_KEY, "inner")
         .selectExpr(

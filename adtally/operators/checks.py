@@ -10,16 +10,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 from adtally.functions.frames import lookup, sums
+from adtally.functions.literals import literal, one_of
 
 VERDICT_COLUMNS = ("check_type", "column_name", "element_count", "unexpected_count", "unexpected_percent", "success")
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Check:
     """One expectation about a table. Build it with the functions below.
 
@@ -27,14 +28,14 @@ class Check:
         check_type: The kind of check.
         column_name: What it is about; with ``check_type`` it names the check in reports.
         needs: The columns, dotted if nested, that must be present, each with the class of its type.
-        fails: True on the rows that break the check. Null passes.
+        fails: A SQL predicate that is true on the rows that break the check. Null passes.
         is_key: Whether the needed columns must together be unique.
     """
 
     check_type: str
     column_name: str
     needs: Mapping[str, type[DataType]]
-    fails: Column | None = None
+    fails: str = "false"
     is_key: bool = False
 
     def fits(self, schema: StructType) -> bool:
@@ -54,30 +55,30 @@ def has_type(column: str, data_type: type[DataType]) -> Check:
 
 def not_null(column: str) -> Check:
     """No value is null."""
-    return Check("not_null", column, {column: DataType}, F.isnull(column))
+    return Check("not_null", column, {column: DataType}, f"{column} IS NULL")
 
 
 def in_set(column: str, values: Sequence[str] | Sequence[float]) -> Check:
     """Every non-null value is one of ``values``."""
     data_type = StringType if all(isinstance(value, str) for value in values) else NumericType
-    return Check("in_set", column, {column: data_type}, ~F.col(column).isin(*values))
+    return Check("in_set", column, {column: data_type}, f"NOT {one_of(column, values)}")
 
 
 def between(column: str, low: float | None = None, high: float | None = None) -> Check:
     """Every non-null value lies within the inclusive bounds that are given."""
-    value = F.col(column)
-    return Check("between", column, {column: NumericType}, (value < low) | (value > high) | F.isnan(value))
+    outside = f"{column} < {literal(low)} OR {column} > {literal(high)} OR isnan({column})"
+    return Check("between", column, {column: NumericType}, outside)
 
 
 def at_most(column: str, limit: str) -> Check:
     """No value exceeds that of column ``limit``. Two nulls pass, and a single one fails."""
-    in_order = F.expr(f"coalesce({column} <= {limit}, {column} <=> {limit})")
-    return Check(f"at_most_{limit.removeprefix('n_')}", column, {column: NumericType, limit: NumericType}, ~in_order)
+    exceeds = f"NOT coalesce({column} <= {limit}, {column} <=> {limit})"
+    return Check(f"at_most_{limit.removeprefix('n_')}", column, {column: NumericType, limit: NumericType}, exceeds)
 
 
 def matches(column: str, pattern: str) -> Check:
     """Every non-null value contains a match of the Java regular expression."""
-    return Check("regex", column, {column: StringType}, ~F.col(column).rlike(pattern))
+    return Check("regex", column, {column: StringType}, f"{column} NOT RLIKE {literal(pattern)}")
 
 
 def unique(columns: Sequence[str], name: str = "key") -> Check:
@@ -85,29 +86,37 @@ def unique(columns: Sequence[str], name: str = "key") -> Check:
     return Check("unique", name, dict.fromkeys(columns, DataType), is_key=True)
 
 
-def run_checks(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
-    """One verdict per check and group of ``by``, with the ``VERDICT_COLUMNS`` and figures on null values."""
-    rows = rows.withColumns({column: F.lit(None).cast("string") for column in by if column not in rows.columns})
-    key_checks = [check for check in checks if check.is_key and check.fits(rows.schema)]
-    row_checks = [check for check in checks if check not in key_checks]
+def run_checks(
+    rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (), also_for: DataFrame | None = None
+) -> DataFrame:
+    """One verdict per check and group of ``by``, with the ``VERDICT_COLUMNS`` and figures on null values.
+
+    The groups listed in ``also_for`` get their verdicts even if they have no rows.
+    """
+    schema = rows.schema
+    absent = {column: F.expr("string(NULL)") for column in by if column not in schema.names}
+    rows = rows.withColumns({**absent, "is_element": F.lit(True)})
+    if also_for is not None:
+        rows = rows.unionByName(also_for, allowMissingColumns=True)
+    key_checks = [check for check in checks if check.is_key and check.fits(schema)]
     counts = [_count_repeats(rows, check, by) for check in key_checks]
-    if row_checks:
-        counts.append(_count_failures(rows, row_checks, by))
+    if row_checks := [check for check in checks if check not in key_checks]:
+        counts.append(_count_failures(rows, schema, row_checks, by))
     return reduce(DataFrame.unionByName, counts).selectExpr(
-        "*",
+        "* EXCEPT (fits)",
         "try_divide(100 * missing_count, element_count) AS missing_percent",
         "try_divide(100 * unexpected_count, element_count) AS unexpected_percent",
         "try_divide(100 * unexpected_count, element_count - missing_count) AS unexpected_percent_nonmissing",
         "unexpected_count = 0 AND fits AS success",
-    ).drop("fits")
+    )
 
 
 def with_examples(verdicts: DataFrame, rows: DataFrame, checks: Sequence[Check], limit: int = 20) -> DataFrame:
     """Add to ungrouped ``verdicts`` the ``examples``: each check's smallest distinct failing values, as text."""
     offenders = [
-        F.when(check.fails, F.struct(*_labels(check), F.col(check.column_name).cast("string").alias("value")))
+        F.expr(f"IF({check.fails}, struct({_labels(check)}, string({check.column_name}) AS value), NULL)")
         for check in checks
-        if check.fails is not None and check.fits(rows.schema)
+        if check.fits(rows.schema) and not check.is_key
     ]
     no_examples = F.expr("CAST(array() AS ARRAY<STRING>)")
     if not offenders:
@@ -134,9 +143,9 @@ def with_reasons(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
         if check.is_key and check.fits(rows.schema):
             keys = _key_within(check, by)
             repeated = rows.groupBy(*keys).agg(F.expr(f"count(*) > 1 AS repeated_{position}"))
-            fails = F.col(f"repeated_{position}")
+            fails = f"repeated_{position}"
             flagged = lookup(flagged, repeated.where(fails), keys)
-        reasons.append(F.when(fails, _reason(check)))
+        reasons.append(F.when(F.expr(fails), _reason(check)))
     return flagged.select(*rows.columns, F.array_compact(F.array(*reasons)).alias("reasons"))
 
 
@@ -155,43 +164,42 @@ def summarize(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def _count_failures(rows: DataFrame, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
-    def verdict(check: Check) -> Column:
-        is_present = _type_at(rows.schema, check.column_name) is not None
-        return F.struct(
-            *_labels(check),
-            F.expr("count(*) AS element_count"),
-            F.expr(f"count_if({f'{check.column_name} IS NULL' if is_present else 'true'}) AS missing_count"),
-            F.count_if(_failure(check, rows.schema)).alias("unexpected_count"),
-            F.expr(f"{check.fits(rows.schema)} AS fits"),
-        )
+def _count_failures(rows: DataFrame, schema: StructType, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
+    def verdict(check: Check) -> str:
+        is_missing = "true" if _type_at(schema, check.column_name) is None else f"{check.column_name} IS NULL"
+        return f"""struct(
+            {_labels(check)},
+            count(is_element) AS element_count,
+            count_if(is_element AND {is_missing}) AS missing_count,
+            count_if(is_element AND ({_failure(check, schema)})) AS unexpected_count,
+            {check.fits(schema)} AS fits
+        )"""
 
-    return rows.groupBy(*by).agg(F.array(*map(verdict, checks)).alias("verdicts")).select(*by, F.inline("verdicts"))
+    verdicts = F.expr(f"array({', '.join(map(verdict, checks))}) AS verdicts")
+    return rows.groupBy(*by).agg(verdicts).selectExpr(*by, "inline(verdicts)")
 
 
 def _count_repeats(rows: DataFrame, check: Check, by: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*_key_within(check, by))
-        .agg(F.expr("count(*) AS element_count"), F.expr("IF(count(*) > 1, count(*), 0) AS unexpected_count"))
+        .agg(F.expr("count(is_element) AS element_count"))
+        .withColumn("unexpected_count", F.expr("nullif(element_count, 1)"))
         .groupBy(*by)
         .agg(*sums("element_count", "unexpected_count"))
-        .select(*by, *_labels(check), "element_count", F.expr("0L AS missing_count"), "unexpected_count")
-        .withColumn("fits", F.lit(True))
+        .selectExpr("*", f"inline(array(struct({_labels(check)}, 0L AS missing_count, true AS fits)))")
     )
 
 
-def _failure(check: Check, schema: StructType) -> Column:
-    if not check.fits(schema):
-        return F.lit(True)
-    return F.lit(False) if check.fails is None else check.fails
+def _failure(check: Check, schema: StructType) -> str:
+    return check.fails if check.fits(schema) else "true"
 
 
 def _key_within(check: Check, by: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*by, *check.needs]))
 
 
-def _labels(check: Check) -> tuple[Column, Column]:
-    return F.lit(check.check_type).alias("check_type"), F.lit(check.column_name).alias("column_name")
+def _labels(check: Check) -> str:
+    return f"{literal(check.check_type)} AS check_type, {literal(check.column_name)} AS column_name"
 
 
 def _reason(check: Check) -> str:

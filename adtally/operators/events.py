@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import literal, one_of
 from adtally.functions.clock import event_time, local_hour
 from adtally.functions.frames import evaluated_once
 from adtally.functions.payload import integer_id, scalar_text, with_json
@@ -35,11 +36,9 @@ def with_agent(log: DataFrame, robot_words: Sequence[str] = DEFAULTS.robot_words
 
     Substring searches are about four times faster here than one regular expression with alternatives.
     """
-    found = (F.when(F.contains("lower_agent", word), word) for word in map(F.lit, robot_words))
-    return (
-        evaluated_once(log, lower_agent=F.lower("device.user_agent"))
-        .withColumns({"user_agent": F.col("device.user_agent"), "robot_word": F.coalesce(*found, F.lit(None))})
-        .drop("lower_agent")
+    found = "".join(f"IF(contains(lower_agent, {word}), {word}, NULL), " for word in map(literal, robot_words))
+    return evaluated_once(log, "lower_agent", F.expr("lower(device.user_agent)")).selectExpr(
+        "* EXCEPT (lower_agent)", "device.user_agent", f"coalesce({found}string(NULL)) AS robot_word"
     )
 
 
@@ -50,7 +49,7 @@ def drop_bots(log: DataFrame, robot_words: Sequence[str] = DEFAULTS.robot_words)
 
 def with_event_time(log: DataFrame, utc_offset_hours: int = DEFAULTS.utc_offset_hours) -> DataFrame:
     """Add the instant ``ts`` and its local ``hour``. ``ds`` stays the day that the row is filed under."""
-    timed = evaluated_once(log, ts=event_time("server_timestamp"))
+    timed = evaluated_once(log, "ts", event_time("server_timestamp"))
     return timed.withColumn("hour", local_hour("ts", utc_offset_hours))
 
 
@@ -68,19 +67,19 @@ def parse_log(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def human_events(log: DataFrame, events: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """The parsed rows of the given events that people caused on the chosen sites."""
-    return parse_log(_on_sites(log, settings).where(F.col("event").isin(*events)), settings).where(IS_HUMAN)
+    return parse_log(_on_sites(log, settings).where(one_of("event", events)), settings).where(IS_HUMAN)
 
 
 def select_prints(log: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """The valid programmatic impressions seen by people, with any ``extra`` columns of :func:`parse_log`."""
     prints = human_events(log, [PRINT_EVENT], settings).where(f"{IS_TIMED} AND {IS_COUNTED_PRINT}")
-    return prints.select(*PRINT_COLUMNS, *extra)
+    return prints.selectExpr(*PRINT_COLUMNS, *extra)
 
 
 def select_clicks(log: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """The programmatic clicks made by people, with any ``extra`` columns of :func:`parse_log`."""
     clicks = human_events(log, [CLICK_EVENT], settings).where(f"{IS_TIMED} AND {IS_COUNTED_CLICK}")
-    return clicks.select(*CLICK_COLUMNS, *extra)
+    return clicks.selectExpr(*CLICK_COLUMNS, *extra)
 
 
 def order_events(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -89,26 +88,24 @@ def order_events(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     Orders are reported by a server, so no agent or source test applies. The list is read as text
     because one entry of an unexpected shape would otherwise void all the others.
     """
-    orders = _on_sites(log, settings).where(F.col("path") == CONVERSION_PATH)
+    orders = _on_sites(log, settings).where(f"path = '{CONVERSION_PATH}'")
     timed = with_event_time(orders, settings.utc_offset_hours).where(IS_TIMED)
     checked = with_json(timed, "payload", "event_data", "STRUCT<>")
     nested = F.from_json("event_data", "conversion STRUCT<order_id: STRING>, events ARRAY<STRING>")
-    return evaluated_once(checked, nested=F.when(F.isnotnull("payload"), nested)).select(
-        *timed.columns,
-        scalar_text("nested", "conversion.order_id", "event_data").alias("order_id"),
-        F.expr("nested.events AS touches"),
-    )
+    fields = {"order_id": scalar_text("nested", "conversion.order_id", "event_data"), "touches": F.col("nested.events")}
+    parsed = evaluated_once(checked, "nested", F.when(F.isnotnull("payload"), nested))
+    return parsed.withColumns(fields).drop("payload", "nested")
 
 
 def with_touched_ad(orders: DataFrame, touch: Column) -> DataFrame:
     """Add the three ids of ``touch``, one entry of an order's ``touches``."""
-    entries = evaluated_once(orders, entry=F.from_json(touch, f"event_data {_texts(*IDS)}"))
+    entries = evaluated_once(orders, "entry", F.from_json(touch, f"event_data {_texts(*IDS)}"))
     return entries.withColumns({field: integer_id(f"entry.event_data.{field}") for field in IDS}).drop("entry")
 
 
 def select_conversions(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The orders, each credited to the first ad that it lists."""
-    return with_touched_ad(order_events(log, settings), F.get("touches", 0)).select(*CONVERSION_COLUMNS)
+    return with_touched_ad(order_events(log, settings), F.get("touches", 0)).selectExpr(*CONVERSION_COLUMNS)
 
 
 def select_prints_and_clicks(log: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +125,7 @@ def select_events(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def _on_sites(log: DataFrame, settings: Settings) -> DataFrame:
-    return log.where(F.col("site").isin(*settings.sites))
+    return log.where(one_of("site", settings.sites))
 
 
 def _texts(*fields: str) -> str:

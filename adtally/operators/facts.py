@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import all_present
 from adtally.functions.frames import days_between, lookup, site_list, sums
 from adtally.functions.payload import scalar_text, with_json
 from adtally.operators.attribution import attribute_clicks
@@ -72,7 +73,7 @@ def daily_counts_fast(
     Clicks count on their own day and by their own ids, repeats included, so they can exceed the
     prints. Clicks that lack an id belong to no creative.
     """
-    has_ids = " AND ".join(f"{column} IS NOT NULL" for column in IDS)
+    has_ids = all_present(IDS)
     return (
         human_events(days_between(log, start, end), [PRINT_EVENT, CLICK_EVENT], settings)
         .groupBy("ds", *CREATIVE_KEY)
@@ -84,9 +85,9 @@ def daily_counts_fast(
     )
 
 
-def site_activity(log: DataFrame, since: date | None, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per site with its valid prints filed from ``since`` on. A site with any is ``active``."""
-    prints = human_events(days_between(log, since, None), [PRINT_EVENT], settings).where(IS_COUNTED_PRINT)
+def site_activity(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """One row per site with its logged valid prints, whatever their timestamps. A site with any is ``active``."""
+    prints = human_events(log, [PRINT_EVENT], settings).where(IS_COUNTED_PRINT)
     return (
         prints.selectExpr("site", "1 AS n_prints")
         .unionByName(site_list(log.sparkSession, settings.sites), allowMissingColumns=True)
@@ -94,8 +95,3 @@ def site_activity(log: DataFrame, since: date | None, settings: Settings = DEFAU
         .agg(*sums("n_prints"))
         .withColumn("active", F.expr("n_prints > 0"))
     )
-
-
-def recent_activity(log: DataFrame, today: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """The gate of the production run: :func:`site_activity` from ``lookback_days`` before today on."""
-    return site_activity(log, today - timedelta(days=settings.lookback_days), settings)

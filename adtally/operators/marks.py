@@ -12,6 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import one_of
 from adtally.functions.clock import DAY_SECONDS, day_of_hour, hour_label, hour_number, hour_start, labelled_hour
 from adtally.functions.frames import site_list
 from adtally.settings import DEFAULTS, SITES, Settings
@@ -93,7 +94,7 @@ def rewind_marks(marks: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
 
 
 def _on(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
-    return rows.where(F.col("site").isin(*sites))
+    return rows.where(one_of("site", sites))
 
 
 def _latest(rows: DataFrame, number: Column) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import all_present
 from adtally.functions.clock import hour_of_day
 from adtally.functions.frames import lookup, sums
 from adtally.operators.attribution import with_click_count
@@ -64,7 +65,7 @@ def reconcile(recounted: DataFrame, legacy: DataFrame) -> DataFrame:
 def compare_ctr(reconciled: DataFrame) -> DataFrame:
     """Each creative's click rate on both sides, over the complete hourly keys that both have."""
     return (
-        reconciled.where(" AND ".join(f"{column} IS NOT NULL" for column in _BOTH_COUNTS))
+        reconciled.where(all_present(_BOTH_COUNTS))
         .groupBy(*IDS)
         .agg(*sums(*_BOTH_COUNTS))
         .selectExpr(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.literals import all_present
 from adtally.functions.clock import hour_number
 from adtally.functions.frames import sums
 from adtally.schemas import COUNTS, CREATIVE_KEY
@@ -33,7 +34,7 @@ def plausible(counts: DataFrame, successes: Sequence[str] = ("n_clicks",)) -> Da
 
 def identified(rows: DataFrame) -> DataFrame:
     """Keep the rows that have a site and all three ids."""
-    return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in CREATIVE_KEY))
+    return rows.where(all_present(CREATIVE_KEY))
 
 
 def _roll_up(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:

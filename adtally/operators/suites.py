@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegralType, StringType
 
+from adtally.functions.frames import site_list
+from adtally.functions.literals import one_of
 from adtally.operators import checks
 from adtally.operators.checks import VERDICT_COLUMNS, Check
 from adtally.schemas import COUNTS, IDS
@@ -89,22 +92,23 @@ def check_log(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def check_facts(hourly: DataFrame, today: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """The verdicts of :func:`input_suite` on each site's recent facts."""
-    recent = recent_facts(hourly, today, settings.lookback_days)
-    return checks.run_checks(recent, input_suite(settings), by=["site"]).select("site", *VERDICT_COLUMNS)
+def check_facts(hourly: DataFrame, today: date, settings: Settings = DEFAULTS, also_for: Sequence[str] = ()) -> DataFrame:
+    """The verdicts of :func:`input_suite` for each site that has recent facts or is listed in ``also_for``."""
+    return _check_by_site(recent_facts(hourly, today, settings.lookback_days), input_suite(settings), also_for)
 
 
-def check_estimates(posteriors: DataFrame) -> DataFrame:
-    """The verdicts of :func:`output_suite` on each site's estimates."""
-    return checks.run_checks(posteriors, output_suite(), by=["site"]).select("site", *VERDICT_COLUMNS)
+def check_estimates(posteriors: DataFrame, also_for: Sequence[str] = ()) -> DataFrame:
+    """The verdicts of :func:`output_suite` for each site that has estimates or is listed in ``also_for``."""
+    return _check_by_site(posteriors, output_suite(), also_for)
 
 
-def audit_rows(hourly: DataFrame, posteriors: DataFrame, today: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """A row for the audit table per site and suite, wherever the site has something to check."""
-    inputs = check_facts(hourly, today, settings).withColumn("process", F.lit(INPUT_PROCESS))
-    outputs = check_estimates(posteriors).withColumn("process", F.lit(OUTPUT_PROCESS))
-    verdicts = inputs.unionByName(outputs).where(F.col("site").isin(*settings.sites))
+def audit_rows(
+    hourly: DataFrame, posteriors: DataFrame, today: date, settings: Settings = DEFAULTS, also_for: Sequence[str] = ()
+) -> DataFrame:
+    """A row for the audit table per suite and known site that has something to check or is in ``also_for``."""
+    inputs = check_facts(hourly, today, settings, also_for).withColumn("process", F.lit(INPUT_PROCESS))
+    outputs = check_estimates(posteriors, also_for).withColumn("process", F.lit(OUTPUT_PROCESS))
+    verdicts = inputs.unionByName(outputs).where(one_of("site", settings.sites))
     return checks.summarize(verdicts, by=["site", "process"]).withColumn("execution_date", F.lit(today))
 
 
@@ -120,3 +124,8 @@ def audit_history(audit: DataFrame) -> DataFrame:
 def with_failed_checks(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add to every fact row the ``reasons`` for which :func:`input_suite` would fail it."""
     return checks.with_reasons(with_int_hour(hourly), input_suite(settings), by=["site"]).drop("int_hour")
+
+
+def _check_by_site(rows: DataFrame, suite: Sequence[Check], also_for: Sequence[str]) -> DataFrame:
+    sites = site_list(rows.sparkSession, also_for) if also_for else None
+    return checks.run_checks(rows, suite, ["site"], sites).select("site", *VERDICT_COLUMNS)

@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators import events, orders, traffic
 from adtally.plans.events import clean_clicks, clean_prints, extract_conversions
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_log
 
 
 def bot_traffic(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many rows each robot word removes per day and site, to spot a word that catches people."""
-    return traffic.bot_traffic(read_input(spark, data_dir, "ad_log"), settings.robot_words)
+    return traffic.bot_traffic(read_log(spark, data_dir), settings.robot_words)
 
 
 def print_filter_funnel(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """At which test each day's and site's logged impressions are lost."""
-    return traffic.print_funnel(read_input(spark, data_dir, "ad_log"), settings)
+    return traffic.print_funnel(read_log(spark, data_dir), settings)
 
 
 def heavy_user_agents(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The agents behind 1% or more of a site's counted impressions, as candidates for the robot list."""
-    log = read_input(spark, data_dir, "ad_log")
+    log = read_log(spark, data_dir)
     return traffic.heavy_user_agents(events.select_prints(log, settings, extra=["user_agent"]))
 
 
@@ -52,4 +52,4 @@ def conversion_leakage(spark: SparkSession, data_dir: str, settings: Settings =
 
 def conversion_touch_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each creative's orders if the first ad listed, the last one or all of them got the credit."""
-    return orders.touch_credit(events.order_events(read_input(spark, data_dir, "ad_log"), settings))
+    return orders.touch_credit(events.order_events(read_log(spark, data_dir), settings))

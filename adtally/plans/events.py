@@ -12,7 +12,7 @@ from adtally.operators import attribution, events, facts
 from adtally.plans.common import LOG_TODAY, working_copy
 from adtally.schemas import IDS
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_input, read_log
 from adtally.sources.tables import scope_from
 
 
@@ -34,22 +34,22 @@ def parse_ad_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Every log row with its time, local hour, user, agent and payload fields as typed columns."""
     copied = ("id", "ds", "site", "event", "path", "user_id", "user_agent")
     parsed = ("ts", "hour", "print_id", "click_id", "content_source", "valid", *IDS)
-    return events.parse_log(read_input(spark, data_dir, "ad_log"), settings).select(*copied, *parsed)
+    return events.parse_log(read_log(spark, data_dir), settings).select(*copied, *parsed)
 
 
 def clean_prints(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The impressions that count: valid, programmatic, seen by a person and readable in time."""
-    return events.select_prints(read_input(spark, data_dir, "ad_log"), settings)
+    return events.select_prints(read_log(spark, data_dir), settings)
 
 
 def clean_clicks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clicks that count, with the print that each refers to."""
-    return events.select_clicks(read_input(spark, data_dir, "ad_log"), settings)
+    return events.select_clicks(read_log(spark, data_dir), settings)
 
 
 def extract_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The reported orders, each credited to the first ad that it lists."""
-    return events.select_conversions(read_input(spark, data_dir, "ad_log"), settings)
+    return events.select_conversions(read_log(spark, data_dir), settings)
 
 
 def campaign_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,4 +89,5 @@ def site_activity_gate(
     spark: SparkSession, data_dir: str, today: date = LOG_TODAY, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each site's valid prints of the last week. The production run skips the sites that have none."""
-    return facts.recent_activity(read_input(spark, data_dir, "ad_log"), today, settings)
+    week = days_between(read_log(spark, data_dir), today - timedelta(days=settings.lookback_days), None)
+    return facts.site_activity(week, settings)

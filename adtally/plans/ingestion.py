@@ -16,7 +16,7 @@ from adtally.jobs.revision import Revision
 from adtally.operators import facts, marks, rollups
 from adtally.plans.common import LOG_TODAY, working_copy
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_input, read_log
 
 # The days on which scheduled runs are rehearsed, before the one that sees the whole log.
 RUN_DAYS = (date(2024, 3, 2), date(2024, 3, 6))
@@ -28,7 +28,7 @@ def backfill_hourly_facts(
     """Build the fact table and its marks from the log, and return the table. The newest hour is held back."""
     warehouse = working_copy(spark, data_dir)
     ingestion = Ingestion(warehouse.facts, warehouse.marks, read_input(spark, data_dir, "campaigns"), settings)
-    ingestion.backfill(read_input(spark, data_dir, "ad_log"), start)
+    ingestion.backfill(read_log(spark, data_dir), start)
     return warehouse.facts.read()
 
 
@@ -37,7 +37,7 @@ def backfill_click_history(
 ) -> DataFrame:
     """Set up the clicks-only history from the log, and return its totals per creative."""
     warehouse = working_copy(spark, data_dir)
-    set_up_click_history(read_input(spark, data_dir, "ad_log"), warehouse, today, settings=settings)
+    set_up_click_history(read_log(spark, data_dir), warehouse, today, settings=settings)
     return rollups.creative_totals(warehouse.click_facts.read())
 
 
@@ -49,7 +49,7 @@ def backfill_daily_fast(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Daily prints and clicks per creative without matching them, which is cheap enough for long ranges."""
-    return facts.daily_counts_fast(read_input(spark, data_dir, "ad_log"), start, end, settings)
+    return facts.daily_counts_fast(read_log(spark, data_dir), start, end, settings)
 
 
 def ingest_hourly_increment(
@@ -58,7 +58,7 @@ def ingest_hourly_increment(
     """Bring the stored facts up to date from each site's mark, and return the whole table."""
     warehouse = working_copy(spark, data_dir, "hourly_counts", "ingest_marks")
     ingestion = Ingestion(warehouse.facts, warehouse.marks, read_input(spark, data_dir, "campaigns"), settings)
-    ingestion.increment(read_input(spark, data_dir, "ad_log"), today)
+    ingestion.increment(read_log(spark, data_dir), today)
     return warehouse.facts.read()
 
 
@@ -70,7 +70,7 @@ def ingest_runs_with_restart(
     A run on each of ``run_days`` sees the log filed before that day. The last of them stops before
     recording its marks and is restarted. Then one run sees the whole log, and another finds nothing new.
     """
-    log = read_input(spark, data_dir, "ad_log")
+    log = read_log(spark, data_dir)
     revision = Revision(working_copy(spark, data_dir), read_input(spark, data_dir, "campaigns"), settings)
     for day in run_days:
         delivered = days_between(log, None, day)

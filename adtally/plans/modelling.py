@@ -12,7 +12,7 @@ from adtally.plans.common import FACTS_TODAY
 from adtally.plans.estimation import creative_posteriors
 from adtally.schemas import HOUR_KEY
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_input, read_log
 from adtally.sources.scratch import materialized, scratch_folder
 
 # For each model, the first day that it predicts instead of learning from, unless a plan is told otherwise.
@@ -63,7 +63,7 @@ def click_probability_model(
 ) -> DataFrame:
     """Learn an impression's click probability, save the model, and score the days from ``split`` on with it."""
     model_dir = model_dir or scratch_folder(spark, "click-model").path
-    examples = materialized(rates.click_examples(read_input(spark, data_dir, "ad_log"), settings), "click-examples")
+    examples = materialized(rates.click_examples(read_log(spark, data_dir), settings), "click-examples")
     rates.ClickModel.fit(days_between(examples, None, split)).save(model_dir)
     scored = rates.ClickModel.load(spark, model_dir).score(days_between(examples, split, None))
     return scored.select("id", *HOUR_KEY, "target", "p_click")
@@ -85,4 +85,4 @@ def conversion_rate_model(
 
 def suspect_traffic_scores(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much each user and agent that passes the robot list clicks like a machine."""
-    return suspects.suspect_scores(read_input(spark, data_dir, "ad_log"), settings)
+    return suspects.suspect_scores(read_log(spark, data_dir), settings)

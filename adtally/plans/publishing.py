@@ -11,9 +11,9 @@ from adtally.jobs import publishing
 from adtally.operators import artifacts, serving
 from adtally.plans.common import FACTS_TODAY, LOG_TODAY, working_copy
 from adtally.plans.estimation import creative_posteriors, line_item_defaults
-from adtally.plans.events import clean_prints, site_activity_gate
+from adtally.plans.events import clean_prints
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_input, read_log
 
 
 def publish_beta_parameters(
@@ -21,7 +21,7 @@ def publish_beta_parameters(
 ) -> DataFrame:
     """Do the production run, from new events to published files, and return those files' creative entries."""
     warehouse = working_copy(spark, data_dir, "hourly_counts", "ingest_marks", "quality_audit")
-    log, campaigns = read_input(spark, data_dir, "ad_log"), read_input(spark, data_dir, "campaigns")
+    log, campaigns = read_log(spark, data_dir), read_input(spark, data_dir, "campaigns")
     publishing.publish_parameters(log, campaigns, warehouse, today, settings)
     return artifacts.creative_entries(warehouse.artifacts.lines(settings.artifact_name), keep=["site"])
 
@@ -44,8 +44,8 @@ def site_artifact_documents(
 ) -> DataFrame:
     """Republish from the stored facts without ingesting, and return each site's whole file with its state and size."""
     store, name = working_copy(spark, data_dir).artifacts, settings.artifact_name
-    trees, activity = _trees(spark, data_dir, estimated_on, settings), site_activity_gate(spark, data_dir, today, settings)
-    publishing.publish_documents(trees, activity, store, name, today.isoformat())
+    active = publishing.active_sites(read_log(spark, data_dir), today, settings)
+    publishing.publish_documents(_trees(spark, data_dir, estimated_on, settings), active, store, str(today), settings)
     state = f"CASE document WHEN '[{artifacts.IDLE_LINE}]' THEN 'idle' WHEN '[]' THEN 'empty' ELSE 'published' END"
     return (
         store.documents(name)

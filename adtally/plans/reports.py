@@ -12,7 +12,7 @@ from adtally.operators.lift import FLOORS, Floors
 from adtally.plans.common import FACTS_TODAY
 from adtally.plans.events import clean_prints
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_input, read_log
 
 
 def creative_days(
@@ -114,7 +114,7 @@ def recount_raw(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The log counted by the older system's rules, which is what its table should hold."""
-    return reconciliation.recount(days_between(read_input(spark, data_dir, "ad_log"), start, end), settings)
+    return reconciliation.recount(days_between(read_log(spark, data_dir), start, end), settings)
 
 
 def reconcile_hourly_counts(

@@ -1,6 +1,10 @@
 -- uses: known_sites, input_quality_suite, output_quality_suite
 SELECT
-    execution_date, process, site, success, unnest(success_statistics),
+    execution_date, process, site, success,
+    success_statistics.evaluated_expectations,
+    success_statistics.successful_expectations,
+    success_statistics.unsuccessful_expectations,
+    success_statistics.success_percent,
     list_sort([concat(e.type, ':', e.args) FOR e IN expectations IF NOT e.success]) AS failed_checks
 FROM quality_audit
 UNION ALL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.plans.common import FACTS_TODAY
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.inputs import read_input
+from adtally.sources.inputs import read_input, read_log
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
 from adtally.streaming.replay import replay
@@ -18,33 +18,33 @@ from adtally.streaming.windows import HourlyConversions, SiteHealth
 
 def stream_clean_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean prints, clicks and conversions without redeliveries, each with the print or order it refers to."""
-    events = replay(read_input(spark, data_dir, "ad_log"), CleanEvents, settings=settings).output()
+    events = replay(read_log(spark, data_dir), CleanEvents, settings=settings).output()
     return events.selectExpr("kind", "id", "ds", "site", "ts", "coalesce(print_id, order_id) AS ref")
 
 
 def stream_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each impression with its final verdict, emitted once its clicks can no longer arrive."""
-    return replay(read_input(spark, data_dir, "ad_log"), Attribution, settings=settings).output()
+    return replay(read_log(spark, data_dir), Attribution, settings=settings).output()
 
 
 def stream_hourly_ctr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each creative's prints and clicked prints per event-time hour, emitted once the hour is final."""
-    return replay(read_input(spark, data_dir, "ad_log"), HourlyClicks, settings=settings).output()
+    return replay(read_log(spark, data_dir), HourlyClicks, settings=settings).output()
 
 
 def stream_hourly_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each creative's distinct orders per event-time hour, emitted once the hour is final."""
-    return replay(read_input(spark, data_dir, "ad_log"), HourlyConversions, settings=settings).output()
+    return replay(read_log(spark, data_dir), HourlyConversions, settings=settings).output()
 
 
 def stream_site_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Sliding windows over each site's impressions, with an alert where too few pass the filters."""
-    return replay(read_input(spark, data_dir, "ad_log"), SiteHealth, settings=settings).output()
+    return replay(read_log(spark, data_dir), SiteHealth, settings=settings).output()
 
 
 def stream_fact_upserts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The hourly facts as kept current from the stream, with earlier hours revised for late events."""
-    log, campaigns = read_input(spark, data_dir, "ad_log"), read_input(spark, data_dir, "campaigns")
+    log, campaigns = read_log(spark, data_dir), read_input(spark, data_dir, "campaigns")
     return replay(log, FactUpserts, campaigns=campaigns, settings=settings).output()
 
 

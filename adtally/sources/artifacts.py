@@ -51,9 +51,12 @@ class ArtifactStore:
             files.move(self.spark, written, f"{written.rpartition('/')[0]}/{DOCUMENT_FILE}")
 
     def lines(self, name: str) -> DataFrame:
-        """Every release of an artifact with one row per array element, in the schema of ``artifact_lines``."""
-        elements = self._read(name, whole_files=False).withColumn("body", F.expr("btrim(value, '[],')"))
-        return elements.where("body != ''").drop("value")
+        """Every release of an artifact in the schema of ``artifact_lines``, with one row per array element.
+
+        A release without elements has one row with a null ``body``, so that it is still seen as a release.
+        """
+        element = F.expr("nullif(btrim(value, '[],'), '')")
+        return self._read(name, whole_files=False).withColumn("body", element).drop("value")
 
     def documents(self, name: str) -> DataFrame:
         """Every release of an artifact with its whole file in ``document``, as the bidder sees it."""

@@ -18,12 +18,26 @@ INPUT_SCHEMAS = {
     "quality_audit": schemas.QUALITY_AUDIT,
 }
 
+# By default Spark cuts no file into splits smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the log for parsing.
+
+    Parsing a row costs far more than moving it, so a log too small to give every core a split is
+    spread over them first. A larger log is never shuffled, and filters reach the scan either way.
+    """
+    log, cores = read_input(spark, data_dir, "ad_log"), spark.sparkContext.defaultParallelism
+    stored_bytes = log._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return log.repartition(cores, "id") if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else log
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with the schema in its files, so that checks can see missing or mistyped columns."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

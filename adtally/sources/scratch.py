@@ -11,16 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.sources.files import OwnFolder
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder under ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
-        shared = context.getCheckpointDir()
-    return OwnFolder(spark, shared, purpose)
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder in the :func:`shared_folder`."""
+    return OwnFolder(spark, shared_folder(spark), purpose)
 
 
 def written_to(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:

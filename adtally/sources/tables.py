@@ -10,11 +10,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import no_rows
+from adtally.functions.literals import literal, one_of
 from adtally.session import overridden
 from adtally.settings import SITE_CODE
 from adtally.sources import files
@@ -40,7 +42,7 @@ class Table:
 
     def read(self, scope: str = EVERYTHING) -> DataFrame:
         """The rows of the partitions in ``scope``; the files of other partitions are not opened."""
-        return self._from_stored(self._stored().where(scope)).select(*self._columns)
+        return self._from_stored(self._stored().where(scope)).selectExpr(*self._columns)
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
@@ -78,7 +80,7 @@ class Table:
         if scope == NOTHING:
             return
         pending = files.OwnFolder(self.spark, self._pending, "rewrite")
-        saved = written_to(rows.select(*self._columns), f"{pending.path}/rows")
+        saved = written_to(rows.selectExpr(*self._columns), f"{pending.path}/rows")
         files.write_note(self.spark, f"{pending.path}/scope", scope)
         self._finish(pending.path, saved, scope)
         pending.remove()
@@ -99,7 +101,7 @@ class Table:
     def _pending(self) -> str:
         return f"{self.path.rstrip('/')}.pending"
 
-    @property
+    @cached_property
     def _columns(self) -> list[str]:
         return no_rows(self.spark, self.schema).columns
 
@@ -120,7 +122,7 @@ class Table:
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one across tasks.
-        stored = self._to_stored(rows.select(*self._columns)).hint("rebalance", *self.partition_by)
+        stored = self._to_stored(rows.selectExpr(*self._columns)).hint("rebalance", *self.partition_by)
         if self.sort_by:
             stored = stored.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
@@ -129,7 +131,7 @@ class Table:
     def _overwrite_with_no_rows(self, partition: Mapping[str, object]) -> None:
         # A dynamic overwrite passes over partitions that get no rows; only a static one empties them.
         view = f"table_{uuid.uuid4().hex}"
-        values = ", ".join(f"{column} = {_literal(value)}" for column, value in partition.items())
+        values = ", ".join(f"{column} = {literal(value)}" for column, value in partition.items())
         self._stored().createTempView(view)
         try:
             self.spark.sql(
@@ -164,7 +166,7 @@ class SiteTable(Table):
 def scope_from(first_days: Mapping[str, date | None]) -> str:
     """The scope of each given site from its first day on, or on all days where that is ``None``."""
     terms = [
-        f"(site = {_literal(site)} AND {EVERYTHING if day is None else f'ds >= {_literal(day)}'})"
+        f"(site = {literal(site)} AND {EVERYTHING if day is None else f'ds >= {literal(day)}'})"
         for site, day in first_days.items()
     ]
     return " OR ".join(terms) or NOTHING
@@ -178,7 +180,7 @@ def days_by_site(rows: DataFrame) -> dict[str | None, list[date]]:
 
 def scope_of(days: Mapping[str | None, Sequence[date]]) -> str:
     """The scope of exactly the given days of each site."""
-    terms = [f"(site <=> {_literal(site)} AND ds IN ({', '.join(map(_literal, days[site]))}))" for site in days]
+    terms = [f"(site <=> {literal(site)} AND {one_of('ds', days[site])})" for site in days]
     return " OR ".join(terms) or NOTHING
 
 
@@ -187,12 +189,3 @@ def _with_folder_site(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"site": F.expr(f"IF({is_code}, site, NULL)"), "raw_site": F.expr(f"IF({is_code}, NULL, site)")}
     )
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, date):
-        return f"DATE '{value.isoformat()}'"
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

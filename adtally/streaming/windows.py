@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from adtally.functions.literals import one_of
 from adtally.functions.clock import HOUR_SECONDS
 from adtally.operators.events import IS_TIMED, select_conversions
 from adtally.operators.traffic import logged_prints
@@ -56,7 +57,7 @@ class SiteHealth(WatermarkedJob):
         return self.spark.read.schema(schema).parquet(self._output_path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        prints = logged_prints(stream.where(F.col("site").isin(*self.settings.sites)), self.settings).where(IS_TIMED)
+        prints = logged_prints(stream.where(one_of("site", self.settings.sites)), self.settings).where(IS_TIMED)
         windowed = prints.select("site", "outcome", F.window("ts", f"{self.window_hours} hours", "1 hour"))
         alert = f"n_rows >= {self.minimum_rows} AND 100 * n_kept < {self.minimum_percent} * n_rows"
         windows = (
