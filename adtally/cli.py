@@ -57,8 +57,9 @@ _OPTIONS = {
     "--refiled-days": {"type": int, "default": 0, "help": "how many days before a mark the log can still gain rows"},
     "--plan": {"choices": all_plans(), "metavar": "NAME", "help": "one of the names that `list` prints"},
     "--out": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
+    "--where": {"default": "true", "help": "SQL filter on the result, such as 'line_item_id = 8801'"},
     "--model-dir": {"help": "new folder to save a trained model to"},
-    "--floors": {"type": int, "nargs": 3, "metavar": ("PRINTS", "CREATIVES", "DAYS"), "help": "floors of the lift report"},
+    "--floors": {"type": int, "nargs": 3, "metavar": ("PRINTS", "CREATIVES", "DAYS"), "help": "the lift floors"},
     "--job": {"choices": _STREAM_JOBS},
     "--landing": {"help": "folder in which the stream's Parquet files arrive"},
     "--folder": {"help": "folder for the job's checkpoint and output"},
@@ -125,7 +126,8 @@ def _ingest(run: _Run) -> None:
 
 def _catch_up(run: _Run) -> None:
     """Revise exactly the days of facts that new events affect."""
-    Revision(run.warehouse, run.campaigns, run.settings, run.options.reach_days, run.options.refiled_days).catch_up(run.log)
+    revision = Revision(run.warehouse, run.campaigns, run.settings, run.options.reach_days, run.options.refiled_days)
+    revision.catch_up(run.log)
 
 
 def _store_log(run: _Run) -> None:
@@ -195,7 +197,7 @@ def _report(run: _Run) -> None:
         arguments["settings"] = run.settings
     if unused := sorted(arguments.keys() - accepted.keys()):
         raise SystemExit(f"{options.plan} does not depend on: {', '.join(unused)}")
-    result = plan(run.spark, options.data, **arguments)
+    result = plan(run.spark, options.data, **arguments).where(options.where)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -217,8 +219,12 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
     "repair-marks": (_repair_marks, "--warehouse", ""),
     "rewind": (_rewind, "--warehouse", ""),
     "restate-strategy": (_restate_strategy, "--data --warehouse", ""),
-    "stream": (_stream, "--job --landing --folder", "--data --today --files-per-batch --lateness-hours --reach-days --every"),
-    "report": (_report, "--plan --data", "--out --today --start --end --split --model-dir --floors"),
+    "stream": (
+        _stream,
+        "--job --landing --folder",
+        "--data --today --files-per-batch --lateness-hours --reach-days --every",
+    ),
+    "report": (_report, "--plan --data", "--out --where --today --start --end --split --model-dir --floors"),
 }
 
 
@@ -231,8 +237,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:28} {inspect.getdoc(plan).splitlines()[0]}")
         return
     try:
-        chosen = {field.name: getattr(options, field.name) for field in fields(Settings)}
-        settings = Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in chosen.items()})
+        settings = _settings(options)
     except ValueError as error:
         parser.error(str(error))
 
@@ -252,8 +257,18 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         for flag in [*required.split(), *allowed.split()]:
             command.add_argument(flag, required=flag in required.split(), **_OPTIONS[flag])
-        group = command.add_argument_group("settings")
-        for field in fields(Settings):
-            kind = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
-            group.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s", **kind)
+        _add_settings(command)
     return parser
+
+
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    group = command.add_argument_group("settings")
+    for field in fields(Settings):
+        flag = f"--{field.name.replace('_', '-')}"
+        kind = {"nargs": "+"} if isinstance(field.default, tuple) else {"type": type(field.default)}
+        group.add_argument(flag, default=field.default, help="default: %(default)s", **kind)
+
+
+def _settings(options: argparse.Namespace) -> Settings:
+    chosen = {field.name: getattr(options, field.name) for field in fields(Settings)}
+    return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in chosen.items()})

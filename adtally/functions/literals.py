@@ -23,6 +23,11 @@ def one_of(column: str, values: Iterable[str | float | date]) -> str:
     return f"{column} IN ({listed})" if listed else "false"
 
 
+def any_of(predicates: Iterable[str]) -> str:
+    """The predicate that at least one of ``predicates`` holds."""
+    return " OR ".join(f"({predicate})" for predicate in predicates if predicate != "false") or "false"
+
+
 def all_present(columns: Iterable[str]) -> str:
     """The predicate that none of ``columns`` is null. Unlike ``dropna`` it can be pushed into a scan."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns)

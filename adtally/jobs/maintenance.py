@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from adtally.functions.literals import any_of, literal, one_of
 from adtally.operators import corrections, marks
 from adtally.operators.facts import campaign_strategies
 from adtally.settings import SITES
 from adtally.sources.scratch import materialized
-from adtally.sources.tables import days_by_site, scope_of
 from adtally.sources.warehouse import Warehouse
 
 
@@ -18,7 +18,7 @@ def repair_repeated_hours(warehouse: Warehouse) -> None:
     """Keep one row of each key that overlapping appends stored several times."""
     facts = warehouse.facts
     facts.recover()
-    scope = scope_of(days_by_site(corrections.repeated_hours(facts.read())))
+    scope = facts.scope_holding(corrections.repeated_hours(facts.read()))
     facts.rewrite(corrections.drop_repeated_hours(facts.read(scope)), scope)
 
 
@@ -27,7 +27,7 @@ def restate_strategy(warehouse: Warehouse, campaigns: DataFrame) -> None:
     facts = warehouse.facts
     facts.recover()
     strategies = campaign_strategies(campaigns)
-    scope = scope_of(days_by_site(corrections.with_current_strategy(facts.read(), strategies).where("changed")))
+    scope = facts.scope_holding(corrections.with_current_strategy(facts.read(), strategies).where("changed"))
     facts.rewrite(corrections.with_current_strategy(facts.read(scope), strategies), scope)
 
 
@@ -37,12 +37,16 @@ def rewind_open_hour(warehouse: Warehouse, sites: Sequence[str] = SITES) -> None
     Every call goes one hour further back. The mark goes first: a mark that is behind the facts only
     makes the next run redo more.
     """
-    facts = warehouse.facts
-    facts.recover()
+    warehouse.facts.recover()
     warehouse.marks.recover()
-    warehouse.marks.rewrite(marks.rewind_marks(warehouse.marks.read(), sites))
-    scope = scope_of(days_by_site(marks.open_hour(facts.read(), sites)))
-    facts.rewrite(marks.hold_back_open_hour(facts.read(scope), sites), scope)
+    latest = marks.latest_marks(warehouse.marks.read().where(one_of("site", sites))).collect()
+    newest = marks.newest_hours(warehouse.facts.read(), sites).collect()
+    warehouse.marks.delete_where(
+        any_of(f"site = {literal(site)} AND ds_hour = {literal(mark)}" for site, mark in latest)
+    )
+    warehouse.facts.delete_where(
+        any_of(f"site = {literal(site)} AND ds = DATE '{mark[:-3]}' AND hour = '{mark[-2:]}'" for site, mark in newest)
+    )
 
 
 def repair_marks(warehouse: Warehouse, hourly: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:

@@ -14,9 +14,8 @@ from adtally.functions.frames import days_between, lookup, site_list
 from adtally.jobs.auditing import record_audit
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import artifacts
-from adtally.operators.estimation import creative_posteriors, line_item_defaults
+from adtally.operators.estimation import creative_estimates, line_item_defaults
 from adtally.operators.facts import site_activity
-from adtally.operators.rollups import creative_totals
 from adtally.schemas import RELEASE_KEY
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
 from adtally.sources.artifacts import ArtifactStore
@@ -65,11 +64,11 @@ def publish_parameters(
         recomputed = ingestion.update_facts(log, today)
 
     hourly = warehouse.facts.read(scope_from(dict.fromkeys(active)))
-    with staged(creative_posteriors(hourly, today, settings), "posteriors") as posteriors:
-        failed = tuple(record_audit(hourly, posteriors, warehouse, today, settings, also_for=active))
+    with staged(creative_estimates(hourly, today, settings), "estimates") as estimates:
+        failed = tuple(record_audit(hourly, estimates, warehouse, today, settings, also_for=active))
         if failed and strict:
             raise ChecksFailed(f"failed check suites: {failed}")
-        trees = artifacts.nest_parameters(posteriors, line_item_defaults(creative_totals(hourly), settings))
+        trees = artifacts.nest_parameters(estimates, line_item_defaults(estimates, settings))
         publish_documents(trees, active, warehouse.artifacts, version, settings)
 
     if active:

@@ -15,15 +15,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.literals import one_of
 from adtally.functions.frames import lookup
+from adtally.functions.literals import any_of, literal, one_of
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import marks
 from adtally.operators.events import select_events
 from adtally.operators.facts import hourly_facts
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.scratch import staged
-from adtally.sources.tables import EVERYTHING, days_by_site, scope_from, scope_of
+from adtally.sources.tables import EVERYTHING, scope_from
 from adtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -69,19 +69,19 @@ class Revision:
         self.warehouse.facts.recover()
         known = self.warehouse.events.read()
         with staged(select_events(log, self.settings).select(*known.columns), "events", known.sparkSession) as arrived:
-            days = days_by_site(arrived)
-            new = arrived.subtract(known.where(scope_of(days)))
+            days = _days_by_site(arrived)
+            new = arrived.subtract(known.where(_scope_of(days)))
             touched = [new, self._clicked_prints(known.where(self._within_reach(days)), new)]
             if hold_back:
                 touched.append(self._held_back_days(known, new))
-            affected = days_by_site(reduce(DataFrame.union, (rows.select("ds", "site") for rows in touched)))
+            affected = _days_by_site(reduce(DataFrame.union, (rows.select("ds", "site") for rows in touched)))
             logger.info("Revising %d partitions of the facts", sum(map(len, affected.values())))
             if affected:
                 self.warehouse.facts.overwrite_partitions(self._recount(known.union(arrived), affected, hold_back))
                 self.warehouse.events.append(new)
 
     def _recount(self, events: DataFrame, days: Mapping[str, Sequence[date]], hold_back: bool) -> DataFrame:
-        on_those_days = events.where(scope_of(days))
+        on_those_days = events.where(_scope_of(days))
         prints = on_those_days.where("kind = 'print'")
         return hourly_facts(
             marks.hold_back_open_hour(prints, self.settings.sites) if hold_back else prints,
@@ -105,3 +105,11 @@ class Revision:
     def _held_back_days(known: DataFrame, new: DataFrame) -> DataFrame:
         newest = known.where("kind = 'print'").groupBy("site").agg(F.max("ds").alias("ds"))
         return newest.join(new.select("site").distinct(), "site")
+
+
+def _days_by_site(events: DataFrame) -> dict[str, list[date]]:
+    return dict(events.select("site", "ds").distinct().groupBy("site").agg(F.collect_list("ds")).collect())
+
+
+def _scope_of(days: Mapping[str, Sequence[date]]) -> str:
+    return any_of(f"site = {literal(site)} AND {one_of('ds', days[site])}" for site in days)

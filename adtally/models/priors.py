@@ -12,12 +12,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from adtally.functions.literals import one_of
 from adtally.functions.frames import sums
 from adtally.functions.gamma import log_rising, log_rising_curvature, log_rising_slope
+from adtally.functions.literals import one_of
 from adtally.operators.estimation import eligible_creatives
 from adtally.operators.rollups import plausible
 from adtally.schemas import CREATIVE_KEY
@@ -45,34 +45,38 @@ class _Trial:
 
 
 def fit_site_priors(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """``prior_alpha``, ``prior_beta`` and their ``log_likelihood`` for each site with two or more eligible creatives."""
+    """``prior_alpha``, ``prior_beta`` and their ``log_likelihood`` for each site with several eligible creatives."""
     with staged(_histograms(hourly, settings), "histograms") as histograms:
-        sites = histograms.groupBy("site").agg(
+        totals = histograms.groupBy("site").agg(
             F.expr("sum(weight) FILTER (WHERE part = 'a') AS n_creatives"),
-            F.expr("(sum(weight * n) FILTER (WHERE part = 'a') + 1) / (2 - sum(weight * n) FILTER (WHERE part = 'ab'))"),
+            F.expr("sum(weight * n) FILTER (WHERE part = 'a') AS n_clicks"),
+            F.expr("sum(weight * n) FILTER (WHERE part = 'b') AS n_misses"),
         )
-        sizes, proposals = {}, {}
-        for site, n_creatives, pooled_rate in sites.where("n_creatives > 1").collect():
-            sizes[site], proposals[site] = n_creatives, _starting_points(pooled_rate)
-        best: dict[str, _Trial] = {}
-        for _ in range(_MAX_PASSES):
-            if not proposals:
-                break
-            found = _best_trials(histograms, proposals)
-            proposals = {
-                site: _next_points(trial)
-                for site, trial in found.items()
-                if site not in best or trial.value - best[site].value > _GAIN_PER_CREATIVE * sizes[site]
-            }
-            best.update(found)
-        if proposals:
-            raise ArithmeticError(f"the priors of {sorted(proposals)} did not converge")
+        sites = {row.site: row for row in totals.where("n_creatives > 1").collect()}
+        best = _climb(histograms, sites)
     return hourly.sparkSession.createDataFrame(
-        [(site, sizes[site], *trial.point.tolist(), trial.value) for site, trial in best.items()],
+        [(site, sites[site].n_creatives, *trial.point.tolist(), trial.value) for site, trial in best.items()],
         "site STRING, n_creatives BIGINT, prior_alpha DOUBLE, prior_beta DOUBLE, log_likelihood DOUBLE",
     )
 
 
+def _climb(histograms: DataFrame, sites: Mapping[str, Row]) -> dict[str, _Trial]:
+    """Move each site to the best of its proposed points until that gains next to nothing."""
+    proposals = {site: _starting_points((row.n_clicks + 1) / (row.n_misses + 1)) for site, row in sites.items()}
+    best: dict[str, _Trial] = {}
+    for _ in range(_MAX_PASSES):
+        if not proposals:
+            return best
+        found = _best_trials(histograms, proposals)
+        proposals = {
+            site: _next_points(trial)
+            for site, trial in found.items()
+            if site not in best or trial.value - best[site].value > _GAIN_PER_CREATIVE * sites[site].n_creatives
+        }
+        best |= found
+    raise ArithmeticError(f"the priors of {sorted(proposals)} did not converge")
+
+
 def _histograms(hourly: DataFrame, settings: Settings) -> DataFrame:
     """How many creatives have each count ``n`` in each ``part``; the part that is subtracted weighs negatively."""
     listed = hourly.where(one_of("site", settings.sites))
@@ -82,9 +86,9 @@ def _histograms(hourly: DataFrame, settings: Settings) -> DataFrame:
     return usable.selectExpr("site", parts).groupBy("site", "part", "n").agg(*sums("weight"))
 
 
-def _starting_points(pooled_rate: float) -> np.ndarray:
+def _starting_points(pooled_odds: float) -> np.ndarray:
     """A ladder of prior strengths around the pooled rate, in case the likelihood has more than one peak."""
-    odds = pooled_rate / (1 - pooled_rate) * np.array([0.5, 1.0, 2.0])
+    odds = pooled_odds * np.array([0.5, 1.0, 2.0])
     means = np.stack([odds, np.ones_like(odds)], axis=1) / (1 + odds[:, None])
     return np.concatenate([strength * means for strength in np.geomspace(0.1, PARAMETER_RANGE[1], 13)])
 
@@ -103,16 +107,17 @@ def _next_points(trial: _Trial) -> np.ndarray:
 
 
 def _best_trials(histograms: DataFrame, proposals: Mapping[str, np.ndarray]) -> dict[str, _Trial]:
-    """Score every site's proposed points in one pass and return its best. The broadcast is a few dozen rows per site."""
+    """Score all proposed points in one pass and return each site's best. Only those few dozen are broadcast."""
     points = [
         {"site": site, "a": a, "b": b}
         for site, proposed in proposals.items()
         for a, b in np.unique(np.clip(proposed, *PARAMETER_RANGE), axis=0).tolist()
     ]
+    terms = {"f": log_rising("x", "n"), "f1": log_rising_slope("x", "n"), "f2": log_rising_curvature("x", "n")}
     scores = (
         histograms.join(F.broadcast(histograms.sparkSession.createDataFrame(pa.Table.from_pylist(points))), "site")
         .selectExpr("*", "IF(part = 'b', 0, a) AS in_a", "IF(part = 'a', 0, b) AS in_b", "in_a + in_b AS x")
-        .withColumns({"f": log_rising("x", "n"), "f1": log_rising_slope("x", "n"), "f2": log_rising_curvature("x", "n")})
+        .withColumns(terms)
         .groupBy("site", "a", "b")
         .agg(
             F.expr("sum(weight * f) AS value"),

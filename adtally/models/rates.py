@@ -15,8 +15,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.literals import one_of
 from adtally.functions.frames import days_between, lookup, sums
+from adtally.functions.literals import one_of
 from adtally.operators.attribution import clicked_within, with_click_delay
 from adtally.operators.events import select_clicks, select_prints
 from adtally.operators.rollups import plausible
@@ -116,8 +116,8 @@ def predict_new_creatives(hourly: DataFrame, split: date, settings: Settings = D
     weight = f"{SIBLING_PRINTS} / ({SIBLING_PRINTS} + n_prints)"
     line_item_levels = {level: strength for level, strength in AD_LEVELS.items() if level != "creative_id"}
     tree = RateTree.fit(before, line_item_levels, f"n_clicks * ({weight})", f"n_prints * ({weight})")
-    new = after.join(before, list(CREATIVE_KEY), "left_anti")
-    return tree.with_rate(new, "ctr").select(*CREATIVE_KEY, "n_prints", "n_clicks", _as_probability("ctr").alias("predicted_ctr"))
+    new = tree.with_rate(after.join(before, list(CREATIVE_KEY), "left_anti"), "ctr")
+    return new.select(*CREATIVE_KEY, "n_prints", "n_clicks", _as_probability("ctr").alias("predicted_ctr"))
 
 
 def predict_conversion_rates(hourly: DataFrame, split: date, settings: Settings = DEFAULTS) -> DataFrame:

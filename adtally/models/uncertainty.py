@@ -92,7 +92,8 @@ def leader_traffic_share(
     return (
         line_items.where("n_creatives > 1")
         .join(podium, list(LINE_ITEM_KEY))
-        .selectExpr("* EXCEPT (n_prints, leader_prints)", "n_prints", "try_divide(leader_prints, n_prints) AS leader_share")
+        .withColumn("leader_share", F.try_divide("leader_prints", "n_prints"))
+        .select(*LINE_ITEM_KEY, "n_creatives", "leader_id", "leader_mean", "runner_up_mean", "n_prints", "leader_share")
     )
 
 

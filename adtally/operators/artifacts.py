@@ -56,7 +56,8 @@ def flatten_parameters(trees: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def site_lines(trees: DataFrame, active: Sequence[str], idle: Sequence[str]) -> DataFrame:
     """What is published: a line per campaign for the ``active`` sites, and the idle line for the ``idle`` ones."""
-    campaigns = trees.where(one_of("site", active)).withColumn("body", F.expr("to_json(struct(campaign_id, line_items))"))
+    body = F.expr("to_json(struct(campaign_id, line_items))")
+    campaigns = trees.where(one_of("site", active)).withColumn("body", body)
     placeholders = site_list(trees.sparkSession, idle).withColumn("body", F.lit(IDLE_LINE))
     return campaigns.drop("line_items").unionByName(placeholders, allowMissingColumns=True)
 

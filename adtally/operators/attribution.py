@@ -62,7 +62,10 @@ def attribute_nearby_clicks(prints: DataFrame, clicks: DataFrame, click_window:
     edges = (
         clicks.selectExpr(*_CLICKER_KEY, "unix_millis(ts) AS ms", "explode(array(0, 1)) AS slots_back")
         .groupBy(*_CLICKER_KEY, F.expr(f"floor(ms / {slot_ms}) - slots_back AS slot"))
-        .agg(F.expr("max(ms) FILTER (WHERE slots_back = 0) AS last_ms"), F.expr("min(ms) FILTER (WHERE slots_back = 1) AS next_ms"))
+        .agg(
+            F.expr("max(ms) FILTER (WHERE slots_back = 0) AS last_ms"),
+            F.expr("min(ms) FILTER (WHERE slots_back = 1) AS next_ms"),
+        )
         .selectExpr(*_CLICKER_KEY, "slot", "struct(last_ms, next_ms) AS summary")
     )
     slotted = prints.withColumn("slot", F.expr(f"floor((unix_millis(ts) - {early_ms}) / {slot_ms})"))
@@ -133,7 +136,8 @@ def with_click_outcome(clicks: DataFrame, prints: DataFrame, click_window: int =
              ELSE 'no_print' END
     """
     is_early = "coalesce(unix_millis(ts) < array_min(same_site), false)"
-    return clicks.selectExpr("* EXCEPT (same_user, same_site, same_id)", f"{outcome} AS outcome", f"{is_early} AS is_early")
+    explained = clicks.withColumns({"outcome": F.expr(outcome), "is_early": F.expr(is_early)})
+    return explained.drop("same_user", "same_site", "same_id")
 
 
 def _with_summaries(prints: DataFrame, summaries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:

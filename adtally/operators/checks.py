@@ -1,7 +1,7 @@
 """Data-quality checks and the aggregates that run them.
 
 A check names the columns that it needs. If one is missing or has the wrong type, the check fails on
-every row instead of raising an error. All row-level checks of a suite share one pass over the data.
+every row instead of raising an error. The checks of a suite share one pass over the data.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
-from adtally.functions.frames import lookup, sums
+from adtally.functions.frames import lookup
 from adtally.functions.literals import literal, one_of
 
 VERDICT_COLUMNS = ("check_type", "column_name", "element_count", "unexpected_count", "unexpected_percent", "success")
@@ -98,11 +98,11 @@ def run_checks(
     rows = rows.withColumns({**absent, "is_element": F.lit(True)})
     if also_for is not None:
         rows = rows.unionByName(also_for, allowMissingColumns=True)
+    # A pass can group by one key, and the checks on single rows come along with the first.
     key_checks = [check for check in checks if check.is_key and check.fits(schema)]
-    counts = [_count_repeats(rows, check, by) for check in key_checks]
-    if row_checks := [check for check in checks if check not in key_checks]:
-        counts.append(_count_failures(rows, schema, row_checks, by))
-    return reduce(DataFrame.unionByName, counts).selectExpr(
+    passes = [[check for check in checks if check not in key_checks[1:]], *([check] for check in key_checks[1:])]
+    counts = (_count_failures(rows, schema, together, by) for together in passes)
+    return reduce(DataFrame.union, counts).selectExpr(
         "* EXCEPT (fits)",
         "try_divide(100 * missing_count, element_count) AS missing_percent",
         "try_divide(100 * unexpected_count, element_count) AS unexpected_percent",
@@ -165,28 +165,27 @@ def summarize(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _count_failures(rows: DataFrame, schema: StructType, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
-    def verdict(check: Check) -> str:
+    """Count per value of the one key among ``checks``, if there is one, and add that up per group."""
+    keys, counts, verdicts = list(by), ["count(is_element) AS n_elements"], []
+    for number, check in enumerate(checks):
         is_missing = "true" if _type_at(schema, check.column_name) is None else f"{check.column_name} IS NULL"
-        return f"""struct(
+        missing, failing = (f"count_if(is_element AND ({test}))" for test in (is_missing, _failure(check, schema)))
+        if check.is_key and check.fits(schema):
+            keys, missing, failing = _key_within(check, by), "0", "nullif(count(is_element), 1)"
+        counts += [f"{missing} AS missing_{number}", f"{failing} AS failing_{number}"]
+        verdicts.append(f"""struct(
             {_labels(check)},
-            count(is_element) AS element_count,
-            count_if(is_element AND {is_missing}) AS missing_count,
-            count_if(is_element AND ({_failure(check, schema)})) AS unexpected_count,
+            coalesce(sum(n_elements), 0) AS element_count,
+            coalesce(sum(missing_{number}), 0) AS missing_count,
+            coalesce(sum(failing_{number}), 0) AS unexpected_count,
             {check.fits(schema)} AS fits
-        )"""
-
-    verdicts = F.expr(f"array({', '.join(map(verdict, checks))}) AS verdicts")
-    return rows.groupBy(*by).agg(verdicts).selectExpr(*by, "inline(verdicts)")
-
-
-def _count_repeats(rows: DataFrame, check: Check, by: Sequence[str]) -> DataFrame:
+        )""")
     return (
-        rows.groupBy(*_key_within(check, by))
-        .agg(F.expr("count(is_element) AS element_count"))
-        .withColumn("unexpected_count", F.expr("nullif(element_count, 1)"))
+        rows.groupBy(*keys)
+        .agg(*map(F.expr, counts))
         .groupBy(*by)
-        .agg(*sums("element_count", "unexpected_count"))
-        .selectExpr("*", f"inline(array(struct({_labels(check)}, 0L AS missing_count, true AS fits)))")
+        .agg(F.expr(f"array({', '.join(verdicts)}) AS verdicts"))
+        .selectExpr(*by, "inline(verdicts)")
     )
 
 

@@ -12,6 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.clock import hour_number
 from adtally.functions.frames import sums
 from adtally.schemas import COUNTS, CREATIVE_KEY, LINE_ITEM_KEY
 from adtally.settings import DEFAULTS, Settings
@@ -25,17 +26,20 @@ _SEEKS_CONVERSIONS = "strategy <=> 'conversion'"
 
 
 def creative_tallies(hourly: DataFrame, today: date, window_days: int = DEFAULTS.window_days) -> DataFrame:
-    """All that the estimate needs from the facts: per creative, its lifetime counts and the ``TRAILING_SUMS``.
+    """All that the estimate needs from the facts: per creative, its lifetime totals and the ``TRAILING_SUMS``.
 
     Each day of the window is a period of its own, while all earlier days share one and so do today
     and later. A tally therefore has a fixed size and can be kept up to date on a stream.
     """
     before_window = today - timedelta(days=window_days + 1)
     period = F.least(F.greatest("ds", F.lit(before_window)), F.lit(today))
-    parts = hourly.where("creative_id IS NOT NULL").withColumn("period", period)
+    parts = hourly.where("creative_id IS NOT NULL").withColumns(
+        {"period": period, "first_hour": hour_number(), "last_hour": hour_number()}
+    )
     if not hourly.isStreaming:
         # The aggregate below has to sort its input, so a hash aggregate shrinks that first.
-        parts = parts.groupBy(*CREATIVE_KEY, "strategy", "period").agg(*sums(*COUNTS))
+        span = F.expr("min(first_hour) AS first_hour"), F.expr("max(last_hour) AS last_hour")
+        parts = parts.groupBy(*CREATIVE_KEY, "strategy", "period").agg(*sums(*COUNTS), *span)
     in_past = f"period < DATE '{today}'"
     spans = {"past": in_past, "window": f"{in_past} AND period > DATE '{before_window}'"}
     measures = {
@@ -48,7 +52,8 @@ def creative_tallies(hourly: DataFrame, today: date, window_days: int = DEFAULTS
         for span, condition in spans.items()
         for name, measure in measures.items()
     )
-    return parts.groupBy(*CREATIVE_KEY).agg(F.expr("max(strategy) AS strategy"), *sums(*COUNTS), *trailing)
+    hours = F.expr("max(last_hour) - min(first_hour) + 1 AS hours")
+    return parts.groupBy(*CREATIVE_KEY).agg(F.expr("max(strategy) AS strategy"), *sums(*COUNTS), hours, *trailing)
 
 
 def trailing_counts(hourly: DataFrame, today: date, window_days: int = DEFAULTS.window_days) -> DataFrame:
@@ -91,11 +96,15 @@ def with_posterior(pooled: DataFrame, window_days: int = DEFAULTS.window_days) -
     )
 
 
-def creative_posteriors(hourly: DataFrame, today: date, settings: Settings = DEFAULTS) -> DataFrame:
-    """The Beta parameters of every eligible creative, from one scan of the facts."""
+def creative_estimates(hourly: DataFrame, today: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every eligible creative's parameters beside the totals that :func:`line_item_defaults` needs, from one scan."""
     pooled = pool_histories(creative_tallies(hourly, today, settings.window_days))
-    estimates = with_posterior(pooled, settings.window_days)
-    return eligible_creatives(estimates, settings.minimum_prints).select(*POSTERIOR_COLUMNS)
+    return eligible_creatives(with_posterior(pooled, settings.window_days), settings.minimum_prints)
+
+
+def creative_posteriors(hourly: DataFrame, today: date, settings: Settings = DEFAULTS) -> DataFrame:
+    """The Beta parameters of every eligible creative."""
+    return creative_estimates(hourly, today, settings).select(*POSTERIOR_COLUMNS)
 
 
 def line_item_totals(totals: DataFrame, minimum_prints: int = DEFAULTS.minimum_prints) -> DataFrame:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.frames import lookup, site_list, sums
 from adtally.functions.literals import all_present
-from adtally.functions.frames import days_between, lookup, site_list, sums
 from adtally.functions.payload import scalar_text, with_json
 from adtally.operators.attribution import attribute_clicks
 from adtally.operators.events import IS_COUNTED_CLICK, IS_COUNTED_PRINT, human_events
@@ -65,18 +63,19 @@ def hourly_facts(
     return attach_strategy(counts, campaign_strategies(campaigns))
 
 
-def daily_counts_fast(
-    log: DataFrame, start: date | None = None, end: date | None = None, settings: Settings = DEFAULTS
-) -> DataFrame:
+def daily_counts_fast(log: DataFrame, settings: Settings = DEFAULTS, creative_digits: int | None = None) -> DataFrame:
     """Logged prints and clicks per creative and day, from one scan and without matching them.
 
     Clicks count on their own day and by their own ids, repeats included, so they can exceed the
-    prints. Clicks that lack an id belong to no creative.
+    prints. Clicks that lack an id belong to no creative. To continue a table that kept only the
+    leading digits of creative ids, and so merged some creatives, give ``creative_digits``.
     """
     has_ids = all_present(IDS)
+    events = human_events(log, [PRINT_EVENT, CLICK_EVENT], settings)
+    if creative_digits is not None:
+        events = events.withColumn("creative_id", F.expr(f"try_cast(left(creative_id, {creative_digits}) AS BIGINT)"))
     return (
-        human_events(days_between(log, start, end), [PRINT_EVENT, CLICK_EVENT], settings)
-        .groupBy("ds", *CREATIVE_KEY)
+        events.groupBy("ds", *CREATIVE_KEY)
         .agg(
             F.expr(f"count_if({IS_COUNTED_PRINT}) AS n_prints"),
             F.expr(f"count_if({IS_COUNTED_CLICK} AND {has_ids}) AS n_clicks"),

@@ -153,27 +153,29 @@ def time_to_eligibility(hourly: DataFrame, settings: Settings = DEFAULTS) -> Dat
 def delivery_gaps(hourly: DataFrame) -> DataFrame:
     """Each run of days that is missing inside a creative's history, and on how many of them a sibling ran.
 
-    The days on which a line item ran are numbered, so the sibling days of a gap are a subtraction.
+    Days are gathered into lists, which the calendar bounds, so no creative is paired with its siblings.
     """
-    line_item_day = (*LINE_ITEM_KEY, "ds")
-    present = identified(hourly).select(*CREATIVE_KEY, "ds").distinct()
-    numbered_days = (
-        present.select(*line_item_day)
+    creatives = (
+        identified(hourly)
+        .select(*CREATIVE_KEY, "ds")
         .distinct()
-        .withColumn("day_number", F.row_number().over(Window.partitionBy(*LINE_ITEM_KEY).orderBy("ds")))
+        .groupBy(*CREATIVE_KEY)
+        .agg(F.expr("sort_array(collect_list(ds)) AS days"))
     )
-    before = F.lag(F.struct("ds", "day_number")).over(Window.partitionBy(*CREATIVE_KEY).orderBy("ds"))
-    return (
-        lookup(present, numbered_days, line_item_day)
-        .withColumn("before", before)
-        .selectExpr(
-            *CREATIVE_KEY,
-            "date_add(before.ds, 1) AS gap_start",
-            "date_sub(ds, 1) AS gap_end",
-            "datediff(ds, before.ds) - 1L AS n_days",
-            "day_number - before.day_number - 1L AS n_sibling_days",
-        )
-        .where("n_days > 0")
+    line_items = (
+        creatives.withColumn("ds", F.explode("days"))
+        .groupBy(*LINE_ITEM_KEY)
+        .agg(F.expr("collect_set(ds) AS line_item_days"))
+    )
+    gaps = (
+        creatives.selectExpr("*", "posexplode(days) AS (position, ds)")
+        .selectExpr(*CREATIVE_KEY, "get(days, position - 1) + 1 AS gap_start", "ds - 1 AS gap_end")
+        .where("gap_start <= gap_end")
+    )
+    return lookup(gaps, line_items, LINE_ITEM_KEY).selectExpr(
+        *gaps.columns,
+        "datediff(gap_end, gap_start) + 1L AS n_days",
+        "bigint(size(filter(line_item_days, day -> day BETWEEN gap_start AND gap_end))) AS n_sibling_days",
     )
 
 

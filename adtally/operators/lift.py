@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import days_between, sums
@@ -97,9 +97,9 @@ def lift_by_spell(days: DataFrame, floors: Floors = FLOORS) -> DataFrame:
     """The lift of each unbroken run of :func:`line_item_days` with the same creatives."""
     # Along consecutive days the date and the row number rise together, so their difference names the run.
     spell = F.unix_date("ds") - F.row_number().over(Window.partitionBy(*_SET_KEY).orderBy("ds"))
-    return ctr_lift(creative_set_cohorts(days.withColumn("spell", spell), "spell"), floors).select(
-        *LINE_ITEM_KEY, "min_ds", "max_ds", "creative_ids", "n_days", "n_prints", "n_clicks", "lift", "additional_clicks"
-    )
+    spells = ctr_lift(creative_set_cohorts(days.withColumn("spell", spell), "spell"), floors)
+    measures = ("n_days", "n_prints", "n_clicks", "lift", "additional_clicks")
+    return spells.select(*LINE_ITEM_KEY, "min_ds", "max_ds", "creative_ids", *measures)
 
 
 def lift_summary(report: DataFrame) -> DataFrame:
@@ -108,13 +108,17 @@ def lift_summary(report: DataFrame) -> DataFrame:
     return totals.withColumn("relative_increment", F.try_divide("additional_clicks", "baseline_clicks"))
 
 
+def sorted_by_lift(report: DataFrame) -> DataFrame:
+    """The whole report from the highest relative lift down, with those that have none last."""
+    return report.orderBy(*_best_first())
+
+
 def lift_ranking(report: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` cohorts by relative lift, numbered by ``place``. Only those rows meet in one task."""
-    order = [F.round("relative_increment", _DECIMALS).desc_nulls_last(), *map(F.asc_nulls_last, _SET_KEY)]
     return (
-        report.orderBy(*order)
+        sorted_by_lift(report)
         .limit(top)
-        .withColumn("place", F.row_number().over(Window.orderBy(*order)))
+        .withColumn("place", F.row_number().over(Window.orderBy(*_best_first())))
         .select("place", *_SET_KEY, "n_days", "n_prints", "additional_clicks", "relative_increment")
     )
 
@@ -134,3 +138,7 @@ def coverage(hourly: DataFrame, start: date | None = None, floors: Floors = FLOO
 
     with_choice = line_item_days(hourly, start, None, floors)
     return measure(days_between(hourly, start, None), "all").unionByName(measure(with_choice, "multi_creative"))
+
+
+def _best_first() -> list[Column]:
+    return [F.round("relative_increment", _DECIMALS).desc_nulls_last(), *map(F.asc_nulls_last, _SET_KEY)]

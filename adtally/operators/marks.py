@@ -12,9 +12,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.literals import one_of
 from adtally.functions.clock import DAY_SECONDS, day_of_hour, hour_label, hour_number, hour_start, labelled_hour
 from adtally.functions.frames import site_list
+from adtally.functions.literals import one_of
 from adtally.settings import DEFAULTS, SITES, Settings
 
 
@@ -78,19 +78,11 @@ def repair_marks(marks: DataFrame, hourly: DataFrame, sites: Sequence[str] = SIT
     return kept.withColumn("origin", F.lit("kept")).unionByName(added.withColumn("origin", F.lit("added")))
 
 
-def open_hour(hourly: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """The fact rows of each listed site's newest hour, which may still be filling."""
-    return _match_latest(hourly, hour_number(), sites, "left_semi")
-
-
-def hold_back_open_hour(hourly: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """All fact rows but those of :func:`open_hour`."""
-    return _match_latest(hourly, hour_number(), sites, "left_anti")
-
-
-def rewind_marks(marks: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
-    """The marks without any copy of each listed site's latest one."""
-    return _match_latest(marks, labelled_hour("ds_hour"), sites, "left_anti")
+def hold_back_open_hour(rows: DataFrame, sites: Sequence[str] = SITES) -> DataFrame:
+    """Leave out the facts or events of each listed site's newest hour, which may still be filling."""
+    newest = _latest(_on(rows, sites), hour_number()).withColumnRenamed("site", "latest_site")
+    is_newest = F.expr("site = latest_site") & (hour_number() == F.col("latest"))
+    return rows.join(F.broadcast(newest), is_newest, "left_anti")
 
 
 def _on(rows: DataFrame, sites: Sequence[str]) -> DataFrame:
@@ -104,8 +96,3 @@ def _latest(rows: DataFrame, number: Column) -> DataFrame:
 def _later_than_marks(hours: DataFrame, marks: DataFrame) -> DataFrame:
     compared = hours.join(F.broadcast(latest_marks(marks)), "site", "left")
     return compared.where("latest_mark IS NULL OR ds_hour > latest_mark").drop("latest_mark")
-
-
-def _match_latest(rows: DataFrame, number: Column, sites: Sequence[str], how: str) -> DataFrame:
-    latest = _latest(_on(rows, sites), number).withColumnRenamed("site", "latest_site")
-    return rows.join(F.broadcast(latest), F.expr("site = latest_site") & (number == F.col("latest")), how)

@@ -23,9 +23,10 @@ def ctr_series(hourly: DataFrame, start: date | None = None) -> DataFrame:
 def with_print_share(series: DataFrame) -> DataFrame:
     """Add ``print_share``, the creative's part of its line item's prints that day."""
     keys = (*LINE_ITEM_KEY, "ds")
-    day_totals = series.groupBy(*keys).agg(F.expr("sum(n_prints) AS day_prints"))
-    shared = lookup(series, day_totals, keys).withColumn("print_share", F.try_divide("n_prints", "day_prints"))
-    return shared.drop("day_prints")
+    # Counting the rates makes this side read the same columns as the other, so the two share one scan.
+    day_totals = series.groupBy(*keys).agg(F.expr("count(ctr) AS n_rates"), F.expr("sum(n_prints) AS day_prints"))
+    share = F.expr("IF(n_rates > 0, try_divide(n_prints, day_prints), NULL)")
+    return lookup(series, day_totals, keys).withColumn("print_share", share).drop("n_rates", "day_prints")
 
 
 def with_cumulative_ctr(series: DataFrame) -> DataFrame:
@@ -46,8 +47,13 @@ def pivot_to_arrays(series: DataFrame) -> DataFrame:
 
     A creative without a row that day has nulls, not zeros.
     """
-    rosters = series.groupBy(*LINE_ITEM_KEY).agg(F.expr("collect_set(creative_id) AS roster"))
-    days = series.groupBy(*LINE_ITEM_KEY, "ds").agg(F.expr("collect_list(struct(creative_id, n_prints, ctr)) AS present"))
+    present = F.expr("collect_list(struct(creative_id, n_prints, ctr)) AS present")
+    days = series.groupBy(*LINE_ITEM_KEY, "ds").agg(present)
+    rosters = (
+        days.selectExpr(*LINE_ITEM_KEY, "inline(present)")
+        .groupBy(*LINE_ITEM_KEY)
+        .agg(F.expr("collect_set(creative_id) AS roster"))
+    )
     absent = """transform(
         array_except(roster, present.creative_id),
         id -> struct(id AS creative_id, bigint(NULL) AS n_prints, double(NULL) AS ctr)

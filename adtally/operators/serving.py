@@ -17,7 +17,9 @@ _HOUR_MICROS = HOUR_SECONDS * 1_000_000
 _RELEASE = ("site", "version", "published_at")
 
 
-def with_release_in_force(prints: DataFrame, lines: DataFrame, lifetime_hours: int = ARTIFACT_LIFETIME_HOURS) -> DataFrame:
+def with_release_in_force(
+    prints: DataFrame, lines: DataFrame, lifetime_hours: int = ARTIFACT_LIFETIME_HOURS
+) -> DataFrame:
     """Add the ``version`` and ``published_at`` of the site's latest release at ``ts``, null if none or expired.
 
     Each release is listed under the clock hours in which it was in force. That makes the as-of join

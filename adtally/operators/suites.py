@@ -92,7 +92,9 @@ def check_log(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
-def check_facts(hourly: DataFrame, today: date, settings: Settings = DEFAULTS, also_for: Sequence[str] = ()) -> DataFrame:
+def check_facts(
+    hourly: DataFrame, today: date, settings: Settings = DEFAULTS, also_for: Sequence[str] = ()
+) -> DataFrame:
     """The verdicts of :func:`input_suite` for each site that has recent facts or is listed in ``also_for``."""
     return _check_by_site(recent_facts(hourly, today, settings.lookback_days), input_suite(settings), also_for)
 

@@ -49,7 +49,7 @@ def backfill_daily_fast(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Daily prints and clicks per creative without matching them, which is cheap enough for long ranges."""
-    return facts.daily_counts_fast(read_log(spark, data_dir), start, end, settings)
+    return facts.daily_counts_fast(days_between(read_log(spark, data_dir), start, end), settings)
 
 
 def ingest_hourly_increment(

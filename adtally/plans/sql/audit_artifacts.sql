@@ -7,7 +7,9 @@ WITH cases AS (
             CASE WHEN copies > 1 THEN 'repeated_campaign' END
         ]) AS defect
     FROM (
-        SELECT *, count(campaign_id) OVER (PARTITION BY artifact_name, version, site, published_at, campaign_id) AS copies
+        SELECT
+            *,
+            count(campaign_id) OVER (PARTITION BY artifact_name, version, site, published_at, campaign_id) AS copies
         FROM readable_lines
     )
     UNION ALL

@@ -1,6 +1,7 @@
 SELECT
     campaign_id,
-    max(CASE WHEN json_type(fields, '$.strategy') NOT IN ('OBJECT', 'ARRAY') THEN fields ->> '$.strategy' END) AS strategy
+    max(CASE WHEN json_type(fields, '$.strategy') NOT IN ('OBJECT', 'ARRAY') THEN fields ->> '$.strategy' END)
+        AS strategy
 FROM (
     SELECT
         campaign_id,

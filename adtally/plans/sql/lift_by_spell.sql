@@ -13,7 +13,8 @@ SELECT
     count(*) AS n_days,
     sum(s.n_prints)::BIGINT AS n_prints,
     sum(n_clicks)::BIGINT AS n_clicks,
-    if(abs(avg(ctr_by_line_item - avg_ctr_by_creative)) <= 1e-9, 0, avg(ctr_by_line_item - avg_ctr_by_creative)) AS lift,
+    if(abs(avg(ctr_by_line_item - avg_ctr_by_creative)) <= 1e-9, 0, avg(ctr_by_line_item - avg_ctr_by_creative))
+        AS lift,
     lift * sum(s.n_prints) / 100 AS additional_clicks
 FROM spells s
 GROUP BY site, campaign_id, line_item_id, min_ds, creative_ids

@@ -24,7 +24,8 @@ SELECT
     e.as_of, e.site, e.campaign_id, e.line_item_id, e.creative_id,
     if(e.strategy = 'conversion', 'conversion', coalesce(t.basis, 'none')) AS basis,
     if(e.strategy = 'conversion', e.n_conversions, coalesce(t.n_clicks, 0)) + 1::DOUBLE AS alpha,
-    if(e.strategy = 'conversion', e.n_prints - e.n_conversions, coalesce(t.n_prints - t.n_clicks, 0)) + 1::DOUBLE AS beta
+    if(e.strategy = 'conversion', e.n_prints - e.n_conversions, coalesce(t.n_prints - t.n_clicks, 0))
+        + 1::DOUBLE AS beta
 FROM lifetimes e
 LEFT JOIN recent t
     ON t.as_of = e.as_of AND t.site IS NOT DISTINCT FROM e.site

@@ -10,7 +10,10 @@ SELECT
     n_prints, n_clicks, stored_n_prints, stored_n_clicks
 FROM recount_raw r
 FULL JOIN (
-    SELECT * EXCLUDE (n_prints, n_clicks), sum(n_prints)::BIGINT AS stored_n_prints, sum(n_clicks)::BIGINT AS stored_n_clicks
+    SELECT
+        * EXCLUDE (n_prints, n_clicks),
+        sum(n_prints)::BIGINT AS stored_n_prints,
+        sum(n_clicks)::BIGINT AS stored_n_clicks
     FROM legacy_hourly
     GROUP BY ALL
 ) s USING (cday, chour, content_source, campaign_id, line_item_id, creative_id)

@@ -50,13 +50,17 @@ class ArtifactStore:
         for written in files.matching(self.spark, f"{self.root}/{name}/site=*/version=*/part-*"):
             files.move(self.spark, written, f"{written.rpartition('/')[0]}/{DOCUMENT_FILE}")
 
-    def lines(self, name: str) -> DataFrame:
+    def lines(self, name: str, any_layout: bool = False) -> DataFrame:
         """Every release of an artifact in the schema of ``artifact_lines``, with one row per array element.
 
-        A release without elements has one row with a null ``body``, so that it is still seen as a release.
+        A release without elements has one row with a null ``body``, so that it is still seen as a
+        release. Arrays that another program wrote need ``any_layout``, which parses each file whole.
         """
-        element = F.expr("nullif(btrim(value, '[],'), '')")
-        return self._read(name, whole_files=False).withColumn("body", element).drop("value")
+        if any_layout:
+            element = "explode_outer(from_json(value, 'ARRAY<STRING>'))"
+        else:
+            element = "nullif(btrim(value, '[],'), '')"
+        return self._read(name, whole_files=any_layout).selectExpr("* EXCEPT (value)", f"{element} AS body")
 
     def documents(self, name: str) -> DataFrame:
         """Every release of an artifact with its whole file in ``document``, as the bidder sees it."""

@@ -59,13 +59,22 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. These are the only folders that the library ever removes."""
+    """A new, uniquely named folder. These are the only folders that the library ever removes.
+
+    In a ``with`` statement it gives its path and is removed at the end.
+    """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str) -> None:
         self.path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
         self._file_system.delete(self._location, True)

@@ -44,8 +44,5 @@ def staged(rows: DataFrame, purpose: str, spark: SparkSession | None = None) ->
 
     A micro-batch belongs to a session without adaptive execution; pass ``spark`` to carry on in another.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    try:
-        yield written_to(rows, f"{folder.path}/rows", spark)
-    finally:
-        folder.remove()
+    with scratch_folder(rows.sparkSession, purpose) as folder:
+        yield written_to(rows, f"{folder}/rows", spark)

@@ -7,7 +7,7 @@ record its scope and be finished by a later run. A table has one writer at a tim
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -16,15 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import no_rows
-from adtally.functions.literals import literal, one_of
+from adtally.functions.literals import any_of, literal, one_of
 from adtally.session import overridden
-from adtally.settings import SITE_CODE
 from adtally.sources import files
 from adtally.sources.scratch import written_to
 
 EVERYTHING = "true"
 NOTHING = "false"
 
+_FOLDER_NAME = r"^[A-Za-z0-9 ][\w -]{0,63}\z"
+
 # Opening a file costs more than writing a small one, so many small partitions still need many tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
@@ -85,6 +86,24 @@ class Table:
         self._finish(pending.path, saved, scope)
         pending.remove()
 
+    def delete_where(self, predicate: str) -> None:
+        """Delete the rows on which a SQL predicate is true, rewriting only the partitions that hold any."""
+        self.recover()
+        scope = self.scope_holding(self.read().where(predicate))
+        self.rewrite(self.read(scope).where(f"({predicate}) IS NOT TRUE"), scope)
+
+    def scope_holding(self, rows: DataFrame) -> str:
+        """The scope of the partitions in which ``rows`` lie. Only their names are collected."""
+        if not self.partition_by:
+            return EVERYTHING
+        first, *others = self.partition_by
+        partitions = self._to_stored(rows.select(*self.partition_by).distinct()).groupBy(*others)
+        terms = (
+            " AND ".join([one_of(first, row[-1]), *(f"{column} <=> {literal(row[column])}" for column in others)])
+            for row in partitions.agg(F.collect_set(first)).collect()
+        )
+        return any_of(terms)
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Writers do this before they read the table."""
         for note in files.matching(self.spark, f"{self._pending}/*/scope"):
@@ -147,7 +166,7 @@ class SiteTable(Table):
     """A table partitioned by site, and by default by day before that.
 
     A folder name cannot carry every value: an empty site would read back as null. Rows whose site
-    does not look like a site code go to the null partition and keep their value in ``raw_site``.
+    is anything but a short, plain text go to the null partition and keep their value in ``raw_site``.
     """
 
     partition_by: tuple[str, ...] = ("ds", "site")
@@ -157,7 +176,9 @@ class SiteTable(Table):
         return f"{self.schema}, raw_site STRING"
 
     def _to_stored(self, rows: DataFrame) -> DataFrame:
-        return _with_folder_site(rows)
+        fits = f"site RLIKE r'{_FOLDER_NAME}'"
+        site, raw_site = f"IF({fits}, site, NULL) AS site", f"IF({fits}, NULL, site) AS raw_site"
+        return rows.selectExpr("* EXCEPT (site)", site, raw_site)
 
     def _from_stored(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("site", F.coalesce("site", "raw_site"))
@@ -165,27 +186,6 @@ class SiteTable(Table):
 
 def scope_from(first_days: Mapping[str, date | None]) -> str:
     """The scope of each given site from its first day on, or on all days where that is ``None``."""
-    terms = [
-        f"(site = {literal(site)} AND {EVERYTHING if day is None else f'ds >= {literal(day)}'})"
-        for site, day in first_days.items()
-    ]
-    return " OR ".join(terms) or NOTHING
-
-
-def days_by_site(rows: DataFrame) -> dict[str | None, list[date]]:
-    """The partitions of a :class:`SiteTable` in which ``rows`` lie. Only their names are collected."""
-    partitions = _with_folder_site(rows.select("ds", "site").distinct())
-    return dict(partitions.groupBy("site").agg(F.sort_array(F.collect_set("ds"))).collect())
-
-
-def scope_of(days: Mapping[str | None, Sequence[date]]) -> str:
-    """The scope of exactly the given days of each site."""
-    terms = [f"(site <=> {literal(site)} AND {one_of('ds', days[site])})" for site in days]
-    return " OR ".join(terms) or NOTHING
-
-
-def _with_folder_site(rows: DataFrame) -> DataFrame:
-    is_code = rf"site RLIKE r'^{SITE_CODE}\z'"
-    return rows.withColumns(
-        {"site": F.expr(f"IF({is_code}, site, NULL)"), "raw_site": F.expr(f"IF({is_code}, NULL, site)")}
+    return any_of(
+        f"site = {literal(site)}" + (f" AND ds >= {literal(day)}" if day else "") for site, day in first_days.items()
     )

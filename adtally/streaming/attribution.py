@@ -9,6 +9,7 @@ straight to a table by day, against which released prints are decided by the bat
 from __future__ import annotations
 
 from dataclasses import dataclass
+from math import ceil
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -51,28 +52,31 @@ class Attribution(WatermarkedJob):
         released = (
             self._watermarked(prints, seconds_after("window_start", wait), wait)
             .groupBy("closes_at", "id", *_MATCH_COLUMNS, *IDS)
-            .agg(F.expr("count(*) AS n_copies"))
-            .drop("closes_at")
+            .count()
+            .selectExpr("* EXCEPT (closes_at, count)", "'print' AS kind")
         )
-        clicks = select_clicks(stream, self.settings).where("print_id IS NOT NULL").select(*_MATCH_COLUMNS)
-        return released.unionByName(clicks, allowMissingColumns=True).writeStream.foreachBatch(self._decide)
+        clicks = select_clicks(stream, self.settings).selectExpr(*_MATCH_COLUMNS, "'click' AS kind")
+        return released.unionByName(clicks, allowMissingColumns=True).writeStream.foreachBatch(self._process)
 
-    def _decide(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         """A replayed batch stores its clicks again, which changes no verdict, and overwrites its own output."""
-        labelled = batch.selectExpr("*", "n_copies IS NOT NULL AS is_print", "unix_seconds(ts) AS second")
-        with staged(labelled, "attribution", self.spark) as events:
-            spans = events.groupBy("is_print").agg(F.min("second"), F.max("second"))
-            seconds = {is_print: (first, last) for is_print, first, last in spans.collect()}
-            if False in seconds:
-                self._clicks.append(events.where("NOT is_print").withColumn("epoch_day", F.floor(F.col("second") / DAY_SECONDS)))
-            if True in seconds:
-                first, last = seconds[True]
-                first_day = (first - self.max_early) // DAY_SECONDS
-                last_day = (last + self.settings.click_window + 1) // DAY_SECONDS
-                clicks = self._clicks.read(f"epoch_day BETWEEN {first_day} AND {last_day}")
-                decided = attribute_nearby_clicks(events.where("is_print"), clicks, self.settings.click_window, self.max_early)
+        dated = batch.withColumn("epoch_day", F.expr(f"floor(unix_seconds(ts) / {DAY_SECONDS})"))
+        with staged(dated, "attribution", self.spark) as events:
+            spans = events.groupBy("kind").agg(F.min("epoch_day"), F.max("epoch_day"))
+            days = {kind: (first, last) for kind, first, last in spans.collect()}
+            if "click" in days:
+                self._clicks.append(events.where("kind = 'click'"))
+            if "print" in days:
+                decided = self._decide(events.where("kind = 'print'"), *days["print"])
                 self._output.overwrite_partitions(self._report(decided).withColumn("batch", F.lit(batch_id)))
 
+    def _decide(self, prints: DataFrame, first_day: int, last_day: int) -> DataFrame:
+        window = self.settings.click_window
+        first_day -= ceil(self.max_early / DAY_SECONDS)
+        last_day += ceil((window + 1) / DAY_SECONDS)
+        clicks = self._clicks.read(f"epoch_day BETWEEN {first_day} AND {last_day}")
+        return attribute_nearby_clicks(prints, clicks, window, self.max_early)
+
     @property
     def _clicks(self) -> Table:
         return Table(self.spark, f"{self.folder}/clicks", _CLICKS, ("epoch_day",))

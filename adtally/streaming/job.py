@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.functions.clock import HOUR_SECONDS
+from adtally.session import overridden
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources import files
 
@@ -21,26 +22,48 @@ logger = logging.getLogger(__name__)
 # In epoch seconds: far beyond the year 9999, the last that a log timestamp can name, plus any lateness.
 _END_OF_TIME = 10**12
 
+# Days of events do not fit on the heap, where Spark keeps state by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
-    """A streaming query that keeps everything it writes under ``folder``."""
+    """A streaming query that keeps everything it writes under ``folder``.
+
+    Attributes:
+        state_partitions: How many tasks share the state, by default the session's shuffle partitions.
+            The number that the first run has stays with the checkpoint.
+    """
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
+    state_partitions: int | None = None
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``."""
+    def start(self, stream: DataFrame, flush: bool = True, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the query. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``.
+
+        What a batch's rows have closed is emitted by the next batch. With ``flush`` that one runs
+        even if no more rows have come.
+        """
+        conf = {**_STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": str(flush)}
+        if self.state_partitions:
+            conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with overridden(self.spark, conf):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def run_available(self, stream: DataFrame) -> int:
+    def run_available(self, stream: DataFrame, flush: bool = True) -> int:
         """Process all that has arrived, then stop. Returns how many rows or groups came too late to count."""
-        query = self.start(stream, availableNow=True)
+        query = self.start(stream, flush, availableNow=True)
         query.awaitTermination()
-        dropped = sum(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped:
+        states = (state for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
             logger.warning("%s dropped %d rows or groups that came later than allowed", type(self).__name__, dropped)
         return dropped
 
@@ -64,7 +87,7 @@ class WatermarkedJob(StreamJob):
     Event time moves on with the rows. On a feed that has gone quiet, :meth:`tick` moves it instead.
     """
 
-    lateness: timedelta = timedelta(days=3)
+    lateness: timedelta = timedelta(days=4)
 
     def tick(self, now: datetime) -> None:
         """Declare that event time has reached ``now``, as a row stamped ``now`` would."""
@@ -103,7 +126,8 @@ class WatermarkedJob(StreamJob):
 
 def with_window_start(rows: DataFrame) -> DataFrame:
     """Add ``window_start``, which is ``ts`` cut to the hour."""
-    return rows.withColumn("window_start", F.expr(f"timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), {HOUR_SECONDS}))"))
+    hour_start = F.expr(f"timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), {HOUR_SECONDS}))")
+    return rows.withColumn("window_start", hour_start)
 
 
 def seconds_after(instant: str, seconds: int) -> Column:

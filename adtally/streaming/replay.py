@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date, timedelta
 from itertools import accumulate
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import event_time
-from adtally.session import overridden
 from adtally.sources import files
 from adtally.sources.inputs import read_landing
 from adtally.sources.scratch import scratch_folder
@@ -22,45 +21,43 @@ _ROWS_PER_STATE_PARTITION = 5_000_000
 def replay(table: DataFrame, job_type: type[StreamJob], deliveries: int = 3, **job_arguments: object) -> StreamJob:
     """Deliver ``table`` in order of ``ds`` to a new job of the given type, and return the job once it is done.
 
-    The job is stopped after each delivery and resumes from its checkpoint for the next. A job with a
-    watermark is allowed exactly the lateness that these deliveries turn out to have, so it drops nothing.
+    The job is stopped after each delivery and resumes from its checkpoint for the next. Unless
+    ``job_arguments`` say otherwise, it works in the shared scratch folder, its state is sized to the
+    table, and it allows exactly the lateness that these deliveries have, so it drops nothing.
     """
     spark = table.sparkSession
     has_watermark = issubclass(job_type, WatermarkedJob)
     days = _profile_days(table, has_watermark)
-    cuts = _first_days_of_later_deliveries(days, deliveries)
+    cuts = _cut_days(days, deliveries)
+    n_rows = sum(day.n_rows for day in days)
+    defaults = {
+        "folder": scratch_folder(spark, "stream").path,
+        "state_partitions": max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION),
+    }
     if has_watermark:
-        job_arguments.setdefault("lateness", _lateness(days, cuts))
-    if "folder" not in job_arguments:
-        job_arguments["folder"] = scratch_folder(spark, "stream").path
-    job = job_type(spark=spark, **job_arguments)
-
-    # A query keeps the number of state partitions that it starts with, so it is fitted to the data.
-    partitions = max(spark.sparkContext.defaultParallelism, sum(day.n_rows for day in days) // _ROWS_PER_STATE_PARTITION)
-    transit = scratch_folder(spark, "deliveries")
-    try:
-        delivery = sum(((F.col("ds") >= cut).cast("int") for cut in cuts), F.lit(0))
-        table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{transit.path}/waiting")
-        stream = read_landing(spark, f"{transit.path}/landed", table.schema)
-        waiting = files.matching(spark, f"{transit.path}/waiting/delivery=*")
-        for number in range(len(cuts) + 1):
-            is_last = number == len(cuts)
-            if waiting:
-                files.move(spark, f"{transit.path}/waiting/delivery={number}", f"{transit.path}/landed/{number}")
+        defaults["lateness"] = _lateness(days, cuts)
+    job = job_type(spark=spark, **(defaults | job_arguments))
+
+    with scratch_folder(spark, "deliveries") as transit:
+        stream = read_landing(spark, f"{transit}/landed", table.schema)
+        for is_last in _land_one_by_one(table, cuts, f"{transit}/waiting", f"{transit}/landed"):
             if is_last and has_watermark:
                 job.close()
-            # The next delivery's batch emits what the watermark has closed, so only the last needs an empty one.
-            conf = {
-                "spark.sql.shuffle.partitions": str(partitions),
-                "spark.sql.streaming.noDataMicroBatches.enabled": str(is_last),
-            }
-            with overridden(spark, conf):
-                job.run_available(stream)
-    finally:
-        transit.remove()
+            job.run_available(stream, flush=is_last)
     return job
 
 
+def _land_one_by_one(table: DataFrame, cuts: Sequence[date], waiting: str, landing: str) -> Iterator[bool]:
+    """Write all deliveries in one pass, then land one per step and yield whether it was the last."""
+    spark = table.sparkSession
+    delivery = sum(((F.col("ds") >= cut).cast("int") for cut in cuts), F.lit(0))
+    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    for number in range(len(cuts) + 1):
+        if files.exists(spark, f"{waiting}/delivery={number}"):
+            files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
+        yield number == len(cuts)
+
+
 def _profile_days(table: DataFrame, with_times: bool) -> list[Row]:
     """One row per day, in order: its ``n_rows`` and, if asked for, its first and last event time."""
     measures = [F.count("*").alias("n_rows")]
@@ -70,8 +67,8 @@ def _profile_days(table: DataFrame, with_times: bool) -> list[Row]:
     return sorted(table.groupBy("ds").agg(*measures).collect())
 
 
-def _first_days_of_later_deliveries(days: Sequence[Row], deliveries: int) -> list[date]:
-    """Cut between days so that the deliveries hold about equally many rows."""
+def _cut_days(days: Sequence[Row], deliveries: int) -> list[date]:
+    """The first day of each delivery but the first, chosen so that they hold about equally many rows."""
     total = sum(day.n_rows for day in days)
     first_days: dict[int, date] = {}
     for day, so_far in zip(days, accumulate(day.n_rows for day in days)):

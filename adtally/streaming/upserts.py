@@ -75,14 +75,13 @@ class CreativePosteriors(StreamJob):
         table = self._parameters
         table.recover()
         with staged(batch, "tallies", self.spark) as changed:
-            buckets = [str(row.bucket) for row in changed.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            scope = f"bucket IN ({', '.join(buckets)})"
-            unchanged = lookup(table.read(scope).select(*changed.columns), changed.select(*CREATIVE_KEY), CREATIVE_KEY, "left_anti")
+            scope = table.scope_holding(changed)
+            stored = table.read(scope).select(*changed.columns)
+            unchanged = lookup(stored, changed.select(*CREATIVE_KEY), CREATIVE_KEY, "left_anti")
             pooled = estimation.pool_histories(unchanged.union(changed).select("*", "tally.*"))
             estimates = estimation.with_posterior(pooled, self.settings.window_days)
-            table.rewrite(estimates.withColumn("is_eligible", F.col("n_prints") >= self.settings.minimum_prints), scope)
+            is_eligible = F.col("n_prints") >= self.settings.minimum_prints
+            table.rewrite(estimates.withColumn("is_eligible", is_eligible), scope)
 
     @property
     def _parameters(self) -> Table:

@@ -13,13 +13,15 @@ import pyarrow.parquet as pq
 from tests.rows import LOCAL, stamp
 
 SITES = ["MLA"] * 8 + ["MLB"] * 4 + ["MLM", None, "ZZZ", "mla", "MLB ", "", "a/b=c", "__HIVE_DEFAULT_PARTITION__"]
-AGENTS = ["Browser/5.0 Mobile"] * 12 + ["Browser/5.0 Ñandú", "", " ", None, "CUBOT X30", "Java/17 wget", "Google Web Preview"]
+ROBOTS = ["CUBOT X30", "Java/17 wget", "Google Web Preview"]
+AGENTS = ["Browser/5.0 Mobile"] * 12 + ["Browser/5.0 Ñandú", "", " ", None, *ROBOTS]
 USERS = ["7", "7", "7", "8", "", None]
 BAD_IDS = [None, "", "x1", " 1", "1 ", "1\n", 1.5, 2.0, True, [1], {"id": 1}, "9" * 20, "-3", "+2", "007", 2**63 - 1]
 BAD_TIMES = [None, "", "unknown", "2024-02-30T10:00:00.000-0400", "2024-03-05T25:00:00.000-0400", "2024-03-05 10:00:00"]
 STRAY_TIMES = ["1970-01-01T00:00:00.000+0000", "1969-12-31T10:00:00.500-0400", "2031-01-01T00:00:00.000-0400"]
 DELAYS = [0, 1, 59, 60.999, 61, 3600, 86400, 86400.999, 86401, 200_000, 259_201, -1, -3600, -3600.001, -400_000]
 FIRST_TIME = datetime(2024, 2, 28, tzinfo=LOCAL)
+FIRST_RELEASE = datetime(2024, 2, 28, 17, tzinfo=UTC)
 
 
 def write_messy_tables(folder, seed):
@@ -81,7 +83,8 @@ def _event(rng, event, path, time, site, payload):
 def _log(rng):
     rows = []
     for _ in range(1500):
-        time = FIRST_TIME + timedelta(days=rng.randrange(11), hours=rng.choice([0, 13, 23]), minutes=rng.choice([0, 59]))
+        day, hour, minute = rng.randrange(11), rng.choice([0, 13, 23]), rng.choice([0, 59])
+        time = FIRST_TIME + timedelta(days=day, hours=hour, minutes=minute)
         site = "MEC" if time.day == 28 and rng.random() < 0.3 else rng.choice(SITES)
         shared = {
             "print_id": _mostly(rng, f"p{rng.randrange(700)}", "hot", "hot", None, "", 5, "5", "{guid}", {"a": 1}, [1]),
@@ -95,7 +98,8 @@ def _log(rng):
             rows.append(rows[-1] | {"server_timestamp": stamp(time + timedelta(seconds=rng.choice([1, 3600])))})
         for number in range(rng.choice([0, 0, 1, 1, 3])):
             clicked, click_site = time + timedelta(seconds=rng.choice(DELAYS)), _mostly(rng, site, "MLB")
-            rows.append(_event(rng, "display_clicks", "/display/clicks", clicked, click_site, shared | {"click_id": number}))
+            payload = shared | {"click_id": number}
+            rows.append(_event(rng, "display_clicks", "/display/clicks", clicked, click_site, payload))
         if rng.random() < 0.4:
             touches = [_mostly(rng, {"event_data": _payload_ids(rng)}, None, 5, {"event_data": "x"}) for _ in range(3)]
             order_id = _mostly(rng, rng.choice([str, int])(rng.randrange(90)), None, "", "[x]", {"n": 1})
@@ -147,7 +151,7 @@ def _facts(rng):
 
 def _marks():
     marks = {
-        "MLA": ["2024-02-29T23", "2024-03-01T09", "2024-03-01T09", "2024-03-04T24", "2024-13-01T00", "2024-03-05", None],
+        "MLA": ["2024-02-29T23", *["2024-03-01T09"] * 2, "2024-03-04T24", "2024-13-01T00", "2024-03-05", None],
         "MLB": ["2024-02-20T00", "2024-03-05T13", " 2024-03-08T00", "2024-03-08T00\n"],
         "MEC": ["2024-02-27T13"],
         "MLM": [None, "2024-02-30T10"],
@@ -176,7 +180,9 @@ def _artifact_lines(rng):
         return {name: _mostly(rng, rng.choice([2, 3.5]), None, 0, -1.0, None, 0, "2") for name in ("alpha", "beta")}
 
     def line_item(number):
-        creatives = [_mostly(rng, {"creative_id": rng.choice([99, 100, 101]), **parameters()}, None, {}) for _ in range(3)]
+        creatives = [
+            _mostly(rng, {"creative_id": rng.choice([99, 100, 101]), **parameters()}, None, {}) for _ in range(3)
+        ]
         return {
             "line_item": _mostly(rng, number, None, None, str(number), number + 0.5),
             "creatives": _mostly(rng, creatives, None, [], {}),
@@ -197,7 +203,7 @@ def _artifact_lines(rng):
                 "artifact_name": rng.choice(["prod_ctr_beta_parameters", "test_ctr_beta_parameters"]),
                 "version": f"0.0.{97 + release}",
                 "site": rng.choice(["MLA", "MLA", "MLB", "MEC", "ZZZ", "", "a/b=c"]),
-                "published_at": datetime(2024, 2, 28, 17, tzinfo=UTC) + timedelta(minutes=[0, 30, 1440, 1440, 2880][release]),
+                "published_at": FIRST_RELEASE + timedelta(minutes=[0, 30, 1440, 1440, 2880][release]),
                 "body": _spoil(rng, _mostly(rng, tree, {})),
             }
         )

@@ -49,7 +49,8 @@ def test_orders_count_once_per_hour_and_only_in_hours_with_prints(spark):
         events.select_prints(log), events.select_clicks(log), events.select_conversions(log), campaigns_of(spark)
     )
     assert tuple(hourly.columns) == schemas.FACT_COLUMNS
-    assert tuples(hourly, "hour", *schemas.COUNTS, "strategy") == [("10", 1, 1, 1, "awareness"), ("11", 1, 0, 1, "awareness")]
+    assert tuples(hourly, "hour", *schemas.COUNTS) == [("10", 1, 1, 1), ("11", 1, 0, 1)]
+    assert tuples(hourly, "strategy") == [("awareness",)] * 2
 
 
 @pytest.mark.parametrize("seed", range(3))
@@ -86,4 +87,13 @@ def test_summaries_agree_with_comparing_every_pair(spark, seed):
     attributed = attribution.attribute_clicks(*frames, window)
     assert tuples(attributed, "id", "target") == [(name, bool(found)) for name, found in in_time.items()]
     nearby = attribution.attribute_nearby_clicks(*frames, window, early)
-    assert tuples(nearby, "id", "target") == [(name, max(found, default=-999) >= -early) for name, found in in_time.items()]
+    not_too_early = {name: any(delay >= -early for delay in found) for name, found in in_time.items()}
+    assert tuples(nearby, "id", "target") == list(not_too_early.items())
+
+
+def test_fast_counts_take_clicks_as_logged_and_can_shorten_ids(spark):
+    rows = [print_row("a", at(10), {"creative_id": number}) for number in (14648, 14649, None)]
+    rows += [click_row("unrelated", at(11), {"creative_id": number}) for number in (14648, 14648, None, 5)]
+    log, columns = log_of(spark, rows), ("creative_id", "n_prints", "n_clicks")
+    assert tuples(facts.daily_counts_fast(log), *columns) == [(None, 1, 0), (14648, 1, 2), (14649, 1, 0)]
+    assert tuples(facts.daily_counts_fast(log, creative_digits=4), *columns) == [(None, 1, 0), (1464, 2, 2)]

@@ -40,7 +40,11 @@ def test_a_warehouse_from_backfill_to_report(spark, run, messy_dir, warehouse, t
 
 @pytest.mark.parametrize(
     ("command", "table"),
-    [("ingest --today 2024-03-09", "facts"), ("catch-up --reach-days 7", "facts"), ("backfill-clicks --today 2024-03-09", "click_facts")],
+    [
+        ("ingest --today 2024-03-09", "facts"),
+        ("catch-up --reach-days 7", "facts"),
+        ("backfill-clicks --today 2024-03-09", "click_facts"),
+    ],
 )
 def test_ingestion_commands_fill_their_table(run, messy_dir, warehouse, command, table):
     run(f"{command} --data {messy_dir} --warehouse {warehouse.root} --sites MLB")

@@ -51,7 +51,10 @@ def test_window_and_threshold_are_settings(hourly):
 
 @pytest.mark.parametrize(
     ("divider", "expected"),
-    [(1, [(11, 1.575, 9.925), (21, 1.12, 12.88), (31, 5, 97)]), (2, [(11, 1.2875, 5.4625), (21, 1.06, 6.94), (31, 3, 49)])],
+    [
+        (1, [(11, 1.575, 9.925), (21, 1.12, 12.88), (31, 5, 97)]),
+        (2, [(11, 1.2875, 5.4625), (21, 1.06, 6.94), (31, 3, 49)]),
+    ],
 )
 def test_defaults_are_one_average_hour_of_the_eligible_creatives(hourly, divider, expected):
     defaults = estimation.line_item_defaults(rollups.creative_totals(hourly), Settings(divider=divider, epsilon=0.1))
@@ -68,9 +71,8 @@ def test_click_history_follows_a_creative_across_campaigns(spark):
 def test_history_equals_estimating_on_each_morning(hourly):
     settings = Settings(window_days=2, minimum_prints=300)
     columns = ("creative_id", "basis", "alpha", "beta")
-    history = tuples(hindsight.posterior_history(hourly, settings), "as_of", *columns)
-    assert history == [
-        (morning, *row)
-        for morning in map(day, range(-3, 2))
-        for row in tuples(estimation.creative_posteriors(hourly.where(hourly.ds < morning), morning, settings), *columns)
-    ]
+    expected = []
+    for morning in map(day, range(-3, 2)):
+        posteriors = estimation.creative_posteriors(hourly.where(hourly.ds < morning), morning, settings)
+        expected += [(morning, *row) for row in tuples(posteriors, *columns)]
+    assert tuples(hindsight.posterior_history(hourly, settings), "as_of", *columns) == expected

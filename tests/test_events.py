@@ -22,7 +22,8 @@ def test_robot_words_match_anywhere_and_in_any_case(spark):
     kept = events.drop_bots(log)
     assert kept.columns == log.columns
     assert tuples(kept, "device.user_agent") == [("",), ("Mozilla/5.0",)]
-    assert parsed(spark, "robot_word", [{"agent": agent} for agent in agents]) == [None, None, "bot", "bot", "wget", None]
+    words = parsed(spark, "robot_word", [{"agent": agent} for agent in agents])
+    assert words == [None, None, "bot", "bot", "wget", None]
 
 
 @pytest.mark.parametrize(("words", "n_kept"), [((), 2), (("o'neil\\",), 1)])
@@ -96,8 +97,9 @@ def test_prints_must_be_valid_but_clicks_need_not(spark):
 
 def test_conversions_credit_the_first_ad_whatever_the_agent(spark):
     other = AD | {"creative_id": "102"}
-    rows = [order_row(1, at(10), [other, AD], agent="bot"), order_row("2", at(10), []), order_row(3, at(10), site="mla")]
-    assert tuples(events.select_conversions(log_of(spark, rows)), "order_id", "creative_id") == [("1", 102), ("2", None)]
+    rows = [order_row(1, at(10), [other, AD], agent="bot"), order_row("2", at(10), [])]
+    conversions = events.select_conversions(log_of(spark, [*rows, order_row(3, at(10), site="mla")]))
+    assert tuples(conversions, "order_id", "creative_id") == [("1", 102), ("2", None)]
 
 
 def test_strategy_is_the_greatest_among_doubly_encoded_goals(spark):

@@ -83,7 +83,8 @@ def test_win_probabilities_agree_with_sampling(spark):
 def test_log_rising_and_its_derivatives_match_their_sums(spark):
     cases = [{"x": x, "n": n} for x in (0.01, 1.0, 7.5, 2e5) for n in (0, 1, 5, 100_000)]
     functions = (gamma.log_rising, gamma.log_rising_slope, gamma.log_rising_curvature)
-    for x, n, *found in frame(spark, "x DOUBLE, n BIGINT", cases).select("*", *(f("x", "n") for f in functions)).collect():
+    evaluated = frame(spark, "x DOUBLE, n BIGINT", cases).select("*", *(function("x", "n") for function in functions))
+    for x, n, *found in evaluated.collect():
         factors = x + np.arange(n)
         assert found[0] == pytest.approx(np.log(factors).sum(), rel=1e-10, abs=1e-10)
         assert found[1:] == pytest.approx([(1 / factors).sum(), -(1 / factors**2).sum()], rel=1e-6)
@@ -121,9 +122,11 @@ def test_priors_reach_the_maximum_likelihood_even_on_the_bounds(spark):
         for site, counts in sites.items()
         for number, (k, n) in enumerate(zip(*counts))
     ]
-    ignored = [fact(n_prints=499), fact(n_prints=500, n_clicks=501, creative_id=77), fact(n_prints=500, campaign_id=None)]
+    ignored = [fact(n_prints=499), fact(n_prints=500, n_clicks=501, creative_id=77)]
+    ignored.append(fact(n_prints=500, campaign_id=None))
     found = priors.fit_site_priors(facts_of(spark, rows + ignored)).collect()
-    assert {row.site: row.n_creatives for row in found} == {site: len(k) for site, (k, _) in sites.items() if len(k) > 1}
+    with_several = {site: len(clicks) for site, (clicks, _) in sites.items() if len(clicks) > 1}
+    assert {row.site: row.n_creatives for row in found} == with_several
     for site, n_creatives, alpha, beta, reported in found:
         counts = sites[site]
         best = searched_maximum(lambda b: searched_maximum(lambda a: beta_binomial_likelihood(a, b, *counts)))
@@ -174,9 +177,10 @@ def test_hour_factors_converge_on_barely_connected_and_degenerate_sites(spark):
 
 
 def test_a_node_without_data_inherits_its_parents_rate(spark):
-    history = facts_of(spark, [fact(n_prints=10**6, n_clicks=10**5), fact(n_prints=10**6, n_clicks=10**4, campaign_id=2)])
+    history = facts_of(spark, [fact(DAY, "10", 10**6, 10**5), fact(DAY, "10", 10**6, 10**4, campaign_id=2)])
     tree = rates.RateTree.fit(history, rates.AD_LEVELS, "n_clicks", "n_prints")
-    unseen = facts_of(spark, [fact(hour="00", creative_id=5), fact(hour="01", campaign_id=None), fact(hour="02", site="new")])
+    changes = {"00": {"creative_id": 5}, "01": {"campaign_id": None}, "02": {"site": "new"}}
+    unseen = facts_of(spark, [fact(hour=hour, **change) for hour, change in changes.items()])
     found = [rate for _, rate in tuples(tree.with_rate(unseen, "rate"), "hour", "rate")]
     assert found == pytest.approx([0.1, 0.055, 0.055], rel=1e-3)
 
@@ -195,11 +199,12 @@ def test_click_model_scores_every_later_example_once(spark, messy_dir):
 
 
 def test_a_saved_click_model_scores_impressions_without_labels(spark, tmp_path):
-    rows = [print_row(f"{place}{number}", at(10), {"placement": place}) for place in ("top", "foot") for number in range(40)]
+    places = ["top", "foot"]
+    rows = [print_row(f"{place}{number}", at(10), {"placement": place}) for place in places for number in range(40)]
     log = log_of(spark, rows + [click_row(f"top{number}", at(11)) for number in range(20)])
     model = rates.ClickModel.fit(rates.click_examples(log))
     model.save(str(tmp_path))
-    new = rates.impressions(log_of(spark, [print_row("x", at(10), {"placement": place}) for place in ("top", "foot", None)]))
+    new = rates.impressions(log_of(spark, [print_row("x", at(10), {"placement": place}) for place in [*places, None]]))
     scores = dict(tuples(rates.ClickModel.load(spark, str(tmp_path)).score(new), "placement", "p_click"))
     assert scores == dict(tuples(model.score(new), "placement", "p_click"))
     assert 0 < scores["foot"] < scores[None] < scores["top"] < 1
@@ -218,7 +223,8 @@ def test_new_creatives_are_predicted_better_than_by_the_average(spark, large_sam
     assert found.set_index(KEY).n_clicks.to_dict() == after.drop(before.index, errors="ignore").n_clicks.to_dict()
     known = found.merge(before.reset_index()[["site", "campaign_id"]].drop_duplicates())
     average = before.n_clicks.sum() / before.n_prints.sum()
-    assert log_loss(known.predicted_ctr, known.n_clicks, known.n_prints) < log_loss(average, known.n_clicks, known.n_prints)
+    outcomes = known.n_clicks, known.n_prints
+    assert log_loss(known.predicted_ctr, *outcomes) < log_loss(average, *outcomes)
 
 
 def test_conversion_rates_are_predicted_far_better_than_by_the_average(spark, large_sample_dir):
@@ -257,4 +263,5 @@ def test_planted_machines_are_flagged_for_the_right_reason(spark):
     rows += shown("redelivered", 20) + clicked("redelivered", [0]) * 40
     reasons = {"storm": "click_storm", "early": "early_clicks", "blind": "clicks_without_print", "eager": "click_rate"}
     flagged = suspects.suspect_scores(log_of(spark, rows)).where("suspect")
-    assert dict(tuples(flagged, "entity", "main_signal")) == reasons | {f"Agent {user}": why for user, why in reasons.items()}
+    their_agents = {f"Agent {user}": reason for user, reason in reasons.items()}
+    assert dict(tuples(flagged, "entity", "main_signal")) == reasons | their_agents

@@ -55,7 +55,8 @@ def test_a_run_publishes_one_file_per_site_and_audits_the_active_ones(spark, war
     assert published == DOCUMENTS
     assert json.dumps(published["MLA"]) == json.dumps(DOCUMENTS["MLA"]), "the order of the keys differs"
     assert warehouse.facts.read("site = 'MEC'").count() == 1
-    assert tuples(warehouse.audit.read(), "site", "process", "success_statistics.evaluated_expectations", "success") == [
+    audit = warehouse.audit.read()
+    assert tuples(audit, "site", "process", "success_statistics.evaluated_expectations", "success") == [
         ("MLA", "artifact_data", 13, True),
         ("MLA", "init_data", 25, True),
         ("MLB", "artifact_data", 13, True),
@@ -98,6 +99,15 @@ def test_a_large_file_is_one_ordered_array_even_when_sorting_spills(spark, wareh
     assert tuples(warehouse.artifacts.lines("big"), "site", "body") == tuples(lines, "site", "body")
 
 
+def test_a_file_from_another_writer_can_be_read_too(warehouse):
+    path = Path(warehouse.artifacts.root, "imported", "site=MLA", "version=1", "parameters.json")
+    path.parent.mkdir(parents=True)
+    path.write_text(json.dumps(DOCUMENTS["MLA"] * 2, indent=2))
+    lines = warehouse.artifacts.lines("imported", any_layout=True)
+    assert tuples(artifacts.creative_entries(lines, keep=["site"])) == [("MLA", 1, 11, 101, 2, 4, 1.5, 2.5, 0.2)] * 2
+    assert tuples(artifacts.find_defects(lines), "defect", "n_cases") == [("repeated_campaign", 2)]
+
+
 def test_each_promotion_is_a_new_version_with_the_same_content(spark, warehouse):
     store = warehouse.artifacts
     run(spark, warehouse, version="0.0.7")
@@ -113,7 +123,8 @@ def test_each_promotion_is_a_new_version_with_the_same_content(spark, warehouse)
 def test_documents_hold_the_trees_of_the_active_sites(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     expected = database(data_dir, "site_activity_gate", "nest_artifact").sql("""
-        SELECT site, active, list(struct_pack(campaign_id, line_items) ORDER BY campaign_id) FILTER (active AND campaign_id NOT NULL)
+        SELECT site, active,
+            list(struct_pack(campaign_id, line_items) ORDER BY campaign_id) FILTER (active AND campaign_id NOT NULL)
         FROM site_activity_gate LEFT JOIN nest_artifact USING (site) GROUP BY ALL ORDER BY site
     """)
     found = sorted(site_artifact_documents(spark, data_dir).collect())

@@ -24,8 +24,8 @@ def report(spark, rows, **arguments):
 def test_lift_is_the_pooled_rate_over_the_plain_mean(spark):
     (row,) = report(spark, rivals(1, 2, 3)).collect()
     assert row.creative_ids == "99,100"
-    found = row.avg_ctr_by_creative, row.ctr_by_line_item, row.baseline_clicks, row.additional_clicks, row.relative_increment
-    assert found == pytest.approx((3, 4, 36, 12, 1 / 3))
+    assert (row.avg_ctr_by_creative, row.ctr_by_line_item) == pytest.approx((3, 4))
+    assert (row.baseline_clicks, row.additional_clicks, row.relative_increment) == pytest.approx((36, 12, 1 / 3))
 
 
 @pytest.mark.parametrize(
@@ -93,7 +93,8 @@ def test_rolling_coverage_is_close_to_the_exact_counts(spark, data_dir):
 
 def test_delay_quantiles_have_the_right_rank(spark, data_dir):
     exact = database(data_dir, "print_click_pairs").sql("""
-        SELECT site, list(delay) FROM (SELECT site, id, min(delay_ms) / 1000 AS delay FROM print_click_pairs GROUP BY ALL)
+        SELECT site, list(delay)
+        FROM (SELECT site, id, min(delay_ms) / 1000 AS delay FROM print_click_pairs GROUP BY ALL)
         WHERE delay IS NOT NULL GROUP BY site
     """)
     delays = dict(exact.fetchall())

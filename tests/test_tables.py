@@ -7,7 +7,7 @@ import pytest
 
 from adtally.session import overridden
 from adtally.sources.scratch import materialized, scratch_folder, staged
-from adtally.sources.tables import Table, days_by_site, scope_from, scope_of
+from adtally.sources.tables import Table, scope_from
 from tests.rows import DAY, data_files, day, fact, facts_of, marks_of, rewritten_partitions, tuples
 
 ODD_SITES = [None, "", " ", "MLB ", "mla", "a/b=c", "007", "ñ" * 300, "__HIVE_DEFAULT_PARTITION__"]
@@ -22,7 +22,7 @@ def test_any_site_survives_the_trip_through_folders(spark, warehouse):
     rows = facts_of(spark, [fact(site=site) for site in ODD_SITES])
     warehouse.facts.write(rows)
     assert tuples(warehouse.facts.read()) == tuples(rows)
-    assert tuples(warehouse.facts.read(scope_of(days_by_site(rows)))) == tuples(rows)
+    assert tuples(warehouse.facts.read(warehouse.facts.scope_holding(rows))) == tuples(rows)
 
 
 def test_write_replaces_everything_whatever_the_session_says(spark, warehouse):
@@ -38,13 +38,25 @@ def test_replace_empties_partitions_in_scope_and_leaves_the_rest(spark, warehous
     table.write(facts_of(spark, [fact(day(offset), site=site) for offset in (0, 1) for site in ("MLA", "MLB", None)]))
     before = data_files(table)
     with overridden(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
-        table.replace(facts_of(spark, [fact(day(1), n_prints=99)]), scope_of({"MLA": [DAY, day(1)], None: [DAY]}))
+        table.replace(facts_of(spark, [fact(day(1), n_prints=99)]), f"site = 'MLA' OR site IS NULL AND ds = '{DAY}'")
     emptied = ["ds=2024-01-10/site=MLA", "ds=2024-01-10/site=__HIVE_DEFAULT_PARTITION__"]
     assert rewritten_partitions(table, before) == [*emptied, "ds=2024-01-11/site=MLA"]
     assert not any(Path(table.path, partition).exists() for partition in emptied)
     assert tuples(table.read("site = 'MLA'"), "ds", "n_prints") == [(day(1), 99)]
 
 
+def test_a_delete_keeps_rows_on_which_the_predicate_is_null(spark, warehouse):
+    table = warehouse.facts
+    rows = [fact(n_clicks=5), fact(n_clicks=None), fact(day(1)), fact(site="", n_clicks=5), fact(site=None)]
+    table.write(facts_of(spark, rows))
+    before = data_files(table)
+    table.delete_where("n_clicks > 99")
+    assert data_files(table) == before
+    table.delete_where("n_clicks > 1")
+    assert tuples(table.read(), "ds", "site", "n_clicks") == [(DAY, None, 1), (DAY, "MLA", None), (day(1), "MLA", 1)]
+    assert not any("2024-01-11" in partition for partition in rewritten_partitions(table, before))
+
+
 def test_a_rewrite_stopped_at_the_worst_moment_is_finished_once(spark, warehouse):
     table, scope = warehouse.facts, scope_from({"MLA": DAY})
     table.write(facts_of(spark, [fact(hour="10"), fact(hour="11"), fact(site="MLB")]))
