@@ -77,6 +77,10 @@ class _Run:
     options: argparse.Namespace
     settings: Settings
 
+    def require(self, option: str) -> None:
+        if getattr(self.options, option) is None:
+            raise SystemExit(f"this job needs --{option}")
+
     @property
     def log(self) -> DataFrame:
         return read_log(self.spark, self.options.data)
@@ -173,12 +177,12 @@ def _stream(run: _Run) -> None:
     schema, arguments = schemas.AD_LOG, {}
     if issubclass(job_type, WatermarkedJob):
         arguments = {"lateness": timedelta(hours=options.lateness_hours)}
-    elif job_type is FactUpserts and options.data:
+    elif job_type is FactUpserts:
+        run.require("data")
         arguments = {"campaigns": run.campaigns, "reach_days": options.reach_days}
-    elif job_type is CreativePosteriors and options.today:
+    elif job_type is CreativePosteriors:
+        run.require("today")
         schema, arguments = schemas.HOURLY_COUNTS, {"today": options.today}
-    else:
-        raise SystemExit("fact-upserts needs --data for the campaigns, and creative-posteriors needs --today")
     job = job_type(spark=run.spark, folder=options.folder, settings=run.settings, **arguments)
     stream = read_landing(run.spark, options.landing, schema, options.files_per_batch)
     if options.every:

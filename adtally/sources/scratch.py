@@ -8,8 +8,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import overridden
 from adtally.sources.files import OwnFolder
 
+# Small row groups, so that what a few tasks wrote can be read back by many.
+SPLITTABLE = {"parquet.block.size": str(4 << 20)}
+
+# With one split per core, a filter on days that only some files hold would leave most cores idle.
+_SPLITS_PER_CORE = 4
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
@@ -29,7 +36,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 def written_to(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a new path and return them read from there, by ``spark`` if given."""
-    rows.write.parquet(path)
+    splits = _SPLITS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    with overridden(rows.sparkSession, {"spark.sql.files.minPartitionNum": str(splits)}):
+        rows.write.options(**SPLITTABLE).parquet(path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

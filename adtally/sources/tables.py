@@ -140,8 +140,10 @@ class Table:
         return self.spark.read.schema(self._stored_schema).format(self.file_format).load(self.path)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        # Rebalancing gives a small partition one file and splits a large one across tasks.
-        stored = self._to_stored(rows.selectExpr(*self._columns)).hint("rebalance", *self.partition_by)
+        stored = self._to_stored(rows.selectExpr(*self._columns))
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # Rebalancing gives a small partition one file and splits a large one across tasks.
+            stored = stored.hint("rebalance", *self.partition_by)
         if self.sort_by:
             stored = stored.sortWithinPartitions(*self.partition_by, *self.sort_by)
         with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):

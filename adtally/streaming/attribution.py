@@ -1,15 +1,14 @@
 """Deciding on the stream which prints were clicked.
 
-A stream-stream join would keep all prints of one id under one state key and pair them with every
-click. Here the state is only a waiting room: it is keyed by the whole print, so it spreads evenly,
-and the watermark releases an hour's prints together once no click for them can still come. Clicks go
-straight to a table by day, against which released prints are decided by the batch lookup.
+A stream-stream join would hold days of prints in state, all those of one id under one key, and pair
+them with every click. Here prints and clicks go straight to a table by day, and the state holds only
+the open hours. When the watermark closes an hour, no click for it can still come, and its prints are
+decided from that table by the same skew-proof lookup as in batch.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from math import ceil
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
@@ -17,21 +16,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions.clock import DAY_SECONDS, HOUR_SECONDS
+from adtally.functions.literals import one_of
 from adtally.operators.attribution import attribute_nearby_clicks
-from adtally.operators.events import select_clicks, select_prints
-from adtally.schemas import CREATIVE, CREATIVE_KEY, IDS
-from adtally.sources.scratch import staged
+from adtally.operators.events import IS_TIMED, select_prints_and_clicks, with_event_time
+from adtally.schemas import CREATIVE, CREATIVE_KEY
+from adtally.settings import PRINT_EVENT
 from adtally.sources.tables import Table
 from adtally.streaming.job import WatermarkedJob, seconds_after, with_window_start
 
-_MATCH_COLUMNS = ("site", "print_id", "user_id", "ts")
-_CLICKS = "site STRING, print_id STRING, user_id STRING, ts TIMESTAMP, epoch_day BIGINT"
+# Rows of the kinds `print`, `click` and `closed_hour`, each with the batch that brought it.
+_JOURNAL = f"""
+    id STRING, ts TIMESTAMP, print_id STRING, user_id STRING, {CREATIVE}, batch BIGINT, kind STRING, epoch_day BIGINT
+"""
 
 
 @dataclass(frozen=True, kw_only=True)
 class Attribution(WatermarkedJob):
     """Appends each distinct print with its final ``target``.
 
+    Days of the ``journal`` folder that lie over ``max_early`` before the open hours may be expired.
+
     Attributes:
         max_early: How many seconds before its print a click may be stamped and still count.
     """
@@ -48,38 +52,35 @@ class Attribution(WatermarkedJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         wait = HOUR_SECONDS + self.settings.click_window + 1
-        prints = with_window_start(select_prints(stream, self.settings))
-        released = (
-            self._watermarked(prints, seconds_after("window_start", wait), wait)
-            .groupBy("closes_at", "id", *_MATCH_COLUMNS, *IDS)
+        logged_prints = stream.where(f"event = '{PRINT_EVENT}' AND {one_of('site', self.settings.sites)}")
+        hours = with_window_start(with_event_time(logged_prints).where(IS_TIMED)).select("window_start")
+        closed_hours = (
+            self._watermarked(hours, seconds_after("window_start", wait), wait)
+            .groupBy("closes_at", "window_start")
             .count()
-            .selectExpr("* EXCEPT (closes_at, count)", "'print' AS kind")
+            .selectExpr("'closed_hour' AS kind", "window_start AS ts")
         )
-        clicks = select_clicks(stream, self.settings).selectExpr(*_MATCH_COLUMNS, "'click' AS kind")
-        return released.unionByName(clicks, allowMissingColumns=True).writeStream.foreachBatch(self._process)
+        entries = select_prints_and_clicks(stream, self.settings).unionByName(closed_hours, allowMissingColumns=True)
+        return entries.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """A replayed batch stores its clicks again, which changes no verdict, and overwrites its own output."""
-        dated = batch.withColumn("epoch_day", F.expr(f"floor(unix_seconds(ts) / {DAY_SECONDS})"))
-        with staged(dated, "attribution", self.spark) as events:
-            spans = events.groupBy("kind").agg(F.min("epoch_day"), F.max("epoch_day"))
-            days = {kind: (first, last) for kind, first, last in spans.collect()}
-            if "click" in days:
-                self._clicks.append(events.where("kind = 'click'"))
-            if "print" in days:
-                decided = self._decide(events.where("kind = 'print'"), *days["print"])
-                self._output.overwrite_partitions(self._report(decided).withColumn("batch", F.lit(batch_id)))
-
-    def _decide(self, prints: DataFrame, first_day: int, last_day: int) -> DataFrame:
+        """A replayed batch journals its events again, which changes no verdict, and overwrites its own output."""
+        epoch_day = F.expr(f"floor(unix_seconds(ts) / {DAY_SECONDS})")
+        self._journal.append(batch.withColumns({"batch": F.lit(batch_id), "epoch_day": epoch_day}))
+        journal = self._journal.read()
+        closed = journal.where(f"kind = 'closed_hour' AND batch = {batch_id}")
+        start, end = closed.selectExpr("unix_seconds(min(ts))", f"unix_seconds(max(ts)) + {HOUR_SECONDS}").first()
+        if start is None:
+            return
         window = self.settings.click_window
-        first_day -= ceil(self.max_early / DAY_SECONDS)
-        last_day += ceil((window + 1) / DAY_SECONDS)
-        clicks = self._clicks.read(f"epoch_day BETWEEN {first_day} AND {last_day}")
-        return attribute_nearby_clicks(prints, clicks, window, self.max_early)
+        prints = _entries(journal, "print", start, end)
+        clicks = _entries(journal, "click", start - self.max_early, end + window + 1)
+        decided = attribute_nearby_clicks(prints, clicks, window, self.max_early)
+        self._output.overwrite_partitions(self._report(decided).withColumn("batch", F.lit(batch_id)))
 
     @property
-    def _clicks(self) -> Table:
-        return Table(self.spark, f"{self.folder}/clicks", _CLICKS, ("epoch_day",))
+    def _journal(self) -> Table:
+        return Table(self.spark, f"{self.folder}/journal", _JOURNAL, ("kind", "epoch_day"))
 
     @property
     def _output(self) -> Table:
@@ -94,3 +95,11 @@ class HourlyClicks(Attribution):
     def _report(self, decided: DataFrame) -> DataFrame:
         hours = with_window_start(decided).groupBy("window_start", *CREATIVE_KEY)
         return hours.agg(F.expr("count(*) AS n_prints"), F.expr("sum(target) AS n_clicks"))
+
+
+def _entries(journal: DataFrame, kind: str, start: int, end: int) -> DataFrame:
+    """The entries of one kind from epoch second ``start`` up to ``end``, read from only those days."""
+    return journal.where(f"""
+        kind = '{kind}' AND epoch_day BETWEEN {start // DAY_SECONDS} AND {end // DAY_SECONDS}
+        AND ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})
+    """)

@@ -6,20 +6,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally import schemas
+from adtally.functions.frames import lookup
 from adtally.operators.events import select_events
-from adtally.streaming.job import WatermarkedJob, seconds_after
+from adtally.sources.scratch import staged
+from adtally.sources.tables import Table
+from adtally.streaming.job import StreamJob
 
 # A redelivery repeats all of these. A resend with another timestamp is an event of its own.
-_EVENT_IDENTITY = ("kind", "id", "ds", "site", "ts", "print_id", "order_id")
+_IDENTITY = ("kind", "id", "ds", "site", "ts", "print_id", "order_id")
 
 
-class CleanEvents(WatermarkedJob):
-    """Appends each print, click and conversion once, as soon as it arrives, to ``kind=<kind>/ds=<day>``."""
+class CleanEvents(StreamJob):
+    """Appends each print, click and conversion once, as soon as it arrives, to ``kind=<kind>/ds=<day>``.
+
+    A batch is checked against the output of its own days rather than against streaming state. So no
+    copy is too late to be recognized, a flood of copies is combined before it is shuffled, and a
+    replayed batch adds only what its first attempt had not.
+    """
 
     def output(self) -> DataFrame:
-        return self.spark.read.schema(schemas.EVENTS).parquet(self._output_path)
+        return self._table.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        events = self._watermarked(select_events(stream, self.settings), seconds_after("ts", 1), open_seconds=1)
-        once = events.dropDuplicates([*_EVENT_IDENTITY, "closes_at"]).drop("closes_at")
-        return once.writeStream.format("parquet").partitionBy("kind", "ds").option("path", self._output_path)
+        return select_events(stream, self.settings).writeStream.foreachBatch(lambda batch, _: self._append_new(batch))
+
+    def _append_new(self, batch: DataFrame) -> None:
+        table = self._table
+        with staged(batch, "events", self.spark) as arrived:
+            stored = table.read(table.scope_holding(arrived)).select(*_IDENTITY)
+            table.append(lookup(arrived.dropDuplicates(list(_IDENTITY)), stored, _IDENTITY, "left_anti"))
+
+    @property
+    def _table(self) -> Table:
+        return Table(self.spark, self._output_path, schemas.EVENTS, ("kind", "ds"))

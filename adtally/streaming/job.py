@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 # In epoch seconds: far beyond the year 9999, the last that a log timestamp can name, plus any lateness.
 _END_OF_TIME = 10**12
 
-# Days of events do not fit on the heap, where Spark keeps state by default.
+# Days of orders, or all creatives, need not fit on the heap, where Spark keeps state by default.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import event_time
 from adtally.sources import files
 from adtally.sources.inputs import read_landing
-from adtally.sources.scratch import scratch_folder
+from adtally.sources.scratch import SPLITTABLE, scratch_folder
 from adtally.streaming.job import StreamJob, WatermarkedJob
 
 _ROWS_PER_STATE_PARTITION = 5_000_000
@@ -51,7 +51,7 @@ def _land_one_by_one(table: DataFrame, cuts: Sequence[date], waiting: str, landi
     """Write all deliveries in one pass, then land one per step and yield whether it was the last."""
     spark = table.sparkSession
     delivery = sum(((F.col("ds") >= cut).cast("int") for cut in cuts), F.lit(0))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
+    table.withColumn("delivery", delivery).write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting)
     for number in range(len(cuts) + 1):
         if files.exists(spark, f"{waiting}/delivery={number}"):
             files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")

@@ -73,7 +73,8 @@ def test_a_replayed_batch_does_not_repeat_its_hours(place, deliver):
 
 def test_redeliveries_are_dropped_across_restarts_but_resends_are_not(place, deliver):
     job, shown = CleanEvents(**place), print_row("a", at(10))
-    deliver(job, [shown, order_row(1, at(10))])
+    with stopping_after("append"), pytest.raises(StreamingQueryException):
+        deliver(job, [shown, shown, order_row(1, at(10))])
     deliver(job, [shown, print_row("a", at(11), id=shown["id"]), click_row("a", at(11))])
     assert tuples(job.output(), "kind") == [("click",), ("conversion",), ("print",), ("print",)]
     assert len(list(Path(job.folder).glob("output/kind=*/ds=2024-01-10"))) == 3
