@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     only across a join that is fed straight from two shuffles, which a plain join to an aggregate on
     the same keys is not. There is no broadcast hint: Spark broadcasts only if it finds ``table`` small.
     """
-    renamed = {key: f"{key}_of_table" for key in keys}
+    # Keys are listed from coarse to fine, and a merge join sorts fastest when its first key tells rows apart.
+    renamed = {key: f"{key}_of_table" for key in reversed(keys)}
     same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 

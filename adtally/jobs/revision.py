@@ -1,7 +1,7 @@
 """Facts that stay equal to a full backfill, however late or out of order the events arrive.
 
-Every clean event is kept once in a narrow ledger. New events are those that the ledger lacks, and
-only the days that they can affect are recomputed, from the ledger rather than from the raw log.
+The clean events are kept in a narrow ledger. Only the days that new events can affect are
+recomputed, and from the ledger rather than from the raw log.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ from adtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_DaysBySite = Mapping[str, Sequence[date]]
+
 
 @dataclass(frozen=True)
 class Revision:
@@ -51,37 +52,46 @@ class Revision:
         Ingestion(self.warehouse.facts, self.warehouse.marks, self.campaigns, self.settings).record_marks(scope)
 
     def update_facts(self, log: DataFrame) -> str:
-        """Absorb each site's log from the day of its mark on, or all of it at first. Returns the scope read."""
-        self.warehouse.marks.recover()
-        listed = self.warehouse.marks.read().where(one_of("site", self.settings.sites))
-        first_days: dict[str, date | None] = dict.fromkeys(self.settings.sites)
-        for site, mark in marks.latest_marks(listed).dropna().collect():
-            first_days[site] = date.fromisoformat(mark[:10]) - timedelta(days=self.refiled_days)
-        scope = scope_from(first_days)
-        self.absorb(log.where(scope), hold_back=True)
+        """Absorb the events that the ledger lacks, from each site's mark on, and return the scope that was read."""
+        scope = self._open_days()
+        logged = select_events(log.where(scope), self.settings)
+        all_columns = (*(column for column in logged.columns if column != "id"), "id")
+        self.absorb(lookup(logged, self.warehouse.events.read(scope), all_columns, "left_anti"), hold_back=True)
         return scope
 
-    def absorb(self, log: DataFrame, hold_back: bool) -> None:
-        """Revise the facts for any log rows, seen before or not, with or without each site's newest hour.
+    def absorb(self, events: DataFrame, hold_back: bool) -> None:
+        """Revise the facts for new clean events, with or without holding back each site's newest hour.
 
         The ledger is written last. Until then the events count as new, so a stop only repeats work.
         """
-        self.warehouse.facts.recover()
-        known = self.warehouse.events.read()
-        with staged(select_events(log, self.settings).select(*known.columns), "events", known.sparkSession) as arrived:
-            days = _days_by_site(arrived)
-            new = arrived.subtract(known.where(_scope_of(days)))
-            touched = [new, self._clicked_prints(known.where(self._within_reach(days)), new)]
-            if hold_back:
-                touched.append(self._held_back_days(known, new))
-            affected = _days_by_site(reduce(DataFrame.union, (rows.select("ds", "site") for rows in touched)))
-            logger.info("Revising %d partitions of the facts", sum(map(len, affected.values())))
-            if affected:
-                self.warehouse.facts.overwrite_partitions(self._recount(known.union(arrived), affected, hold_back))
-                self.warehouse.events.append(new)
-
-    def _recount(self, events: DataFrame, days: Mapping[str, Sequence[date]], hold_back: bool) -> DataFrame:
-        on_those_days = events.where(_scope_of(days))
+        facts, ledger = self.warehouse.facts, self.warehouse.events
+        facts.recover()
+        with staged(events, "events", ledger.spark) as new:
+            if new_days := _days_by_site(new):
+                known = ledger.read()
+                revised = _days_by_site(self._affected(known, new, new_days, hold_back))
+                logger.info("Revising %d partitions of %s", sum(map(len, revised.values())), facts.path)
+                facts.overwrite_partitions(self._recount(known.unionByName(new), revised, hold_back))
+                ledger.append(new)
+
+    def _open_days(self) -> str:
+        """The scope in which the log can have gained rows: all of it for a site that has no mark yet."""
+        self.warehouse.marks.recover()
+        latest = marks.latest_marks(self.warehouse.marks.read().where(one_of("site", self.settings.sites)))
+        refiled = timedelta(days=self.refiled_days)
+        first_days = {site: date.fromisoformat(mark[:10]) - refiled for site, mark in latest.collect() if mark}
+        return scope_from({site: first_days.get(site) for site in self.settings.sites})
+
+    def _affected(self, known: DataFrame, new: DataFrame, new_days: _DaysBySite, hold_back: bool) -> DataFrame:
+        """The site and day of the new events, of the known prints that they click, and of the held-back hours."""
+        prints = known.where(f"kind = 'print' AND {one_of('site', new_days)}")
+        clicked_ids = new.where("kind = 'click' AND print_id IS NOT NULL").select("site", "print_id").distinct()
+        clicked = lookup(prints.where(self._within_reach(new_days)), clicked_ids, ["site", "print_id"], "left_semi")
+        affected = new.select("site", "ds").union(clicked.select("site", "ds"))
+        return affected.union(prints.groupBy("site").agg(F.max("ds"))) if hold_back else affected
+
+    def _recount(self, events: DataFrame, days: _DaysBySite, hold_back: bool) -> DataFrame:
+        on_those_days = events.where(any_of(f"site = {literal(site)} AND {one_of('ds', days[site])}" for site in days))
         prints = on_those_days.where("kind = 'print'")
         return hourly_facts(
             marks.hold_back_open_hour(prints, self.settings.sites) if hold_back else prints,
@@ -91,25 +101,11 @@ class Revision:
             self.settings.click_window,
         )
 
-    def _within_reach(self, days: Mapping[str, Sequence[date]]) -> str:
+    def _within_reach(self, days: _DaysBySite) -> str:
         if self.reach_days is None:
             return EVERYTHING
         return scope_from({site: min(days[site]) - timedelta(days=self.reach_days) for site in days})
 
-    @staticmethod
-    def _clicked_prints(known: DataFrame, new: DataFrame) -> DataFrame:
-        clicked = new.where("kind = 'click' AND print_id IS NOT NULL").select("site", "print_id").distinct()
-        return lookup(known.where("kind = 'print'"), clicked, ["site", "print_id"], "left_semi")
-
-    @staticmethod
-    def _held_back_days(known: DataFrame, new: DataFrame) -> DataFrame:
-        newest = known.where("kind = 'print'").groupBy("site").agg(F.max("ds").alias("ds"))
-        return newest.join(new.select("site").distinct(), "site")
 
-
-def _days_by_site(events: DataFrame) -> dict[str, list[date]]:
+def _days_by_site(events: DataFrame) -> _DaysBySite:
     return dict(events.select("site", "ds").distinct().groupBy("site").agg(F.collect_list("ds")).collect())
-
-
-def _scope_of(days: Mapping[str, Sequence[date]]) -> str:
-    return any_of(f"site = {literal(site)} AND {one_of('ds', days[site])}" for site in days)

@@ -18,7 +18,7 @@ from adtally.schemas import CREATIVE_KEY, HOUR_KEY
 from adtally.settings import DEFAULTS
 
 _PRINT_KEY = ("site", "print_id")
-_CLICKER_KEY = (*_PRINT_KEY, "user_id")
+_CLICKER_KEY = ("print_id", "site", "user_id")
 _MINUTE_MS = 60_000
 
 
@@ -142,9 +142,9 @@ def with_click_outcome(clicks: DataFrame, prints: DataFrame, click_window: int =
 
 def _with_summaries(prints: DataFrame, summaries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
     """Add the ``summary`` of the print user's clicks as ``own`` and that of userless clicks as ``anonymous``."""
-    keys = (*_PRINT_KEY, *also_on)
+    keys = (*also_on, *_PRINT_KEY)
     summaries = summaries.where("print_id IS NOT NULL")
     # A filter on the user would be pushed down into a second scan; an aggregate reuses the first shuffle.
     anonymous = summaries.groupBy(*keys).agg(F.expr("max(IF(user_id IS NULL, summary, NULL)) AS anonymous"))
-    found = lookup(lookup(prints, summaries, (*keys, "user_id")), anonymous, keys)
+    found = lookup(lookup(prints, summaries, ("user_id", *keys)), anonymous, keys)
     return found.withColumn("own", F.expr("IF(user_id IS NULL, NULL, summary)")).drop("summary")

@@ -17,7 +17,7 @@ def repeated_hours(hourly: DataFrame) -> DataFrame:
 def drop_repeated_hours(hourly: DataFrame) -> DataFrame:
     """One whole row per key. The greatest counts win, since a later copy of an hour saw more of its events."""
     fullest = F.max(F.struct(*COUNTS, "strategy", "sample_type")).alias("fullest")
-    return hourly.groupBy(*HOUR_KEY).agg(fullest).select(*HOUR_KEY, "fullest.*").select(*FACT_COLUMNS)
+    return hourly.groupBy(*reversed(HOUR_KEY)).agg(fullest).select(*HOUR_KEY, "fullest.*").select(*FACT_COLUMNS)
 
 
 def with_current_strategy(hourly: DataFrame, strategies: DataFrame) -> DataFrame:

@@ -36,8 +36,10 @@ def recount(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .groupBy(*LEGACY_KEY, *(F.expr(f"IF(was_clicked, {column}, NULL) AS {column}") for column in _MATCH_COLUMNS))
         .agg(F.expr("count(*) AS n_rows"))
     )
+    reduced = materialized(reduced, "recount-prints")
     return (
-        with_click_count(materialized(reduced, "recount-prints"), clicks, settings.click_window)
+        with_click_count(reduced.where("print_id IS NOT NULL"), clicks, settings.click_window)
+        .unionByName(reduced.where("print_id IS NULL").withColumn("n_matches", F.lit(0)))
         .groupBy(*LEGACY_KEY)
         .agg(F.expr("sum(n_rows * greatest(n_matches, 1)) AS n_prints"), F.expr("sum(n_rows * n_matches) AS n_clicks"))
     )

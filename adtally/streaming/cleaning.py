@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from adtally import schemas
@@ -13,7 +14,7 @@ from adtally.sources.tables import Table
 from adtally.streaming.job import StreamJob
 
 # A redelivery repeats all of these. A resend with another timestamp is an event of its own.
-_IDENTITY = ("kind", "id", "ds", "site", "ts", "print_id", "order_id")
+_IDENTITY = ("kind", "ds", "site", "order_id", "print_id", "ts", "id")
 
 
 class CleanEvents(StreamJob):
@@ -34,7 +35,9 @@ class CleanEvents(StreamJob):
         table = self._table
         with staged(batch, "events", self.spark) as arrived:
             stored = table.read(table.scope_holding(arrived)).select(*_IDENTITY)
-            table.append(lookup(arrived.dropDuplicates(list(_IDENTITY)), stored, _IDENTITY, "left_anti"))
+            details = F.min(F.struct(*(column for column in arrived.columns if column not in _IDENTITY)))
+            once = arrived.groupBy(*reversed(_IDENTITY)).agg(details.alias("details")).select("*", "details.*")
+            table.append(lookup(once, stored, _IDENTITY, "left_anti"))
 
     @property
     def _table(self) -> Table:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from adtally.functions.frames import lookup
 from adtally.jobs.revision import Revision
 from adtally.operators import estimation
+from adtally.operators.events import select_events
 from adtally.schemas import COUNTS, CREATIVE, CREATIVE_KEY
 from adtally.sources.scratch import staged
 from adtally.sources.tables import Table
@@ -29,7 +30,7 @@ _PARAMETERS = f"""
 class FactUpserts(StreamJob):
     """Keeps the hourly facts of the warehouse in ``folder`` current from the log, the newest hour included.
 
-    A replayed batch holds no event that the ledger lacks, so it changes nothing. For ``reach_days``
+    Copies of events change no count, so neither does a replayed batch. For ``reach_days``
     see :class:`~adtally.jobs.revision.Revision`.
     """
 
@@ -41,7 +42,8 @@ class FactUpserts(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         revision = Revision(Warehouse(self.spark, self.folder), self.campaigns, self.settings, self.reach_days)
-        return stream.writeStream.foreachBatch(lambda batch, _: revision.absorb(batch, hold_back=False))
+        events = select_events(stream, self.settings)
+        return events.writeStream.foreachBatch(lambda batch, _: revision.absorb(batch, hold_back=False))
 
 
 @dataclass(frozen=True, kw_only=True)
