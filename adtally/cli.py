@@ -113,6 +113,11 @@ def _promote(run: _Run) -> None:
     publishing.promote(lines.where(lines.site.isin(*run.settings.sites)), store, source, run.options.target)
 
 
+def _index_artifacts(run: _Run) -> None:
+    """Copy this environment's published files into the table that the reports on releases read."""
+    run.warehouse.artifact_lines.overwrite_partitions(run.warehouse.artifacts.lines(run.settings.artifact_name))
+
+
 def _backfill(run: _Run) -> None:
     """Replace the hourly facts and marks with those that the log gives."""
     run.ingestion.backfill(run.log, run.options.start)
@@ -212,6 +217,7 @@ def _report(run: _Run) -> None:
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
     "publish": (_publish, "--data --warehouse --today", "--version --strict"),
     "promote": (_promote, "--warehouse", "--target"),
+    "index-artifacts": (_index_artifacts, "--warehouse", ""),
     "backfill": (_backfill, "--data --warehouse", "--start"),
     "backfill-clicks": (_backfill_clicks, "--data --warehouse --today", "--start"),
     "ingest": (_ingest, "--data --warehouse --today", "--earlier-clicks"),

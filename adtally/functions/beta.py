@@ -7,7 +7,7 @@ parameters in the billions, at the same cost per row.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pandas as pd
@@ -18,9 +18,11 @@ from adtally.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Cells of the grid on which one density is integrated, and of the grid on which rivals are compared.
+# Cells of the grid on which one density is integrated.
 _OWN_CELLS = 512
-_SHARED_CELLS = 128
+
+# How much wider each cell is than the one before, in the grid on which rivals are compared.
+_GROWTH = 0.025
 
 # All but about 1e-9 of the mass lies within this many widths of the mode, plus a margin for the
 # exponential tail that a small parameter gives.
@@ -36,9 +38,9 @@ def log_odds_width() -> Column:
 
 
 def log_odds_bounds() -> tuple[Column, Column]:
-    """The log-odds below and above which Beta(``alpha``, ``beta``) has no mass to speak of."""
-    spread = _WIDTHS * log_odds_width()
-    return F.expr(f"ln(alpha / beta) - {_TAIL} / alpha") - spread, F.expr(f"ln(alpha / beta) + {_TAIL} / beta") + spread
+    """The log-odds below which Beta(``alpha``, ``beta``) has about 1e-4 of its mass, and above which it has none."""
+    low = F.expr("ln(alpha / beta) - 5 / alpha") - 4 * log_odds_width()
+    return low, F.expr(f"ln(alpha / beta) + {_TAIL} / beta") + _WIDTHS * log_odds_width()
 
 
 def beta_quantiles(levels: tuple[float, ...]) -> Column:
@@ -59,16 +61,20 @@ def log_cdf_steps(low: str, high: str, finest: str) -> Column:
     """An array of the rise of ln CDF of Beta(``alpha``, ``beta``) over each cell of a grid of log-odds.
 
     The grid runs from ``low`` to ``high``. Its cells are a fraction of ``finest`` at first and then
-    widen in proportion to their distance from ``low``.
+    widen in proportion to their distance from ``low``. The first also takes all that lies below.
     """
 
-    def steps(alpha: np.ndarray, beta: np.ndarray, low: np.ndarray, high: np.ndarray, finest: np.ndarray) -> np.ndarray:
+    def steps(*vectors: np.ndarray) -> list[np.ndarray]:
+        alpha, beta, low, high, finest = vectors
         start, step, cdf = _tabulate(alpha, beta)
-        grid = low + finest * np.expm1(np.linspace(0, 1, _SHARED_CELLS + 1) * np.log1p((high - low) / finest))
+        n_cells = np.ceil(np.log1p((high - low) / finest) / _GROWTH).astype(int).ravel()
+        grid = low + finest * np.expm1(_GROWTH * np.arange(n_cells.max() + 1))
+        grid[:, 0] = -np.inf
         place = np.clip((grid - start) / step, 0, _OWN_CELLS)
         cell = np.minimum(place.astype(int), _OWN_CELLS - 1)
         below, above = (np.take_along_axis(cdf, edge, axis=1) for edge in (cell, cell + 1))
-        return np.diff(-np.logaddexp(0, -(below + (place - cell) * (above - below))), axis=1)
+        rises = np.diff(-np.logaddexp(0, -(below + (place - cell) * (above - below))), axis=1)
+        return [row[:length] for row, length in zip(rises, n_cells)]
 
     return _array_udf(steps, "alpha", "beta", low, high, finest)
 
@@ -88,8 +94,8 @@ def _tabulate(alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.log(alpha / beta) - reach_below, step, np.log(mass_below / mass_above)
 
 
-def _array_udf(function: Callable[..., np.ndarray], *columns: str) -> Column:
-    """Apply a function from column vectors to a matrix, on few enough rows at once to stay in the CPU cache."""
+def _array_udf(function: Callable[..., Iterable[np.ndarray]], *columns: str) -> Column:
+    """Apply a function from column vectors to an array per row, on few enough rows at once to stay in cache."""
 
     def apply(*series: pd.Series) -> pd.Series:
         vectors = [values.to_numpy(dtype=float)[:, None] for values in series]

@@ -1,6 +1,8 @@
-"""Distinct counts over many overlapping periods, from daily HyperLogLog sketches that are merged.
+"""Distinct counts over many overlapping periods, from daily theta sketches that are merged.
 
-A sketch has a fixed size, so a campaign with a third of all traffic shuffles no more than any other.
+A sketch keeps the smallest hashes that it has seen. Its size is bounded, so a campaign with a third of
+all traffic shuffles no more than any other. Small counts are exact, and unlike with HyperLogLog no
+estimate depends on the order or the repetition of rows.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from pyspark.sql import functions as F
 from adtally.functions.frames import sums
 from adtally.settings import SITES
 
-# 2^14 buckets give a standard error of 0.8% in at most 16 kB.
-_LOG2_BUCKETS = 14
+# 2^13 hashes take 64 kB and give a standard error of 1.1%.
+_LOG2_HASHES = 13
 
 
 def campaign_reach(prints: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def campaign_reach(prints: DataFrame) -> DataFrame:
         .groupBy(*campaign, "ds")
         .agg(F.expr("count(*) AS n_prints"), _sketch("user_id").alias("users"))
         .groupingSets([(*campaign, "ds"), campaign], *campaign, "ds")
-        .agg(*sums("n_prints"), F.hll_sketch_estimate(F.hll_union_agg("users")).alias("reach"))
+        .agg(*sums("n_prints"), F.theta_sketch_estimate(_merged("users")).alias("reach"))
     )
 
 
@@ -43,11 +45,15 @@ def rolling_coverage(hourly: DataFrame, days: int = 7, sites: Sequence[str] = SI
             "site",
             "ds",
             F.sum("n_prints").over(trailing).alias("n_prints"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name).over(trailing)).alias(name) for name in counted),
+            *(F.theta_sketch_estimate(_merged(name).over(trailing)).alias(name) for name in counted),
         )
     )
 
 
 def _sketch(column: str) -> Column:
     # The sketch skips empty text, which is a value here, so it is fed hashes.
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG2_BUCKETS)
+    return F.theta_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), _LOG2_HASHES)
+
+
+def _merged(sketches: str) -> Column:
+    return F.theta_union_agg(sketches, _LOG2_HASHES)

@@ -23,6 +23,7 @@ class Warehouse:
         audit: The verdicts of past check runs.
         trees: The bidder's parameter trees as JSON Lines, by site.
         artifacts: The files published for the bidder.
+        artifact_lines: Those files as a table, for the reports on releases.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -43,3 +44,4 @@ class Warehouse:
             spark, f"{root}/parameter_trees", f"site STRING, {schemas.CAMPAIGN_TREE}", ("site",), file_format="json"
         )
         self.artifacts = ArtifactStore(spark, f"{root}/artifacts")
+        self.artifact_lines = Table(spark, at("artifact_lines"), schemas.ARTIFACT_LINES, ("artifact_name",))

@@ -28,12 +28,15 @@ def test_a_warehouse_from_backfill_to_report(spark, run, messy_dir, warehouse, t
     run(f"repair-marks {there}")
     run(f"publish --data {messy_dir} {there} --today 2024-03-09 --minimum-prints 5 --env stage")
     run(f"promote {there} --env stage")
+    run(f"index-artifacts {there} --env prod")
+    run(f"report --plan read_artifacts --data {warehouse.root} --where site='MLB' --out {tmp_path}/entries")
     for command in (f"restate-strategy --data {messy_dir}", "repair-hours", "quarantine", "audit --today 2024-03-10"):
         run(f"{command} {there}")
     run(f"report --plan ctr_lift_report --data {warehouse.root} --end 2024-03-09 --floors 1 2 1 --out {tmp_path}/lift")
 
     assert warehouse.log.read().count() == spark.read.parquet(f"{messy_dir}/ad_log.parquet").count()
     assert len(list(Path(warehouse.artifacts.root).glob("prod_ctr_beta_parameters/*/*/parameters.json"))) == 2
+    assert tuples(spark.read.parquet(f"{tmp_path}/entries").select("version").distinct()) == [("0.0.1-MLB-Production",)]
     assert warehouse.audit.read().select("execution_date").distinct().count() == 2
     assert tuples(spark.read.parquet(f"{tmp_path}/lift").select("site").distinct()) == [("MLA",), ("MLB",)]
 

@@ -64,10 +64,12 @@ def test_win_probabilities_agree_with_sampling(spark):
     line_items = [
         [(5, 95)],
         [(1, 1), (1, 1), (1, 1)],
+        [(1, 3), (1, 19), (1, 23), (1, 27)],
         [(1, 1), (3e10, 7e10)],
         [(1, 30), (5e9, 95e9), (5e9 + 1e5, 95e9), (1, 1e9)],
         [(1, 1000), (1, 3000), (2, 1e6), (1e9, 1), (1e9, 2)],
         [(1.5, 20.5), (50, 950), (5_000, 95_000), (500_000, 9_500_000), (5e7, 95e7)],
+        [(1 + n / 20 - 0.3 * n**0.5, 1 + 0.95 * n) for n in np.geomspace(100, 1e13, 12).repeat(2) * ([1, 1.5] * 12)],
         [(1 + rng.binomial(n, 0.05), 1 + 0.95 * n) for n in np.geomspace(100, 1e6, 150).astype(int)],
     ]
     found = uncertainty.best_creative_probability(posteriors_of(spark, line_items)).toPandas()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from adtally.operators import lift, series
+from adtally.operators import lift, reach, series
 from adtally.plans import diagnostics, reports
 from tests.rows import day, fact, facts_of, tuples
 from tests.sql import database
@@ -81,6 +81,13 @@ def test_reach_is_close_to_the_exact_count(spark, data_dir):
     assert_estimates(tuples(reports.approx_campaign_reach(spark, data_dir)), exact.fetchall(), 1)
 
 
+def test_a_large_reach_is_close_and_unmoved_by_repeats_or_order(spark):
+    users = spark.range(50_000).selectExpr("'MLA' AS site", "1 AS campaign_id", "id % 2 AS ds", "string(id) AS user_id")
+    once = tuples(reach.campaign_reach(users), "ds", "reach")
+    assert once == tuples(reach.campaign_reach(users.union(users).repartition(3)), "ds", "reach")
+    assert_estimates(once, [(None, 50_000), (0, 25_000), (1, 25_000)], 1)
+
+
 def test_rolling_coverage_is_close_to_the_exact_counts(spark, data_dir):
     exact = database(data_dir, "known_sites").sql("""
         WITH served AS (FROM hourly_counts SEMI JOIN known_sites USING (site) WHERE n_prints > 0)
