@@ -13,6 +13,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally import schemas
+from adtally.functions.literals import one_of
 from adtally.jobs import auditing, maintenance, publishing
 from adtally.jobs.ingestion import Ingestion, set_up_click_history
 from adtally.jobs.revision import Revision
@@ -22,6 +23,7 @@ from adtally.plans.catalog import all_plans
 from adtally.session import build_session
 from adtally.settings import PRODUCTION, Settings
 from adtally.sources.inputs import read_input, read_landing, read_log
+from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
@@ -51,6 +53,7 @@ _OPTIONS = {
     "--split": {**_DAY, "help": "first day that a model predicts instead of learning from"},
     "--version": {"help": "label of the published files (default: today's date)"},
     "--strict": {"action": "store_true", "help": "publish nothing if a check fails"},
+    "--replace": {"action": "store_true", "help": "replace an existing table, with all its sites and days"},
     "--target": {"default": PRODUCTION.artifact_name, "help": "name of the artifact to promote to"},
     "--earlier-clicks": {"action": "store_true", "help": "also look for clicks filed before the restart day"},
     "--reach-days": {"type": int, "help": "how many days apart a print and its click can be filed (default: any)"},
@@ -81,6 +84,10 @@ class _Run:
         if getattr(self.options, option) is None:
             raise SystemExit(f"this job needs --{option}")
 
+    def protect(self, table: Table) -> None:
+        if table.exists() and not self.options.replace:
+            raise SystemExit(f"{table.path} exists; give --replace to replace all of it")
+
     @property
     def log(self) -> DataFrame:
         return read_log(self.spark, self.options.data)
@@ -93,6 +100,12 @@ class _Run:
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.options.warehouse)
 
+    @property
+    def filled_warehouse(self) -> Warehouse:
+        if not self.warehouse.facts.exists():
+            raise SystemExit(f"{self.options.warehouse} holds no facts")
+        return self.warehouse
+
     @property
     def ingestion(self) -> Ingestion:
         return Ingestion(self.warehouse.facts, self.warehouse.marks, self.campaigns, self.settings)
@@ -109,8 +122,11 @@ def _publish(run: _Run) -> None:
 def _promote(run: _Run) -> None:
     """Copy each site's newest release of this environment to another artifact."""
     store, source = run.warehouse.artifacts, run.settings.artifact_name
-    lines = store.lines(source)
-    publishing.promote(lines.where(lines.site.isin(*run.settings.sites)), store, source, run.options.target)
+    lines = store.lines(source).where(one_of("site", run.settings.sites))
+    promotions = publishing.promote(lines, store, source, run.options.target)
+    if promotions.isEmpty():
+        raise SystemExit(f"{store.root} holds no release of {source} for these sites")
+    promotions.show(len(run.settings.sites), truncate=False)
 
 
 def _index_artifacts(run: _Run) -> None:
@@ -120,11 +136,13 @@ def _index_artifacts(run: _Run) -> None:
 
 def _backfill(run: _Run) -> None:
     """Replace the hourly facts and marks with those that the log gives."""
+    run.protect(run.warehouse.facts)
     run.ingestion.backfill(run.log, run.options.start)
 
 
 def _backfill_clicks(run: _Run) -> None:
     """Set up the clicks-only history."""
+    run.protect(run.warehouse.click_facts)
     set_up_click_history(run.log, run.warehouse, run.options.today, run.options.start, run.settings)
 
 
@@ -146,34 +164,34 @@ def _store_log(run: _Run) -> None:
 
 def _audit(run: _Run) -> None:
     """Run the input and output checks and append their verdicts to the audit table."""
-    hourly, today = run.warehouse.facts.read(), run.options.today
+    hourly, today = run.filled_warehouse.facts.read(), run.options.today
     auditing.record_audit(hourly, creative_posteriors(hourly, today, run.settings), run.warehouse, today, run.settings)
 
 
 def _quarantine(run: _Run) -> None:
     """Copy the facts into a table of sound rows and a table of failing ones."""
-    auditing.quarantine_bad_facts(run.warehouse.facts.read(), run.warehouse, run.settings)
+    auditing.quarantine_bad_facts(run.filled_warehouse.facts.read(), run.warehouse, run.settings)
 
 
 def _repair_hours(run: _Run) -> None:
     """Remove the hours that were stored twice."""
-    maintenance.repair_repeated_hours(run.warehouse)
+    maintenance.repair_repeated_hours(run.filled_warehouse)
 
 
 def _repair_marks(run: _Run) -> None:
     """Make the marks agree with the facts, and drop those of unlisted sites."""
     run.warehouse.facts.recover()
-    maintenance.repair_marks(run.warehouse, run.warehouse.facts.read(), run.settings.sites)
+    maintenance.repair_marks(run.filled_warehouse, run.warehouse.facts.read(), run.settings.sites)
 
 
 def _rewind(run: _Run) -> None:
     """Delete each site's newest hour of facts and its latest mark."""
-    maintenance.rewind_open_hour(run.warehouse, run.settings.sites)
+    maintenance.rewind_open_hour(run.filled_warehouse, run.settings.sites)
 
 
 def _restate_strategy(run: _Run) -> None:
     """Give the stored facts their campaign's current strategy."""
-    maintenance.restate_strategy(run.warehouse, run.campaigns)
+    maintenance.restate_strategy(run.filled_warehouse, run.campaigns)
 
 
 def _stream(run: _Run) -> None:
@@ -218,8 +236,8 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
     "publish": (_publish, "--data --warehouse --today", "--version --strict"),
     "promote": (_promote, "--warehouse", "--target"),
     "index-artifacts": (_index_artifacts, "--warehouse", ""),
-    "backfill": (_backfill, "--data --warehouse", "--start"),
-    "backfill-clicks": (_backfill_clicks, "--data --warehouse --today", "--start"),
+    "backfill": (_backfill, "--data --warehouse", "--start --replace"),
+    "backfill-clicks": (_backfill_clicks, "--data --warehouse --today", "--start --replace"),
     "ingest": (_ingest, "--data --warehouse --today", "--earlier-clicks"),
     "catch-up": (_catch_up, "--data --warehouse", "--reach-days --refiled-days"),
     "store-log": (_store_log, "--data --warehouse", ""),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,12 +48,13 @@ def days_between(rows: DataFrame, start: date | None, end: date | None, column:
     return rows
 
 
-def site_list(spark: SparkSession, sites: Sequence[str]) -> DataFrame:
-    """One row per site, for reports that must also list the sites without data."""
-    listed = ", ".join(map(literal, sites))
-    return spark.range(1, numPartitions=1).selectExpr(f"explode(CAST(array({listed}) AS ARRAY<STRING>)) AS site")
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]] = ()) -> DataFrame:
+    """A table of a few rows of plain values, or of none. It is part of the plan, so it needs no Python worker."""
+    records = [f"struct({', '.join(map(literal, row))})" for row in rows]
+    typed = f"CAST(array({', '.join(records)}) AS ARRAY<STRUCT<{schema}>>)"
+    return spark.sql(f"SELECT * FROM inline({typed}) WHERE {bool(records)}")
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty table that the optimizer knows to be empty, so that it starts no tasks."""
-    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
+def site_list(spark: SparkSession, sites: Sequence[str]) -> DataFrame:
+    """One row per site, for reports that must also list the sites without data."""
+    return small_table(spark, "site STRING", [(site,) for site in sites])

@@ -1,45 +1,37 @@
-"""The logarithm of the rising factorial, ln Γ(x + n) - ln Γ(x), and its derivatives in x, as native expressions.
-
-The first few factors are taken one by one and Stirling's series covers the rest. Working on the
-difference keeps it accurate where ln Γ itself is huge. Arguments are column names; x must be above 0.
-"""
+"""The piece of the gamma function that the beta-binomial likelihood needs, which neither Spark nor NumPy has."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-# Enough factors for the series below to be good to about 1e-11.
-_SHIFT = 8
-
-
-def log_rising(x: str, n: str) -> Column:
-    """ln Γ(x + n) - ln Γ(x)."""
-    low, high = _shifted(x, n)
-    factors = " + ".join(f"log1p({n} / ({x} + {k}))" for k in range(_SHIFT))
-    series = _series(x, n, {1: 1 / 12, 3: -1 / 360, 5: 1 / 1260, 7: -1 / 1680})
-    return F.expr(f"({low} - 0.5D) * log1p({n} / {low}) + {n} * (ln({high}) - 1) + {series} - ({factors})")
+import numpy as np
+from numpy.polynomial.polynomial import polyval
 
+from adtally.session import ship_with_tasks
 
-def log_rising_slope(x: str, n: str) -> Column:
-    """The first derivative of :func:`log_rising` in x, a difference of digamma functions."""
-    low, _ = _shifted(x, n)
-    factors = " + ".join(f"1 / ({x} + {k}) - 1 / ({x} + {n} + {k})" for k in range(_SHIFT))
-    series = _series(x, n, {1: -1 / 2, 2: -1 / 12, 4: 1 / 120, 6: -1 / 252})
-    return F.expr(f"log1p({n} / {low}) + {series} + {factors}")
-
-
-def log_rising_curvature(x: str, n: str) -> Column:
-    """The second derivative of :func:`log_rising` in x, a difference of trigamma functions."""
-    factors = " + ".join(f"1 / pow({x} + {n} + {k}, 2) - 1 / pow({x} + {k}, 2)" for k in range(_SHIFT))
-    return F.expr(f"{_series(x, n, {1: 1, 2: 1 / 2, 3: 1 / 6, 5: -1 / 30})} + {factors}")
-
-
-def _shifted(x: str, n: str) -> tuple[str, str]:
-    return f"({x} + {_SHIFT})", f"({x} + {n} + {_SHIFT})"
+ship_with_tasks(__name__)
 
+# Enough factors for the series of ln Γ to be good to about 1e-11.
+_SHIFT = 8
 
-def _series(x: str, n: str, coefficients: dict[int, float]) -> str:
-    """The difference, between the two shifted arguments, of a series in their inverse powers."""
-    low, high = _shifted(x, n)
-    return " + ".join(f"{factor}D * (pow({high}, -{k}) - pow({low}, -{k}))" for k, factor in coefficients.items())
+# Coefficients of 1, 1/z, 1/z², ... in the asymptotic series of ln Γ(z) and of its first two derivatives.
+_SERIES = (
+    (0, 1 / 12, 0, -1 / 360, 0, 1 / 1260, 0, -1 / 1680),
+    (0, -1 / 2, -1 / 12, 0, 1 / 120, 0, -1 / 252),
+    (0, 1, 1 / 2, 1 / 6, 0, -1 / 30),
+)
+
+
+def log_rising(x: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """ln Γ(x + n) - ln Γ(x) with its first and second derivative in x, for x above 0.
+
+    The first few factors are taken one by one and Stirling's series covers the rest. Working on the
+    difference keeps it accurate where ln Γ itself is huge.
+    """
+    low, high = x + _SHIFT, x + n + _SHIFT
+    value, slope, curvature = (polyval(1 / high, series) - polyval(1 / low, series) for series in _SERIES)
+    value += (low - 0.5) * np.log1p(n / low) + n * (np.log(high) - 1)
+    slope += np.log1p(n / low)
+    for factor in (x + k for k in range(_SHIFT)):
+        value -= np.log1p(n / factor)
+        slope += 1 / factor - 1 / (factor + n)
+        curvature -= 1 / factor**2 - 1 / (factor + n) ** 2
+    return value, slope, curvature

@@ -14,7 +14,7 @@ def literal(value: str | float | date | None) -> str:
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, str):
         return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(value)
+    return f"{value}D" if isinstance(value, float) else str(value)
 
 
 def one_of(column: str, values: Iterable[str | float | date]) -> str:

@@ -32,7 +32,7 @@ _DaysBySite = Mapping[str, Sequence[date]]
 
 @dataclass(frozen=True)
 class Revision:
-    """Revises the facts of a warehouse that it has kept from the start.
+    """Revises the facts of a warehouse. The first run has no ledger yet and takes in the whole log.
 
     Attributes:
         reach_days: How many days apart a print and its click can be filed. ``None`` assumes nothing and
@@ -77,6 +77,8 @@ class Revision:
     def _open_days(self) -> str:
         """The scope in which the log can have gained rows: all of it for a site that has no mark yet."""
         self.warehouse.marks.recover()
+        if not self.warehouse.events.exists():
+            return scope_from(dict.fromkeys(self.settings.sites))
         latest = marks.latest_marks(self.warehouse.marks.read().where(one_of("site", self.settings.sites)))
         refiled = timedelta(days=self.refiled_days)
         first_days = {site: date.fromisoformat(mark[:10]) - refiled for site, mark in latest.collect() if mark}

@@ -7,7 +7,7 @@ sums their gradient and Hessian over the creatives, and Newton's method needs on
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from adtally.functions.clock import hour_number
 from adtally.functions.frames import sums
-from adtally.functions.literals import one_of
+from adtally.models.fitting import summed_by_site
 from adtally.operators.rollups import plausible
 from adtally.schemas import CREATIVE_KEY
 from adtally.session import ship_with_tasks
@@ -48,7 +48,7 @@ def hour_adjusted_ctr(hourly: DataFrame, sites: Sequence[str] = SITES) -> DataFr
         "creative-hours",
     )
     factors = F.lit(None).cast("array<double>")
-    for site, fitted in _fit_factors(creatives, sites).items():
+    for site, fitted in _fit_factors(creatives.select("site", "prints", "clicks"), sites).items():
         factors = F.when(F.col("site") == site, F.lit(fitted)).otherwise(factors)
     total = "aggregate({}, 0D, (sum, value) -> sum + value)"
     exposure = total.format("zip_with(prints, factors, (n, factor) -> n * factor)")
@@ -78,7 +78,7 @@ def _fit_factors(creatives: DataFrame, sites: Sequence[str]) -> dict[str, np.nda
     accepted: dict[str, tuple[np.ndarray, float]] = {}
     fitted = {}
     for _ in range(_MAX_PASSES):
-        measured, proposals = _measure(creatives, trying), {}
+        measured, proposals = summed_by_site(creatives, _statistics, trying), {}
         for site, values in measured.items():
             factors = trying[site]
             likelihood, (prints, clicks, expected, *overlap) = values[0], values[1:].reshape(-1, _HOURS)
@@ -104,31 +104,9 @@ def _newton_ratio(clicks: np.ndarray, expected: np.ndarray, overlap: np.ndarray)
     return np.exp(step * _LONGEST_STEP / max(_LONGEST_STEP, np.abs(step).max()))
 
 
-def _measure(creatives: DataFrame, factors: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """The :func:`_statistics` of each site under its factors, summed over batches of creatives."""
-
-    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for site, rows in batch.groupby("site"):
-                values = _statistics(np.stack(rows["prints"]), np.stack(rows["clicks"]), factors[site])
-                yield pd.DataFrame({"site": site, "position": np.arange(len(values)), "value": values})
-
-    totals = (
-        creatives.where(one_of("site", factors))
-        .select("site", "prints", "clicks")
-        .mapInPandas(partial_sums, "site STRING, position BIGINT, value DOUBLE")
-        .groupBy("site", "position")
-        .sum("value")
-    )
-    measured: dict[str, list[float]] = {}
-    for site, _, value in sorted(totals.collect()):
-        measured.setdefault(site, []).append(value)
-    return {site: np.array(values) for site, values in measured.items()}
-
-
-def _statistics(prints: np.ndarray, clicks: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """For matrices of creatives by hours: the log-likelihood, then per hour the prints, clicks and expected
-    clicks, then the hour-by-hour matrix that the Hessian is made from."""
+def _statistics(creatives: pd.DataFrame, factors: np.ndarray) -> np.ndarray:
+    """The log-likelihood; prints, clicks and expected clicks per hour; and the Hessian's hour-by-hour part."""
+    prints, clicks = np.stack(creatives["prints"]), np.stack(creatives["clicks"])
     exposure = prints * factors
     shares = exposure / np.maximum(exposure.sum(axis=1, keepdims=True), np.finfo(float).tiny)
     expected = shares * clicks.sum(axis=1, keepdims=True)

@@ -11,21 +11,28 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import sums
-from adtally.functions.gamma import log_rising, log_rising_curvature, log_rising_slope
+from adtally.functions.frames import small_table, sums
+from adtally.functions.gamma import log_rising
 from adtally.functions.literals import one_of
+from adtally.models.fitting import summed_by_site
 from adtally.operators.estimation import eligible_creatives
 from adtally.operators.rollups import plausible
 from adtally.schemas import CREATIVE_KEY
+from adtally.session import ship_with_tasks
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.scratch import staged
 
+ship_with_tasks(__name__)
+
 PARAMETER_RANGE = (0.01, 100_000.0)
 
+# Which of the two parameters each part of the likelihood adds up.
+_PARTS = {"a": (1, 0), "b": (0, 1), "ab": (1, 1)}
+
 _MAX_PASSES = 50
 _GAIN_PER_CREATIVE = 1e-6
 _STEP_SIZES = (1 / 64, 1 / 16, 1 / 4, 1 / 2, 1, 2, 4)
@@ -54,9 +61,10 @@ def fit_site_priors(hourly: DataFrame, settings: Settings = DEFAULTS) -> DataFra
         )
         sites = {row.site: row for row in totals.where("n_creatives > 1").collect()}
         best = _climb(histograms, sites)
-    return hourly.sparkSession.createDataFrame(
-        [(site, sites[site].n_creatives, *trial.point.tolist(), trial.value) for site, trial in best.items()],
+    return small_table(
+        hourly.sparkSession,
         "site STRING, n_creatives BIGINT, prior_alpha DOUBLE, prior_beta DOUBLE, log_likelihood DOUBLE",
+        [(site, sites[site].n_creatives, *trial.point, trial.value) for site, trial in best.items()],
     )
 
 
@@ -107,26 +115,24 @@ def _next_points(trial: _Trial) -> np.ndarray:
 
 
 def _best_trials(histograms: DataFrame, proposals: Mapping[str, np.ndarray]) -> dict[str, _Trial]:
-    """Score all proposed points in one pass and return each site's best. Only those few dozen are broadcast."""
-    points = [
-        {"site": site, "a": a, "b": b}
-        for site, proposed in proposals.items()
-        for a, b in np.unique(np.clip(proposed, *PARAMETER_RANGE), axis=0).tolist()
-    ]
-    terms = {"f": log_rising("x", "n"), "f1": log_rising_slope("x", "n"), "f2": log_rising_curvature("x", "n")}
-    scores = (
-        histograms.join(F.broadcast(histograms.sparkSession.createDataFrame(pa.Table.from_pylist(points))), "site")
-        .selectExpr("*", "IF(part = 'b', 0, a) AS in_a", "IF(part = 'a', 0, b) AS in_b", "in_a + in_b AS x")
-        .withColumns(terms)
-        .groupBy("site", "a", "b")
-        .agg(
-            F.expr("sum(weight * f) AS value"),
-            F.expr("array(sum(weight * f1 * in_a), sum(weight * f1 * in_b)) AS gradient"),
-            *(F.expr(f"sum(weight * f2 * in_{i} * in_{j}) AS {i}{j}") for i, j in ("aa", "ab", "bb")),
-        )
-    )
+    """Score all proposed points in one pass, and return each site's best."""
+    points = {site: np.unique(np.clip(proposed, *PARAMETER_RANGE), axis=0) for site, proposed in proposals.items()}
     best = {}
-    for row in sorted(scores.collect(), key=lambda row: (row.value, row.a, row.b)):
-        hessian = np.array([[row.aa, row.ab], [row.ab, row.bb]]) + np.diag(row.gradient)
-        best[row.site] = _Trial(np.array([row.a, row.b]), row.value, np.array(row.gradient), hessian)
+    for site, totals in summed_by_site(histograms, _likelihood, points).items():
+        scores = totals.reshape(len(points[site]), -1)
+        winner = scores[:, 0].argmax()
+        value, gradient, hessian = np.split(scores[winner], [1, 3])
+        best[site] = _Trial(points[site][winner], value.item(), gradient, hessian.reshape(2, 2) + np.diag(gradient))
     return best
+
+
+def _likelihood(histograms: pd.DataFrame, points: np.ndarray) -> np.ndarray:
+    """For each point, seven numbers: the log-likelihood, its gradient, and its Hessian less the gradient."""
+    scores = np.zeros((len(points), 7))
+    for part, bins in histograms.groupby("part"):
+        included = points * _PARTS[part]
+        terms = log_rising(included.sum(axis=1, keepdims=True), bins["n"].to_numpy(dtype=float))
+        value, slope, curvature = ((term @ bins["weight"].to_numpy())[:, None] for term in terms)
+        pairs = np.einsum("pi,pj->pij", included, included).reshape(-1, 4)
+        scores += np.hstack([value, slope * included, curvature * pairs])
+    return scores.ravel()

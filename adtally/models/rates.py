@@ -33,7 +33,8 @@ CONTEXT_LEVELS = {"placement": 4, "is_mobile": 10, "hour": 25}
 # bidder's winners, not a fair sample.
 SIBLING_PRINTS = 300
 
-_MARGIN = 1e-6
+# Predictions keep this far from 0 and 1.
+_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)

@@ -146,7 +146,9 @@ def with_reasons(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = (
             fails = f"repeated_{position}"
             flagged = lookup(flagged, repeated.where(fails), keys)
         reasons.append(F.when(F.expr(fails), _reason(check)))
-    return flagged.select(*rows.columns, F.array_compact(F.array(*reasons)).alias("reasons"))
+    # Most rows are sound, and testing for that is cheaper than building a list of nulls.
+    listed = F.when(F.isnull(F.coalesce(*reasons)), F.array()).otherwise(F.array_compact(F.array(*reasons)))
+    return flagged.select(*rows.columns, listed.alias("reasons"))
 
 
 def summarize(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -166,23 +168,26 @@ def summarize(verdicts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _count_failures(rows: DataFrame, schema: StructType, checks: Sequence[Check], by: Sequence[str]) -> DataFrame:
     """Count per value of the one key among ``checks``, if there is one, and add that up per group."""
-    keys, counts, verdicts = list(by), ["count(is_element) AS n_elements"], []
-    for number, check in enumerate(checks):
+    keys, counters, verdicts = list(by), {}, []
+
+    def total(count: str) -> str:
+        return f"coalesce(sum({counters.setdefault(count, f'count_{len(counters)}')}), 0)"
+
+    for check in checks:
         is_missing = "true" if _type_at(schema, check.column_name) is None else f"{check.column_name} IS NULL"
         missing, failing = (f"count_if(is_element AND ({test}))" for test in (is_missing, _failure(check, schema)))
         if check.is_key and check.fits(schema):
             keys, missing, failing = _key_within(check, by), "0", "nullif(count(is_element), 1)"
-        counts += [f"{missing} AS missing_{number}", f"{failing} AS failing_{number}"]
         verdicts.append(f"""struct(
             {_labels(check)},
-            coalesce(sum(n_elements), 0) AS element_count,
-            coalesce(sum(missing_{number}), 0) AS missing_count,
-            coalesce(sum(failing_{number}), 0) AS unexpected_count,
+            {total("count(is_element)")} AS element_count,
+            {total(missing)} AS missing_count,
+            {total(failing)} AS unexpected_count,
             {check.fits(schema)} AS fits
         )""")
     return (
         rows.groupBy(*keys)
-        .agg(*map(F.expr, counts))
+        .agg(*(F.expr(f"{count} AS {name}") for count, name in counters.items()))
         .groupBy(*by)
         .agg(F.expr(f"array({', '.join(verdicts)}) AS verdicts"))
         .selectExpr(*by, "inline(verdicts)")

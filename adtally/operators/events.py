@@ -36,7 +36,8 @@ def with_agent(log: DataFrame, robot_words: Sequence[str] = DEFAULTS.robot_words
 
     Substring searches are about four times faster here than one regular expression with alternatives.
     """
-    found = "".join(f"IF(contains(lower_agent, {word}), {word}, NULL), " for word in map(literal, robot_words))
+    words = (literal(word.lower()) for word in robot_words)
+    found = "".join(f"IF(contains(lower_agent, {word}), {word}, NULL), " for word in words)
     return evaluated_once(log, "lower_agent", F.expr("lower(device.user_agent)")).selectExpr(
         "* EXCEPT (lower_agent)", "device.user_agent", f"coalesce({found}string(NULL)) AS robot_word"
     )

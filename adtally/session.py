@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key across tasks even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of a lookup table is measured to be small, hash it instead of sorting the prints.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job plans many similar stages, more than the default cache of compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.

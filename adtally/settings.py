@@ -44,7 +44,7 @@ class Settings:
         sites: Markets to process. Log rows of any other site are ignored.
         utc_offset_hours: Fixed offset of the local clock that ``hour`` and the ingest marks use.
         click_window: Longest print-to-click delay that counts, in whole seconds.
-        robot_words: Lower-case words that mark a user agent as a robot.
+        robot_words: Words that mark a user agent as a robot.
         lookback_days: Span of a cold start, of the activity gate and of the input checks.
         minimum_prints: Lifetime prints a creative needs to get parameters of its own.
         window_days: Full days before today on which the click estimate rests.

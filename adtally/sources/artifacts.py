@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import no_rows
+from adtally.functions.frames import small_table
 from adtally.schemas import ARTIFACT_LINES
 from adtally.sources import files
 
@@ -74,7 +74,7 @@ class ArtifactStore:
     def _read(self, name: str, whole_files: bool) -> DataFrame:
         folder = f"{self.root}/{name}"
         if not files.matching(self.spark, f"{folder}/*/*/{DOCUMENT_FILE}"):
-            return no_rows(self.spark, ARTIFACT_LINES).withColumnRenamed("body", "value")
+            return small_table(self.spark, ARTIFACT_LINES).withColumnRenamed("body", "value")
         reader = self.spark.read.schema("value STRING, site STRING, version STRING")
         return reader.text(folder, wholetext=whole_files, pathGlobFilter=DOCUMENT_FILE).select(
             F.lit(name).alias("artifact_name"),

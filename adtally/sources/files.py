@@ -59,7 +59,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 class OwnFolder:
-    """A new, uniquely named folder. These are the only folders that the library ever removes.
+    """A new, uniquely named folder. Apart from overwriting tables, the library removes nothing else.
 
     In a ``with`` statement it gives its path and is removed at the end.
     """

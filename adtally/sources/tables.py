@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import no_rows
+from adtally.functions.frames import small_table
 from adtally.functions.literals import any_of, literal, one_of
 from adtally.session import overridden
 from adtally.sources import files
@@ -41,6 +41,10 @@ class Table:
     sort_by: tuple[str, ...] = ()
     file_format: str = "parquet"
 
+    def exists(self) -> bool:
+        """Whether the table was ever written."""
+        return files.exists(self.spark, self.path)
+
     def read(self, scope: str = EVERYTHING) -> DataFrame:
         """The rows of the partitions in ``scope``; the files of other partitions are not opened."""
         return self._from_stored(self._stored().where(scope)).selectExpr(*self._columns)
@@ -122,7 +126,7 @@ class Table:
 
     @cached_property
     def _columns(self) -> list[str]:
-        return no_rows(self.spark, self.schema).columns
+        return small_table(self.spark, self.schema).columns
 
     @property
     def _stored_schema(self) -> str:
@@ -135,8 +139,8 @@ class Table:
         return rows
 
     def _stored(self) -> DataFrame:
-        if not files.exists(self.spark, self.path):
-            return no_rows(self.spark, self._stored_schema)
+        if not self.exists():
+            return small_table(self.spark, self._stored_schema)
         return self.spark.read.schema(self._stored_schema).format(self.file_format).load(self.path)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
@@ -157,7 +161,7 @@ class Table:
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT * FROM {{no_rows}}",
-                no_rows=no_rows(self.spark, self._stored_schema).drop(*partition),
+                no_rows=small_table(self.spark, self._stored_schema).drop(*partition),
             )
         finally:
             self.spark.catalog.dropTempView(view)

@@ -7,7 +7,7 @@ import pytest
 
 from adtally.cli import main
 from adtally.plans.catalog import all_plans
-from tests.rows import tuples
+from tests.rows import fact, facts_of, tuples
 
 
 @pytest.fixture
@@ -54,6 +54,16 @@ def test_ingestion_commands_fill_their_table(run, messy_dir, warehouse, command,
     assert tuples(getattr(warehouse, table).read().select("site").distinct()) == [("MLB",)]
 
 
+def test_a_backfill_replaces_facts_only_when_told_to(spark, run, messy_dir, warehouse):
+    warehouse.facts.write(facts_of(spark, [fact()]))
+    backfill = f"backfill --data {messy_dir} --warehouse {warehouse.root} --start 2042-01-01"
+    with pytest.raises(SystemExit):
+        run(backfill)
+    assert warehouse.facts.read().count() == 1
+    run(f"{backfill} --replace")
+    assert warehouse.facts.read().count() == 0
+
+
 def test_a_stream_reads_what_has_landed(spark, run, messy_dir, tmp_path):
     (tmp_path / "landing").mkdir()
     shutil.copy(f"{messy_dir}/ad_log.parquet", tmp_path / "landing")
@@ -65,6 +75,8 @@ def test_a_stream_reads_what_has_landed(spark, run, messy_dir, tmp_path):
     "line",
     [
         "publish --data in --warehouse out",
+        "rewind --warehouse mistyped",
+        "promote --warehouse mistyped",
         "rewind --warehouse out --window-days 0",
         "report --plan creative_totals --data in --today 2024-03-01",
         "stream --job fact-upserts --landing in --folder out",

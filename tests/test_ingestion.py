@@ -113,6 +113,13 @@ def test_a_stopped_revision_is_made_good_by_the_next(spark, warehouse, step):
     assert counts(warehouse.facts) == [("10", 1, 1), ("11", 1, 0), ("12", 1, 0)]
 
 
+def test_revisions_can_take_over_from_a_backfill(spark, warehouse, ingestion):
+    ingestion.backfill(log_of(spark, WEEK))
+    log = log_of(spark, [*WEEK, click_row("d1-10", at(12, days=1), ds=day(6))])
+    Revision(warehouse, campaigns_of(spark)).catch_up(log)
+    assert clicked_days(warehouse.facts) == [day(1)]
+
+
 def test_reach_and_refiling_bound_what_a_revision_reads(spark, warehouse):
     revision = Revision(warehouse, campaigns_of(spark), reach_days=2, refiled_days=1)
     revision.catch_up(log_of(spark, WEEK))

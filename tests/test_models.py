@@ -82,11 +82,10 @@ def test_win_probabilities_agree_with_sampling(spark):
         assert p_best.sum() == pytest.approx(1)
 
 
-def test_log_rising_and_its_derivatives_match_their_sums(spark):
-    cases = [{"x": x, "n": n} for x in (0.01, 1.0, 7.5, 2e5) for n in (0, 1, 5, 100_000)]
-    functions = (gamma.log_rising, gamma.log_rising_slope, gamma.log_rising_curvature)
-    evaluated = frame(spark, "x DOUBLE, n BIGINT", cases).select("*", *(function("x", "n") for function in functions))
-    for x, n, *found in evaluated.collect():
+@pytest.mark.parametrize("x", [0.01, 1.0, 7.5, 2e5])
+def test_log_rising_and_its_derivatives_match_their_sums(x):
+    counts = np.array([0, 1, 5, 100_000])
+    for n, *found in zip(counts, *gamma.log_rising(np.array(x), counts)):
         factors = x + np.arange(n)
         assert found[0] == pytest.approx(np.log(factors).sum(), rel=1e-10, abs=1e-10)
         assert found[1:] == pytest.approx([(1 / factors).sum(), -(1 / factors**2).sum()], rel=1e-6)
