@@ -29,9 +29,9 @@ from adtally.sources.scratch import materialized
 AD_LEVELS = {"site": 30, "campaign_id": 3, "line_item_id": 30, "creative_id": 15}
 CONTEXT_LEVELS = {"placement": 4, "is_mobile": 10, "hour": 25}
 
-# In predicting a new creative, a sibling counts for at most this many prints: the busiest ones are the
-# bidder's winners, not a fair sample.
-SIBLING_PRINTS = 300
+# In predicting a new creative, a sibling weighs at most as much as the prints that earn this many clicks on
+# average: the busiest ones are the bidder's winners, not a fair sample. Chosen by backtesting.
+SIBLING_CLICKS = 1.5
 
 # Predictions keep this far from 0 and 1.
 _MARGIN = 1e-9
@@ -114,9 +114,10 @@ def click_examples(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def predict_new_creatives(hourly: DataFrame, split: date, settings: Settings = DEFAULTS) -> DataFrame:
     """The ``predicted_ctr`` of each creative that first ran on ``split`` or later, from the days before it."""
     before, after = _split_totals(plausible(hourly), split, settings)
-    weight = f"{SIBLING_PRINTS} / ({SIBLING_PRINTS} + n_prints)"
+    most_prints = before.selectExpr(f"{SIBLING_CLICKS}D * sum(n_prints) / (sum(n_clicks) + 1)").scalar()
+    siblings = before.withColumn("weight", 1 / (1 + F.col("n_prints") / most_prints))
     line_item_levels = {level: strength for level, strength in AD_LEVELS.items() if level != "creative_id"}
-    tree = RateTree.fit(before, line_item_levels, f"n_clicks * ({weight})", f"n_prints * ({weight})")
+    tree = RateTree.fit(siblings, line_item_levels, "n_clicks * weight", "n_prints * weight")
     new = tree.with_rate(after.join(before, list(CREATIVE_KEY), "left_anti"), "ctr")
     return new.select(*CREATIVE_KEY, "n_prints", "n_clicks", _as_probability("ctr").alias("predicted_ctr"))
 

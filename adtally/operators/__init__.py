@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They neither read nor change stored tables."""
+"""Transformations from DataFrames to DataFrames.
+
+They neither read nor change stored tables. A few save a small intermediate result to scratch space.
+"""

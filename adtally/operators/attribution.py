@@ -32,11 +32,14 @@ def clicked_within(click_window: int) -> Column:
     return F.expr(f"IF(delay_ms < {delay_limit_ms(click_window)}, 1, 0)")
 
 
-def with_click_delay(prints: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Add ``delay_ms``, the time from each print to its earliest click: negative if before, null if none."""
+def with_click_delay(prints: DataFrame, clicks: DataFrame, how: str = "left") -> DataFrame:
+    """Add ``delay_ms``, the time from each print to its earliest click: negative if before, null if none.
+
+    With ``how="inner"``, prints whose id has no click are dropped early, which saves shuffling them twice.
+    """
     earliest = clicks.groupBy(*_CLICKER_KEY).agg(F.expr("min(unix_millis(ts)) AS summary"))
     return (
-        _with_summaries(prints, earliest)
+        _with_summaries(prints, earliest, how=how)
         .withColumn("delay_ms", F.expr("least(own, anonymous) - unix_millis(ts)"))
         .drop("own", "anonymous")
     )
@@ -113,11 +116,12 @@ def with_click_outcome(clicks: DataFrame, prints: DataFrame, click_window: int =
     """Add each click's ``outcome``, and ``is_early``: whether it precedes every print of its id on its site.
 
     The outcome is the first that applies of ``attributed``, ``too_late``, ``other_user``,
-    ``other_site`` and ``no_print``.
+    ``other_site`` and ``no_print``. Reads ``clicks`` twice, to summarize only the prints whose id was clicked.
     """
     span = F.expr("min(first_ms) AS first_ms"), F.expr("max(last_ms) AS last_ms")
+    clicked_ids = clicks.where("print_id IS NOT NULL").select("print_id").distinct()
     by_user = (
-        prints.where("print_id IS NOT NULL")
+        lookup(prints, clicked_ids, ["print_id"], "left_semi")
         .selectExpr(*_CLICKER_KEY, "unix_millis(ts) AS first_ms", "unix_millis(ts) AS last_ms")
         .groupBy(*_CLICKER_KEY)
         .agg(*span)
@@ -140,11 +144,13 @@ def with_click_outcome(clicks: DataFrame, prints: DataFrame, click_window: int =
     return explained.drop("same_user", "same_site", "same_id")
 
 
-def _with_summaries(prints: DataFrame, summaries: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def _with_summaries(
+    prints: DataFrame, summaries: DataFrame, also_on: Sequence[str] = (), how: str = "left"
+) -> DataFrame:
     """Add the ``summary`` of the print user's clicks as ``own`` and that of userless clicks as ``anonymous``."""
     keys = (*also_on, *_PRINT_KEY)
     summaries = summaries.where("print_id IS NOT NULL")
     # A filter on the user would be pushed down into a second scan; an aggregate reuses the first shuffle.
     anonymous = summaries.groupBy(*keys).agg(F.expr("max(IF(user_id IS NULL, summary, NULL)) AS anonymous"))
-    found = lookup(lookup(prints, summaries, ("user_id", *keys)), anonymous, keys)
+    found = lookup(lookup(prints, anonymous, keys, how), summaries, ("user_id", *keys))
     return found.withColumn("own", F.expr("IF(user_id IS NULL, NULL, summary)")).drop("summary")

@@ -54,33 +54,40 @@ def with_event_time(log: DataFrame, utc_offset_hours: int = DEFAULTS.utc_offset_
     return timed.withColumn("hour", local_hour("ts", utc_offset_hours))
 
 
-def parse_log(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add typed time, user, agent and payload columns to every row. Whatever is unreadable is null."""
-    rows = with_event_time(with_agent(log, settings.robot_words), settings.utc_offset_hours)
+def with_payload(log: DataFrame) -> DataFrame:
+    """Add ``user_id``, whether the row ``has_payload``, and that payload's text fields and three ids."""
     typed = {
         "user_id": F.col("user.user_id"),
         "has_payload": F.isnotnull("payload"),
         **{field: scalar_text("payload", field, "event_data") for field in _TEXT_FIELDS},
         **{field: integer_id(f"payload.{field}") for field in IDS},
     }
-    return with_json(rows, "payload", "event_data", _texts(*_TEXT_FIELDS, *IDS)).withColumns(typed).drop("payload")
+    return with_json(log, "payload", "event_data", _texts(*_TEXT_FIELDS, *IDS)).withColumns(typed).drop("payload")
+
+
+def parse_log(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add typed agent, time, user and payload columns to every row. Whatever is unreadable is null."""
+    return with_payload(with_event_time(with_agent(log, settings.robot_words), settings.utc_offset_hours))
+
 
+def human_events(log: DataFrame, events: Sequence[str], settings: Settings = DEFAULTS, timed: bool = True) -> DataFrame:
+    """The parsed rows of the given events that people caused on the chosen sites.
 
-def human_events(log: DataFrame, events: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
-    """The parsed rows of the given events that people caused on the chosen sites."""
-    return parse_log(_on_sites(log, settings).where(one_of("event", events)), settings).where(IS_HUMAN)
+    If ``timed`` they must have a readable time; otherwise their time is not even read.
+    """
+    chosen = _on_sites(log, settings).where(one_of("event", events))
+    people = with_agent(chosen, settings.robot_words).where(IS_HUMAN)
+    return with_payload(with_event_time(people, settings.utc_offset_hours).where(IS_TIMED) if timed else people)
 
 
 def select_prints(log: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """The valid programmatic impressions seen by people, with any ``extra`` columns of :func:`parse_log`."""
-    prints = human_events(log, [PRINT_EVENT], settings).where(f"{IS_TIMED} AND {IS_COUNTED_PRINT}")
-    return prints.selectExpr(*PRINT_COLUMNS, *extra)
+    return human_events(log, [PRINT_EVENT], settings).where(IS_COUNTED_PRINT).selectExpr(*PRINT_COLUMNS, *extra)
 
 
 def select_clicks(log: DataFrame, settings: Settings = DEFAULTS, extra: Sequence[str] = ()) -> DataFrame:
     """The programmatic clicks made by people, with any ``extra`` columns of :func:`parse_log`."""
-    clicks = human_events(log, [CLICK_EVENT], settings).where(f"{IS_TIMED} AND {IS_COUNTED_CLICK}")
-    return clicks.selectExpr(*CLICK_COLUMNS, *extra)
+    return human_events(log, [CLICK_EVENT], settings).where(IS_COUNTED_CLICK).selectExpr(*CLICK_COLUMNS, *extra)
 
 
 def order_events(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -114,7 +121,7 @@ def select_prints_and_clicks(log: DataFrame, settings: Settings = DEFAULTS, extr
     kind = f"CASE event WHEN '{PRINT_EVENT}' THEN 'print' WHEN '{CLICK_EVENT}' THEN 'click' END AS kind"
     return (
         human_events(log, [PRINT_EVENT, CLICK_EVENT], settings)
-        .where(f"{IS_TIMED} AND ({IS_COUNTED_PRINT} OR {IS_COUNTED_CLICK})")
+        .where(f"({IS_COUNTED_PRINT}) OR ({IS_COUNTED_CLICK})")
         .selectExpr(kind, *PRINT_COLUMNS, *extra)
     )
 

@@ -71,7 +71,7 @@ def daily_counts_fast(log: DataFrame, settings: Settings = DEFAULTS, creative_di
     leading digits of creative ids, and so merged some creatives, give ``creative_digits``.
     """
     has_ids = all_present(IDS)
-    events = human_events(log, [PRINT_EVENT, CLICK_EVENT], settings)
+    events = human_events(log, [PRINT_EVENT, CLICK_EVENT], settings, timed=False)
     if creative_digits is not None:
         events = events.withColumn("creative_id", F.expr(f"try_cast(left(creative_id, {creative_digits}) AS BIGINT)"))
     return (
@@ -86,7 +86,7 @@ def daily_counts_fast(log: DataFrame, settings: Settings = DEFAULTS, creative_di
 
 def site_activity(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per site with its logged valid prints, whatever their timestamps. A site with any is ``active``."""
-    prints = human_events(log, [PRINT_EVENT], settings).where(IS_COUNTED_PRINT)
+    prints = human_events(log, [PRINT_EVENT], settings, timed=False).where(IS_COUNTED_PRINT)
     return (
         prints.selectExpr("site", "1 AS n_prints")
         .unionByName(site_list(log.sparkSession, settings.sites), allowMissingColumns=True)

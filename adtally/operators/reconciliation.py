@@ -9,7 +9,7 @@ from adtally.functions.clock import hour_of_day
 from adtally.functions.frames import lookup, sums
 from adtally.functions.literals import all_present
 from adtally.operators.attribution import with_click_count
-from adtally.operators.events import IS_TIMED, human_events
+from adtally.operators.events import human_events
 from adtally.schemas import IDS
 from adtally.settings import CLICK_EVENT, DEFAULTS, PRINT_EVENT, Settings
 from adtally.sources.scratch import materialized
@@ -27,7 +27,7 @@ def recount(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     one print if k is 0. Prints whose id was never clicked are summed up at once, and only the few
     others go through the exact count.
     """
-    prints, clicks = (human_events(log, [event], settings).where(IS_TIMED) for event in (PRINT_EVENT, CLICK_EVENT))
+    prints, clicks = (human_events(log, [event], settings) for event in (PRINT_EVENT, CLICK_EVENT))
     clicks = materialized(clicks.where("print_id IS NOT NULL").select(*_MATCH_COLUMNS), "recount-clicks")
     clicked_ids = clicks.select("site", "print_id").distinct().withColumn("was_clicked", F.lit(True))
     reduced = (

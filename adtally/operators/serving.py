@@ -9,6 +9,7 @@ from adtally.functions.clock import HOUR_SECONDS
 from adtally.functions.frames import lookup, sums
 from adtally.operators.artifacts import creative_entries
 from adtally.schemas import IDS
+from adtally.sources.scratch import materialized
 
 # A published artifact expires after a week.
 ARTIFACT_LIFETIME_HOURS = 168
@@ -40,7 +41,9 @@ def with_release_in_force(
         site = release_site AND floor(unix_micros(ts) / {_HOUR_MICROS}) = clock_hour
         AND unix_micros(ts) >= since AND unix_micros(ts) < until
     """)
-    return prints.join(hours_in_force, in_force, "left").select(*prints.columns, "version", "published_at")
+    # Once written, the list has a known size. If that is small it is broadcast, and no print is shuffled.
+    joined = prints.join(materialized(hours_in_force, "release-hours"), in_force, "left")
+    return joined.select(*prints.columns, "version", "published_at")
 
 
 def served_parameter_mix(prints: DataFrame, lines: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from adtally.functions.frames import lookup, sums
 from adtally.operators.attribution import clicked_within, with_click_delay, with_click_outcome
 from adtally.operators.events import parse_log, with_agent
 from adtally.settings import DEFAULTS, PRINT_EVENT, PROGRAMMATIC_SOURCE, Settings
+from adtally.sources.scratch import materialized
 
 CLICK_WINDOWS = (60, 600, 3600, 21_600, 86_400, 259_200)
 
@@ -53,7 +54,7 @@ def print_funnel(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def click_outcomes(clicks: DataFrame, prints: DataFrame, click_window: int = DEFAULTS.click_window) -> DataFrame:
     """Clicks and their distinct print ids per day, site and reason for being attributed or not."""
     return (
-        with_click_outcome(clicks, prints, click_window)
+        with_click_outcome(materialized(clicks, "clicks"), prints, click_window)
         .groupBy("ds", "site", "outcome")
         .agg(F.expr("count(*) AS n_clicks"), F.expr("count(DISTINCT print_id) AS n_print_ids"))
     )
@@ -79,7 +80,7 @@ def click_window_sweep(prints: DataFrame, clicks: DataFrame, windows: Sequence[i
 def click_delay_quantiles(prints: DataFrame, clicks: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of the seconds from a print to its first click, per site."""
     return (
-        with_click_delay(prints, clicks)
+        with_click_delay(prints, clicks, "inner")
         .where("delay_ms IS NOT NULL")
         .groupBy("site", "id")
         .agg(F.expr("min(delay_ms) / 1000 AS delay"))

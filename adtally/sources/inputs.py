@@ -35,7 +35,7 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log, cores = read_input(spark, data_dir, "ad_log"), spark.sparkContext.defaultParallelism
     stored_bytes = log._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return log.repartition(cores, "id") if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else log
+    return log.repartition(cores) if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else log
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Properties of the physical plans that small results cannot show."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from adtally.operators import attribution, events, facts
 from adtally.plans.catalog import all_plans
 from adtally.session import overridden
 from adtally.sources.inputs import read_input
+from adtally.sources.scratch import written_to
 from adtally.sources.tables import scope_from
 from tests.rows import DAY, data_files, fact, facts_of
 
@@ -21,7 +23,7 @@ AS_IF_HUGE = {
     "spark.sql.shuffle.partitions": "64",
 }
 
-# The most scans of an input table that each plan may run.
+# The most scans of an input table that each plan may run, its saved intermediate steps included.
 SCANS = {
     "clean_prints": 1,
     "attribute_clicks": 2,
@@ -54,9 +56,16 @@ def final_plan(rows):
 
 @pytest.mark.parametrize("name", SCANS)
 def test_plans_share_their_scans_and_join_only_on_keys(spark, messy_dir, name):
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(all_plans()[name](spark, messy_dir))
-    assert 1 <= plan.count("FileScan") <= SCANS[name]
+    saved_steps = []
+
+    def note_and_write(rows, *arguments):
+        saved_steps.append(final_plan(rows))
+        return written_to(rows, *arguments)
+
+    conf = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with overridden(spark, conf), patch("adtally.sources.scratch.written_to", note_and_write):
+        plan = final_plan(all_plans()[name](spark, messy_dir)) + "".join(saved_steps)
+    assert 1 <= plan.count(messy_dir) <= SCANS[name]
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
 
 
