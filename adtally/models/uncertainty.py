@@ -34,7 +34,7 @@ def best_creative_probability(posteriors: DataFrame) -> DataFrame:
     creative is compared with another. The chance that the largest rate falls in a cell of a grid is
     shared out by how much of the rise of the summed logarithm each creative contributes there.
 
-    The grid begins at the highest lower bound, below which the largest rate cannot lie. Every
+    The grid begins at the highest lower bound, below which the largest rate hardly lies. Every
     creative that can win straddles that point, so a grid that is finest there resolves them all.
     """
     candidates = _proper(identified(posteriors))

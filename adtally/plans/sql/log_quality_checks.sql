@@ -16,13 +16,16 @@ WITH tested(check_type, column_name, value, passes) AS (
 )
 SELECT
     check_type, column_name,
-    count(*) AS element_count,
-    count(*) - count(value) AS missing_count,
+    count(tested.check_type) AS element_count,
+    element_count - count(value) AS missing_count,
     count(value) FILTER (NOT passes) AS unexpected_count,
-    100 * missing_count / element_count AS missing_percent,
-    100 * unexpected_count / element_count AS unexpected_percent_total,
+    100 * missing_count / nullif(element_count, 0) AS missing_percent,
+    100 * unexpected_count / nullif(element_count, 0) AS unexpected_percent_total,
     100 * unexpected_count / nullif(count(value), 0) AS unexpected_percent_nonmissing,
     coalesce(list_sort(list(DISTINCT value) FILTER (NOT passes))[:20], []) AS examples,
     unexpected_count = 0 AS success
-FROM tested
+FROM (
+    VALUES ('exists', 'user.user_id'), ('in_set', 'site'), ('in_set', 'path'), ('regex', 'server_timestamp')
+) checks(check_type, column_name)
+LEFT JOIN tested USING (check_type, column_name)
 GROUP BY check_type, column_name
