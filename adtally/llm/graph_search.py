@@ -44,7 +44,8 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, b
             reached = frontier.join(graph.links, "node").selectExpr("search", "to_beat", "neighbours AS nodes")
             seen = beam.selectExpr("search", "node", "score", "visited OR due AS visited")
             beam = save(_narrowed(seen.union(_scored(reached, searches, blocks, graph, beam_width)), beam_width))
-        return lasting(_answers(beam.where(F.col("rank") <= beam_width // 2), searches, queries, graph, k), "neighbours")
+        better_half = beam.where(F.col("rank") <= beam_width // 2)
+        return lasting(_answers(better_half, searches, queries, graph, k), "neighbours")
 
 
 def _entry_points(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
@@ -96,8 +97,9 @@ def _score_requests(requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.nda
 def _narrowed(seen: DataFrame, beam_width: int) -> DataFrame:
     """Each search's beam, with the score ``to_beat`` to enter it and the nodes that are ``due`` for a visit."""
     # A search has a bounded number of rows, so they can all be brought together by one shuffle.
-    distinct = seen.repartition("search").groupBy("search", "node")
-    beam = best(distinct.agg(F.max("score").alias("score"), F.max("visited").alias("visited")), "search", "node", beam_width)
+    by_node = seen.repartition("search").groupBy("search", "node")
+    distinct = by_node.agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
+    beam = best(distinct, "search", "node", beam_width)
     whole, waiting = Window.partitionBy("search"), ~F.col("visited")
     last_score = F.max(F.when(F.col("rank") == beam_width, F.col("score")).otherwise(float("-inf"))).over(whole)
     unfinished = F.max(waiting & (F.col("rank") <= beam_width // 2)).over(whole)

@@ -136,8 +136,8 @@ def _cellmates(placed: DataFrame, cells: DataFrame, width: int, descent: Descent
         columns = np.argpartition(-scores, wanted, axis=1)[:, :wanted].ravel()
         return layout.table([nodes[rows], nodes[columns], scores[rows, columns]])
 
-    parts = F.ceil(F.col("size") / (2 * descent.cell_nodes))
-    split = placed.join(cells.select("cell", "size"), "cell").withColumn("part", F.pmod(F.xxhash64("cell", "node"), parts))
+    part = F.pmod(F.xxhash64("cell", "node"), F.ceil(F.col("size") / (2 * descent.cell_nodes)))
+    split = placed.join(cells.select("cell", "size"), "cell").withColumn("part", part)
     return split.groupBy("cell", "part").applyInArrow(compare, layout.spark)
 
 

@@ -66,7 +66,8 @@ class Piece(NamedTuple):
 
     def part(self, skip: int, length: int) -> Piece:
         """Up to ``length`` ids after the first ``skip``."""
-        return self._replace(start=self.start + skip, ids=self.ids[skip * _ID.itemsize : (skip + length) * _ID.itemsize])
+        ids = self.ids[skip * _ID.itemsize : (skip + length) * _ID.itemsize]
+        return self._replace(start=self.start + skip, ids=ids)
 
 
 @dataclass
