@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
+# The keys that seal an envelope. No writer of a text can know them.
+_OPENING, _CLOSING = secrets.token_hex(6), secrets.token_hex(6)
+
 
 def with_json(rows: DataFrame, name: str, text: str, data_type: str) -> DataFrame:
     """Add column ``name``: ``text`` parsed once as ``data_type``, or null unless all of it is such a value.
 
-    On its own ``from_json`` stops after the first value and keeps what it read before an error.
-    Parsing the text inside an envelope exposes both cut-off values and trailing garbage. The
-    envelope is opened with a generator so that later filters do not each parse the text again.
+    On its own ``from_json`` stops after the first value and keeps what it read before an error. So the text is
+    parsed between two secret keys of a map, which has exactly those keys only if the text is exactly one value.
+    The envelope is opened with a generator so that later filters do not each parse the text again.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items ARRAY<{data_type}>, closed BOOLEAN, error STRING",
+        F.concat(F.lit(f'{{"sealed":{{"{_OPENING}":'), text, F.lit(f',"{_CLOSING}":null}}}}')),
+        f"sealed MAP<STRING, {data_type}>, error STRING",
         _STRICT,
     )
-    is_whole = "envelope.closed AND envelope.error IS NULL AND size(envelope.items) = 1"
+    is_whole = f"envelope.error IS NULL AND map_keys(envelope.sealed) = array('{_OPENING}', '{_CLOSING}')"
     return (
         rows.withColumn("envelope", envelope)
-        .selectExpr("*", f"explode_outer(CASE WHEN {is_whole} THEN envelope.items END) AS {name}")
+        .selectExpr("*", f"explode(array(CASE WHEN {is_whole} THEN map_values(envelope.sealed)[0] END)) AS {name}")
         .drop("envelope")
     )
 
 
+def with_strings_marked(text: str, mark: str) -> Column:
+    """Valid JSON ``text`` with ``mark`` put at the start of every string that begins with a bracket.
+
+    Asked for a string, Spark gives an object or an array as its JSON text. The mark tells real strings from those.
+    """
+    return F.regexp_replace(text, r'"(?=[{\[]|\\u00[57][bB])', f'"{mark}')
+
+
 def scalar_text(parsed: str, path: str, text: str) -> Column:
     """The field ``path`` of a struct ``parsed`` from ``text``, or null if it holds an object or an array.
 
-    Spark returns those as their JSON text, so only a value that begins with a bracket needs a second
-    look at ``text`` to tell it from a string such as a GUID in braces.
+    Only a value that begins with a bracket, such as a GUID in braces, needs a second look at ``text``.
     """
-    value = f"{parsed}.{path}"
-    return F.expr(f"""
-        CASE WHEN NOT (startswith({value}, '{{') OR startswith({value}, '['))
-               OR schema_of_variant(try_variant_get(try_parse_json({text}), '$.{path}')) = 'STRING'
-             THEN {value} END
-    """)
+    value, json_path = F.col(f"{parsed}.{path}"), f"$.{path}"
+    is_string = ~_is_bracketed(F.get_json_object(with_strings_marked(text, " "), json_path))
+    second_look = F.when(is_string, F.get_json_object(text, json_path))
+    return F.when(_is_bracketed(value), second_look).otherwise(value)
 
 
 def integer_id(text: str) -> Column:
     """An id read from its text; null unless that is digits, optionally signed, that fit 64 bits."""
     return F.expr(rf"CASE WHEN {text} RLIKE r'^[+-]?\d+\z' THEN try_cast({text} AS BIGINT) END")
+
+
+def _is_bracketed(value: Column) -> Column:
+    return value.startswith("{") | value.startswith("[")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import event_time, local_hour
 from adtally.functions.frames import evaluated_once
 from adtally.functions.literals import literal, one_of
-from adtally.functions.payload import integer_id, scalar_text, with_json
+from adtally.functions.payload import integer_id, scalar_text, with_json, with_strings_marked
 from adtally.schemas import IDS
 from adtally.settings import CLICK_EVENT, CONVERSION_PATH, DEFAULTS, PRINT_EVENT, PROGRAMMATIC_SOURCE, Settings
 
@@ -43,9 +43,9 @@ def with_agent(log: DataFrame, robot_words: Sequence[str] = DEFAULTS.robot_words
     )
 
 
-def drop_bots(log: DataFrame, robot_words: Sequence[str] = DEFAULTS.robot_words) -> DataFrame:
-    """Keep the raw rows that come from people: those with an agent that holds no robot word."""
-    return with_agent(log, robot_words).where(IS_HUMAN).select(*log.columns)
+def drop_bots(log: DataFrame, robot_words: Sequence[str] = DEFAULTS.robot_words, keep: Sequence[str] = ()) -> DataFrame:
+    """The raw rows whose agent is there and holds no robot word, with the columns of :func:`with_agent` to ``keep``."""
+    return with_agent(log, robot_words).where(IS_HUMAN).select(*log.columns, *keep)
 
 
 def with_event_time(log: DataFrame, utc_offset_hours: int = DEFAULTS.utc_offset_hours) -> DataFrame:
@@ -76,7 +76,7 @@ def human_events(log: DataFrame, events: Sequence[str], settings: Settings = DEF
     If ``timed`` they must have a readable time; otherwise their time is not even read.
     """
     chosen = _on_sites(log, settings).where(one_of("event", events))
-    people = with_agent(chosen, settings.robot_words).where(IS_HUMAN)
+    people = drop_bots(chosen, settings.robot_words, keep=["user_agent"])
     return with_payload(with_event_time(people, settings.utc_offset_hours).where(IS_TIMED) if timed else people)
 
 
@@ -94,12 +94,14 @@ def order_events(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The raw order rows plus ``ts``, ``hour``, ``order_id`` and ``touches``, the JSON of each listed ad.
 
     Orders are reported by a server, so no agent or source test applies. The list is read as text
-    because one entry of an unexpected shape would otherwise void all the others.
+    because one entry of an unexpected shape would otherwise void all the others. Only the entries
+    that are objects begin with a brace.
     """
     orders = _on_sites(log, settings).where(f"path = '{CONVERSION_PATH}'")
     timed = with_event_time(orders, settings.utc_offset_hours).where(IS_TIMED)
     checked = with_json(timed, "payload", "event_data", "STRUCT<>")
-    nested = F.from_json("event_data", "conversion STRUCT<order_id: STRING>, events ARRAY<STRING>")
+    marked = with_strings_marked("event_data", "[")
+    nested = F.from_json(marked, "conversion STRUCT<order_id: STRING>, events ARRAY<STRING>")
     fields = {"order_id": scalar_text("nested", "conversion.order_id", "event_data"), "touches": F.col("nested.events")}
     parsed = evaluated_once(checked, "nested", F.when(F.isnotnull("payload"), nested))
     return parsed.withColumns(fields).drop("payload", "nested")
@@ -107,7 +109,8 @@ def order_events(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def with_touched_ad(orders: DataFrame, touch: Column) -> DataFrame:
     """Add the three ids of ``touch``, one entry of an order's ``touches``."""
-    entries = evaluated_once(orders, "entry", F.from_json(touch, f"event_data {_texts(*IDS)}"))
+    entry = F.when(touch.startswith("{"), F.from_json(touch, f"event_data {_texts(*IDS)}"))
+    entries = evaluated_once(orders, "entry", entry)
     return entries.withColumns({field: integer_id(f"entry.event_data.{field}") for field in IDS}).drop("entry")
 
 

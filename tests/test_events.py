@@ -1,5 +1,6 @@
 """Parsing and filtering the log."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
@@ -75,6 +76,12 @@ def test_text_fields_are_top_level_scalars_of_whole_json(spark):
         '{"print_id": 5}': "5",
         '{"print_id": "{braced}"}': "{braced}",
         '{"print_id": "a", "other": 1, "other": 2}': "a",
+        '{"print_id":"{A-1}","x":1,"x":2}': "{A-1}",
+        '{"print_id": "[\\"{1}\\"]", "x": 1, "x": 2}': '["{1}"]',
+        '{"print_id": "\\u007b}"}': "{}",
+        '{"print_id": ["{a}"], "x": 1, "x": 2}': None,
+        '{"print_id": "a"}],"x":[1': None,
+        '{"print_id": "a"}],"closed":true} junk': None,
         ' {"print_id": "\\u00f1"}\n': "ñ",
         '{"print_id": {"a": 1}}': None,
         '{"inner": {"print_id": "a"}}': None,
@@ -102,6 +109,13 @@ def test_conversions_credit_the_first_ad_whatever_the_agent(spark):
     assert tuples(conversions, "order_id", "creative_id") == [("1", 102), ("2", None)]
 
 
+def test_an_entry_that_is_only_the_text_of_an_object_gets_no_credit(spark):
+    entry = json.dumps({"event_data": AD})
+    payloads = [{"conversion": {"order_id": "{1}"}, "events": [text]} for text in (entry, f" {entry}")]
+    log = log_of(spark, [order_row(1, at(10), event_data=json.dumps(payload)) for payload in payloads])
+    assert tuples(events.select_conversions(log), "order_id", "creative_id") == [("{1}", None)] * 2
+
+
 def test_strategy_is_the_greatest_among_doubly_encoded_goals(spark):
     rows = [
         campaign(1, "awareness"),
