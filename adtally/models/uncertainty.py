@@ -12,6 +12,7 @@ from adtally.functions.frames import days_between, lookup, sums
 from adtally.operators.rollups import identified
 from adtally.schemas import CREATIVE_KEY, LINE_ITEM_KEY
 from adtally.settings import DEFAULTS
+from adtally.sources.scratch import materialized
 
 _MEAN_RATE = "alpha / (alpha + beta) AS mean_rate"
 
@@ -46,11 +47,12 @@ def best_creative_probability(posteriors: DataFrame) -> DataFrame:
         F.min(log_odds_width()).alias("finest"),
     )
     placed = lookup(candidates, grids, LINE_ITEM_KEY)
-    steps = log_cdf_steps("low", "high", "finest")
+    contested = placed.where("n_creatives > 1").withColumn("steps", log_cdf_steps("low", "high", "finest"))
+    placed = materialized(contested.unionByName(placed.where("n_creatives = 1"), allowMissingColumns=True), "cdf-steps")
     from_the_top = Window.partitionBy(*LINE_ITEM_KEY).orderBy(F.desc("cell"))
     weights = (
         placed.where("n_creatives > 1")
-        .select(*LINE_ITEM_KEY, F.posexplode(steps).alias("cell", "rise"))
+        .select(*LINE_ITEM_KEY, F.posexplode("steps").alias("cell", "rise"))
         .groupBy(*LINE_ITEM_KEY, "cell")
         .agg(F.expr("sum(rise) AS rise"))
         .withColumn("rise_to_top", F.sum("rise").over(from_the_top))
@@ -59,12 +61,8 @@ def best_creative_probability(posteriors: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(struct(cell, weight))).weight AS weights"))
     )
     shares = "aggregate(zip_with(steps, weights, (rise, weight) -> rise * weight), 0D, (sum, share) -> sum + share)"
-    return (
-        lookup(placed, weights, LINE_ITEM_KEY)
-        .withColumn("steps", steps)
-        .selectExpr(
-            *candidates.columns, "n_creatives", f"IF(n_creatives = 1, 1, greatest(0, least(1, {shares}))) AS p_best"
-        )
+    return lookup(placed, weights, LINE_ITEM_KEY).selectExpr(
+        *candidates.columns, "n_creatives", f"IF(n_creatives = 1, 1, greatest(0, least(1, {shares}))) AS p_best"
     )
 
 

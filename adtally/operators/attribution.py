@@ -35,7 +35,7 @@ def clicked_within(click_window: int) -> Column:
 def with_click_delay(prints: DataFrame, clicks: DataFrame, how: str = "left") -> DataFrame:
     """Add ``delay_ms``, the time from each print to its earliest click: negative if before, null if none.
 
-    With ``how="inner"``, prints whose id has no click are dropped early, which saves shuffling them twice.
+    With ``how="inner"``, prints whose id has no click are left out.
     """
     earliest = clicks.groupBy(*_CLICKER_KEY).agg(F.expr("min(unix_millis(ts)) AS summary"))
     return (
@@ -147,10 +147,21 @@ def with_click_outcome(clicks: DataFrame, prints: DataFrame, click_window: int =
 def _with_summaries(
     prints: DataFrame, summaries: DataFrame, also_on: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:
-    """Add the ``summary`` of the print user's clicks as ``own`` and that of userless clicks as ``anonymous``."""
+    """Add the ``summary`` of the print user's clicks as ``own`` and that of userless clicks as ``anonymous``.
+
+    All prints are shuffled once, by id. Only the few whose id has a click go on to be looked up by user.
+    """
     keys = (*also_on, *_PRINT_KEY)
     summaries = summaries.where("print_id IS NOT NULL")
     # A filter on the user would be pushed down into a second scan; an aggregate reuses the first shuffle.
-    anonymous = summaries.groupBy(*keys).agg(F.expr("max(IF(user_id IS NULL, summary, NULL)) AS anonymous"))
-    found = lookup(lookup(prints, anonymous, keys, how), summaries, ("user_id", *keys))
+    by_id = summaries.groupBy(*keys).agg(
+        F.expr("max(IF(user_id IS NULL, summary, NULL)) AS anonymous"), F.expr("max(summary) AS summary")
+    )
+    if how == "inner":
+        found = lookup(lookup(prints, by_id.drop("summary"), keys, how), summaries, ("user_id", *keys))
+    else:
+        # Both branches read the same shuffled prints. After a broadcast, each would parse the log for itself.
+        matched = lookup(prints, by_id.hint("merge"), keys)
+        clicked = lookup(matched.where("summary IS NOT NULL").drop("summary"), summaries, ("user_id", *keys))
+        found = matched.where("summary IS NULL").unionByName(clicked)
     return found.withColumn("own", F.expr("IF(user_id IS NULL, NULL, summary)")).drop("summary")

@@ -63,17 +63,14 @@ def hourly_facts(
     return attach_strategy(counts, campaign_strategies(campaigns))
 
 
-def daily_counts_fast(log: DataFrame, settings: Settings = DEFAULTS, creative_digits: int | None = None) -> DataFrame:
+def daily_counts_fast(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Logged prints and clicks per creative and day, from one scan and without matching them.
 
     Clicks count on their own day and by their own ids, repeats included, so they can exceed the
-    prints. Clicks that lack an id belong to no creative. To continue a table that kept only the
-    leading digits of creative ids, and so merged some creatives, give ``creative_digits``.
+    prints. Clicks that lack an id belong to no creative.
     """
     has_ids = all_present(IDS)
     events = human_events(log, [PRINT_EVENT, CLICK_EVENT], settings, timed=False)
-    if creative_digits is not None:
-        events = events.withColumn("creative_id", F.expr(f"try_cast(left(creative_id, {creative_digits}) AS BIGINT)"))
     return (
         events.groupBy("ds", *CREATIVE_KEY)
         .agg(

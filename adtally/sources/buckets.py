@@ -1,0 +1,65 @@
+"""Append-only tables in which a batch can look up its keys without shuffling what is stored."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from adtally.functions.literals import all_present, literal
+from adtally.sources import files
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A folder of Parquet files, bucketed and sorted by ``keys``. Rows with a null key are not kept."""
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+
+    @contextmanager
+    def opened(self, n_buckets: int) -> Iterator[OpenBuckets]:
+        """Make the table known to the catalog for a block, as Spark needs to use its buckets.
+
+        ``n_buckets`` applies to a new table. An existing one keeps the number in its folder's name.
+        """
+        if existing := files.matching(self.spark, f"{self.path}/buckets-*"):
+            n_buckets = int(existing[0].rpartition("-")[2])
+        name, keys, folder = f"buckets_{uuid.uuid4().hex}", ", ".join(self.keys), f"{self.path}/buckets-{n_buckets}"
+        files.make_folder(self.spark, folder)
+        self.spark.sql(f"""
+            CREATE TABLE {name} ({self.schema}) USING parquet
+            CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {n_buckets} BUCKETS
+            LOCATION {literal(files.matching(self.spark, folder)[0])}
+        """)
+        try:
+            yield OpenBuckets(self, name, n_buckets)
+        finally:
+            # The table is external, so its files stay.
+            self.spark.sql(f"DROP TABLE {name}")
+
+
+@dataclass(frozen=True)
+class OpenBuckets:
+    """A :class:`BucketedTable` while the catalog knows it under ``name``."""
+
+    table: BucketedTable
+    name: str
+    n_buckets: int
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows, as at most one file per bucket."""
+        self._bucketed(rows).select(*self.table.spark.table(self.name).columns).write.insertInto(self.name)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose keys occur in ``rows``. Only those keys are shuffled."""
+        keys = list(self.table.keys)
+        return self.table.spark.table(self.name).join(self._bucketed(rows.select(*keys).distinct()), keys, "left_semi")
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.where(all_present(self.table.keys)).repartition(self.n_buckets, *self.table.keys)

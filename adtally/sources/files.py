@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Sequence
+from contextlib import closing
+from datetime import datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,6 +17,10 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _paths(statuses: JavaObject | None) -> list[str]:
+    return sorted(status.getPath().toString() for status in statuses or ())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -22,7 +30,30 @@ def exists(spark: SparkSession, path: str) -> bool:
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in order of name."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return _paths(file_system.globStatus(location))
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The paths in a folder, in order of name."""
+    file_system, location = _locate(spark, folder)
+    return _paths(file_system.listStatus(location))
+
+
+def as_pattern(path: str) -> str:
+    """The glob pattern that matches only this path. Spark's readers take every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def modified_ms(spark: SparkSession, path: str) -> int:
+    """When a file was last written, in epoch milliseconds."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
+def set_modified(spark: SparkSession, path: str, at: datetime) -> None:
+    """Date a file. Object stores ignore this and keep the time of writing."""
+    file_system, location = _locate(spark, path)
+    file_system.setTimes(location, round(at.timestamp() * 1000), -1)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -41,21 +72,37 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def concatenate(
+    spark: SparkSession, sources: Sequence[str], target: str, head: bytes, tail: bytes, drop_last: int = 0
+) -> None:
+    """Stream files into a new one between ``head`` and ``tail``, without the last ``drop_last`` of their bytes."""
+    file_system, destination = _locate(spark, target)
+    locations = [_locate(spark, source)[1] for source in sources]
+    sizes = [file_system.getFileStatus(location).getLen() for location in locations]
+    remaining = max(0, sum(sizes) - drop_last)
+    with closing(file_system.create(destination, False)) as output:
+        output.write(head)
+        for location, size in zip(locations, sizes):
+            with closing(file_system.open(location)) as source:
+                copy = getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
+                remaining -= copy(source, output, 0, min(size, remaining))
+        output.write(tail)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short new text file that appears whole or not at all."""
-    draft = f"{path}.draft"
+    draft = f"{path}.draft-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
-    stream = file_system.create(location, False)
-    try:
+    with closing(file_system.create(location, False)) as stream:
         stream.write(text.encode())
-    finally:
-        stream.close()
     move(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
     """Read a file written by :func:`write_note`."""
-    return spark.read.text(path, wholetext=True).first().value
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
 
 
 class OwnFolder:

@@ -7,15 +7,19 @@ record its scope and be finished by a later run. A table has one writer at a tim
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from adtally.functions.frames import small_table
+from adtally.functions.frames import lookup, small_table
 from adtally.functions.literals import any_of, literal, one_of
 from adtally.session import overridden
 from adtally.sources import files
@@ -26,6 +30,9 @@ NOTHING = "false"
 
 _FOLDER_NAME = r"^[A-Za-z0-9 ][\w -]{0,63}\z"
 
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 # Opening a file costs more than writing a small one, so many small partitions still need many tasks.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
 
@@ -45,9 +52,17 @@ class Table:
         """Whether the table was ever written."""
         return files.exists(self.spark, self.path)
 
-    def read(self, scope: str = EVERYTHING) -> DataFrame:
-        """The rows of the partitions in ``scope``; the files of other partitions are not opened."""
-        return self._from_stored(self._stored().where(scope)).selectExpr(*self._columns)
+    def read(self, scope: str = EVERYTHING, **among: Collection[str | int | date]) -> DataFrame:
+        """The rows of the partitions in ``scope``; the files of other partitions are not even listed.
+
+        ``among`` gives the values wanted of partition columns, as numbers, days or plain words. It also saves
+        listing the folders below any other value.
+        """
+        if self.partition_by and (scope != EVERYTHING or among):
+            folders = [row.folder for row in self._partitions(among).where(scope).select("folder").collect()]
+        else:
+            folders = [self.path] if self.exists() else []
+        return self._from_stored(self._load(folders).where(scope)).selectExpr(*self._columns)
 
     def write(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
@@ -70,10 +85,12 @@ class Table:
         if scope == EVERYTHING:
             self.write(rows)
             return
-        filled = self._to_stored(rows).select(*self.partition_by)
-        emptied = self._stored().where(scope).select(*self.partition_by).distinct().subtract(filled.distinct())
-        for partition in emptied.collect():
-            self._overwrite_with_no_rows(partition.asDict())
+        filled = self._to_stored(rows).select(*self.partition_by).distinct()
+        emptied = lookup(self._partitions({}).where(scope), filled, self.partition_by, "left_anti")
+        by_parent = emptied.groupBy(F.regexp_replace("folder", "/[^/]*$", ""))
+        with ThreadPoolExecutor() as pool:
+            parents = by_parent.agg(F.collect_list(F.struct(self.partition_by[-1]))).collect()
+            list(pool.map(lambda row: self._empty(row[0], (value for (value,) in row[1])), parents))
         self.overwrite_partitions(rows)
 
     def rewrite(self, rows: DataFrame, scope: str = EVERYTHING) -> None:
@@ -125,8 +142,12 @@ class Table:
         return f"{self.path.rstrip('/')}.pending"
 
     @cached_property
+    def _fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
     def _columns(self) -> list[str]:
-        return small_table(self.spark, self.schema).columns
+        return self._fields.names
 
     @property
     def _stored_schema(self) -> str:
@@ -138,10 +159,23 @@ class Table:
     def _from_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _stored(self) -> DataFrame:
-        if not self.exists():
+    def _partitions(self, among: Mapping[str, Collection[object]]) -> DataFrame:
+        """The ``folder`` and the values of each partition, from the names of the folders alone."""
+        wanted = {column: f"{{{','.join(map(str, values))}}}" for column, values in among.items()}
+        pattern = "/".join(f"{column}={wanted.get(column, '*')}" for column in self.partition_by)
+        folders = files.matching(self.spark, f"{self.path}/{pattern}")
+        columns = {"folder": pa.array(folders, pa.string())}
+        for depth, column in enumerate(self.partition_by, -len(self.partition_by)):
+            names = (folder.split("/")[depth].partition("=")[2] for folder in folders)
+            columns[column] = pa.array([None if name == _NULL_FOLDER else unquote(name) for name in names], pa.string())
+        typed = {column: F.col(column).cast(self._fields[column].dataType) for column in self.partition_by}
+        return self.spark.createDataFrame(pa.table(columns)).withColumns(typed)
+
+    def _load(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, self._stored_schema)
-        return self.spark.read.schema(self._stored_schema).format(self.file_format).load(self.path)
+        reader = self.spark.read.option("basePath", self.path) if self.partition_by else self.spark.read
+        return reader.load(list(map(files.as_pattern, folders)), self.file_format, self._stored_schema)
 
     def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
         stored = self._to_stored(rows.selectExpr(*self._columns))
@@ -153,16 +187,15 @@ class Table:
         with overridden(rows.sparkSession, _SPREAD_SMALL_WRITES if self.partition_by else {}):
             stored.write.save(self.path, self.file_format, mode, list(self.partition_by), **options)
 
-    def _overwrite_with_no_rows(self, partition: Mapping[str, object]) -> None:
+    def _empty(self, parent: str, values: Iterable[object]) -> None:
+        """Overwrite partitions of one folder with no rows. Different folders can be done at the same time."""
         # A dynamic overwrite passes over partitions that get no rows; only a static one empties them.
-        view = f"table_{uuid.uuid4().hex}"
-        values = ", ".join(f"{column} = {literal(value)}" for column, value in partition.items())
-        self._stored().createTempView(view)
+        view, column = f"table_{uuid.uuid4().hex}", self.partition_by[-1]
+        self.spark.read.load(files.as_pattern(parent), self.file_format, self._stored_schema).createTempView(view)
+        no_rows = f"SELECT * EXCEPT ({column}) FROM inline(CAST(array() AS ARRAY<STRUCT<{self._stored_schema}>>))"
         try:
-            self.spark.sql(
-                f"INSERT OVERWRITE {view} PARTITION ({values}) SELECT * FROM {{no_rows}}",
-                no_rows=small_table(self.spark, self._stored_schema).drop(*partition),
-            )
+            for value in values:
+                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({column} = {literal(value)}) {no_rows}")
         finally:
             self.spark.catalog.dropTempView(view)
 

@@ -96,4 +96,3 @@ def test_fast_counts_take_clicks_as_logged_and_can_shorten_ids(spark):
     rows += [click_row("unrelated", at(11), {"creative_id": number}) for number in (14648, 14648, None, 5)]
     log, columns = log_of(spark, rows), ("creative_id", "n_prints", "n_clicks")
     assert tuples(facts.daily_counts_fast(log), *columns) == [(None, 1, 0), (14648, 1, 2), (14649, 1, 0)]
-    assert tuples(facts.daily_counts_fast(log, creative_digits=4), *columns) == [(None, 1, 0), (1464, 2, 2)]

@@ -10,9 +10,9 @@ from adtally.operators import attribution, events, facts
 from adtally.plans.catalog import all_plans
 from adtally.session import overridden
 from adtally.sources.inputs import read_input
-from adtally.sources.scratch import written_to
+from adtally.sources.scratch import materialized, written_to
 from adtally.sources.tables import scope_from
-from tests.rows import DAY, data_files, fact, facts_of
+from tests.rows import DAY, data_files, day, fact, facts_of
 
 # Makes a few thousand rows as awkward for Spark as billions are under the usual limits.
 AS_IF_HUGE = {
@@ -54,6 +54,19 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_rows(rows):
+    """The number of rows that each shuffle wrote in computing ``rows``."""
+    rows.collect()
+    written, pending = {}, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            written[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return list(written.values())
+
+
 @pytest.mark.parametrize("name", SCANS)
 def test_plans_share_their_scans_and_join_only_on_keys(spark, messy_dir, name):
     saved_steps = []
@@ -76,8 +89,9 @@ def test_each_payload_is_parsed_once_after_the_cheap_filters(spark, messy_dir):
 
 
 def test_a_scope_prunes_partitions(spark, warehouse):
-    warehouse.facts.write(facts_of(spark, [fact()]))
+    warehouse.facts.write(facts_of(spark, [fact(day(-1)), fact(), fact(day(1)), fact(site="MLB")]))
     plan = final_plan(warehouse.facts.read(scope_from({"MLA": DAY})))
+    assert "InMemoryFileIndex(2 paths)" in plan
     assert re.search(r"PartitionFilters: \[.*site#\d+ = MLA.*ds#\d+ >= 2024-01-10", plan)
 
 
@@ -97,7 +111,22 @@ def storm(spark):
 def test_a_hot_print_id_is_split_across_tasks(spark, storm):
     with overridden(spark, AS_IF_HUGE):
         plan = final_plan(attribution.with_click_delay(storm, storm).agg(F.max("id"), F.sum("delay_ms")))
-    assert plan.count("skew=true") == 2
+    assert plan.count("skew=true") == plan.count("Join") == 3
+
+
+def test_prints_without_a_click_are_shuffled_only_by_id_and_to_drop_copies(spark, sample_dir):
+    log = read_input(spark, sample_dir, "ad_log")
+    prints = events.select_prints(log)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = shuffled_rows(attribution.attribute_clicks(prints, events.select_clicks(log)))
+    assert sum(size > prints.count() / 2 for size in sizes) == 2
+
+
+def test_a_lookup_in_a_bucketed_table_shuffles_only_its_keys(spark, warehouse, storm):
+    with overridden(spark, AS_IF_HUGE), warehouse.first_clicks.opened(4) as index:
+        index.append(storm)
+        found = index.matching(materialized(storm.where("id IN ('1', '2')"), "batch"))
+        assert max(shuffled_rows(found)) == found.count() == 2
 
 
 def test_a_hot_campaign_is_split_across_tasks(spark, storm):
