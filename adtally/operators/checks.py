@@ -12,10 +12,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StringType, StructType
+from pyspark.sql.types import DataType, FractionalType, NumericType, StringType, StructType
 
-from adtally.functions.frames import lookup
-from adtally.functions.literals import literal, one_of
+from adtally.functions.frames import lookup, sums
+from adtally.functions.literals import any_of, literal, one_of
 
 VERDICT_COLUMNS = ("check_type", "column_name", "element_count", "unexpected_count", "unexpected_percent", "success")
 
@@ -30,6 +30,7 @@ class Check:
         needs: The columns, dotted if nested, that must be present, each with the class of its type.
         fails: A SQL predicate that is true on the rows that break the check. Null passes.
         is_key: Whether the needed columns must together be unique.
+        bounds: The least and the greatest value allowed, where there are such.
     """
 
     check_type: str
@@ -37,6 +38,7 @@ class Check:
     needs: Mapping[str, type[DataType]]
     fails: str = "false"
     is_key: bool = False
+    bounds: tuple[float | None, float | None] = (None, None)
 
     def fits(self, schema: StructType) -> bool:
         """Whether a table with this schema has what the check needs."""
@@ -67,7 +69,7 @@ def in_set(column: str, values: Sequence[str] | Sequence[float]) -> Check:
 def between(column: str, low: float | None = None, high: float | None = None) -> Check:
     """Every non-null value lies within the inclusive bounds that are given."""
     outside = f"{column} < {literal(low)} OR {column} > {literal(high)} OR isnan({column})"
-    return Check("between", column, {column: NumericType}, outside)
+    return Check("between", column, {column: NumericType}, outside, bounds=(low, high))
 
 
 def at_most(column: str, limit: str) -> Check:
@@ -94,8 +96,7 @@ def run_checks(
     The groups listed in ``also_for`` get their verdicts even if they have no rows.
     """
     schema = rows.schema
-    absent = {column: F.expr("string(NULL)") for column in by if column not in schema.names}
-    rows = rows.withColumns({**absent, "is_element": F.lit(True)})
+    rows = _with_groups(rows, by).withColumn("is_element", F.lit(True))
     if also_for is not None:
         rows = rows.unionByName(also_for, allowMissingColumns=True)
     # A pass can group by one key, and the checks on single rows come along with the first.
@@ -135,6 +136,35 @@ def with_examples(verdicts: DataFrame, rows: DataFrame, checks: Sequence[Check],
     return verdicts.join(examples, list(labels), "left").withColumn("examples", F.coalesce("examples", no_examples))
 
 
+def offending_values(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
+    """Per group of ``by`` and check, every distinct ``offending`` text with its ``n_rows``, and the check's bounds.
+
+    The text is the values of the columns that the check needs, joined by ``|``. A check that nothing breaks has one
+    row without a text.
+    """
+    schema, rows, labels = rows.schema, _with_groups(rows, by), (*by, "check_type", "column_name")
+    key_checks = [check for check in checks if check.is_key and check.fits(schema)]
+
+    def shown(check: Check) -> str:
+        values = ", ".join(_as_text(path, _type_at(schema, path)) for path in check.needs)
+        return f"struct({_labels(check)}, concat_ws('|', {values}) AS offending)"
+
+    failed = ", ".join(f"IF({_failure(check, schema)}, {shown(check)}, NULL)" for check in checks)
+    offenders = rows.where(any_of(_failure(check, schema) for check in checks))
+    offenders = offenders.selectExpr(*by, f"inline(array_compact(array({failed})))", "1L AS n_rows")
+    for check in key_checks:
+        repeated = rows.groupBy(*_key_within(check, by)).agg(F.expr("count(*) AS n_rows")).where("n_rows > 1")
+        offenders = offenders.union(repeated.selectExpr(*by, f"inline(array({shown(check)}))", "n_rows"))
+    counted = offenders.groupBy(*labels, "offending").agg(*sums("n_rows"))
+
+    listed = ", ".join(f"struct({_labels(check)})" for check in checks)
+    all_checks = rows.select(*by).distinct().selectExpr(*by, f"inline(array({listed}))", "0L AS n_rows")
+    passed = lookup(all_checks, counted.where("n_rows > 0").select(*labels).distinct(), labels, "left_anti")
+    bounds = F.create_map(*(F.lit(part) for check in checks for part in (_reason(check), list(check.bounds))))
+    low, high = (bounds[F.concat_ws(":", "check_type", "column_name")][side] + F.lit(0).cast("long") for side in (0, 1))
+    return counted.unionByName(passed, allowMissingColumns=True).withColumns({"min_value": low, "max_value": high})
+
+
 def with_reasons(rows: DataFrame, checks: Sequence[Check], by: Sequence[str] = ()) -> DataFrame:
     """Add ``reasons``, the sorted ``check_type:column_name`` of each check that the row fails."""
     flagged, reasons = rows, []
@@ -194,6 +224,19 @@ def _count_failures(rows: DataFrame, schema: StructType, checks: Sequence[Check]
     )
 
 
+def _with_groups(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.withColumns({column: F.expr("string(NULL)") for column in by if column not in rows.columns})
+
+
+def _as_text(path: str, data_type: DataType | None) -> str:
+    """SQL for a value as a person would write it: ``null``, and whole numbers without point or exponent."""
+    if data_type is None:
+        return "'null'"
+    whole = f"try_cast({path} AS DECIMAL(38, 0))"
+    plain = f"IF({whole} = {path}, string({whole}), NULL), " if isinstance(data_type, FractionalType) else ""
+    return f"coalesce({plain}string({path}), 'null')"
+
+
 def _failure(check: Check, schema: StructType) -> str:
     return check.fails if check.fits(schema) else "true"
 

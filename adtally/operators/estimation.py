@@ -7,9 +7,10 @@ clamped, so that the output checks can see what bad counts do.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import hour_number
@@ -23,6 +24,7 @@ TRAILING_SUMS = ("window_rows", "window_prints", "window_clicks", "past_rows", "
 POSTERIOR_COLUMNS = (*CREATIVE_KEY, "strategy", "basis", "alpha", "beta")
 
 _SEEKS_CONVERSIONS = "strategy <=> 'conversion'"
+SUCCESSES = f"IF({_SEEKS_CONVERSIONS}, n_conversions, n_clicks)"
 
 
 def creative_tallies(hourly: DataFrame, today: date, window_days: int = DEFAULTS.window_days) -> DataFrame:
@@ -107,12 +109,14 @@ def creative_posteriors(hourly: DataFrame, today: date, settings: Settings = DEF
     return creative_estimates(hourly, today, settings).select(*POSTERIOR_COLUMNS)
 
 
-def line_item_totals(totals: DataFrame, minimum_prints: int = DEFAULTS.minimum_prints) -> DataFrame:
+def line_item_totals(
+    totals: DataFrame, minimum_prints: int = DEFAULTS.minimum_prints, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Each line item's sums over its eligible creatives, with their greatest ``hours`` and ``strategy``."""
     return (
         eligible_creatives(totals, minimum_prints)
         .where("campaign_id IS NOT NULL AND line_item_id IS NOT NULL")
-        .groupBy(*LINE_ITEM_KEY)
+        .groupBy(*LINE_ITEM_KEY, *also_by)
         .agg(
             F.expr("max(strategy) AS strategy"),
             F.expr("count(*) AS n_creatives"),
@@ -124,15 +128,15 @@ def line_item_totals(totals: DataFrame, minimum_prints: int = DEFAULTS.minimum_p
 
 def line_item_defaults(totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The parameters that a line item's new creatives start from: one average hour of an established one."""
-    successes = F.expr(f"IF({_SEEKS_CONVERSIONS}, n_conversions, n_clicks)")
-    creative_hours = F.expr("n_creatives * hours") * float(settings.divider)
-    return line_item_totals(totals, settings.minimum_prints).withColumns(
-        {
-            "alpha": successes / creative_hours + 1,
-            "beta": (F.col("n_prints") - successes) / creative_hours + 1,
-            "epsilon": F.lit(float(settings.epsilon)),
-        }
-    )
+    defaults = with_default(line_item_totals(totals, settings.minimum_prints), float(settings.divider))
+    return defaults.withColumn("epsilon", F.lit(float(settings.epsilon)))
+
+
+def with_default(line_items: DataFrame, divider: float | Column) -> DataFrame:
+    """Add the ``alpha`` and ``beta`` of the default to the rows of :func:`line_item_totals`."""
+    successes, creative_hours = F.expr(SUCCESSES), F.expr("n_creatives * hours") * divider
+    failures = F.col("n_prints") - successes
+    return line_items.withColumns({"alpha": successes / creative_hours + 1, "beta": failures / creative_hours + 1})
 
 
 def _with_click_basis(pooled: DataFrame, window_days: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -36,10 +35,20 @@ def with_cumulative_ctr(series: DataFrame) -> DataFrame:
     return series.withColumns(running).withColumn("cum_ctr", F.try_divide("cum_clicks", "cum_prints"))
 
 
-def pivot_to_columns(series: DataFrame, value: str, creative_ids: Sequence[int]) -> DataFrame:
-    """A row per line item and day with a column of ``value`` for each of the given creatives, null if absent."""
-    chosen = series.where(F.col("creative_id").isin(*creative_ids))
-    return chosen.groupBy(*LINE_ITEM_KEY, "ds").pivot("creative_id", list(creative_ids)).agg(F.max(value))
+def pivot_to_columns(series: DataFrame, line_item_id: int | None = None) -> DataFrame:
+    """One line item's days with ``prints_<id>`` and ``ctr_<id>`` for each of its creatives, null where it did not run.
+
+    By default the line item is the one with the most prints, and of those the smallest id. Spark refuses more
+    creatives than ``spark.sql.pivotMaxValues``; :func:`pivot_to_arrays` has no such limit.
+    """
+    if line_item_id is None:
+        totals = series.where("line_item_id IS NOT NULL").groupBy("line_item_id").agg(*sums("n_prints"))
+        busiest = totals.orderBy(F.desc("n_prints"), "line_item_id").first()
+        line_item_id = busiest and busiest.line_item_id
+    keys = (*LINE_ITEM_KEY, "ds")
+    days = series.where(F.col("line_item_id") == line_item_id).groupBy(*keys)
+    wide = days.pivot("creative_id").agg(F.max("n_prints").alias("prints"), F.max("ctr").alias("ctr"))
+    return wide.toDF(*keys, *("_".join(reversed(name.split("_"))) for name in wide.columns[len(keys) :]))
 
 
 def pivot_to_arrays(series: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, IntegralType, StringType
 
@@ -114,6 +114,46 @@ def audit_rows(
     return checks.summarize(verdicts, by=["site", "process"]).withColumn("execution_date", F.lit(today))
 
 
+def offending_values(
+    hourly: DataFrame, posteriors: DataFrame, today: date, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For both suites, under their ``process``, the values that break each check on each site."""
+    recent = recent_facts(hourly, today, settings.lookback_days)
+    inputs, outputs = (
+        checks.offending_values(rows, suite, ["site"]).select(F.lit(process).alias("process"), "*")
+        for process, rows, suite in (
+            (INPUT_PROCESS, recent, input_suite(settings)),
+            (OUTPUT_PROCESS, posteriors, output_suite()),
+        )
+    )
+    return inputs.union(outputs)
+
+
+def incidents(audit: DataFrame) -> DataFrame:
+    """Each run of days on which a check failed on a site, with the day on which it next passed, if any.
+
+    A day fails if any of its verdicts does. Days without a verdict neither count nor end a run.
+    """
+    check = ("site", "process", "check_type", "column_name")
+    from_the_end = Window.partitionBy(*check).orderBy(F.desc("execution_date"))
+    return (
+        audit.selectExpr("site", "process", "execution_date", "inline(expectations)")
+        .where("success IS NOT NULL")
+        .withColumnsRenamed({"type": "check_type", "args": "column_name"})
+        .groupBy(*check, "execution_date")
+        .agg(F.expr("bool_and(success) AS passed"))
+        .withColumn("resolved_date", F.min(F.expr("IF(passed, execution_date, NULL)")).over(from_the_end))
+        .where("NOT passed")
+        .groupBy(*check, "resolved_date")
+        .agg(
+            F.expr("min(execution_date) AS first_date"),
+            F.expr("max(execution_date) AS last_date"),
+            F.expr("count(*) AS n_days"),
+        )
+        .select(*check, "first_date", "last_date", "n_days", "resolved_date")
+    )
+
+
 def audit_history(audit: DataFrame) -> DataFrame:
     """The audit table made flat: each run's statistics, and its ``failed_checks`` as sorted ``type:args`` texts."""
     failed_checks = """sort_array(transform(

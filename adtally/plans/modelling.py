@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.functions.frames import days_between
-from adtally.models import daypart, priors, rates, suspects, uncertainty
+from adtally.models import daypart, dividers, priors, rates, suspects, uncertainty
 from adtally.plans.common import FACTS_TODAY
 from adtally.plans.estimation import creative_posteriors
 from adtally.schemas import HOUR_KEY
@@ -44,6 +44,12 @@ def leader_traffic_share(
     return uncertainty.leader_traffic_share(posteriors, hourly, today, settings.window_days)
 
 
+def divider_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How well line item defaults of five strengths predicted new creatives' first days, to choose ``divider``."""
+    hourly = read_input(spark, data_dir, "hourly_counts")
+    return dividers.divider_backtest(hourly, minimum_prints=settings.minimum_prints)
+
+
 def fit_site_priors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The Beta distribution of click rates on each site, as a better start than the flat prior."""
     return priors.fit_site_priors(read_input(spark, data_dir, "hourly_counts"), settings)

@@ -35,6 +35,19 @@ def output_quality_suite(
     return suites.check_estimates(creative_posteriors(spark, data_dir, today, settings))
 
 
+def quality_offending_values(
+    spark: SparkSession, data_dir: str, today: date = FACTS_TODAY, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The values that break each input and output check on each site, and how often, beside the check's bounds."""
+    hourly = read_as_stored(spark, data_dir, "hourly_counts")
+    return suites.offending_values(hourly, creative_posteriors(spark, data_dir, today, settings), today, settings)
+
+
+def quality_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each check began to fail on a site, for how many days, and whether it has recovered."""
+    return suites.incidents(read_input(spark, data_dir, "quality_audit"))
+
+
 def log_quality_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether the raw log has users, known sites and paths, and well-formed timestamps, with offending values."""
     return suites.check_log(read_as_stored(spark, data_dir, "ad_log"), settings)

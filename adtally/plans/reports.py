@@ -86,6 +86,13 @@ def creative_pivot(spark: SparkSession, data_dir: str, start: date | None = None
     return series.pivot_to_arrays(ctr_series(spark, data_dir, start))
 
 
+def line_item_wide_pivot(
+    spark: SparkSession, data_dir: str, line_item_id: int | None = None, start: date | None = None
+) -> DataFrame:
+    """One line item, by default the busiest, with a row per day and columns of prints and click rate per creative."""
+    return series.pivot_to_columns(ctr_series(spark, data_dir, start), line_item_id)
+
+
 def creative_summary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line item's creatives over all days, with a total row."""
     return series.creative_summary(read_input(spark, data_dir, "hourly_counts"))

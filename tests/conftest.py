@@ -2,11 +2,21 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
+from adtally.plans.catalog import all_plans
 from adtally.session import build_session
+from adtally.sources.inputs import INPUT_SCHEMAS
 from adtally.sources.warehouse import Warehouse
 from tests.messy import write_messy_tables
+from tests.rows import arrow_table, in_order
+
+
+def sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables, such as {size}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
 @pytest.fixture(scope="session")
@@ -31,13 +41,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at a size at which every plan has something to do."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
     """The sample tables at a size at which the accuracy of a model can be measured."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +61,17 @@ def messy_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def plan(spark, tmp_path_factory):
+    """Run a named plan on the tables given as lists of rows, and return its rows, or some ``columns``, in order."""
+
+    def run(name, columns=("*",), **arguments):
+        folder = tmp_path_factory.mktemp("tables")
+        for table in INPUT_SCHEMAS.keys() & arguments.keys():
+            pq.write_table(arrow_table(INPUT_SCHEMAS[table], arguments.pop(table)), folder / f"{table}.parquet")
+        result = all_plans()[name](spark, str(folder), **arguments).select(*columns).toArrow()
+        return in_order(row.values() for row in result.to_pylist())
+
+    return run

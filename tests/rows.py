@@ -70,9 +70,12 @@ def campaign(campaign_id=1, strategy="awareness", **columns):
     return {"campaign_id": campaign_id, "campaign_type": "PROGRAMMATIC", "goal": goal} | columns
 
 
+def arrow_table(schema, rows):
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def frame(spark, schema, rows):
-    struct = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
 def log_of(spark, rows):
@@ -93,8 +96,11 @@ def marks_of(spark, pairs):
 
 def tuples(rows, *columns):
     """The given columns of a DataFrame, or all of them, as sorted tuples with nulls first."""
-    collected = (rows.select(*columns) if columns else rows).collect()
-    return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
+    return in_order((rows.select(*columns) if columns else rows).collect())
+
+
+def in_order(rows):
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
 def data_files(table):

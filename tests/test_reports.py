@@ -53,8 +53,8 @@ def test_a_missing_day_ends_a_spell_but_not_a_cohort(spark):
 
 def test_pivots_leave_absent_cells_null(spark):
     daily = series.ctr_series(facts_of(spark, [*rivals(1), fact(day(2), n_prints=0, creative_id=100)]))
-    wide = series.pivot_to_columns(daily, "n_prints", [99, 100])
-    assert tuples(wide, "ds", "99", "100") == [(day(1), 100, 300), (day(2), None, 0)]
+    wide = series.pivot_to_columns(daily)
+    assert tuples(wide, "ds", "prints_99", "prints_100") == [(day(1), 100, 300), (day(2), None, 0)]
     assert tuples(series.pivot_to_arrays(daily), "ds", "creative_ids", "prints", "ctrs") == [
         (day(1), [99, 100], [100, 300], [0.01, 0.05]),
         (day(2), [99, 100], [None, 0], [None, None]),
