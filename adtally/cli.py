@@ -16,7 +16,7 @@ from adtally import schemas
 from adtally.functions.literals import one_of
 from adtally.jobs import auditing, maintenance, publishing
 from adtally.jobs.ingestion import Ingestion, set_up_click_history
-from adtally.jobs.revision import Revision
+from adtally.jobs.revision import INDEX_BUCKETS, Revision
 from adtally.operators.estimation import creative_posteriors
 from adtally.operators.lift import Floors
 from adtally.plans.catalog import all_plans
@@ -27,7 +27,7 @@ from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
-from adtally.streaming.job import WatermarkedJob
+from adtally.streaming.hours import HourlyJob
 from adtally.streaming.upserts import CreativePosteriors, FactUpserts
 from adtally.streaming.windows import HourlyConversions, SiteHealth
 
@@ -51,23 +51,25 @@ _OPTIONS = {
     "--start": {**_DAY, "help": "first day to read"},
     "--end": {**_DAY, "help": "first day not to read"},
     "--split": {**_DAY, "help": "first day that a model predicts instead of learning from"},
-    "--version": {"help": "label of the published files (default: today's date)"},
+    "--version": {"help": "label of the published files (default: the next run number)"},
     "--strict": {"action": "store_true", "help": "publish nothing if a check fails"},
     "--replace": {"action": "store_true", "help": "replace an existing table, with all its sites and days"},
     "--target": {"default": PRODUCTION.artifact_name, "help": "name of the artifact to promote to"},
     "--earlier-clicks": {"action": "store_true", "help": "also look for clicks filed before the restart day"},
-    "--reach-days": {"type": int, "help": "how many days apart a print and its click can be filed (default: any)"},
-    "--refiled-days": {"type": int, "default": 0, "help": "how many days before a mark the log can still gain rows"},
+    "--index-buckets": {"type": int, "default": INDEX_BUCKETS, "help": "tasks that share a new index of print ids"},
+    "--files": {"help": "folder with files at <name>/site=<site>/version=<version>/*.json"},
     "--plan": {"choices": all_plans(), "metavar": "NAME", "help": "one of the names that `list` prints"},
     "--out": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
     "--where": {"default": "true", "help": "SQL filter on the result, such as 'line_item_id = 8801'"},
+    "--line-item-id": {"type": int, "help": "the line item to lay out (default: the one with the most prints)"},
     "--model-dir": {"help": "new folder to save a trained model to"},
     "--floors": {"type": int, "nargs": 3, "metavar": ("PRINTS", "CREATIVES", "DAYS"), "help": "the lift floors"},
     "--job": {"choices": _STREAM_JOBS},
     "--landing": {"help": "folder in which the stream's Parquet files arrive"},
     "--folder": {"help": "folder for the job's checkpoint and output"},
     "--files-per-batch": {"type": int, "help": "most files to read in one micro-batch"},
-    "--lateness-hours": {"type": float, "default": 96, "help": "how far behind the newest row a row may arrive"},
+    "--lateness-hours": {"type": float, "default": 96, "help": "how long an hour waits before it is written"},
+    "--close": {"action": "store_true", "help": "the feed has ended: write the hours that are still open"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every interval such as '5 minutes'"},
 }
 
@@ -113,10 +115,13 @@ class _Run:
 
 def _publish(run: _Run) -> None:
     """Ingest, check, estimate and publish the bidder's parameters."""
-    options = run.options
-    publishing.publish_parameters(
-        run.log, run.campaigns, run.warehouse, options.today, run.settings, options.version, options.strict
-    )
+    chosen = {name: getattr(run.options, name) for name in ("version", "strict", "earlier_clicks")}
+    publishing.publish_parameters(run.log, run.campaigns, run.warehouse, run.options.today, run.settings, **chosen)
+
+
+def _import_artifacts(run: _Run) -> None:
+    """Take in another writer's parameter files, and record the damaged ones."""
+    publishing.import_folder(run.options.files, run.warehouse).groupBy("status").count().show()
 
 
 def _promote(run: _Run) -> None:
@@ -152,9 +157,9 @@ def _ingest(run: _Run) -> None:
 
 
 def _catch_up(run: _Run) -> None:
-    """Revise exactly the days of facts that new events affect."""
-    revision = Revision(run.warehouse, run.campaigns, run.settings, run.options.reach_days, run.options.refiled_days)
-    revision.catch_up(run.log)
+    """Take in the log's new files and revise exactly the days of facts that they affect."""
+    revision = Revision(run.warehouse, run.campaigns, run.settings, run.options.index_buckets)
+    revision.catch_up(f"{run.options.data}/ad_log.parquet")
 
 
 def _store_log(run: _Run) -> None:
@@ -198,11 +203,13 @@ def _stream(run: _Run) -> None:
     """Run a streaming job on the files that have landed, or continuously."""
     options, job_type = run.options, _STREAM_JOBS[run.options.job]
     schema, arguments = schemas.AD_LOG, {}
-    if issubclass(job_type, WatermarkedJob):
+    if issubclass(job_type, HourlyJob):
         arguments = {"lateness": timedelta(hours=options.lateness_hours)}
+    elif options.close:
+        raise SystemExit(f"{options.job} holds nothing back that --close could write")
     elif job_type is FactUpserts:
         run.require("data")
-        arguments = {"campaigns": run.campaigns, "reach_days": options.reach_days}
+        arguments = {"campaigns": run.campaigns, "index_buckets": options.index_buckets}
     elif job_type is CreativePosteriors:
         run.require("today")
         schema, arguments = schemas.HOURLY_COUNTS, {"today": options.today}
@@ -210,7 +217,9 @@ def _stream(run: _Run) -> None:
     stream = read_landing(run.spark, options.landing, schema, options.files_per_batch)
     if options.every:
         job.start(stream, processingTime=options.every).awaitTermination()
-    else:
+    job.run_available(stream)
+    if options.close:
+        job.close()
         job.run_available(stream)
 
 
@@ -218,8 +227,9 @@ def _report(run: _Run) -> None:
     """Run a named plan."""
     options, plan = run.options, all_plans()[run.options.plan]
     accepted = inspect.signature(plan).parameters
-    given = {name: getattr(options, name) for name in ("today", "start", "end", "split", "model_dir", "floors")}
-    arguments = {name: Floors(*value) if name == "floors" else value for name, value in given.items() if value}
+    names = ("today", "start", "end", "split", "model_dir", "floors", "line_item_id")
+    given = {name: getattr(options, name) for name in names if getattr(options, name) is not None}
+    arguments = {name: Floors(*value) if name == "floors" else value for name, value in given.items()}
     if run.settings != Settings():
         arguments["settings"] = run.settings
     if unused := sorted(arguments.keys() - accepted.keys()):
@@ -233,13 +243,14 @@ def _report(run: _Run) -> None:
 
 # Each command with the options that it requires and those that it allows.
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
-    "publish": (_publish, "--data --warehouse --today", "--version --strict"),
+    "publish": (_publish, "--data --warehouse --today", "--version --strict --earlier-clicks"),
     "promote": (_promote, "--warehouse", "--target"),
+    "import-artifacts": (_import_artifacts, "--files --warehouse", ""),
     "index-artifacts": (_index_artifacts, "--warehouse", ""),
     "backfill": (_backfill, "--data --warehouse", "--start --replace"),
     "backfill-clicks": (_backfill_clicks, "--data --warehouse --today", "--start --replace"),
     "ingest": (_ingest, "--data --warehouse --today", "--earlier-clicks"),
-    "catch-up": (_catch_up, "--data --warehouse", "--reach-days --refiled-days"),
+    "catch-up": (_catch_up, "--data --warehouse", "--index-buckets"),
     "store-log": (_store_log, "--data --warehouse", ""),
     "audit": (_audit, "--warehouse --today", ""),
     "quarantine": (_quarantine, "--warehouse", ""),
@@ -250,9 +261,13 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
     "stream": (
         _stream,
         "--job --landing --folder",
-        "--data --today --files-per-batch --lateness-hours --reach-days --every",
+        "--data --today --files-per-batch --lateness-hours --index-buckets --every --close",
+    ),
+    "report": (
+        _report,
+        "--plan --data",
+        "--out --where --today --start --end --split --model-dir --floors --line-item-id",
     ),
-    "report": (_report, "--plan --data", "--out --where --today --start --end --split --model-dir --floors"),
 }
 
 

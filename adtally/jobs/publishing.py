@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import days_between, lookup, site_list
+from adtally.functions.frames import days_between, lookup, small_table
 from adtally.jobs.auditing import record_audit
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import artifacts
@@ -18,7 +18,8 @@ from adtally.operators.estimation import creative_estimates, line_item_defaults
 from adtally.operators.facts import site_activity
 from adtally.schemas import RELEASE_KEY
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
-from adtally.sources.artifacts import ArtifactStore
+from adtally.sources import files
+from adtally.sources.artifacts import ArtifactStore, describe_files, split_files
 from adtally.sources.scratch import materialized, staged
 from adtally.sources.tables import scope_from
 from adtally.sources.warehouse import Warehouse
@@ -47,21 +48,22 @@ def publish_parameters(
     settings: Settings = DEFAULTS,
     version: str | None = None,
     strict: bool = False,
+    earlier_clicks: bool = False,
 ) -> Publication:
     """Ingest, check, estimate and publish for all of ``settings.sites`` at once.
 
-    A site without recent prints is not ingested and publishes ``[{}]``. Failed checks are recorded,
-    but stop publication only if ``strict``. The version is today's date unless one is given.
+    A site without recent prints is not ingested and publishes ``[{}]``. Failed checks are recorded, but stop
+    publication only if ``strict``. For ``earlier_clicks`` see :meth:`Ingestion.update_facts`.
 
-    Marks are recorded last of all, so a run that stops anywhere restarts from the same marks and
-    writes the same facts and files.
+    Unless a ``version`` is given, each run has a number of its own, as in ``0.0.7-MLA-Test``. Marks are recorded
+    after the files, so a run that stops restarts from the same marks, under the same number.
     """
-    version = version or today.isoformat()
+    store, name = warehouse.artifacts, settings.artifact_name
     active = active_sites(log, today, settings)
     logger.info("Active sites: %s", ", ".join(active) or "none")
     if active:
         ingestion = Ingestion(warehouse.facts, warehouse.marks, campaigns, replace(settings, sites=active))
-        recomputed = ingestion.update_facts(log, today)
+        recomputed = ingestion.update_facts(log, today, earlier_clicks)
 
     hourly = warehouse.facts.read(scope_from(dict.fromkeys(active)))
     with staged(creative_estimates(hourly, today, settings), "estimates") as estimates:
@@ -69,11 +71,13 @@ def publish_parameters(
         if failed and strict:
             raise ChecksFailed(f"failed check suites: {failed}")
         trees = artifacts.nest_parameters(estimates, line_item_defaults(estimates, settings))
-        publish_documents(trees, active, warehouse.artifacts, version, settings)
+        number = store.begin_run(name, version or today.isoformat())
+        publish_documents(trees, active, store, version or number, settings)
 
     if active:
         ingestion.record_marks(recomputed)
-    return Publication(version, active, failed)
+    store.finish_run(name, number)
+    return Publication(version or f"0.0.{number}", active, failed)
 
 
 def active_sites(log: DataFrame, today: date, settings: Settings = DEFAULTS) -> tuple[str, ...]:
@@ -90,12 +94,43 @@ def active_sites(log: DataFrame, today: date, settings: Settings = DEFAULTS) ->
 
 
 def publish_documents(
-    trees: DataFrame, active: Sequence[str], store: ArtifactStore, version: str, settings: Settings = DEFAULTS
+    trees: DataFrame,
+    active: Sequence[str],
+    store: ArtifactStore,
+    version: str | int,
+    settings: Settings = DEFAULTS,
+    at: datetime | None = None,
 ) -> None:
-    """Write the bidder's file for each site: its campaigns if it is ``active``, else ``[{}]``."""
-    releases = site_list(trees.sparkSession, settings.sites).withColumn("version", F.lit(version))
+    """Write the bidder's file for each site: its campaigns if it is ``active``, else ``[{}]``.
+
+    ``version`` is a label for all sites, or the number of a run.
+    """
+    versions = [
+        (site, version if isinstance(version, str) else f"0.0.{version}-{site}-{settings.stage}")
+        for site in settings.sites
+    ]
+    releases = small_table(trees.sparkSession, "site STRING, version STRING", versions)
     idle = [site for site in settings.sites if site not in active]
-    store.publish(settings.artifact_name, releases, artifacts.site_lines(trees, active, idle))
+    store.publish(settings.artifact_name, releases, artifacts.site_lines(trees, active, idle), at)
+
+
+def import_folder(folder: str, warehouse: Warehouse) -> DataFrame:
+    """Take in a folder's files at ``<name>/site=<site>/version=<version>/*.json``, by :func:`import_files`."""
+    spark = warehouse.imported.spark
+    return import_files(describe_files(spark, files.matching(spark, f"{folder}/*/site=*/version=*/*.json")), warehouse)
+
+
+def import_files(described: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the elements of other writers' parameter files, given each ``file`` with the key of its release.
+
+    A file that is not one JSON array is recorded as rejected, and nothing of it is taken. A file that has been seen
+    with the same time is skipped. Returns all that has ever been imported, by :func:`artifacts.import_report`.
+    """
+    table = warehouse.imported
+    seen = table.read().select("file", "published_at").distinct()
+    with staged(described.join(seen, seen.columns, "left_anti"), "new-files") as new:
+        table.append(split_files(new))
+    return artifacts.import_report(table.read())
 
 
 def promote(
@@ -103,7 +138,7 @@ def promote(
     store: ArtifactStore,
     source: str = DEFAULTS.artifact_name,
     target: str = PRODUCTION.artifact_name,
-    stage: str = "Production",
+    stage: str = PRODUCTION.stage,
 ) -> DataFrame:
     """Publish the readable ``lines`` of each site's newest ``source`` release as a new version of ``target``.
 

@@ -1,7 +1,8 @@
 """Facts that stay equal to a full backfill, however late or out of order the events arrive.
 
-The clean events are kept in a narrow ledger. Only the days that new events can affect are
-recomputed, and from the ledger rather than from the raw log.
+New input is found by arrival: a manifest lists the log files that have been taken in. Their clean events go to a
+narrow ledger, and to two indexes by print id: the days of each print, and each user's first click on it. So a run
+knows which days its events can affect, and recomputes only those, without shuffling any other history.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally import schemas
 from adtally.functions.frames import lookup
 from adtally.functions.literals import any_of, literal, one_of
 from adtally.jobs.ingestion import Ingestion
@@ -21,93 +23,100 @@ from adtally.operators import marks
 from adtally.operators.events import select_events
 from adtally.operators.facts import hourly_facts
 from adtally.settings import DEFAULTS, Settings
+from adtally.sources.buckets import OpenBuckets
+from adtally.sources.inputs import list_files, read_files
 from adtally.sources.scratch import staged
-from adtally.sources.tables import EVERYTHING, scope_from
+from adtally.sources.tables import scope_from
 from adtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+INDEX_BUCKETS = 16
+
 _DaysBySite = Mapping[str, Sequence[date]]
 
 
 @dataclass(frozen=True)
 class Revision:
-    """Revises the facts of a warehouse. The first run has no ledger yet and takes in the whole log.
+    """Revises the facts of a warehouse. The first run has no manifest yet and takes in the whole log.
 
     Attributes:
-        reach_days: How many days apart a print and its click can be filed. ``None`` assumes nothing and
-            searches the whole ledger; a number keeps the cost of a run independent of the history.
-        refiled_days: How many days before a site's mark the log can still gain rows.
+        index_buckets: How many tasks share each index. It is fixed by the first run and never changes a result.
     """
 
     warehouse: Warehouse
     campaigns: DataFrame
     settings: Settings = DEFAULTS
-    reach_days: int | None = None
-    refiled_days: int = 0
-
-    def catch_up(self, log: DataFrame) -> None:
-        """One scheduled run: take in what the log has gained, then record the hours that are now stored."""
-        scope = self.update_facts(log)
-        Ingestion(self.warehouse.facts, self.warehouse.marks, self.campaigns, self.settings).record_marks(scope)
-
-    def update_facts(self, log: DataFrame) -> str:
-        """Absorb the events that the ledger lacks, from each site's mark on, and return the scope that was read."""
-        scope = self._open_days()
-        logged = select_events(log.where(scope), self.settings)
+    index_buckets: int = INDEX_BUCKETS
+
+    def catch_up(self, log_path: str) -> None:
+        """One scheduled run: take in the log's new or changed files, then record the hours that are now stored.
+
+        The manifest is written last. Until then the files count as new, so a stop only repeats work.
+        """
+        spark, manifest = self.campaigns.sparkSession, self.warehouse.log_files
+        with staged(list_files(spark, log_path).subtract(manifest.read()), "arrivals") as arrived:
+            if paths := [row.path for row in arrived.collect()]:
+                logger.info("Taking in %d files of %s", len(paths), log_path)
+                self.update_facts(read_files(spark, log_path, paths, schemas.AD_LOG))
+                self._record_marks()
+                manifest.append(arrived)
+
+    def update_facts(self, log: DataFrame) -> None:
+        """Absorb the events of these log rows that the ledger lacks, whichever days they are filed under."""
+        logged = select_events(log, self.settings)
+        known = self.warehouse.events.read(ds=[row.ds for row in log.select("ds").distinct().collect()])
         all_columns = (*(column for column in logged.columns if column != "id"), "id")
-        self.absorb(lookup(logged, self.warehouse.events.read(scope), all_columns, "left_anti"), hold_back=True)
-        return scope
+        self.absorb(lookup(logged, known, all_columns, "left_anti"), hold_back=True)
 
     def absorb(self, events: DataFrame, hold_back: bool) -> None:
         """Revise the facts for new clean events, with or without holding back each site's newest hour.
 
-        The ledger is written last. Until then the events count as new, so a stop only repeats work.
+        The ledger is written last, and repeated index rows change nothing, so a stop only repeats work.
         """
-        facts, ledger = self.warehouse.facts, self.warehouse.events
-        facts.recover()
-        with staged(events, "events", ledger.spark) as new:
-            if new_days := _days_by_site(new):
-                known = ledger.read()
-                revised = _days_by_site(self._affected(known, new, new_days, hold_back))
-                logger.info("Revising %d partitions of %s", sum(map(len, revised.values())), facts.path)
-                facts.overwrite_partitions(self._recount(known.unionByName(new), revised, hold_back))
-                ledger.append(new)
-
-    def _open_days(self) -> str:
-        """The scope in which the log can have gained rows: all of it for a site that has no mark yet."""
-        self.warehouse.marks.recover()
-        if not self.warehouse.events.exists():
-            return scope_from(dict.fromkeys(self.settings.sites))
-        latest = marks.latest_marks(self.warehouse.marks.read().where(one_of("site", self.settings.sites)))
-        refiled = timedelta(days=self.refiled_days)
-        first_days = {site: date.fromisoformat(mark[:10]) - refiled for site, mark in latest.collect() if mark}
-        return scope_from({site: first_days.get(site) for site in self.settings.sites})
-
-    def _affected(self, known: DataFrame, new: DataFrame, new_days: _DaysBySite, hold_back: bool) -> DataFrame:
-        """The site and day of the new events, of the known prints that they click, and of the held-back hours."""
-        prints = known.where(f"kind = 'print' AND {one_of('site', new_days)}")
-        clicked_ids = new.where("kind = 'click' AND print_id IS NOT NULL").select("site", "print_id").distinct()
-        clicked = lookup(prints.where(self._within_reach(new_days)), clicked_ids, ["site", "print_id"], "left_semi")
-        affected = new.select("site", "ds").union(clicked.select("site", "ds"))
-        return affected.union(prints.groupBy("site").agg(F.max("ds"))) if hold_back else affected
-
-    def _recount(self, events: DataFrame, days: _DaysBySite, hold_back: bool) -> DataFrame:
-        on_those_days = events.where(any_of(f"site = {literal(site)} AND {one_of('ds', days[site])}" for site in days))
-        prints = on_those_days.where("kind = 'print'")
+        warehouse = self.warehouse
+        warehouse.facts.recover()
+        with staged(events, "events", warehouse.facts.spark) as new:
+            if new.isEmpty():
+                return
+            with (
+                warehouse.print_days.opened(self.index_buckets) as print_days,
+                warehouse.first_clicks.opened(self.index_buckets) as first_clicks,
+            ):
+                prints, clicks = new.where("kind = 'print'"), new.where("kind = 'click'")
+                revised = self._affected(new, print_days.matching(clicks), hold_back)
+                print_days.append(prints.select("print_id", "site", "ds").distinct())
+                first_clicks.append(clicks.groupBy("print_id", "site", "user_id").agg(F.min("ts").alias("ts")))
+                logger.info("Revising %d partitions of %s", sum(map(len, revised.values())), warehouse.facts.path)
+                warehouse.facts.overwrite_partitions(self._recount(new, revised, first_clicks, hold_back))
+            if hold_back:
+                warehouse.newest_days.append(prints.groupBy("site").agg(F.max("ds").alias("ds")))
+            warehouse.events.append(new)
+
+    def _affected(self, new: DataFrame, clicked: DataFrame, hold_back: bool) -> _DaysBySite:
+        """The days of the new prints and orders, of the known prints now ``clicked``, and of the held-back hours."""
+        affected = new.where("kind != 'click'").select("site", "ds").union(clicked.select("site", "ds"))
+        if hold_back:
+            newest = self.warehouse.newest_days.read().groupBy("site").agg(F.max("ds"))
+            affected = affected.union(newest.join(new.select("site").distinct(), "site", "left_semi"))
+        return dict(affected.distinct().groupBy("site").agg(F.collect_list("ds")).collect())
+
+    def _recount(self, new: DataFrame, days: _DaysBySite, first_clicks: OpenBuckets, hold_back: bool) -> DataFrame:
+        known = self.warehouse.events.read(kind=["print", "conversion"], ds=set().union(*days.values()))
+        on_those_days = any_of(f"site = {literal(site)} AND {one_of('ds', days[site])}" for site in days)
+        events = known.unionByName(new).where(on_those_days)
+        prints = events.where("kind = 'print'")
         return hourly_facts(
             marks.hold_back_open_hour(prints, self.settings.sites) if hold_back else prints,
-            events.where(self._within_reach(days)).where("kind = 'click'"),
-            on_those_days.where("kind = 'conversion'"),
+            first_clicks.matching(prints),
+            events.where("kind = 'conversion'"),
             self.campaigns,
             self.settings.click_window,
         )
 
-    def _within_reach(self, days: _DaysBySite) -> str:
-        if self.reach_days is None:
-            return EVERYTHING
-        return scope_from({site: min(days[site]) - timedelta(days=self.reach_days) for site in days})
-
-
-def _days_by_site(events: DataFrame) -> _DaysBySite:
-    return dict(events.select("site", "ds").distinct().groupBy("site").agg(F.collect_list("ds")).collect())
+    def _record_marks(self) -> None:
+        facts, stored, sites = self.warehouse.facts, self.warehouse.marks, self.settings.sites
+        stored.recover()
+        latest = marks.latest_marks(stored.read().where(one_of("site", sites))).collect()
+        first_days = dict.fromkeys(sites) | {site: date.fromisoformat(mark[:10]) for site, mark in latest if mark}
+        Ingestion(facts, stored, self.campaigns, self.settings).record_marks(scope_from(first_days))

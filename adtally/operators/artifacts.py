@@ -77,6 +77,18 @@ def creative_entries(lines: DataFrame, keep: Sequence[str] = RELEASE_KEY) -> Dat
     return flatten_parameters(parse_lines(lines), keep)
 
 
+def import_report(lines: DataFrame) -> DataFrame:
+    """The creative entries of imported files with the ``status`` ``imported``, and a row for each file without any.
+
+    That row is ``empty`` if the file was ``accepted`` and ``rejected`` if not.
+    """
+    entries = creative_entries(lines, keep=[*RELEASE_KEY, "file"])
+    stored = lines.select(*RELEASE_KEY, "file", "accepted").distinct()
+    without = stored.join(entries.select("file", "published_at").distinct(), ["file", "published_at"], "left_anti")
+    verdicts = without.selectExpr(*RELEASE_KEY, "IF(accepted, 'empty', 'rejected') AS status")
+    return verdicts.unionByName(entries.drop("file").withColumn("status", F.lit("imported")), allowMissingColumns=True)
+
+
 def release_sizes(lines: DataFrame, keys: Sequence[str] = RELEASE_KEY) -> DataFrame:
     """The number of campaign, line item and creative entries in each release."""
     return (

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally import schemas
 from adtally.functions.clock import hour_number
 from adtally.functions.frames import days_between, sums
 from adtally.jobs import maintenance
@@ -16,7 +17,9 @@ from adtally.jobs.revision import Revision
 from adtally.operators import facts, marks, rollups
 from adtally.plans.common import LOG_TODAY, working_copy
 from adtally.settings import DEFAULTS, Settings
+from adtally.sources.deliveries import deliver_by_day
 from adtally.sources.inputs import read_input, read_log
+from adtally.sources.scratch import scratch_folder
 
 # The days on which scheduled runs are rehearsed, before the one that sees the whole log.
 RUN_DAYS = (date(2024, 3, 2), date(2024, 3, 6))
@@ -70,15 +73,13 @@ def ingest_runs_with_restart(
     A run on each of ``run_days`` sees the log filed before that day. The last of them stops before
     recording its marks and is restarted. Then one run sees the whole log, and another finds nothing new.
     """
-    log = read_log(spark, data_dir)
     revision = Revision(working_copy(spark, data_dir), read_input(spark, data_dir, "campaigns"), settings)
-    for day in run_days:
-        delivered = days_between(log, None, day)
-        if day == run_days[-1]:
-            revision.update_facts(delivered)
-        revision.catch_up(delivered)
-    revision.catch_up(log)
-    revision.catch_up(log)
+    with scratch_folder(spark, "landing") as landing:
+        for number, _ in enumerate(deliver_by_day(read_log(spark, data_dir), run_days, landing), start=1):
+            if number == len(run_days):
+                revision.update_facts(spark.read.schema(schemas.AD_LOG).parquet(landing))
+            revision.catch_up(landing)
+        revision.catch_up(landing)
     return revision.warehouse.facts.read()
 
 

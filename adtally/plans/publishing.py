@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime, time
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adtally.functions.frames import days_between
 from adtally.jobs import publishing
-from adtally.operators import artifacts, serving
+from adtally.operators import artifacts, estimation, serving
 from adtally.plans.common import FACTS_TODAY, LOG_TODAY, working_copy
 from adtally.plans.estimation import creative_posteriors, line_item_defaults
 from adtally.plans.events import clean_prints
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
 from adtally.sources.inputs import read_input, read_log
+from adtally.sources.scratch import staged
+
+# The hours, in UTC, at which two runs on one day are rehearsed.
+RUN_HOURS = (18, 22)
 
 
 def publish_beta_parameters(
@@ -26,6 +33,35 @@ def publish_beta_parameters(
     return artifacts.creative_entries(warehouse.artifacts.lines(settings.artifact_name), keep=["site"])
 
 
+def publish_numbered_releases(
+    spark: SparkSession, data_dir: str, today: date = FACTS_TODAY, settings: Settings = PRODUCTION
+) -> DataFrame:
+    """Rehearse two numbered runs on one day, the second with a failure, and return the new releases' entries.
+
+    The evening run sees the facts before today and the night run all of them. That one stops after half of the sites
+    and is restarted. Numbers continue those of ``artifact_lines``. An empty release gives one row of nulls.
+    """
+    store, name = working_copy(spark, data_dir).artifacts, settings.artifact_name
+    hourly, earlier = read_input(spark, data_dir, "hourly_counts"), read_input(spark, data_dir, "artifact_lines")
+
+    def run(facts: DataFrame, hour: int, n_sites: int = len(settings.sites)) -> int:
+        at, reached = datetime.combine(today, time(hour), UTC), replace(settings, sites=settings.sites[:n_sites])
+        number = store.begin_run(name, at.isoformat(), elsewhere=earlier)
+        with staged(estimation.creative_estimates(facts, today, settings), "estimates") as estimates:
+            trees = artifacts.nest_parameters(estimates, estimation.line_item_defaults(estimates, settings))
+            publishing.publish_documents(trees, reached.sites, store, number, reached, at)
+        return number
+
+    evening, night = RUN_HOURS
+    store.finish_run(name, run(days_between(hourly, None, today), evening))
+    run(hourly, night, n_sites=ceil(len(settings.sites) / 2))
+    store.finish_run(name, run(hourly, night))
+
+    lines, key = store.lines(name), ["site", "version", "published_at"]
+    empty = lines.where("body IS NULL").select(*key)
+    return artifacts.creative_entries(lines, keep=key).unionByName(empty, allowMissingColumns=True)
+
+
 def nest_artifact(
     spark: SparkSession, data_dir: str, today: date = FACTS_TODAY, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -21,6 +21,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Where every partition of a lookup table is measured to be small, hash it instead of sorting the prints.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parsing a row costs far more than opening a file, so even a small log is split at its row groups.
+    "spark.sql.files.openCostInBytes": "512k",
     # A job plans many similar stages, more than the default cache of compiled classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression takes longer than planning the query.

@@ -86,6 +86,11 @@ class Settings:
         """The name under which this environment's parameters are published."""
         return f"{self.env}_{self.artifact}"
 
+    @property
+    def stage(self) -> str:
+        """The environment as the end of a version names it."""
+        return "Production" if self.env == "prod" else self.env.capitalize()
+
 
 DEFAULTS = Settings()
 PRODUCTION = Settings(env="prod")

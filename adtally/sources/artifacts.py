@@ -1,85 +1,166 @@
 """The published files that the bidder loads: ``<name>/site=<site>/version=<version>/parameters.json``.
 
-Each file is one UTF-8 JSON array with one element per line. The bidder parses it whole, while Spark
-can split it and read it back line by line.
+Each file is one UTF-8 JSON array. Those written here have one element per line, so the bidder parses them whole
+while Spark can split them. Those of other writers may have any layout, and are parsed whole.
 """
 
 from __future__ import annotations
 
+import logging
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import small_table
-from adtally.schemas import ARTIFACT_LINES
+from adtally.functions.payload import with_json, with_strings_marked
+from adtally.schemas import ARTIFACT_LINES, RELEASE_KEY
 from adtally.sources import files
 
+logger = logging.getLogger(__name__)
+
 DOCUMENT_FILE = "parameters.json"
 
+# Lies beside each file that has one element per line.
+_LINES_MARKER = ".one-per-line"
+
+_RUN_NUMBER = r"0\.0\.([0-9]{1,9})-"
+
 
 @dataclass(frozen=True)
 class ArtifactStore:
-    """A folder of published artifacts."""
+    """A folder of published artifacts, with one writer at a time. A release never changes once it is there."""
 
     spark: SparkSession
     root: str
 
-    def publish(self, name: str, releases: DataFrame, lines: DataFrame) -> None:
-        """Write a file for each ``site`` and ``version`` in ``releases``, replacing only that same version.
+    def publish(self, name: str, releases: DataFrame, lines: DataFrame, at: datetime | None = None) -> None:
+        """Add a release for each ``site`` and ``version`` in ``releases``, which has one row per site.
 
-        The file holds the ``body`` of the site's ``lines`` in order of ``campaign_id``, or is ``[]``.
-        Lines are rendered in parallel beforehand; the task that writes a file only streams them out.
+        Its file holds the ``body`` of the site's ``lines`` in order of ``campaign_id``, or is ``[]``, and is dated
+        ``at`` if that is given. Sorted ranges of lines are written in parallel, and only joining their bytes is serial.
+        A release appears whole, by one rename. One that exists is left alone, so a stopped call can be repeated.
         """
-        in_file = Window.partitionBy("site").orderBy("campaign_id", "body")
-        text = F.concat_ws(
-            "",
-            F.when(F.col("position") == 1, "["),
-            F.translate("body", "\r\n", "  "),
-            F.when(F.col("is_last"), "]").otherwise(","),
-        )
-        (
-            releases.select("site", "version")
-            .join(lines.select("site", "campaign_id", "body"), "site", "left")
-            .withColumns({"position": F.row_number().over(in_file), "is_last": F.isnull(F.lead("site").over(in_file))})
-            .sortWithinPartitions("site", "version", "position")
-            .select("site", "version", text.alias("value"))
-            .write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-            .save(f"{self.root}/{name}", "text", "overwrite", ["site", "version"])
-        )
-        for written in files.matching(self.spark, f"{self.root}/{name}/site=*/version=*/part-*"):
-            files.move(self.spark, written, f"{written.rpartition('/')[0]}/{DOCUMENT_FILE}")
-
-    def lines(self, name: str, any_layout: bool = False) -> DataFrame:
+        releases, order = releases.select("site", "version"), ("site", "version", "is_end", "campaign_id", "value")
+        elements = lines.select("site", "campaign_id", F.expr(r"translate(body, '\r\n', '  ') || ',' AS value"))
+        # An empty last line gives a folder also to a release without elements.
+        ends = releases.withColumns({"is_end": F.lit(True), "value": F.lit("")})
+        rows = elements.join(F.broadcast(releases), "site").unionByName(ends, allowMissingColumns=True)
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("site", "version", "value")
+        with files.OwnFolder(self.spark, f"{self.root}/_staging", "release") as staging:
+            writer = ordered.write.partitionBy("site", "version").options(maxRecordsPerFile=0, compression="none")
+            writer.text(f"{staging}/parts")
+            for parts in files.matching(self.spark, f"{staging}/parts/site=*/version=*"):
+                release = "/".join(parts.split("/")[-2:])
+                if files.exists(self.spark, target := f"{self.root}/{name}/{release}"):
+                    logger.warning("Keeping %s, which has been published before", target)
+                else:
+                    self._assemble(parts, f"{staging}/whole/{release}", at)
+                    files.move(self.spark, f"{staging}/whole/{release}", target)
+
+    def begin_run(self, name: str, label: str, elsewhere: DataFrame | None = None) -> int:
+        """The number of a publishing run: one above all numbers here and among the ``version`` values ``elsewhere``.
+
+        If the newest run for this artifact has the same ``label`` and was never finished, this is its restart and
+        gets its number.
+        """
+        claims = files.matching(self.spark, f"{self.root}/_runs/{name}/*")
+        if claims and not files.exists(self.spark, f"{claims[-1]}/finished"):
+            note = f"{claims[-1]}/label"
+            if files.exists(self.spark, note) and files.read_note(self.spark, note) == label:
+                return int(claims[-1].rpartition("/")[2])
+        folders = "\n".join(files.matching(self.spark, f"{self.root}/*/site=*/version=*"))
+        taken = re.findall(f"/version={_RUN_NUMBER}[^/]*$", folders, re.MULTILINE)
+        taken += [claim.rpartition("/")[2] for claim in files.matching(self.spark, f"{self.root}/_runs/*/*")]
+        if elsewhere is not None:
+            taken += elsewhere.agg(F.max(F.regexp_extract("version", f"^{_RUN_NUMBER}", 1).try_cast("long"))).first()
+        number = 1 + max((int(each or 0) for each in taken), default=0)
+        files.write_note(self.spark, f"{self._claim(name, number)}/label", label)
+        return number
+
+    def finish_run(self, name: str, number: int) -> None:
+        """Record that a run is complete, so that the next one gets a number of its own."""
+        files.make_folder(self.spark, f"{self._claim(name, number)}/finished")
+
+    def lines(self, name: str) -> DataFrame:
         """Every release of an artifact in the schema of ``artifact_lines``, with one row per array element.
 
-        A release without elements has one row with a null ``body``, so that it is still seen as a
-        release. Arrays that another program wrote need ``any_layout``, which parses each file whole.
+        A release without elements has one row with a null ``body``, so that it is still seen as a release.
+        Reading fails on a file that is not one JSON array, rather than taking it for an empty one.
         """
-        if any_layout:
-            element = "explode_outer(from_json(value, 'ARRAY<STRING>'))"
-        else:
-            element = "nullif(btrim(value, '[],'), '')"
-        return self._read(name, whole_files=any_layout).selectExpr("* EXCEPT (value)", f"{element} AS body")
+        markers = files.matching(self.spark, f"{self.root}/{name}/*/*/{_LINES_MARKER}")
+        own = {marker.removesuffix(_LINES_MARKER) + DOCUMENT_FILE for marker in markers}
+        lines = self._read(name, sorted(own)).selectExpr(*RELEASE_KEY, "nullif(btrim(value, '[],'), '') AS body")
+        if foreign := sorted(set(self._files(name)) - own):
+            failure = F.raise_error(F.concat("file", F.lit(" is not one JSON array")))
+            split = split_files(describe_files(self.spark, foreign))
+            checked = split.where(F.when(F.col("accepted"), True).otherwise(failure))
+            lines = lines.union(checked.select(*RELEASE_KEY, "body"))
+        return lines
 
     def documents(self, name: str) -> DataFrame:
         """Every release of an artifact with its whole file in ``document``, as the bidder sees it."""
-        whole = self._read(name, whole_files=True)
+        whole = self._read(name, self._files(name), whole_files=True)
         return whole.withColumn("document", F.btrim("value", F.lit("\n"))).drop("value")
 
     def versions(self, name: str) -> DataFrame:
-        """The ``site`` and ``version`` of every release of an artifact."""
-        return self._read(name, whole_files=False).select("site", "version").distinct()
+        """The ``site`` and ``version`` of every release of an artifact. No file is opened."""
+        return describe_files(self.spark, self._files(name)).select("site", "version")
+
+    def _claim(self, name: str, number: int) -> str:
+        return f"{self.root}/_runs/{name}/{number:010d}"
+
+    def _files(self, name: str) -> list[str]:
+        return files.matching(self.spark, f"{self.root}/{name}/site=*/version=*/{DOCUMENT_FILE}")
 
-    def _read(self, name: str, whole_files: bool) -> DataFrame:
-        folder = f"{self.root}/{name}"
-        if not files.matching(self.spark, f"{folder}/*/*/{DOCUMENT_FILE}"):
+    def _assemble(self, parts: str, folder: str, at: datetime | None) -> None:
+        paths = [path for path in files.children(self.spark, parts) if "/part-" in path.removeprefix(parts)]
+        in_order = sorted(paths, key=lambda path: (len(path), path))
+        files.concatenate(self.spark, in_order, f"{folder}/{DOCUMENT_FILE}", b"[", b"]\n", drop_last=len(",\n\n"))
+        files.make_folder(self.spark, f"{folder}/{_LINES_MARKER}")
+        if at is not None:
+            files.set_modified(self.spark, f"{folder}/{DOCUMENT_FILE}", at)
+
+    def _read(self, name: str, paths: Sequence[str], whole_files: bool = False) -> DataFrame:
+        if not paths:
             return small_table(self.spark, ARTIFACT_LINES).withColumnRenamed("body", "value")
         reader = self.spark.read.schema("value STRING, site STRING, version STRING")
-        return reader.text(folder, wholetext=whole_files, pathGlobFilter=DOCUMENT_FILE).select(
+        reader = reader.option("basePath", f"{self.root}/{name}")
+        return reader.text(list(map(files.as_pattern, paths)), wholetext=whole_files).select(
             F.lit(name).alias("artifact_name"),
             "version",
             "site",
             F.col("_metadata.file_modification_time").alias("published_at"),
             "value",
         )
+
+
+def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Each ``file`` with the release that its path and its time of modification stand for."""
+    dated = small_table(spark, "file STRING, ms BIGINT", [(path, files.modified_ms(spark, path)) for path in paths])
+    name, site, version = (F.split_part("file", F.lit("/"), F.lit(-depth)) for depth in (4, 3, 2))
+
+    def value(folder: Column) -> Column:
+        written = F.regexp_replace(folder, "^[a-z]+=", "")
+        return F.coalesce(F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B"))), written)
+
+    return dated.select("file", name, value(version), value(site), F.timestamp_millis("ms")).toDF("file", *RELEASE_KEY)
+
+
+def split_files(described: DataFrame) -> DataFrame:
+    """Give each ``file`` a row per element of its array, with ``body`` and whether the file is ``accepted``.
+
+    A file is accepted if it is one JSON array in UTF-8, in any layout. Any other file, and an empty array, gives one
+    row with a null ``body``; so does an element that is not an object.
+    """
+    spark, paths = described.sparkSession, [files.as_pattern(row.file) for row in described.select("file").collect()]
+    stored = spark.read.load(paths, "binaryFile") if paths else small_table(spark, "path STRING, content BINARY")
+    # Spark's readers pass over files of no bytes, which the outer join brings back.
+    texts = stored.selectExpr("path AS file", "try_validate_utf8(string(content)) AS text")
+    parsed = with_json(described.join(texts, "file", "left"), "elements", "text", "ARRAY<STRING>")
+    marked = F.from_json(with_strings_marked("text", " "), "ARRAY<STRING>")
+    objects = F.zip_with("elements", marked, lambda element, mark: F.when(mark.startswith("{"), element))
+    return parsed.select(*described.columns, F.isnotnull("elements").alias("accepted"), F.explode_outer(objects).alias("body"))

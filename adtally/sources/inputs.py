@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,9 +20,6 @@ INPUT_SCHEMAS = {
     "quality_audit": schemas.QUALITY_AUDIT,
 }
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -28,14 +27,21 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the log for parsing.
-
-    Parsing a row costs far more than moving it, so a log too small to give every core a split is
-    spread over them first. A larger log is never shuffled, and filters reach the scan either way.
-    """
-    log, cores = read_input(spark, data_dir, "ad_log"), spark.sparkContext.defaultParallelism
-    stored_bytes = log._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return log.repartition(cores) if stored_bytes < cores * _SMALLEST_SPLIT_BYTES else log
+    """Read the raw tracker log."""
+    return read_input(spark, data_dir, "ad_log")
+
+
+def list_files(spark: SparkSession, table_path: str) -> DataFrame:
+    """The ``path``, ``length`` and time ``modified`` of each data file of a table. None is opened."""
+    listing = spark.read.load(table_path, "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("path", "length", "modificationTime AS modified")
+
+
+def read_files(spark: SparkSession, table_path: str, paths: Sequence[str], schema: str) -> DataFrame:
+    """Read some of the Parquet files of a table, with the columns that its folders stand for."""
+    is_one_file = list(paths) == files.matching(spark, table_path)
+    reader = spark.read if is_one_file else spark.read.option("basePath", table_path)
+    return reader.schema(schema).parquet(*map(files.as_pattern, paths))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from adtally import schemas
 from adtally.sources.artifacts import ArtifactStore
+from adtally.sources.buckets import BucketedTable
 from adtally.sources.tables import SiteTable, Table
 
 
@@ -19,11 +20,14 @@ class Warehouse:
         facts, marks: The hourly facts and the hours of them that are finished.
         click_facts, click_marks: The same for the older clicks-only history.
         events: The ledger of clean events from which facts are revised.
+        print_days, first_clicks: The ledger's indexes by print id.
+        log_files, newest_days: The log files in the ledger, and each site's newest day of prints in each run.
         sound_facts, quarantine: The facts that pass the input checks, and those that do not.
         audit: The verdicts of past check runs.
         trees: The bidder's parameter trees as JSON Lines, by site.
         artifacts: The files published for the bidder.
         artifact_lines: Those files as a table, for the reports on releases.
+        imported: The elements of other writers' files, and the files that were rejected.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -37,6 +41,11 @@ class Warehouse:
         self.click_facts = SiteTable(spark, at("hourly_clicks"), schemas.HOURLY_CLICKS)
         self.click_marks = Table(spark, at("click_marks"), schemas.INGEST_MARKS)
         self.events = Table(spark, at("clean_events"), schemas.EVENTS, partition_by=("kind", "ds"), sort_by=("site",))
+        by_print, key = "print_id STRING, site STRING", ("print_id", "site")
+        self.print_days = BucketedTable(spark, f"{root}/print_days", f"{by_print}, ds DATE", key)
+        self.first_clicks = BucketedTable(spark, f"{root}/first_clicks", f"{by_print}, user_id STRING, ts TIMESTAMP", key)
+        self.log_files = Table(spark, at("log_files"), "path STRING, length BIGINT, modified TIMESTAMP")
+        self.newest_days = Table(spark, at("newest_days"), "site STRING, ds DATE")
         self.sound_facts = SiteTable(spark, at("sound_counts"), schemas.HOURLY_COUNTS)
         self.quarantine = Table(spark, at("quarantine"), f"{schemas.HOURLY_COUNTS}, reasons ARRAY<STRING>")
         self.audit = Table(spark, at("quality_audit"), schemas.QUALITY_AUDIT)
@@ -45,3 +54,4 @@ class Warehouse:
         )
         self.artifacts = ArtifactStore(spark, f"{root}/artifacts")
         self.artifact_lines = Table(spark, at("artifact_lines"), schemas.ARTIFACT_LINES, ("artifact_name",))
+        self.imported = Table(spark, at("imported_lines"), f"{schemas.ARTIFACT_LINES}, file STRING, accepted BOOLEAN")

@@ -1,40 +1,28 @@
 """Deciding on the stream which prints were clicked.
 
-A stream-stream join would hold days of prints in state, all those of one id under one key, and pair
-them with every click. Here prints and clicks go straight to a table by day, and the state holds only
-the open hours. When the watermark closes an hour, no click for it can still come, and its prints are
-decided from that table by the same skew-proof lookup as in batch.
+A stream-stream join would hold days of prints in state, all those of one id under one key, and pair them with every
+click. Here an hour waits until its clicks are due, and is then decided by the same skew-proof lookup as in batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from adtally.functions.clock import DAY_SECONDS, HOUR_SECONDS
+from adtally.functions.clock import HOUR_SECONDS
 from adtally.functions.literals import one_of
 from adtally.operators.attribution import attribute_nearby_clicks
-from adtally.operators.events import IS_TIMED, select_prints_and_clicks, with_event_time
+from adtally.operators.events import select_prints_and_clicks
 from adtally.schemas import CREATIVE, CREATIVE_KEY
-from adtally.settings import PRINT_EVENT
-from adtally.sources.tables import Table
-from adtally.streaming.job import WatermarkedJob, seconds_after, with_window_start
-
-# Rows of the kinds `print`, `click` and `closed_hour`, each with the batch that brought it.
-_JOURNAL = f"""
-    id STRING, ts TIMESTAMP, print_id STRING, user_id STRING, {CREATIVE}, batch BIGINT, kind STRING, epoch_day BIGINT
-"""
+from adtally.streaming.hours import EPOCH_HOUR, WINDOW_START, HourlyJob
 
 
 @dataclass(frozen=True, kw_only=True)
-class Attribution(WatermarkedJob):
-    """Appends each distinct print with its final ``target``.
-
-    Days of the ``journal`` folder that lie over ``max_early`` before the open hours may be expired.
+class Attribution(HourlyJob):
+    """Appends each distinct print with its ``target``.
 
     Attributes:
         max_early: How many seconds before its print a click may be stamped and still count.
@@ -42,64 +30,27 @@ class Attribution(WatermarkedJob):
 
     max_early: int = HOUR_SECONDS
 
-    _output_schema: ClassVar[str] = f"id STRING, ts TIMESTAMP, {CREATIVE}, target INT"
-
-    def output(self) -> DataFrame:
-        return self._output.read().drop("batch")
-
-    def _report(self, decided: DataFrame) -> DataFrame:
-        return decided
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        wait = HOUR_SECONDS + self.settings.click_window + 1
-        logged_prints = stream.where(f"event = '{PRINT_EVENT}' AND {one_of('site', self.settings.sites)}")
-        hours = with_window_start(with_event_time(logged_prints).where(IS_TIMED)).select("window_start")
-        closed_hours = (
-            self._watermarked(hours, seconds_after("window_start", wait), wait)
-            .groupBy("closes_at", "window_start")
-            .count()
-            .selectExpr("'closed_hour' AS kind", "window_start AS ts")
-        )
-        entries = select_prints_and_clicks(stream, self.settings).unionByName(closed_hours, allowMissingColumns=True)
-        return entries.writeStream.foreachBatch(self._process)
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """A replayed batch journals its events again, which changes no verdict, and overwrites its own output."""
-        epoch_day = F.expr(f"floor(unix_seconds(ts) / {DAY_SECONDS})")
-        self._journal.append(batch.withColumns({"batch": F.lit(batch_id), "epoch_day": epoch_day}))
-        journal = self._journal.read()
-        closed = journal.where(f"kind = 'closed_hour' AND batch = {batch_id}")
-        start, end = closed.selectExpr("unix_seconds(min(ts))", f"unix_seconds(max(ts)) + {HOUR_SECONDS}").first()
-        if start is None:
-            return
-        window = self.settings.click_window
-        prints = _entries(journal, "print", start, end)
-        clicks = _entries(journal, "click", start - self.max_early, end + window + 1)
-        decided = attribute_nearby_clicks(prints, clicks, window, self.max_early)
-        self._output.overwrite_partitions(self._report(decided).withColumn("batch", F.lit(batch_id)))
-
-    @property
-    def _journal(self) -> Table:
-        return Table(self.spark, f"{self.folder}/journal", _JOURNAL, ("kind", "epoch_day"))
-
-    @property
-    def _output(self) -> Table:
-        return Table(self.spark, self._output_path, f"{self._output_schema}, batch BIGINT", ("batch", "site"))
+    _entry_schema = f"id STRING, print_id STRING, user_id STRING, {CREATIVE}"
+    _result_schema = f"id STRING, ts TIMESTAMP, {CREATIVE}, target INT"
 
+    def _entries(self, stream: DataFrame) -> DataFrame:
+        return select_prints_and_clicks(stream, self.settings)
 
-class HourlyClicks(Attribution):
-    """Appends each creative's prints and clicked prints for an hour, once that hour can no longer change."""
+    def _reach(self) -> dict[str, tuple[int, int]]:
+        return {"click": (self.settings.click_window + 1, self.max_early)}
+
+    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
+        prints = entries.where(f"kind = 'print' AND {one_of(EPOCH_HOUR, hours)}")
+        clicks = entries.where("kind = 'click'")
+        decided = attribute_nearby_clicks(prints, clicks, self.settings.click_window, self.max_early)
+        return decided.withColumn("epoch_hour", F.expr(EPOCH_HOUR))
 
-    _output_schema = f"window_start TIMESTAMP, {CREATIVE}, n_prints BIGINT, n_clicks BIGINT"
 
-    def _report(self, decided: DataFrame) -> DataFrame:
-        hours = with_window_start(decided).groupBy("window_start", *CREATIVE_KEY)
-        return hours.agg(F.expr("count(*) AS n_prints"), F.expr("sum(target) AS n_clicks"))
+class HourlyClicks(Attribution):
+    """Appends each creative's prints and clicked prints for an hour."""
 
+    _result_schema = f"window_start TIMESTAMP, {CREATIVE}, n_prints BIGINT, n_clicks BIGINT"
 
-def _entries(journal: DataFrame, kind: str, start: int, end: int) -> DataFrame:
-    """The entries of one kind from epoch second ``start`` up to ``end``, read from only those days."""
-    return journal.where(f"""
-        kind = '{kind}' AND epoch_day BETWEEN {start // DAY_SECONDS} AND {end // DAY_SECONDS}
-        AND ts >= timestamp_seconds({start}) AND ts < timestamp_seconds({end})
-    """)
+    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
+        decided = super()._report(entries, hours).groupBy("epoch_hour", *CREATIVE_KEY)
+        return decided.agg(F.expr("count(*) AS n_prints"), F.expr("sum(target) AS n_clicks"), F.expr(WINDOW_START))

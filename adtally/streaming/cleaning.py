@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from adtally import schemas
 from adtally.functions.frames import lookup
@@ -28,10 +27,10 @@ class CleanEvents(StreamJob):
     def output(self) -> DataFrame:
         return self._table.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return select_events(stream, self.settings).writeStream.foreachBatch(lambda batch, _: self._append_new(batch))
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return select_events(stream, self.settings)
 
-    def _append_new(self, batch: DataFrame) -> None:
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         table = self._table
         with staged(batch, "events", self.spark) as arrived:
             stored = table.read(table.scope_holding(arrived)).select(*_IDENTITY)
@@ -41,4 +40,4 @@ class CleanEvents(StreamJob):
 
     @property
     def _table(self) -> Table:
-        return Table(self.spark, self._output_path, schemas.EVENTS, ("kind", "ds"))
+        return Table(self.spark, f"{self.folder}/output", schemas.EVENTS, ("kind", "ds"))

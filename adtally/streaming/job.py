@@ -1,135 +1,68 @@
-"""What the streaming jobs share: a folder for checkpoint and output, and a way to wait for late rows."""
+"""What the streaming jobs share: a folder for checkpoint and output, notes between batches, and ticks."""
 
 from __future__ import annotations
 
-import logging
+import json
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.clock import HOUR_SECONDS
-from adtally.session import overridden
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources import files
 
-logger = logging.getLogger(__name__)
-
-# In epoch seconds: far beyond the year 9999, the last that a log timestamp can name, plus any lateness.
-_END_OF_TIME = 10**12
-
-# Days of orders, or all creatives, need not fit on the heap, where Spark keeps state by default.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
-    """A streaming query that keeps everything it writes under ``folder``.
-
-    Attributes:
-        state_partitions: How many tasks share the state, by default the session's shuffle partitions.
-            The number that the first run has stays with the checkpoint.
-    """
+    """A streaming query that keeps everything it writes under ``folder``."""
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
-    state_partitions: int | None = None
-
-    def start(self, stream: DataFrame, flush: bool = True, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``.
-
-        What a batch's rows have closed is emitted by the next batch. With ``flush`` that one runs
-        even if no more rows have come.
-        """
-        conf = {**_STATE_ON_DISK, "spark.sql.streaming.noDataMicroBatches.enabled": str(flush)}
-        if self.state_partitions:
-            conf["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with overridden(self.spark, conf):
-            return (writer.trigger(**trigger) if trigger else writer).start()
-
-    def run_available(self, stream: DataFrame, flush: bool = True) -> int:
-        """Process all that has arrived, then stop. Returns how many rows or groups came too late to count."""
-        query = self.start(stream, flush, availableNow=True)
-        query.awaitTermination()
-        states = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            logger.warning("%s dropped %d rows or groups that came later than allowed", type(self).__name__, dropped)
-        return dropped
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the query. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``."""
+        writer = self._prepare(stream).writeStream.foreachBatch(self._process)
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def run_available(self, stream: DataFrame) -> None:
+        """Process all that has arrived, then stop."""
+        self.start(stream, availableNow=True).awaitTermination()
 
     @abstractmethod
     def output(self) -> DataFrame:
         """What the job has written so far."""
 
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformations and sink."""
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        """The job's steps on single rows."""
 
-    @property
-    def _output_path(self) -> str:
-        return f"{self.folder}/output"
+    @abstractmethod
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """Write what a batch of prepared rows changes. After a stop the last batch can come again."""
 
-
-@dataclass(frozen=True, kw_only=True)
-class WatermarkedJob(StreamJob):
-    """A job that keeps state only while a row that is at most ``lateness`` behind the newest could need it.
-
-    Event time moves on with the rows. On a feed that has gone quiet, :meth:`tick` moves it instead.
-    """
-
-    lateness: timedelta = timedelta(days=4)
-
-    def tick(self, now: datetime) -> None:
-        """Declare that event time has reached ``now``, as a row stamped ``now`` would."""
-        self._write_tick(int(now.timestamp()))
-
-    def close(self) -> None:
-        """Declare that no more rows will come, so that the next run emits all that is still open."""
-        self._write_tick(_END_OF_TIME)
-
-    def _watermarked(self, rows: DataFrame, closes_at: Column, open_seconds: int) -> DataFrame:
-        """Add the watermark column ``closes_at``, after which nothing can change what a row belongs to.
-
-        It must lie after the row's event time, by no more than ``open_seconds``.
-        """
-        files.make_folder(self.spark, self._ticks_path)
-        ticks = self.spark.readStream.schema("second BIGINT").parquet(self._ticks_path)
-        clock = ticks.selectExpr("second", f"timestamp_seconds(second + {open_seconds}) AS closes_at")
-        return (
-            rows.withColumn("closes_at", closes_at)
-            .unionByName(clock, allowMissingColumns=True)
-            # The watermark starts at the epoch, and would drop the rows of a server whose clock was reset.
-            .withColumn("closes_at", F.expr("greatest(closes_at, timestamp_seconds(1))"))
-            .withWatermark("closes_at", f"{ceil(self.lateness.total_seconds()) + open_seconds} seconds")
-            # Drops the ticks. Naming the watermark column keeps Spark from doing so before it has seen them.
-            .where("second IS NULL OR closes_at < timestamp_seconds(second)")
-            .drop("second")
-        )
+    def _ticks(self) -> DataFrame:
+        """A stream of the job's own, of epoch seconds, by which it can start a batch while no rows come."""
+        files.make_folder(self.spark, f"{self.folder}/ticks")
+        return self.spark.readStream.schema("tick BIGINT").parquet(f"{self.folder}/ticks")
 
     def _write_tick(self, second: int) -> None:
-        self.spark.range(second, second + 1, numPartitions=1).toDF("second").write.parquet(self._ticks_path, "append")
-
-    @property
-    def _ticks_path(self) -> str:
-        return f"{self.folder}/ticks"
+        tick = self.spark.range(second, second + 1, numPartitions=1).toDF("tick")
+        tick.write.parquet(f"{self.folder}/ticks", "append")
 
+    def _note(self, batch_id: int) -> dict:
+        """What a batch left for the next, or nothing if it has not been completed."""
+        path = self._note_path(batch_id)
+        return json.loads(files.read_note(self.spark, path)) if files.exists(self.spark, path) else {}
 
-def with_window_start(rows: DataFrame) -> DataFrame:
-    """Add ``window_start``, which is ``ts`` cut to the hour."""
-    hour_start = F.expr(f"timestamp_seconds(unix_seconds(ts) - pmod(unix_seconds(ts), {HOUR_SECONDS}))")
-    return rows.withColumn("window_start", hour_start)
+    def _latest_note(self) -> dict:
+        notes = files.matching(self.spark, f"{self.folder}/notes/*.json")
+        return json.loads(files.read_note(self.spark, notes[-1])) if notes else {}
 
+    def _leave_note(self, batch_id: int, note: dict) -> None:
+        files.write_note(self.spark, self._note_path(batch_id), json.dumps(note))
 
-def seconds_after(instant: str, seconds: int) -> Column:
-    """The instant that lies a number of seconds after the given one."""
-    return F.expr(f"timestamp_millis(unix_millis({instant}) + {seconds * 1000})")
+    def _note_path(self, batch_id: int) -> str:
+        return f"{self.folder}/notes/{batch_id:012d}.json"

@@ -2,87 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import date, timedelta
+from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adtally.functions.clock import event_time
-from adtally.sources import files
+from adtally.sources.deliveries import deliver_by_day
 from adtally.sources.inputs import read_landing
-from adtally.sources.scratch import SPLITTABLE, scratch_folder
-from adtally.streaming.job import StreamJob, WatermarkedJob
-
-_ROWS_PER_STATE_PARTITION = 5_000_000
+from adtally.sources.scratch import scratch_folder
+from adtally.streaming.hours import HourlyJob
+from adtally.streaming.job import StreamJob
 
 
 def replay(table: DataFrame, job_type: type[StreamJob], deliveries: int = 3, **job_arguments: object) -> StreamJob:
     """Deliver ``table`` in order of ``ds`` to a new job of the given type, and return the job once it is done.
 
-    The job is stopped after each delivery and resumes from its checkpoint for the next. Unless
-    ``job_arguments`` say otherwise, it works in the shared scratch folder, its state is sized to the
-    table, and it allows exactly the lateness that these deliveries have, so it drops nothing.
+    The job is stopped after each delivery and resumes from its checkpoint for the next. It has the settings that it
+    would have on a live feed and is told only when the feed ends. By default it works in the shared scratch folder.
     """
     spark = table.sparkSession
-    has_watermark = issubclass(job_type, WatermarkedJob)
-    days = _profile_days(table, has_watermark)
-    cuts = _cut_days(days, deliveries)
-    n_rows = sum(day.n_rows for day in days)
-    defaults = {
-        "folder": scratch_folder(spark, "stream").path,
-        "state_partitions": max(spark.sparkContext.defaultParallelism, n_rows // _ROWS_PER_STATE_PARTITION),
-    }
-    if has_watermark:
-        defaults["lateness"] = _lateness(days, cuts)
-    job = job_type(spark=spark, **(defaults | job_arguments))
-
-    with scratch_folder(spark, "deliveries") as transit:
-        stream = read_landing(spark, f"{transit}/landed", table.schema)
-        for is_last in _land_one_by_one(table, cuts, f"{transit}/waiting", f"{transit}/landed"):
-            if is_last and has_watermark:
+    job = job_type(spark=spark, **({"folder": scratch_folder(spark, "stream").path} | job_arguments))
+    with scratch_folder(spark, "landing") as landing:
+        stream = read_landing(spark, landing, table.schema)
+        for is_last in deliver_by_day(table, _cut_days(table, deliveries), landing):
+            if is_last and isinstance(job, HourlyJob):
                 job.close()
-            job.run_available(stream, flush=is_last)
+            job.run_available(stream)
     return job
 
 
-def _land_one_by_one(table: DataFrame, cuts: Sequence[date], waiting: str, landing: str) -> Iterator[bool]:
-    """Write all deliveries in one pass, then land one per step and yield whether it was the last."""
-    spark = table.sparkSession
-    delivery = sum(((F.col("ds") >= cut).cast("int") for cut in cuts), F.lit(0))
-    table.withColumn("delivery", delivery).write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting)
-    for number in range(len(cuts) + 1):
-        if files.exists(spark, f"{waiting}/delivery={number}"):
-            files.move(spark, f"{waiting}/delivery={number}", f"{landing}/{number}")
-        yield number == len(cuts)
-
-
-def _profile_days(table: DataFrame, with_times: bool) -> list[Row]:
-    """One row per day, in order: its ``n_rows`` and, if asked for, its first and last event time."""
-    measures = [F.count("*").alias("n_rows")]
-    if with_times:
-        table = table.withColumn("ms", F.unix_millis(event_time("server_timestamp")))
-        measures += [F.min("ms").alias("first_ms"), F.max("ms").alias("last_ms")]
-    return sorted(table.groupBy("ds").agg(*measures).collect())
-
-
-def _cut_days(days: Sequence[Row], deliveries: int) -> list[date]:
+def _cut_days(table: DataFrame, deliveries: int) -> list[date]:
     """The first day of each delivery but the first, chosen so that they hold about equally many rows."""
-    total = sum(day.n_rows for day in days)
+    n_rows = dict(sorted(table.groupBy("ds").count().collect()))
+    total = sum(n_rows.values())
     first_days: dict[int, date] = {}
-    for day, so_far in zip(days, accumulate(day.n_rows for day in days)):
-        first_days.setdefault(int(deliveries * (so_far - day.n_rows / 2) / total), day.ds)
+    for day, so_far in zip(n_rows, accumulate(n_rows.values())):
+        first_days.setdefault(int(deliveries * (so_far - n_rows[day] / 2) / total), day)
     return list(first_days.values())[1:]
-
-
-def _lateness(days: Sequence[Row], cuts: Sequence[date]) -> timedelta:
-    """How far any row lies behind the newest row of the deliveries before its own."""
-    timed = [day for day in days if day.first_ms is not None]
-    behind_ms = 0
-    for cut in cuts:
-        delivered = [day.last_ms for day in timed if day.ds < cut]
-        to_come = [day.first_ms for day in timed if day.ds >= cut]
-        if delivered and to_come:
-            behind_ms = max(behind_ms, max(delivered) - min(to_come))
-    return timedelta(milliseconds=behind_ms)

@@ -1,17 +1,18 @@
-"""Tables that are revised after every batch. They need no watermark, so no row is ever too late."""
+"""Tables that are revised after every batch, so that no row is ever too late."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from adtally.functions.frames import lookup
-from adtally.jobs.revision import Revision
+from adtally.functions.frames import lookup, sums
+from adtally.jobs.revision import INDEX_BUCKETS, Revision
 from adtally.operators import estimation
+from adtally.operators.estimation import HISTORY_KEY
 from adtally.operators.events import select_events
 from adtally.schemas import COUNTS, CREATIVE, CREATIVE_KEY
 from adtally.sources.scratch import staged
@@ -19,10 +20,9 @@ from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.job import StreamJob
 
-_TALLY = (*COUNTS, *estimation.TRAILING_SUMS)
 _PARAMETERS = f"""
     {CREATIVE}, strategy STRING, basis STRING, alpha DOUBLE, beta DOUBLE, is_eligible BOOLEAN,
-    tally STRUCT<{", ".join(f"{column}: BIGINT" for column in _TALLY)}>, bucket INT
+    days ARRAY<STRUCT<ds: DATE, {", ".join(f"{column}: BIGINT" for column in COUNTS)}>>, batch BIGINT
 """
 
 
@@ -30,61 +30,95 @@ _PARAMETERS = f"""
 class FactUpserts(StreamJob):
     """Keeps the hourly facts of the warehouse in ``folder`` current from the log, the newest hour included.
 
-    Copies of events change no count, so neither does a replayed batch. For ``reach_days``
+    Copies of events change no count, so neither does a replayed batch. For ``index_buckets``
     see :class:`~adtally.jobs.revision.Revision`.
     """
 
     campaigns: DataFrame
-    reach_days: int | None = None
+    index_buckets: int = INDEX_BUCKETS
 
     def output(self) -> DataFrame:
         return Warehouse(self.spark, self.folder).facts.read()
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        revision = Revision(Warehouse(self.spark, self.folder), self.campaigns, self.settings, self.reach_days)
-        events = select_events(stream, self.settings)
-        return events.writeStream.foreachBatch(lambda batch, _: revision.absorb(batch, hold_back=False))
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return select_events(stream, self.settings)
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        revision = Revision(Warehouse(self.spark, self.folder), self.campaigns, self.settings, self.index_buckets)
+        revision.absorb(batch, hold_back=False)
 
 
 @dataclass(frozen=True, kw_only=True)
 class CreativePosteriors(StreamJob):
     """Keeps each creative's Beta parameters for ``today`` current from a stream of hourly facts.
 
-    Spark's state holds a fixed-size tally per creative and emits the tallies that a batch changed.
-    They are totals, not differences, so upserting them twice does no harm.
+    A creative's row also holds its counts by day, with all days before the window folded into one. So the job
+    can be resumed with a later ``today``, which estimates every creative anew without reading any fact again.
+
+    A batch writes only the rows that it changes, to a partition of its own, and a creative's latest row counts.
 
     Attributes:
-        buckets: Partitions of the output. Creatives that share a click history share a bucket, and
-            only buckets with a change are rewritten. It must stay the same between runs.
+        compact_every: After this many batches all rows are written, so that no earlier partition is read again.
     """
 
     today: date
-    buckets: int = 16
+    compact_every: int = 16
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Start or resume the query. Raises ``ValueError`` if the window would need days that have been folded."""
+        if (note := self._latest_note()) and note["made_for"] != self._made_for:
+            if note["made_for"]["last_folded"] > self._made_for["last_folded"]:
+                raise ValueError(f"the counts up to {note['made_for']['last_folded']} are no longer kept by day")
+            self._write_tick(0)
+        return super().start(stream, **trigger)
 
     def output(self) -> DataFrame:
-        return self._parameters.read().where("is_eligible").select(*estimation.POSTERIOR_COLUMNS)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        tallies = estimation.creative_tallies(stream, self.today, self.settings.window_days).select(
-            *CREATIVE_KEY,
-            "strategy",
-            F.struct(*_TALLY).alias("tally"),
-            F.pmod(F.hash(*estimation.HISTORY_KEY), F.lit(self.buckets)).alias("bucket"),
-        )
-        return tallies.writeStream.outputMode("update").foreachBatch(lambda batch, _: self._upsert(batch))
-
-    def _upsert(self, batch: DataFrame) -> None:
-        table = self._parameters
-        table.recover()
-        with staged(batch, "tallies", self.spark) as changed:
-            scope = table.scope_holding(changed)
-            stored = table.read(scope).select(*changed.columns)
-            unchanged = lookup(stored, changed.select(*CREATIVE_KEY), CREATIVE_KEY, "left_anti")
-            pooled = estimation.pool_histories(unchanged.union(changed).select("*", "tally.*"))
-            estimates = estimation.with_posterior(pooled, self.settings.window_days)
-            is_eligible = F.col("n_prints") >= self.settings.minimum_prints
-            table.rewrite(estimates.withColumn("is_eligible", is_eligible), scope)
+        return _latest(self._stored(self._latest_note())).where("is_eligible").select(*estimation.POSTERIOR_COLUMNS)
+
+    def _prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.unionByName(self._ticks(), allowMissingColumns=True).where("creative_id IS NOT NULL")
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch builds on earlier partitions alone, so a second attempt counts nothing twice."""
+        if self._note(batch_id):
+            return
+        before = self._note(batch_id - 1)
+        write_all = before.get("made_for") != self._made_for or len(before["batches"]) >= self.compact_every
+        with staged(self._by_day(batch), "days", self.spark) as new:
+            stored = self._stored(before)
+            if not write_all:
+                stored = lookup(stored, new.select(*HISTORY_KEY).distinct(), HISTORY_KEY, "left_semi")
+            days = self._by_day(_latest(stored).selectExpr(*CREATIVE_KEY, "strategy", "inline(days)").unionByName(new))
+            self._parameters.overwrite_partitions(self._estimated(days).withColumn("batch", F.lit(batch_id)))
+        batches = [batch_id] if write_all else [*before["batches"], batch_id]
+        self._leave_note(batch_id, {"made_for": self._made_for, "batches": batches})
+
+    def _by_day(self, counts: DataFrame) -> DataFrame:
+        day = F.greatest("ds", F.lit(self._made_for["last_folded"]).cast("date")).alias("ds")
+        return counts.groupBy(*CREATIVE_KEY, "strategy", day).agg(*sums(*COUNTS))
+
+    def _estimated(self, days: DataFrame) -> DataFrame:
+        window_days = self.settings.window_days
+        tallies = estimation.creative_tallies(days.withColumn("hour", F.lit("00")), self.today, window_days)
+        estimates = estimation.with_posterior(estimation.pool_histories(tallies), window_days)
+        listed = days.groupBy(*CREATIVE_KEY).agg(F.collect_list(F.struct("ds", *COUNTS)).alias("days"))
+        is_eligible = F.col("n_prints") >= self.settings.minimum_prints
+        return lookup(estimates, listed, CREATIVE_KEY).withColumn("is_eligible", is_eligible)
+
+    def _stored(self, note: dict) -> DataFrame:
+        return self._parameters.read(batch=note.get("batches", []))
+
+    @property
+    def _made_for(self) -> dict:
+        """All that the parameters depend on besides the facts."""
+        last_folded = self.today - timedelta(days=self.settings.window_days + 1)
+        return {"today": str(self.today), "last_folded": str(last_folded), "floor": self.settings.minimum_prints}
 
     @property
     def _parameters(self) -> Table:
-        return Table(self.spark, self._output_path, _PARAMETERS, ("bucket",))
+        return Table(self.spark, f"{self.folder}/output", _PARAMETERS, ("batch",))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    values = F.struct(*(column for column in rows.columns if column not in CREATIVE_KEY))
+    return rows.groupBy(*CREATIVE_KEY).agg(F.max_by(values, "batch").alias("row")).select(*CREATIVE_KEY, "row.*")

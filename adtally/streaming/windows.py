@@ -1,45 +1,39 @@
-"""Event-time windows that are written once, when the watermark closes them."""
+"""Counts over event-time windows."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions.clock import HOUR_SECONDS
+from adtally.functions.frames import sums
 from adtally.functions.literals import one_of
 from adtally.operators.events import IS_TIMED, select_conversions
 from adtally.operators.traffic import logged_prints
 from adtally.schemas import CREATIVE, CREATIVE_KEY
-from adtally.streaming.job import WatermarkedJob, seconds_after, with_window_start
+from adtally.streaming.hours import EPOCH_HOUR, WINDOW_START, HourlyJob
 
 
-class HourlyConversions(WatermarkedJob):
+class HourlyConversions(HourlyJob):
     """Appends the exact number of distinct orders per creative and hour."""
 
-    def output(self) -> DataFrame:
-        schema = f"window_start TIMESTAMP, {CREATIVE}, n_conversions BIGINT"
-        return self.spark.read.schema(schema).parquet(self._output_path)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        hour = ("closes_at", "window_start", *CREATIVE_KEY)
-        conversions = with_window_start(select_conversions(stream, self.settings))
-        # Streams have no distinct count. Grouping by order first gives one, without a set per creative in state.
-        counts = (
-            self._watermarked(conversions, seconds_after("window_start", HOUR_SECONDS), HOUR_SECONDS)
-            .groupBy(*hour, "order_id")
-            .agg(F.expr("count(order_id) AS n_reports"))
-            .groupBy(*hour)
-            .agg(F.expr("count_if(n_reports > 0) AS n_conversions"))
-            .drop("closes_at")
-        )
-        return counts.writeStream.format("parquet").option("path", self._output_path)
+    _entry_schema = f"order_id STRING, {CREATIVE}"
+    _result_schema = f"window_start TIMESTAMP, {CREATIVE}, n_conversions BIGINT"
+
+    def _entries(self, stream: DataFrame) -> DataFrame:
+        return select_conversions(stream, self.settings).withColumn("kind", F.lit("conversion"))
+
+    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
+        orders = entries.where(f"kind = 'conversion' AND {one_of(EPOCH_HOUR, hours)}")
+        groups = orders.withColumn("epoch_hour", F.expr(EPOCH_HOUR)).groupBy("epoch_hour", *CREATIVE_KEY)
+        return groups.agg(F.expr("count(DISTINCT order_id) AS n_conversions"), F.expr(WINDOW_START))
 
 
 @dataclass(frozen=True, kw_only=True)
-class SiteHealth(WatermarkedJob):
+class SiteHealth(HourlyJob):
     """Appends each site's logged, robot and kept prints in windows that begin every hour, with an ``alert``.
 
     Attributes:
@@ -52,22 +46,29 @@ class SiteHealth(WatermarkedJob):
     minimum_rows: int = 20
     minimum_percent: int = 75
 
-    def output(self) -> DataFrame:
-        schema = "site STRING, window_start TIMESTAMP, n_rows BIGINT, n_bots BIGINT, n_kept BIGINT, alert BOOLEAN"
-        return self.spark.read.schema(schema).parquet(self._output_path)
+    _entry_schema = "site STRING, outcome STRING"
+    _result_schema = "site STRING, window_start TIMESTAMP, n_rows BIGINT, n_bots BIGINT, n_kept BIGINT, alert BOOLEAN"
+
+    def _entries(self, stream: DataFrame) -> DataFrame:
+        prints = logged_prints(stream.where(one_of("site", self.settings.sites)), self.settings)
+        return prints.where(IS_TIMED).selectExpr("'print' AS kind", "ts", "site", "outcome")
+
+    def _reach(self) -> dict[str, tuple[int, int]]:
+        return {"print": ((self.window_hours - 1) * HOUR_SECONDS, 0)}
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        prints = logged_prints(stream.where(one_of("site", self.settings.sites)), self.settings).where(IS_TIMED)
-        windowed = prints.select("site", "outcome", F.window("ts", f"{self.window_hours} hours", "1 hour"))
+    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
         alert = f"n_rows >= {self.minimum_rows} AND 100 * n_kept < {self.minimum_percent} * n_rows"
-        windows = (
-            self._watermarked(windowed, F.col("window.end"), self.window_hours * HOUR_SECONDS)
-            .groupBy("closes_at", "site", F.expr("window.start AS window_start"))
+        return (
+            entries.where("kind = 'print'")
+            .groupBy("site", F.expr(f"{EPOCH_HOUR} AS own_hour"))
             .agg(
                 F.expr("count(*) AS n_rows"),
                 F.expr("count_if(outcome = 'bot') AS n_bots"),
                 F.expr("count_if(outcome = 'kept') AS n_kept"),
             )
-            .selectExpr("* EXCEPT (closes_at)", f"{alert} AS alert")
+            .withColumn("epoch_hour", F.expr(f"explode(sequence(own_hour - {self.window_hours - 1}, own_hour))"))
+            .where(one_of("epoch_hour", hours))
+            .groupBy("site", "epoch_hour")
+            .agg(*sums("n_rows", "n_bots", "n_kept"))
+            .selectExpr("*", WINDOW_START, f"{alert} AS alert")
         )
-        return windows.writeStream.format("parquet").option("path", self._output_path)

@@ -7,7 +7,8 @@ import pytest
 
 from adtally.cli import main
 from adtally.plans.catalog import all_plans
-from tests.rows import fact, facts_of, tuples
+from adtally.streaming.windows import HourlyConversions
+from tests.rows import at, fact, facts_of, log_of, order_row, tuples
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def test_a_warehouse_from_backfill_to_report(spark, run, messy_dir, warehouse, t
     run(f"backfill --data {messy_dir} {there} --start 2024-03-01")
     run(f"rewind {there}")
     run(f"repair-marks {there}")
-    run(f"publish --data {messy_dir} {there} --today 2024-03-09 --minimum-prints 5 --env stage")
+    run(f"publish --data {messy_dir} {there} --today 2024-03-09 --minimum-prints 5 --env stage --earlier-clicks")
     run(f"promote {there} --env stage")
     run(f"index-artifacts {there} --env prod")
     run(f"report --plan read_artifacts --data {warehouse.root} --where site='MLB' --out {tmp_path}/entries")
@@ -36,7 +37,7 @@ def test_a_warehouse_from_backfill_to_report(spark, run, messy_dir, warehouse, t
 
     assert warehouse.log.read().count() == spark.read.parquet(f"{messy_dir}/ad_log.parquet").count()
     assert len(list(Path(warehouse.artifacts.root).glob("prod_ctr_beta_parameters/*/*/parameters.json"))) == 2
-    assert tuples(spark.read.parquet(f"{tmp_path}/entries").select("version").distinct()) == [("0.0.1-MLB-Production",)]
+    assert tuples(spark.read.parquet(f"{tmp_path}/entries").select("version").distinct()) == [("0.0.2-MLB-Production",)]
     assert warehouse.audit.read().select("execution_date").distinct().count() == 2
     assert tuples(spark.read.parquet(f"{tmp_path}/lift").select("site").distinct()) == [("MLA",), ("MLB",)]
 
@@ -45,7 +46,7 @@ def test_a_warehouse_from_backfill_to_report(spark, run, messy_dir, warehouse, t
     ("command", "table"),
     [
         ("ingest --today 2024-03-09", "facts"),
-        ("catch-up --reach-days 7", "facts"),
+        ("catch-up --index-buckets 4", "facts"),
         ("backfill-clicks --today 2024-03-09", "click_facts"),
     ],
 )
@@ -71,6 +72,13 @@ def test_a_stream_reads_what_has_landed(spark, run, messy_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/job/output").select("kind").distinct().count() == 3
 
 
+def test_the_last_hours_of_a_feed_can_be_closed(spark, run, tmp_path):
+    log_of(spark, [order_row(1, at(10))]).write.parquet(f"{tmp_path}/landing")
+    for flag, n_hours in (("", 0), ("--close", 1)):
+        run(f"stream --job hourly-conversions --landing {tmp_path}/landing --folder {tmp_path}/job {flag}")
+        assert HourlyConversions(spark=spark, folder=f"{tmp_path}/job").output().count() == n_hours
+
+
 @pytest.mark.parametrize(
     "line",
     [

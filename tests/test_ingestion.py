@@ -1,17 +1,23 @@
 """Backfills, increments, revisions and repairs."""
 
+import uuid
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
+from adtally import schemas
 from adtally.jobs import maintenance
 from adtally.jobs.ingestion import Ingestion, set_up_click_history
 from adtally.jobs.revision import Revision
 from adtally.operators import marks
+from adtally.plans.ingestion import backfill_hourly_facts
 from adtally.settings import Settings
+from adtally.sources.inputs import read_input
 from adtally.sources.tables import Table
 from tests.rows import (
     DAY,
+    arrow_table,
     at,
     campaign,
     campaigns_of,
@@ -45,6 +51,19 @@ def ingestion(spark, warehouse):
     return Ingestion(warehouse.facts, warehouse.marks, campaigns_of(spark))
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Add rows to a log as a file of their own, and give the log's path."""
+
+    def write(rows):
+        (tmp_path / "log").mkdir(exist_ok=True)
+        table = arrow_table(schemas.AD_LOG, rows) if isinstance(rows, list) else rows
+        pq.write_table(table, tmp_path / "log" / f"{uuid.uuid4().hex}.parquet")
+        return str(tmp_path / "log")
+
+    return write
+
+
 def test_increments_take_in_late_clicks_and_count_nothing_twice(spark, warehouse, ingestion):
     ingestion.increment(log_of(spark, MORNING), DAY)
     assert counts(warehouse.facts) == [("10", 1, 0), ("11", 1, 0)]
@@ -89,10 +108,10 @@ def test_click_history_keeps_the_click_of_a_print_filed_late(spark, warehouse):
     assert tuples(warehouse.click_marks.read()) == [("MLA", "2024-01-15T11")]
 
 
-def test_a_revision_rewrites_only_the_days_that_new_events_reach(spark, warehouse):
+def test_a_revision_rewrites_only_the_days_that_new_events_reach(spark, warehouse, land):
     revision = Revision(warehouse, campaigns_of(spark))
-    revision.catch_up(log_of(spark, WEEK))
-    log = log_of(spark, [*WEEK, click_row("d1-10", at(12, days=1), ds=day(6)), print_row("new", at(9, days=6))])
+    revision.catch_up(land(WEEK))
+    log = land([click_row("d1-10", at(12, days=1), ds=day(6)), print_row("new", at(9, days=6))])
     before = data_files(warehouse.facts)
     revision.catch_up(log)
     assert rewritten_partitions(warehouse.facts, before) == ["ds=2024-01-11/site=MLA", "ds=2024-01-15/site=MLA"]
@@ -101,31 +120,44 @@ def test_a_revision_rewrites_only_the_days_that_new_events_reach(spark, warehous
 
     before, marks_before = data_files(warehouse.facts), tuples(warehouse.marks.read())
     revision.catch_up(log)
+    revision.catch_up(land(WEEK))
     assert (data_files(warehouse.facts), tuples(warehouse.marks.read())) == (before, marks_before)
 
 
-@pytest.mark.parametrize("step", ["overwrite_partitions", "append"])
-def test_a_stopped_revision_is_made_good_by_the_next(spark, warehouse, step):
-    revision, log = Revision(warehouse, campaigns_of(spark)), log_of(spark, MORNING + AFTERNOON)
-    with patch.object(Table, step, side_effect=InterruptedError), pytest.raises(InterruptedError):
+@pytest.mark.parametrize("stop", [(Table, "overwrite_partitions"), (Table, "append"), (Ingestion, "record_marks")])
+def test_a_stopped_revision_is_made_good_by_the_next(spark, warehouse, land, stop):
+    revision, log = Revision(warehouse, campaigns_of(spark)), land(MORNING + AFTERNOON)
+    with patch.object(*stop, side_effect=InterruptedError), pytest.raises(InterruptedError):
         revision.catch_up(log)
     revision.catch_up(log)
     assert counts(warehouse.facts) == [("10", 1, 1), ("11", 1, 0), ("12", 1, 0)]
+    assert tuples(warehouse.marks.read(), "ds_hour") == [(f"2024-01-10T{hour}",) for hour in (10, 11, 12)]
 
 
-def test_revisions_can_take_over_from_a_backfill(spark, warehouse, ingestion):
+def test_revisions_can_take_over_from_a_backfill_and_read_a_partitioned_log(spark, warehouse, ingestion):
     ingestion.backfill(log_of(spark, WEEK))
-    log = log_of(spark, [*WEEK, click_row("d1-10", at(12, days=1), ds=day(6))])
-    Revision(warehouse, campaigns_of(spark)).catch_up(log)
+    warehouse.log.write(log_of(spark, [*WEEK, click_row("d1-10", at(12, days=1), ds=day(6))]))
+    Revision(warehouse, campaigns_of(spark)).catch_up(warehouse.log.path)
     assert clicked_days(warehouse.facts) == [day(1)]
 
 
-def test_reach_and_refiling_bound_what_a_revision_reads(spark, warehouse):
-    revision = Revision(warehouse, campaigns_of(spark), reach_days=2, refiled_days=1)
-    revision.catch_up(log_of(spark, WEEK))
-    clicks = [click_row(f"d{offset}-10", at(12, days=offset), ds=day(4)) for offset in (1, 2)]
-    revision.catch_up(log_of(spark, WEEK + clicks))
-    assert clicked_days(warehouse.facts) == [day(2)]
+def test_rows_filed_under_days_long_finished_still_count(spark, warehouse, land):
+    Revision(warehouse, campaigns_of(spark), index_buckets=3).catch_up(land([*WEEK, click_row("old", at(9, days=-400))]))
+    late = [click_row("d1-10", at(12, days=1), ds=day(-400)), print_row("old", at(9, days=-30))]
+    Revision(warehouse, campaigns_of(spark)).catch_up(land(late))
+    assert clicked_days(warehouse.facts) == [day(-30), day(1)]
+
+
+def test_catching_up_in_order_of_arrival_equals_a_backfill(spark, warehouse, land, sample_dir):
+    log = pq.read_table(f"{sample_dir}/ad_log.parquet")
+    revision, size = Revision(warehouse, read_input(spark, sample_dir, "campaigns")), len(log) // 4 + 1
+    for part in range(4):
+        path = land(log.slice(part * size, size))
+        if part == 2:
+            with patch.object(Table, "append", side_effect=InterruptedError), pytest.raises(InterruptedError):
+                revision.catch_up(path)
+        revision.catch_up(path)
+    assert tuples(warehouse.facts.read()) == tuples(backfill_hourly_facts(spark, sample_dir))
 
 
 def test_repairs_rewrite_only_what_changes_and_are_idempotent(spark, warehouse):

@@ -13,8 +13,9 @@ from adtally.operators import artifacts
 from adtally.plans.publishing import site_artifact_documents
 from adtally.session import overridden
 from adtally.settings import PRODUCTION, Settings
+from adtally.sources import files
 from adtally.sources.artifacts import ArtifactStore
-from tests.rows import DAY, at, campaigns_of, click_row, day, fact, facts_of, log_of, print_row, tuples
+from tests.rows import DAY, at, campaigns_of, click_row, day, fact, facts_of, frame, log_of, print_row, tuples
 from tests.sql import database
 
 SETTINGS = Settings(sites=("MLA", "MLB", "MEC"), minimum_prints=3)
@@ -50,7 +51,7 @@ def load(store, name=SETTINGS.artifact_name, version="*"):
 
 def test_a_run_publishes_one_file_per_site_and_audits_the_active_ones(spark, warehouse):
     warehouse.facts.write(facts_of(spark, [fact(day(-2), site="MEC")]))
-    assert run(spark, warehouse) == publishing.Publication("2024-01-10", ("MLA", "MLB"), ())
+    assert run(spark, warehouse) == publishing.Publication("0.0.1", ("MLA", "MLB"), ())
     published = load(warehouse.artifacts)
     assert published == DOCUMENTS
     assert json.dumps(published["MLA"]) == json.dumps(DOCUMENTS["MLA"]), "the order of the keys differs"
@@ -88,24 +89,102 @@ def test_a_restart_gives_the_same_facts_and_files(spark, warehouse, stop):
     assert load(warehouse.artifacts) == DOCUMENTS
 
 
-def test_a_large_file_is_one_ordered_array_even_when_sorting_spills(spark, warehouse):
+def test_a_large_file_is_one_ordered_array_even_when_many_tasks_write_it(spark, warehouse):
     lines = spark.range(20_000, numPartitions=7).selectExpr(
         "IF(id % 3 = 0, 'MLA', 'MLB') AS site", "id AS campaign_id", "to_json(struct(id AS campaign_id)) AS body"
     )
-    conf = {"spark.sql.files.maxRecordsPerFile": "100", "spark.sql.windowExec.buffer.spill.threshold": "1000"}
+    conf = {"spark.sql.files.maxRecordsPerFile": "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, conf):
         warehouse.artifacts.publish("big", lines.select("site", F.lit("1").alias("version")).distinct(), lines)
     assert load(warehouse.artifacts, "big")["MLA"] == [{"campaign_id": number} for number in range(0, 20_000, 3)]
     assert tuples(warehouse.artifacts.lines("big"), "site", "body") == tuples(lines, "site", "body")
 
 
-def test_a_file_from_another_writer_can_be_read_too(warehouse):
-    path = Path(warehouse.artifacts.root, "imported", "site=MLA", "version=1", "parameters.json")
+def test_two_runs_on_one_day_leave_two_releases(spark, warehouse):
+    assert [run(spark, warehouse, log).version for log in (LOG, [])] == ["0.0.1", "0.0.2"]
+    assert load(warehouse.artifacts, version="0.0.1-*-Test") == DOCUMENTS
+    assert load(warehouse.artifacts, version="0.0.2-*-Test") == dict.fromkeys(SETTINGS.sites, [{}])
+
+
+def test_a_stop_while_files_are_written_leaves_only_whole_releases(spark, warehouse):
+    store, concatenate = warehouse.artifacts, files.concatenate
+    lines = frame(spark, "site STRING, campaign_id LONG, body STRING", [{"site": site, "body": "{}"} for site in "AB"])
+
+    def stop_at_the_second(spark, sources, *arguments, **options):
+        concatenate(spark, sources, *arguments, **options)
+        if "site=B" in sources[0]:
+            raise InterruptedError
+
+    store.publish("name", lines.withColumn("version", F.lit("1")), lines)
+    with patch.object(files, "concatenate", stop_at_the_second), pytest.raises(InterruptedError):
+        store.publish("name", lines.withColumn("version", F.lit("2")), lines)
+    assert (load(store, "name", "1"), load(store, "name", "2")) == ({"A": [{}], "B": [{}]}, {"A": [{}]})
+    store.publish("name", lines.withColumn("version", F.lit("2")), lines.limit(0))
+    assert load(store, "name", "2") == {"A": [{}], "B": []}
+
+
+def test_numbers_continue_the_greatest_earlier_one(plan):
+    versions = ["0.0.99-MLA-Test", "0.0.0100-X", "0.0.1234567890-X", "0.0.500", "1.0.700-X"]
+    rows = [fact(day(-1), n_prints=500), fact(DAY, n_prints=500, creative_id=102)]
+    found = plan(
+        "publish_numbered_releases",
+        columns=["version", "published_at", "creative_id"],
+        hourly_counts=rows,
+        artifact_lines=[{"version": version} for version in versions],
+        today=DAY,
+        settings=Settings(sites=("MLB", "MLA"), env="prod"),
+    )
+    assert found == [
+        ("0.0.101-MLA-Production", at(14), 101),
+        ("0.0.101-MLB-Production", at(14), None),
+        ("0.0.102-MLA-Production", at(18), 101),
+        ("0.0.102-MLA-Production", at(18), 102),
+        ("0.0.102-MLB-Production", at(18), None),
+    ]
+
+
+def foreign_file(root, content, version="1"):
+    path = Path(root, "imported", "site=MLA", f"version={version}", "parameters.json")
     path.parent.mkdir(parents=True)
-    path.write_text(json.dumps(DOCUMENTS["MLA"] * 2, indent=2))
-    lines = warehouse.artifacts.lines("imported", any_layout=True)
+    path.write_bytes(content)
+
+
+@pytest.mark.parametrize("indent", [None, 2])
+def test_a_file_from_another_writer_is_read_and_promoted_in_any_layout(warehouse, indent):
+    store = warehouse.artifacts
+    foreign_file(store.root, json.dumps(DOCUMENTS["MLA"] * 2, indent=indent).encode())
+    lines = store.lines("imported")
     assert tuples(artifacts.creative_entries(lines, keep=["site"])) == [("MLA", 1, 11, 101, 2, 4, 1.5, 2.5, 0.2)] * 2
     assert tuples(artifacts.find_defects(lines), "defect", "n_cases") == [("repeated_campaign", 2)]
+    publishing.promote(lines, store, "imported")
+    assert load(store, PRODUCTION.artifact_name) == {"MLA": DOCUMENTS["MLA"] * 2}
+
+
+# Files damaged on purpose for the tests.
+DAMAGED = [b"", b'[{"campaign_id": 1}', b'{"campaign_id": 1}', b"[] []", b"null", b'[{"x": "\xff"}]']
+
+
+@pytest.mark.parametrize("content", DAMAGED[:2])
+def test_a_damaged_file_is_not_promoted_as_an_empty_one(warehouse, content):
+    store = warehouse.artifacts
+    foreign_file(store.root, content)
+    with pytest.raises(Exception, match="is not one JSON array"):
+        publishing.promote(store.lines("imported"), store, "imported")
+    assert load(store, PRODUCTION.artifact_name) == {}
+
+
+def test_an_import_records_damaged_files_and_takes_nothing_twice(warehouse, tmp_path):
+    tree = json.dumps(DOCUMENTS["MLA"][0])
+    accepted = {"by line": f"[\n{tree},\n{tree}\n]", "none": " [ ] ", "quoted": json.dumps([tree])}
+    for version, content in [*enumerate(DAMAGED), *((name, text.encode()) for name, text in accepted.items())]:
+        foreign_file(tmp_path / "inbox", content, version)
+    for _ in range(2):
+        assert tuples(publishing.import_folder(str(tmp_path / "inbox"), warehouse), "version", "status", "creative_id") == [
+            *((str(number), "rejected", None) for number in range(len(DAMAGED))),
+            *[("by line", "imported", 101)] * 2,
+            ("none", "empty", None),
+            ("quoted", "empty", None),
+        ]
 
 
 def test_each_promotion_is_a_new_version_with_the_same_content(spark, warehouse):

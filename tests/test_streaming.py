@@ -9,14 +9,30 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adtally import Settings, schemas
+from adtally.operators.estimation import creative_posteriors
 from adtally.sources.inputs import read_landing
 from adtally.sources.tables import Table
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
+from adtally.streaming.job import StreamJob
+from adtally.streaming.progress import Arrival, Progress
 from adtally.streaming.replay import replay
 from adtally.streaming.upserts import CreativePosteriors, FactUpserts
 from adtally.streaming.windows import HourlyConversions, SiteHealth
-from tests.rows import DAY, at, campaigns_of, click_row, day, fact, frame, log_of, order_row, print_row, tuples
+from tests.rows import (
+    DAY,
+    at,
+    campaigns_of,
+    click_row,
+    day,
+    fact,
+    facts_of,
+    frame,
+    log_of,
+    order_row,
+    print_row,
+    tuples,
+)
 
 HOUR = timedelta(hours=1)
 
@@ -34,7 +50,7 @@ def deliver(spark, tmp_path):
     def land_and_run(job, rows=(), schema=schemas.AD_LOG):
         if rows:
             frame(spark, schema, rows).coalesce(1).write.parquet(str(tmp_path / "landing" / uuid.uuid4().hex))
-        return job.run_available(read_landing(spark, str(tmp_path / "landing"), schema))
+        job.run_available(read_landing(spark, str(tmp_path / "landing"), schema))
 
     return land_and_run
 
@@ -67,6 +83,8 @@ def test_a_replayed_batch_does_not_repeat_its_hours(place, deliver):
     job.close()
     with stopping_after("overwrite_partitions"), pytest.raises(StreamingQueryException):
         deliver(job, [print_row("a", at(10)), print_row("b", at(10, 59)), click_row("a", at(11))])
+    with patch.object(StreamJob, "_leave_note", side_effect=RuntimeError), pytest.raises(StreamingQueryException):
+        deliver(job)
     deliver(job)
     assert tuples(job.output(), "n_prints", "n_clicks") == [(2, 1)]
 
@@ -80,15 +98,51 @@ def test_redeliveries_are_dropped_across_restarts_but_resends_are_not(place, del
     assert len(list(Path(job.folder).glob("output/kind=*/ds=2024-01-10"))) == 3
 
 
-def test_an_hour_of_orders_is_written_once_and_later_rows_are_reported(place, deliver):
+def test_an_hour_of_orders_is_written_once_and_corrected_for_later_rows(place, deliver, caplog):
     job = HourlyConversions(lateness=HOUR, **place)
     deliver(job, [order_row(1, at(10)), order_row(9, at(11, 30))])
     assert job.output().isEmpty()
-    assert deliver(job, [order_row("1", at(10, 40)), order_row(2, at(10, 50)), order_row(9, at(13))]) == 0
+    deliver(job, [order_row("1", at(10, 40)), order_row(2, at(10, 50)), order_row(9, at(13))])
     written = tuples(job.output())
-    assert [row[-1] for row in written] == [2, 1]
-    assert deliver(job, [order_row(3, at(10, 55))]) == 1
-    assert tuples(job.output()) == written
+    assert ([row[-1] for row in written], job.late_rows()) == ([2, 1], 0)
+    deliver(job, [order_row(3, at(10, 55), ds=day(10))])
+    deliver(job, [order_row(3, at(10, 56), ds=day(10)), order_row(4, at(10, 57), ds=day(10))])
+    assert tuples(job.first_output()) == written
+    assert ([row[-1] for row in tuples(job.output())], job.late_rows()) == ([4, 1], 3)
+    assert "2 late rows" in caplog.text
+
+
+@pytest.mark.parametrize("alone", [False, True], ids=["among others", "alone"])
+def test_a_stamp_far_in_the_future_closes_nothing(place, deliver, alone):
+    job, wrong_clock = Attribution(**place), print_row("future", at(10, days=400), id="future")
+    shown = print_row("a", at(10), id="a")
+    for rows in [[shown], [wrong_clock]] if alone else [[shown, wrong_clock]]:
+        deliver(job, rows)
+    deliver(job, [click_row("a", at(10, 5))])
+    assert job.output().isEmpty()
+    job.close()
+    deliver(job)
+    assert (tuples(job.first_output(), "id", "target"), job.late_rows()) == ([("a", 1), ("future", 0)], 0)
+
+
+def test_the_clock_recovers_from_a_first_batch_that_is_all_wrong():
+    def batch(progress, hour):
+        return progress.after([Arrival(hour * 3600, 1, hour, hour)], [], wait=7200, max_jump=86_400)
+
+    misled = batch(batch(Progress(), 9000), 10)
+    assert (misled.open_hours, misled.closed_hours) == ([10, 9000], [])
+    assert batch(misled, 13).closed_hours == [10]
+
+
+def test_a_print_and_a_click_that_come_ten_days_late_are_counted(place, deliver):
+    job = HourlyClicks(**place)
+    job.tick(at(10, days=10))
+    deliver(job, [print_row("a", at(10)), click_row("b", at(11))])
+    with stopping_after("overwrite_partitions"), pytest.raises(StreamingQueryException):
+        deliver(job, [print_row("b", at(10, 30), ds=day(10))])
+    deliver(job, [click_row("a", at(9, days=1), ds=day(10))])
+    assert tuples(job.first_output(), "n_prints", "n_clicks") == [(1, 0)]
+    assert (tuples(job.output(), "n_prints", "n_clicks"), job.late_rows()) == ([(2, 2)], 2)
 
 
 def test_an_alert_needs_enough_rows_and_too_few_kept(spark):
@@ -124,9 +178,29 @@ def test_parameters_follow_the_facts_and_a_replay_is_not_counted(place, deliver)
     assert after(fact(n_prints=-1)) == []
 
 
-def test_a_replay_takes_several_batches_and_allows_the_lateness_that_it_meets(spark):
+def test_parameters_move_to_a_later_day_without_new_rows(spark, place, deliver):
+    rows = [fact(day(offset), "10", 1000, 50 + offset * number, creative_id=number) for offset in range(-6, 1) for number in (1, 2)]
+    deliver(CreativePosteriors(today=DAY, **place), rows, schemas.HOURLY_COUNTS)
+    for today in (day(1), day(3)):
+        job = CreativePosteriors(today=today, **place)
+        deliver(job, schema=schemas.HOURLY_COUNTS)
+        assert tuples(job.output()) == tuples(creative_posteriors(facts_of(spark, rows), today))
+    with pytest.raises(ValueError, match="no longer kept"):
+        deliver(CreativePosteriors(today=DAY, **place), schema=schemas.HOURLY_COUNTS)
+
+
+def test_a_small_batch_writes_only_its_creatives_until_the_next_compaction(spark, place, deliver):
+    job = CreativePosteriors(today=DAY, compact_every=2, **place)
+    batches = [[fact(day(-1), n_prints=600, creative_id=number) for number in range(size)] for size in (30, 1, 2)]
+    for rows in batches:
+        deliver(job, rows, schemas.HOURLY_COUNTS)
+    assert tuples(spark.read.parquet(f"{job.folder}/output").groupBy("batch").count()) == [(0, 30), (1, 1), (2, 30)]
+    assert tuples(job.output()) == tuples(creative_posteriors(facts_of(spark, sum(batches, [])), DAY))
+
+
+def test_a_replay_takes_several_batches_with_the_settings_of_a_live_feed(spark):
     rows = [order_row(offset, at(10, days=offset)) for offset in range(6)] + [order_row(9, at(10, days=-30), ds=day(5))]
     job = replay(log_of(spark, rows), HourlyConversions)
-    assert job.lateness > timedelta(days=30)
-    assert len(list(Path(job.folder).glob("checkpoint/commits/[0-9]"))) == 4
+    assert (job.lateness, job.late_rows()) == (HourlyConversions.lateness, 1)
+    assert len(list(Path(job.folder).glob("checkpoint/commits/[0-9]"))) == 3
     assert job.output().count() == len(rows)
