@@ -29,7 +29,8 @@ def assert_matches_counting(spark, docs, window):
 def test_passages_copies_and_odd_rows(spark):
     random = Random(1)
     passage, exact, short, twice, copied = (prose(random, n) for n in (120, 35, 34, 40, 50))
-    texts = [prose(random, 9) + passage[random.randint(0, 50) : random.randint(60, 120)] + prose(random, 5) for _ in range(40)]
+    quotes = [passage[random.randint(0, 50) : random.randint(60, 120)] for _ in range(40)]
+    texts = [prose(random, 9) + quote + prose(random, 5) for quote in quotes]
     texts += [exact, prose(random, 3) + exact, short, short, twice + ["between"] + twice, ["x"] * 35, ["y"] * 36]
     texts += [[word.upper() for word in exact], ["p", "q", "r"] * 30, prose(random, 120_000) + passage[:40]]
     docs = [*enumerate(map(" ".join, texts)), (100, None), (101, ""), (102, " \n "), (None, "\t".join(exact))]
@@ -41,7 +42,9 @@ def test_passages_copies_and_odd_rows(spark):
 def test_a_graph_that_branches_everywhere(spark, window, alphabet):
     random = Random(window)
     lengths = (random.randint(0, 8 * window) for _ in range(7 * window))
-    assert_matches_counting(spark, [(at, " ".join(random.choices(alphabet, k=n))) for at, n in enumerate(lengths)], window)
+    assert_matches_counting(
+        spark, [(at, " ".join(random.choices(alphabet, k=n))) for at, n in enumerate(lengths)], window
+    )
 
 
 def test_white_space_outside_the_cuts_stays_also_when_no_ids_are_broadcast(spark, monkeypatch):

@@ -58,10 +58,14 @@ def test_recall_of_the_graph_search_on_the_sample(spark, large_sample_dir):
     stored = pq.read_table(f"{large_sample_dir}/embeddings.parquet").to_pydict()
     vectors = dict(zip(stored["vec_id"], stored["embedding"]))
     queries = [(id_, vector) for id_, vector in vectors.items() if id_ % 20 == 0]
-    found, wanted = rows_of(approximate_neighbours(spark, large_sample_dir)), top_k_by_all_pairs(vectors.items(), queries, 20)
+    found, wanted = rows_of(
+        approximate_neighbours(spark, large_sample_dir)
+    ), top_k_by_all_pairs(vectors.items(), queries, 20)
     assert [row[:2] for row in found] == [row[:2] for row in wanted]
     assert recall(found, wanted) > 0.98
-    assert all(score == pytest.approx(np.dot(vectors[query], vectors[id_]), abs=1e-12) for query, _, id_, score in found)
+    assert all(
+        score == pytest.approx(np.dot(vectors[query], vectors[id_]), abs=1e-12) for query, _, id_, score in found
+    )
 
 
 def test_queries_from_outside_among_vectors_of_unequal_length(spark):

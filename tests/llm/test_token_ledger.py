@@ -27,7 +27,9 @@ def test_inserts_deletes_and_revisions(spark, ledger):
     assert ledger.commit("b", revised(table(spark, COUNTS, first[:1]), table(spark, COUNTS, [("web", "fr", "v2", 12)])))
     assert ledger.commit("c-1", deleted(table(spark, COUNTS, first[3:])))
     assert totals(ledger) == {("web", "en", "v1"): (1, 10), ("web", None, "v1"): (1, 0), ("web", "fr", "v2"): (1, 12)}
-    assert totals(ledger, "a") == {("web", "en", "v1"): (2, 20), ("web", None, "v1"): (1, 0), (None, "de", "v1"): (1, 7)}
+    assert totals(ledger, "a") == {
+        ("web", "en", "v1"): (2, 20), ("web", None, "v1"): (1, 0), (None, "de", "v1"): (1, 7)
+    }
     assert ledger.batches() == ["a", "b", "c-1"]
 
 
@@ -56,7 +58,9 @@ def test_impossible_batches_are_refused(spark, ledger):
 def test_counts_of_null_empty_and_long_texts(spark, ledger, no_docs, tokenizer, library_tokenizer):
     rows = [("a", "en", None), ("a", "en", ""), ("a", "en", "two words"), ("b", None, "many words, " * 100_000)]
     assert ledger.commit("none", inserted(count_tokens(no_docs, tokenizer)))
-    ledger.commit("all", inserted(count_tokens(table(spark, "source STRING, lang STRING, text STRING", rows), tokenizer)))
+    ledger.commit(
+        "all", inserted(count_tokens(table(spark, "source STRING, lang STRING, text STRING", rows), tokenizer))
+    )
     n_tokens = Counter()
     for source, _, text in rows:
         n_tokens[source] += len(library_tokenizer.encode(text or "", add_special_tokens=False))
