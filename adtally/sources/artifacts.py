@@ -163,4 +163,6 @@ def split_files(described: DataFrame) -> DataFrame:
     parsed = with_json(described.join(texts, "file", "left"), "elements", "text", "ARRAY<STRING>")
     marked = F.from_json(with_strings_marked("text", " "), "ARRAY<STRING>")
     objects = F.zip_with("elements", marked, lambda element, mark: F.when(mark.startswith("{"), element))
-    return parsed.select(*described.columns, F.isnotnull("elements").alias("accepted"), F.explode_outer(objects).alias("body"))
+    return parsed.select(
+        *described.columns, F.isnotnull("elements").alias("accepted"), F.explode_outer(objects).alias("body")
+    )

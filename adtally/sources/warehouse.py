@@ -43,7 +43,9 @@ class Warehouse:
         self.events = Table(spark, at("clean_events"), schemas.EVENTS, partition_by=("kind", "ds"), sort_by=("site",))
         by_print, key = "print_id STRING, site STRING", ("print_id", "site")
         self.print_days = BucketedTable(spark, f"{root}/print_days", f"{by_print}, ds DATE", key)
-        self.first_clicks = BucketedTable(spark, f"{root}/first_clicks", f"{by_print}, user_id STRING, ts TIMESTAMP", key)
+        self.first_clicks = BucketedTable(
+            spark, f"{root}/first_clicks", f"{by_print}, user_id STRING, ts TIMESTAMP", key
+        )
         self.log_files = Table(spark, at("log_files"), "path STRING, length BIGINT, modified TIMESTAMP")
         self.newest_days = Table(spark, at("newest_days"), "site STRING, ds DATE")
         self.sound_facts = SiteTable(spark, at("sound_counts"), schemas.HOURLY_COUNTS)

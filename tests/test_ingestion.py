@@ -142,7 +142,9 @@ def test_revisions_can_take_over_from_a_backfill_and_read_a_partitioned_log(spar
 
 
 def test_rows_filed_under_days_long_finished_still_count(spark, warehouse, land):
-    Revision(warehouse, campaigns_of(spark), index_buckets=3).catch_up(land([*WEEK, click_row("old", at(9, days=-400))]))
+    Revision(warehouse, campaigns_of(spark), index_buckets=3).catch_up(
+        land([*WEEK, click_row("old", at(9, days=-400))])
+    )
     late = [click_row("d1-10", at(12, days=1), ds=day(-400)), print_row("old", at(9, days=-30))]
     Revision(warehouse, campaigns_of(spark)).catch_up(land(late))
     assert clicked_days(warehouse.facts) == [day(-30), day(1)]

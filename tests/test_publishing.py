@@ -179,7 +179,9 @@ def test_an_import_records_damaged_files_and_takes_nothing_twice(warehouse, tmp_
     for version, content in [*enumerate(DAMAGED), *((name, text.encode()) for name, text in accepted.items())]:
         foreign_file(tmp_path / "inbox", content, version)
     for _ in range(2):
-        assert tuples(publishing.import_folder(str(tmp_path / "inbox"), warehouse), "version", "status", "creative_id") == [
+        assert tuples(
+            publishing.import_folder(str(tmp_path / "inbox"), warehouse), "version", "status", "creative_id"
+        ) == [
             *((str(number), "rejected", None) for number in range(len(DAMAGED))),
             *[("by line", "imported", 101)] * 2,
             ("none", "empty", None),

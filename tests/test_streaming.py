@@ -179,7 +179,7 @@ def test_parameters_follow_the_facts_and_a_replay_is_not_counted(place, deliver)
 
 
 def test_parameters_move_to_a_later_day_without_new_rows(spark, place, deliver):
-    rows = [fact(day(offset), "10", 1000, 50 + offset * number, creative_id=number) for offset in range(-6, 1) for number in (1, 2)]
+    rows = [fact(day(-ago), "10", 1000, 50 - ago * id_, creative_id=id_) for ago in range(7) for id_ in (1, 2)]
     deliver(CreativePosteriors(today=DAY, **place), rows, schemas.HOURLY_COUNTS)
     for today in (day(1), day(3)):
         job = CreativePosteriors(today=today, **place)

@@ -38,7 +38,9 @@ RECOUNTED = [
     print_row("no source", at(12), {"content_source": None}),
     print_row("robot", at(13), agent="bot"),
 ]
-STORED = [legacy(14, 2, 2), legacy(14, 1, None), legacy(15, 5, 0), legacy(17, 1, None), legacy(16, 1, 0, content_source=None)]
+STORED = [
+    legacy(14, 2, 2), legacy(14, 1, None), legacy(15, 5, 0), legacy(17, 1, None), legacy(16, 1, 0, content_source=None)
+]
 
 
 def test_reconciliation_counts_each_click_and_matches_no_null_key(plan):
@@ -66,7 +68,11 @@ def test_each_print_fails_only_its_first_test(plan):
     broken = [("server_timestamp", "noon"), ("device", None), ("agent", "bot"), ("event_data", "[1]")]
     other_source = {"content_source": None, "valid": False}
     rows = [print_row("p", at(10), other_source, **dict(broken[n:])) for n in range(5)]
-    rows += [print_row("p", at(10), {"valid": "TRUE"}), *[print_row("p", at(10))] * 2, print_row("p", at(10), site=None, agent="bot")]
+    rows += [
+        print_row("p", at(10), {"valid": "TRUE"}),
+        *[print_row("p", at(10))] * 2,
+        print_row("p", at(10), site=None, agent="bot"),
+    ]
     failures = ("bad_payload", "bad_time", "bot", "no_agent", "not_valid", "other_source")
     assert [row[1:] for row in plan("print_filter_funnel", ad_log=rows)] == [
         (None, "unknown_site", 1, 1.0),
@@ -79,7 +85,9 @@ def test_each_click_gets_the_first_outcome_that_applies(plan):
     in_time = [click_row("a", at(10, seconds=86_400.9)), *[click_row("a", at(9), user=None)] * 2]
     others = [click_row("a", at(10, seconds=86_401)), click_row("a", at(10, days=5), user="9")]
     others += [click_row("a", at(11), site="MLB"), click_row("b", at(11)), click_row(None, at(11))]
-    assert [row[1:] for row in plan("click_outcomes", ad_log=[row | {"ds": DAY} for row in prints + in_time + others])] == [
+    assert [
+        row[1:] for row in plan("click_outcomes", ad_log=[row | {"ds": DAY} for row in prints + in_time + others])
+    ] == [
         ("MLA", "attributed", 3, 1),
         ("MLA", "no_print", 2, 1),
         ("MLA", "other_user", 1, 1),
@@ -102,7 +110,9 @@ def test_longer_windows_only_add_clicks_and_resends_count_once(plan):
 
 def test_agents_are_compared_exactly_and_heavy_from_one_percent(plan):
     agents = ["Browser"] * 293 + ["browser"] * 3 + [""] * 3 + ["Browser "] + ["bot"] * 50
-    rows = [print_row("p", at(10), agent=agent) for agent in agents] + [print_row("p", at(10), agent="Browser ", site="MLB")]
+    rows = [
+        print_row("p", at(10), agent=agent) for agent in agents
+    ] + [print_row("p", at(10), agent="Browser ", site="MLB")]
     assert plan("heavy_user_agents", ad_log=rows) == [
         ("MLA", "", 3, 300),
         ("MLA", "Browser", 293, 300),
@@ -142,7 +152,9 @@ def test_the_earliest_report_of_an_order_shares_out_its_credit(plan):
 )
 def test_a_print_ran_on_the_release_in_force(plan, time, ids, basis):
     lines = [line("10", at(10)), *[line("9", at(10), line_item(), line_item(12, default=None))] * 2]
-    lines += [line("11", at(10, days=9), body="cut o"), line("12", at(10, 30), artifact_name="test_ctr_beta_parameters")]
+    lines += [
+        line("11", at(10, days=9), body="cut o"), line("12", at(10, 30), artifact_name="test_ctr_beta_parameters")
+    ]
     found = plan("served_parameter_mix", ad_log=[print_row("p", time, ids)], artifact_lines=lines)
     assert found == [(time.date(), "MLA", basis, 1)]
 
@@ -194,4 +206,6 @@ def test_no_text_can_break_out_of_its_value(plan):
     assert plan("campaign_strategies", campaigns=campaigns) == [(1, None)]
 
     lines = [published | {"body": published["body"] + ending} for ending in BREAKOUTS]
-    assert [row[4:] for row in plan("audit_artifacts", artifact_lines=lines)] == [("unreadable", None, None, len(BREAKOUTS))]
+    assert [
+        row[4:] for row in plan("audit_artifacts", artifact_lines=lines)
+    ] == [("unreadable", None, None, len(BREAKOUTS))]

@@ -48,7 +48,9 @@ def test_drilldown_shares_days_and_accumulates_over_gaps(plan):
 def test_the_wide_pivot_shows_the_busiest_or_the_chosen_line_item(plan):
     rows = [fact(DAY, "10", 30, 3), fact(DAY, "10", 10, 0, creative_id=99), fact(day(1), "10", 0, 0)]
     rows += [fact(DAY, "10", 5, 1, line_item_id=12)]
-    assert plan("line_item_wide_pivot", hourly_counts=rows, columns=["ds", "prints_99", "ctr_99", "prints_101", "ctr_101"]) == [
+    assert plan(
+        "line_item_wide_pivot", hourly_counts=rows, columns=["ds", "prints_99", "ctr_99", "prints_101", "ctr_101"]
+    ) == [
         (DAY, 10, 0.0, 30, 0.1),
         (day(1), None, None, 0, None),
     ]
@@ -86,13 +88,19 @@ def test_the_ranking_breaks_ties_by_key_and_puts_nulls_last(plan):
         (5, "MLA", 1, 1, "100,300", 3, 800, 0, None),
     ]
     many = [row for number in range(1, 103) for row in line_item(number)]
-    assert plan("lift_ranking", hourly_counts=many, columns=["place", "line_item_id"]) == [(n, n) for n in range(1, 101)]
+    assert plan(
+        "lift_ranking", hourly_counts=many, columns=["place", "line_item_id"]
+    ) == [(n, n) for n in range(1, 101)]
     assert plan("lift_ranking", hourly_counts=rows, floors=Floors(100, 2, 4)) == []
 
 
 def test_weeks_begin_on_monday_and_stored_nulls_are_not_subtotals(plan):
     sunday, monday = date(2024, 1, 14), date(2024, 1, 15)
-    rows = [fact(DAY, "10", 30, 3, 1), fact(sunday, "10", 10, None, 1, strategy=None, campaign_id=None), fact(monday, "10", 0)]
+    rows = [
+        fact(DAY, "10", 30, 3, 1),
+        fact(sunday, "10", 10, None, 1, strategy=None, campaign_id=None),
+        fact(monday, "10", 0),
+    ]
     found = plan("weekly_strategy_performance", hourly_counts=rows)
     assert [row[1:] for row in found if row[0] == date(2024, 1, 8)] == [
         ("all", None, None, 1, 40, 3, 2, 0.075, 0.05),
@@ -120,7 +128,9 @@ def test_repaired_marks_end_at_the_newest_stored_hour(plan):
 
 def test_a_window_with_a_hole_falls_back_to_all_history(plan):
     # Only the last day has 500 prints before it. The day with more clicks than prints is left out.
-    rows = [fact(day(0), "10", 402, 40), fact(day(1), "10", 500, 501), fact(day(2), "10", 98, 19), fact(day(3), "10", 10, 2)]
+    rows = [
+        fact(day(0), "10", 402, 40), fact(day(1), "10", 500, 501), fact(day(2), "10", 98, 19), fact(day(3), "10", 10, 2)
+    ]
 
     def loss(p):
         return near(-(2 * log(p) + 8 * log(1 - p)) / 10)
@@ -137,7 +147,9 @@ def test_a_shift_needs_three_full_days_a_hundred_prints_and_three_deviations(pla
         return [*earlier, fact(day(3), "10", n_prints, n_clicks, creative_id=creative_id)]
 
     # Beta(40, 160) expects 20 clicks of 100, give or take 4.89.
-    rows = history(1, 100, 35) + history(2, 100, 34) + history(3, 100, 5) + history(4, 99, 90) + history(5, 100, 90, (-1, 1, 2))
+    rows = history(1, 100, 35) + history(2, 100, 34) + history(3, 100, 5) + history(4, 99, 90) + history(
+        5, 100, 90, (-1, 1, 2)
+    )
     deviation = sqrt(100 * 0.2 * 0.8 * 300 / 201)
     assert [row[3:] for row in plan("ctr_shift_alerts", hourly_counts=rows)] == [
         (1, day(3), 100, 35, near(0.2), near(15 / deviation)),
@@ -159,7 +171,9 @@ def test_thresholds_are_inclusive_and_all_are_listed(plan):
 
 def test_hours_to_eligibility_include_idle_ones(plan):
     rows = [fact(DAY, "05", 0), fact(DAY, "22", 200), fact(DAY, "23", -50), fact(DAY, "24", 900)]
-    rows += [fact(day(1), "01", 150), fact(day(1), "01", 150), fact(day(1), "02", 5), fact(DAY, "10", 499, creative_id=102)]
+    rows += [
+        fact(day(1), "01", 150), fact(day(1), "01", 150), fact(day(1), "02", 5), fact(DAY, "10", 499, creative_id=102)
+    ]
     assert [row[3:] for row in plan("time_to_eligibility", hourly_counts=rows)] == [
         (101, at(22), at(1, days=1), 4, 505),
         (102, at(10), None, None, 499),
@@ -186,8 +200,14 @@ def test_the_leader_is_the_smallest_id_of_the_best_rate(plan):
 
 def test_a_launch_is_judged_by_the_default_of_that_morning(plan):
     # Before the launch: 10 prints and 2 clicks in 2 hours, so Beta(2, 5) at divider 1 and Beta(1.5, 3) at 2.
-    rows = [fact(DAY, "10", 6, 2), fact(DAY, "11", 4, 0), fact(day(1), "10", 900, 900), fact(DAY, "10", 9, 9, creative_id=7)]
-    rows += [fact(day(1), "10", 2, 1, creative_id=102), fact(day(2), creative_id=102), fact(day(1), "10", 2, 3, creative_id=103)]
+    rows = [
+        fact(DAY, "10", 6, 2), fact(DAY, "11", 4, 0), fact(day(1), "10", 900, 900), fact(DAY, "10", 9, 9, creative_id=7)
+    ]
+    rows += [
+        fact(day(1), "10", 2, 1, creative_id=102),
+        fact(day(2), creative_id=102),
+        fact(day(1), "10", 2, 3, creative_id=103),
+    ]
     found = plan("divider_backtest", hourly_counts=rows, settings=Settings(minimum_prints=10))
     assert [row[:4] for row in found] == [("MLA", divider, 1, 2) for divider in (0.5, 1, 2, 5, 10)]
     assert [row[4] for row in found[1:3]] == [near(-log(2 / 7 * 5 / 8) / 2), near(-log(1.5 / 4.5 * 3 / 5.5) / 2)]
@@ -214,7 +234,16 @@ def test_only_a_passing_day_ends_an_incident(plan):
         entries = [{"type": "unique", "success": verdict, "args": None} for verdict in verdicts]
         return {"execution_date": day(offset), "process": "init_data", "site": "MLA", "expectations": [*entries, None]}
 
-    runs = [run(0, True), run(1, False), run(1, True), run(2, None), run(5, False, False), run(6, True), run(7, True), run(8, False)]
+    runs = [
+        run(0, True),
+        run(1, False),
+        run(1, True),
+        run(2, None),
+        run(5, False, False),
+        run(6, True),
+        run(7, True),
+        run(8, False),
+    ]
     assert [row[3:] for row in plan("quality_incidents", quality_audit=runs)] == [
         (None, day(1), day(5), 2, day(6)),
         (None, day(8), day(8), 1, None),
