@@ -24,14 +24,16 @@ from adtally.schemas import COUNTS, CREATIVE_KEY, HOUR_KEY
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.scratch import materialized
 
-# The levels of each tree from the top down, with the number of successes at which a node's own rate
-# weighs as much as its parent's. Campaigns and placements differ widely, so they are trusted early.
-AD_LEVELS = {"site": 30, "campaign_id": 3, "line_item_id": 30, "creative_id": 15}
-CONTEXT_LEVELS = {"placement": 4, "is_mobile": 10, "hour": 25}
+# The levels of each tree from the top down, with the number of successes at which a node's own rate weighs as much
+# as its parent's. Each model's numbers were chosen by backtesting within its own training days.
+CONTEXT_LEVELS = {"placement": 100, "is_mobile": 1, "hour": 30}
+AD_LEVELS = {"site": 100, "campaign_id": 100, "line_item_id": 10, "creative_id": 10}
+NEW_CREATIVE_LEVELS = {"site": 100, "campaign_id": 3, "line_item_id": 100}
+CONVERSION_LEVELS = {"site": 1, "campaign_id": 100, "line_item_id": 30, "creative_id": 10}
 
 # In predicting a new creative, a sibling weighs at most as much as the prints that earn this many clicks on
-# average: the busiest ones are the bidder's winners, not a fair sample. Chosen by backtesting.
-SIBLING_CLICKS = 1.5
+# average: the busiest ones are the bidder's winners, not a fair sample.
+SIBLING_CLICKS = 1
 
 # Predictions keep this far from 0 and 1.
 _MARGIN = 1e-9
@@ -116,8 +118,7 @@ def predict_new_creatives(hourly: DataFrame, split: date, settings: Settings = D
     before, after = _split_totals(plausible(hourly), split, settings)
     most_prints = before.selectExpr(f"{SIBLING_CLICKS}D * sum(n_prints) / (sum(n_clicks) + 1)").scalar()
     siblings = before.withColumn("weight", 1 / (1 + F.col("n_prints") / most_prints))
-    line_item_levels = {level: strength for level, strength in AD_LEVELS.items() if level != "creative_id"}
-    tree = RateTree.fit(siblings, line_item_levels, "n_clicks * weight", "n_prints * weight")
+    tree = RateTree.fit(siblings, NEW_CREATIVE_LEVELS, "n_clicks * weight", "n_prints * weight")
     new = tree.with_rate(after.join(before, list(CREATIVE_KEY), "left_anti"), "ctr")
     return new.select(*CREATIVE_KEY, "n_prints", "n_clicks", _as_probability("ctr").alias("predicted_ctr"))
 
@@ -129,8 +130,8 @@ def predict_conversion_rates(hourly: DataFrame, split: date, settings: Settings
     apart, while the sparse orders mostly only have to tell campaigns apart.
     """
     before, after = _split_totals(plausible(hourly, ["n_clicks", "n_conversions"]), split, settings)
-    clicks = RateTree.fit(before, AD_LEVELS, "n_clicks", "n_prints")
-    orders = RateTree.fit(clicks.with_rate(before, "ctr"), AD_LEVELS, "n_conversions", "n_prints * ctr")
+    clicks = RateTree.fit(before, CONVERSION_LEVELS, "n_clicks", "n_prints")
+    orders = RateTree.fit(clicks.with_rate(before, "ctr"), CONVERSION_LEVELS, "n_conversions", "n_prints * ctr")
     return orders.with_rate(clicks.with_rate(after, "ctr"), "orders_per_click").select(
         *CREATIVE_KEY, "n_prints", "n_conversions", _as_probability("ctr * orders_per_click").alias("predicted_cvr")
     )
