@@ -26,7 +26,9 @@ START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _BREAK_IN_ROLE = r"<\n"
 
 
-def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_turns: int | None = None
+) -> DataFrame:
     """One row per ``conv_id`` from rows with ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``n_messages``, the formatted ``text`` and its ``loss_mask``, which has a character for
@@ -35,14 +37,19 @@ def format_conversations(turns: DataFrame, trained_roles: Sequence[str] = ("assi
     Rows are ordered by ``turn``, null last, and ties by role and text; repeated rows are all kept. A null role or
     text is empty, and the rows without ``conv_id`` are one conversation. Other columns are ignored, and an empty
     table gives an empty one. Nothing is shortened: a conversation becomes one value, in time linear in its size.
+
+    Where a conversation may be too large for one value, give ``part_turns``. Each range of that many turn numbers is
+    then formatted as a row of its own, with its ``part``, and no task holds more of a conversation than that.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    conversations = turns.groupBy("conv_id").agg(ordered.alias("turns"))
+    parts = [F.floor(F.col("turn") / part_turns).alias("part")] if part_turns else []
+    conversations = turns.groupBy("conv_id", *parts).agg(ordered.alias("turns"))
+    keys = conversations.columns[:-1]
     conversations = evaluated_once(conversations, "bounds", _message_bounds(F.col("turns")))
     conversations = evaluated_once(conversations, "messages", _messages(F.col("turns"), F.col("bounds")))
     return conversations.select(
-        "conv_id",
+        *keys,
         F.size("messages").cast("long").alias("n_messages"),
         F.array_join(F.transform("messages", _rendered), "").alias("text"),
         F.array_join(F.transform("messages", lambda message: _mask(message, trained_roles)), "").alias("loss_mask"),

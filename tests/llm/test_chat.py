@@ -1,5 +1,6 @@
 """Formatted conversations can be read back exactly. All turns here are made up for the tests."""
 
+from itertools import pairwise
 from random import Random
 
 from pyspark.sql import functions as F
@@ -66,6 +67,13 @@ def test_a_conversation_of_many_turns_and_a_very_long_one(spark):
     assert read_back(spark, [(1, at, *turn) for at, turn in enumerate(turns)]) == {1: (turns, trained)}
 
 
+def test_a_large_conversation_can_be_split_into_parts_that_lose_no_turn(spark):
+    rows = [(1, at, "user", str(at)) for at in range(250)] + [(1, None, "user", "last")]
+    parts = format_conversations(with_extras(table(spark, TURNS, rows), "part"), part_turns=100)
+    read = parts.orderBy(F.asc_nulls_last("part")).select(parse_turns(F.col("text"))["text"]).collect()
+    assert [texts for (texts,) in read] == [[row[3] for row in rows[a:b]] for a, b in pairwise((0, 100, 200, 250, 251))]
+
+
 def test_no_python_runs_and_an_empty_table_gives_an_empty_one(spark, sample_dir, capsys):
     turns = spark.read.parquet(f"{sample_dir}/conversations.parquet")
     format_conversations(turns).explain()
