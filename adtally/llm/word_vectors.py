@@ -30,7 +30,7 @@ _STRIPES, _TASKS_PER_SUM = 64, 256
 
 _POOLED_WORDS = 1 << 13
 _VARIETY_WIDTHS = (1, 3)
-N_FEATURES = 2 * DIMENSIONS + len(_VARIETY_WIDTHS) + 1
+N_FEATURES = 2 * DIMENSIONS + len(_VARIETY_WIDTHS) + 2
 
 
 @dataclass(frozen=True)
@@ -42,12 +42,15 @@ class WordVectors:
     def pool(self, texts: pa.Array) -> np.ndarray:
         """A row of :data:`N_FEATURES` numbers for each text, all zero if it has no words.
 
-        They are the mean vectors of its spellings and of its forms. A mean hides length and repetition, so the
-        shares of distinct words and word triples and the logarithm of the number of words follow.
+        They are the mean vectors of its spellings and of its forms. A mean hides length and repetition, so there follow
+        the shares of distinct words, of distinct triples and of words that echo the one before, and the logarithm of
+        the number of words.
         """
         words = Words(texts)
         totals = [self._sums(slots, words.text_of, len(texts)) for slots in _slots(words)]
         totals += [_distinct_counts(words, width) for width in _VARIETY_WIDTHS]
+        echoes = (np.diff(words.hashes) == 0) & (np.diff(words.text_of) == 0)
+        totals.append(np.bincount(words.text_of[1:][echoes], minlength=len(texts)))
         means = np.column_stack(totals) / np.maximum(words.counts, 1)[:, None]
         return np.column_stack([means, np.log1p(words.counts)])
 
