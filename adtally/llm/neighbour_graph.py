@@ -1,7 +1,7 @@
 """A neighbour graph over all vectors, built by NN-descent (Dong et al., 2011).
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from the neighbours that share a random cell, each
-round joins every node's neighbourhood, in both directions, to the vectors of its members, and offers these members
+iteration joins every node's neighbourhood, in both directions, to the vectors of its members, and offers these members
 to each other. Nodes are handled in blocks of bounded size, so that a vector travels once to a block however many
 neighbourhoods it has there. Nearness is the inner product.
 """
@@ -31,7 +31,7 @@ _NEIGHBOURHOODS_AT_ONCE = 64
 class Descent:
     """How the graph is built.
 
-    A node keeps ``degree`` neighbours, and as many of the nodes that chose it. In a round it hears of at most
+    A node keeps ``degree`` neighbours, and as many of the nodes that chose it. In an iteration it hears of at most
     ``offers`` better ones from each block; the others come up again in the next. The first neighbours are from
     ``partitions`` random divisions of the space into cells of about ``cell_nodes`` nodes.
     """
@@ -41,8 +41,8 @@ class Descent:
     partitions: int = 6
     cell_nodes: int = 256
 
-    def rounds(self, n_nodes: int) -> int:
-        """One more round for each sixteen times as many nodes."""
+    def iterations(self, n_nodes: int) -> int:
+        """One more iteration for each sixteen times as many nodes."""
         return max(1, ceil(log(max(n_nodes, 1) / self.degree, 16)))
 
 
@@ -103,7 +103,7 @@ def build_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGr
         placed = save(cells.of(nodes))
         entries = lasting(placed.groupBy("cell").agg(F.min("node").alias("node"), F.count("*").alias("size")), "cells")
         edges = save(_keep_best(_cellmates(placed, entries, cells.width, descent), descent))
-        for _ in range(descent.rounds(n_nodes)):
+        for _ in range(descent.iterations(n_nodes)):
             edges = save(_keep_best(edges.union(_offers(edges, nodes, cells.width, n_blocks, descent)), descent))
         links = _both_ways(edges, descent).groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
         links = lasting(links, "graph-links")
@@ -117,7 +117,7 @@ def _keep_best(edges: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame, descent: Descent) -> DataFrame:
-    """The edges, and the best of those that lead to each node turned round. So a hub's degree is bounded too."""
+    """The edges, and the best of those that lead to each node, reversed. So a hub's degree is bounded too."""
     turned = edges.selectExpr("neighbour AS node", "node AS neighbour", "score")
     return edges.union(best(turned, "node", "neighbour", descent.degree).drop("rank"))
 

@@ -29,7 +29,7 @@ class OneVersusOne:
         weights = []
         for first, second in combinations(classes, 2):
             both = rows[(labels[rows] == first) | (labels[rows] == second)]
-            weights.append(_separate(features, both, np.where(labels[both] == first, 1.0, -1.0)))
+            weights.append(_separate(features[both], np.where(labels[both] == first, 1.0, -1.0)))
         return cls(classes, np.reshape(weights, (-1, features.shape[1])).T)
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -48,18 +48,18 @@ class OneVersusOne:
         return self.classes[winners], confidence[winners, np.arange(len(features))]
 
 
-def _separate(features: np.ndarray, rows: np.ndarray, signs: np.ndarray) -> np.ndarray:
+def _separate(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Minimize the hinge loss by dual coordinate descent (Hsieh et al., 2008). Both classes weigh the same."""
     limits = _COST * len(signs) / (len(signs) + signs * signs.sum())
-    norms = [float(features[row] @ features[row]) for row in rows]
-    weights, duals, random = np.zeros(features.shape[1]), np.zeros(len(rows)), np.random.default_rng(0)
+    norms = np.einsum("ij,ij->i", features, features)
+    weights, duals, random = np.zeros(features.shape[1]), np.zeros(len(signs)), np.random.default_rng(0)
     for _ in range(_MAX_EPOCHS):
-        gradients = signs * (features @ weights.astype(features.dtype))[rows] - 1
+        gradients = signs * (features @ weights.astype(features.dtype)) - 1
         unsettled = np.flatnonzero(np.abs(np.clip(duals - gradients, 0, limits) - duals) > _TOLERANCE)
         if not len(unsettled):
             break
         for at in random.permutation(unsettled):
-            example = signs[at] * features[rows[at]]
+            example = signs[at] * features[at]
             dual = min(max(duals[at] - (example @ weights - 1) / norms[at], 0), limits[at])
             weights += (dual - duals[at]) * example
             duals[at] = dual
