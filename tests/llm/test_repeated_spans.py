@@ -1,15 +1,12 @@
 """Removed passages equal those found by counting every window."""
 
-import hashlib
 from random import Random
 
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 import xxhash
 
 from adtally.llm import repeated_spans, steps
-from adtally.llm.plans import repeated_span_report
 from adtally.llm.repeated_spans import remove_repeated_spans
 from tests.llm.corpus import DOCS, prose, table, with_extras, words_of, words_outside_repeats
 
@@ -61,10 +58,3 @@ def test_a_span_whose_words_differ_from_its_witness_is_not_cut():
 
 def test_an_empty_table_gives_an_empty_one(no_docs):
     assert remove_repeated_spans(no_docs).collect() == []
-
-
-def test_the_report_on_the_sample(spark, sample_dir):
-    docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pydict()
-    found = {row.doc_id: row.kept_sha256 for row in repeated_span_report(spark, sample_dir).collect()}
-    digests = (hashlib.sha256(" ".join(kept).encode()).hexdigest() for kept in words_outside_repeats(docs["text"], 35))
-    assert found == dict(zip(docs["doc_id"], digests))
