@@ -7,16 +7,19 @@ stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm.language import fit_language_model, keep_languages
 from adtally.llm.near_duplicates import drop_near_duplicates
-from adtally.llm.packing import pack
+from adtally.llm.packing import pack, sequences
 from adtally.llm.quality import drop_low_quality, fit_quality_model
 from adtally.llm.repeated_spans import remove_repeated_spans
 from adtally.llm.steps import unused_name, workspace
 from adtally.llm.tokenizer import Tokenizer
+from adtally.session import build_session
 from adtally.sources.inputs import read_as_stored
 
 
@@ -64,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = save(stage(spark, docs, sf_dir))
         return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline and write its sequences, ready for training."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="new folder to write the sequences to as Parquet")
+    options = parser.parse_args()
+    sequences(run(build_session("adtally corpus pipeline"), options.data)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
