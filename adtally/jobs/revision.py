@@ -1,8 +1,8 @@
 """Facts that stay equal to a full backfill, however late or out of order the events arrive.
 
-New input is found by arrival: a manifest lists the log files that have been taken in. Their clean events go to a
-narrow ledger, and to two indexes by print id: the days of each print, and each user's first click on it. So a run
-knows which days its events can affect, and recomputes only those, without shuffling any other history.
+New input is found by arrival: a manifest lists the log files that have been taken in for each site. Their clean
+events go to a narrow ledger, and to two indexes by print id: the days of each print, and each user's first click on
+it. So a run knows which days its events can affect, and recomputes only those, without shuffling any other history.
 """
 
 from __future__ import annotations
@@ -55,8 +55,9 @@ class Revision:
         The manifest is written last. Until then the files count as new, so a stop only repeats work.
         """
         spark, manifest = self.campaigns.sparkSession, self.warehouse.log_files
-        with staged(list_files(spark, log_path).subtract(manifest.read()), "arrivals") as arrived:
-            if paths := [row.path for row in arrived.collect()]:
+        wanted = list_files(spark, log_path).withColumn("site", F.explode(F.lit(list(self.settings.sites))))
+        with staged(wanted.subtract(manifest.read()), "arrivals") as arrived:
+            if paths := [row.path for row in arrived.select("path").distinct().collect()]:
                 logger.info("Taking in %d files of %s", len(paths), log_path)
                 self.update_facts(read_files(spark, log_path, paths, schemas.AD_LOG))
                 self._record_marks()

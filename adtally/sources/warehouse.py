@@ -46,7 +46,7 @@ class Warehouse:
         self.first_clicks = BucketedTable(
             spark, f"{root}/first_clicks", f"{by_print}, user_id STRING, ts TIMESTAMP", key
         )
-        self.log_files = Table(spark, at("log_files"), "path STRING, length BIGINT, modified TIMESTAMP")
+        self.log_files = Table(spark, at("log_files"), "path STRING, length BIGINT, modified TIMESTAMP, site STRING")
         self.newest_days = Table(spark, at("newest_days"), "site STRING, ds DATE")
         self.sound_facts = SiteTable(spark, at("sound_counts"), schemas.HOURLY_COUNTS)
         self.quarantine = Table(spark, at("quarantine"), f"{schemas.HOURLY_COUNTS}, reasons ARRAY<STRING>")

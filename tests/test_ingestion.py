@@ -150,6 +150,15 @@ def test_rows_filed_under_days_long_finished_still_count(spark, warehouse, land)
     assert clicked_days(warehouse.facts) == [day(-30), day(1)]
 
 
+def test_a_site_that_is_added_later_gets_the_files_that_others_have_taken_in(spark, warehouse, land):
+    log = land([*MORNING, *(row | {"site": "MLB"} for row in MORNING)])
+    for sites in (("MLA",), ("MLA", "MLB")):
+        Revision(warehouse, campaigns_of(spark), Settings(sites=sites)).catch_up(log)
+        assert tuples(warehouse.facts.read(), "site", "hour") == [
+            (site, hour) for site in sites for hour in ("10", "11")
+        ]
+
+
 def test_catching_up_in_order_of_arrival_equals_a_backfill(spark, warehouse, land, sample_dir):
     log = pq.read_table(f"{sample_dir}/ad_log.parquet")
     revision, size = Revision(warehouse, read_input(spark, sample_dir, "campaigns")), len(log) // 4 + 1

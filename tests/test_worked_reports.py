@@ -78,7 +78,7 @@ def test_the_ranking_breaks_ties_by_key_and_puts_nulls_last(plan):
             for n_prints, n_clicks in zip((300, 100), clicks)
         ]
 
-    # Rates of 10% and 0% average 5% and pool to 7.5%, or to 2.5% the other way round.
+    # Rates of 10% and 0% average 5% and pool to 7.5%, or to 2.5% if they are swapped.
     rows = line_item(1, (0, 0)) + line_item(2, (0, 10)) + line_item(None) + line_item(4) + line_item(3, site="MLB")
     assert plan("lift_ranking", hourly_counts=rows) == [
         (1, "MLA", 1, 4, "100,300", 3, 800, near(20), near(0.5)),
