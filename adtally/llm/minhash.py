@@ -82,10 +82,9 @@ class MinHash:
         remaining = signatures.view(_CHUNK).take(chunks, axis=1) & np.array(masks, SYMBOL).view(_CHUNK).T
         return mix(remaining ^ mix(np.arange(1, len(probes) + 1))).view(np.int64)
 
-    def similar(self, first: np.ndarray, second: np.ndarray) -> bool:
-        """Whether two shingle sets are those of near copies."""
-        common = len(np.intersect1d(first, second, assume_unique=True))
-        return common > 0 and 100 * common >= self.min_percent * (len(first) + len(second) - common)
+    def is_similar(self, common: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+        """Whether two sets with ``common`` shingles, and sizes that add up to ``total``, are those of near copies."""
+        return (common > 0) & (100 * common >= self.min_percent * (total - common))
 
     def plausible(self, first: np.ndarray, second: np.ndarray, sizes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
         """Which pairs of signatures are close, of sets whose ``sizes`` do not rule the similarity out."""
@@ -93,6 +92,23 @@ class MinHash:
         return close & (100 * np.minimum(*sizes) >= self.min_percent * np.maximum(*sizes))
 
 
+class NumberedSets:
+    """Shingle sets over one dense numbering, in which a set is intersected with many others at once."""
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        self.sizes = np.array([len(shingles) for shingles in sets])
+        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        self._sets = np.split(numbers, bounds_of(self.sizes)[1:-1])
+        self._marks = np.zeros(len(distinct), bool)
+
+    def overlaps(self, one: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles set number ``one`` shares with each of the ``others``."""
+        self._marks[self._sets[one]] = True
+        shared = self._marks[np.concatenate([self._sets[other] for other in others])]
+        self._marks[self._sets[one]] = False
+        return np.diff(bounds_of(shared)[bounds_of(self.sizes[others])])
+
+
 def _sorted_distinct(values: np.ndarray) -> np.ndarray:
     values.sort()
     repeated = values[1:] == values[:-1]

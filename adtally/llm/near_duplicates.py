@@ -4,32 +4,45 @@
 2. Each node is posted under the keys of its signature. Nodes with close signatures meet in some *bucket*.
 3. Every member of a bucket is compared with the bucket's *hub* alone. That joins a group of near copies, of any
    size, by a linear number of comparisons.
-4. Members that this left outside their hub's group are compared with the rest of their bucket, in tiles of fixed
-   size. Only pairs that are already in one group are skipped, so no link that matters is lost.
+4. That leaves *outsiders*, which are not in their hub's group. Their signatures are compared with the rest of their
+   buckets, and those that are close to any are compared in full with the others around the same hub. Both happen in
+   tiles of bounded size, and pairs never leave a tile: it returns only nodes, or the links that join groups.
 
-A pair is linked only after its full shingle sets have been compared.
+A pair is linked only after its full shingle sets have been compared, and skipped only if it is in one group already.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import lookup
 from adtally.llm.arrays import as_blobs, from_blobs
 from adtally.llm.components import connected_components
-from adtally.llm.minhash import SYMBOL, MinHash
-from adtally.llm.steps import Columns, Layout, Save, lasting, map_portions, sift, text_column, unused_name, workspace
+from adtally.llm.minhash import SYMBOL, MinHash, NumberedSets
+from adtally.llm.steps import (
+    Columns,
+    Save,
+    in_portions,
+    lasting,
+    map_portions,
+    sift,
+    text_column,
+    unused_name,
+    workspace,
+)
+from adtally.llm.tiles import CAPACITY, in_tiles
 
 _PAIRS = "first LONG, second LONG"
 
-# A tile holds about this many outsiders and as many other members.
-TILE_SIDE = 512
+# Each side of a tile holds about this many nodes, and fewer if their texts are long.
+TILE_SIDE = 1024
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: int = TILE_SIDE) -> DataFrame:
@@ -53,9 +66,10 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: in
         spokes = save(_screened(members.selectExpr("node AS first", "hub AS second").distinct(), nodes, minhash))
         roots = connected_components(_confirmed(spokes, texts, minhash, save), save)
 
-        remaining = save(_pairs_across_groups(members, roots, nodes, minhash, tile_side, save))
-        if remaining.count():
-            roots = connected_components(roots.union(_confirmed(remaining, texts, minhash, save)), save)
+        doubtful = save(_doubtful(save(_placed(members, roots, spokes)), nodes, minhash, tile_side, save))
+        if doubtful.count():
+            links = _links_between_groups(doubtful, _texts_of(doubtful, texts, save), minhash, tile_side)
+            roots = connected_components(roots.union(links), save)
 
         groups = nodes.join(roots, "node", "left").selectExpr("digest", "coalesce(root, node) AS root")
         component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
@@ -127,56 +141,75 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: MinHash, save: Save)
     def confirm(first_texts: pa.Array, second_texts: pa.Array, *ids: pa.Array) -> Columns:
         distinct = pa.concat_arrays([first_texts, second_texts]).dictionary_encode()
         sets = minhash.shingle_sets(distinct.dictionary)
-        kept = [minhash.similar(sets[one], sets[other]) for one, other in distinct.indices.to_numpy().reshape(2, -1).T]
+        both = [(sets[one], sets[other]) for one, other in distinct.indices.to_numpy().reshape(2, -1).T]
+        kept = [minhash.is_similar(len(np.intersect1d(a, b, assume_unique=True)), len(a) + len(b)) for a, b in both]
         return [side.filter(kept) for side in ids]
 
-    involved = save(pairs.select(F.explode(F.array("first", "second"))).distinct())
-    wanted = save(sift(texts, F.col("doc_id"), involved).withColumnRenamed("doc_id", "node"))
-    return map_portions(_with_both(pairs, wanted, "text"), confirm, _PAIRS)
+    involved = pairs.select(F.explode(F.array("first", "second")).alias("node"))
+    return map_portions(_with_both(pairs, save(_texts_of(involved, texts, save)), "text"), confirm, _PAIRS)
 
 
-def _pairs_across_groups(
-    members: DataFrame, roots: DataFrame, nodes: DataFrame, minhash: MinHash, tile_side: int, save: Save
-) -> DataFrame:
-    """The pairs with close signatures that share a bucket but no group yet. Hubs have been tried already."""
-    hub_roots = roots.selectExpr("node AS hub", "root AS hub_root")
-    placed = members.where("count > 2").join(roots, "node", "left").join(hub_roots, "hub", "left")
-    placed = placed.withColumn("root", F.coalesce("root", "node"))
-    placed = save(placed.selectExpr("key", "count", "node", "root", "root != coalesce(hub_root, hub) AS outside"))
-    unsettled = placed.where("outside").groupBy("key").agg(F.count("*").alias("n_outside"))
-    tiled = lookup(placed, unsettled, ["key"], "inner").join(nodes, "node")
-    tiled = tiled.select("key", "node", "root", "outside", "n_shingles", "signature", F.inline(_tiles(tile_side)))
-    layout = Layout(_PAIRS)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return layout.table(_close_pairs(tile, minhash))
-
-    return tiled.groupBy("key", "row", "column").applyInArrow(compare, layout.spark).distinct()
-
+def _texts_of(nodes: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
+    """The ``text`` of each ``node``, once even if its row is repeated."""
+    wanted = sift(texts, F.col("doc_id"), save(nodes.select("node").distinct()))
+    return wanted.selectExpr("doc_id AS node", "text").distinct()
 
-def _tiles(side: int) -> Column:
-    """The tiles of a member: a whole column of its bucket's grid, and for an outsider a whole row as well."""
-    n_rows, n_columns = F.ceil(F.col("n_outside") / side), F.ceil(F.col("count") / side)
-    row, column = F.pmod(F.xxhash64("node"), n_rows), F.pmod(F.xxhash64("node"), n_columns)
 
-    def tile(row: Column, column: Column, probing: bool) -> Column:
-        return F.struct(row.alias("row"), column.alias("column"), F.lit(probing).alias("probing"))
-
-    down = F.transform(F.sequence(F.lit(0), n_rows - 1), lambda each: tile(each, column, False))
-    across = F.transform(F.sequence(F.lit(0), n_columns - 1), lambda each: tile(row, each, True))
-    return F.when(F.col("outside"), F.concat(down, across)).otherwise(down)
-
-
-def _close_pairs(tile: pa.Table, minhash: MinHash) -> Columns:
-    node, root, outside, size, probing = (
-        tile[name].to_numpy() for name in ("node", "root", "outside", "n_shingles", "probing")
-    )
+def _placed(members: DataFrame, roots: DataFrame, spokes: DataFrame) -> DataFrame:
+    """The members that have more than the hub to meet: their ``root``, if they are ``outside`` and if ``near_hub``."""
+    hub_roots = roots.selectExpr("node AS hub", "root AS hub_root")
+    near = spokes.selectExpr("first AS node", "second AS hub", "true AS near_hub").distinct()
+    placed = members.where("count > 2").join(roots, "node", "left").join(hub_roots, "hub", "left")
+    placed = placed.join(near, ["node", "hub"], "left").withColumn("root", F.coalesce("root", "node"))
+    outside = "root != coalesce(hub_root, hub) AS outside"
+    return placed.selectExpr("key", "hub", "node", "root", outside, "near_hub IS NOT NULL AS near_hub")
+
+
+def _doubtful(placed: DataFrame, nodes: DataFrame, minhash: MinHash, tile_side: int, save: Save) -> DataFrame:
+    """By ``hub``, the outsiders whose signature is close to one of another group in a bucket, and then the insiders."""
+
+    def close_outsiders(tile: pa.Table) -> Columns:
+        is_close = np.zeros(tile.num_rows, bool)
+        for probe, others in _close_pairs(tile, tile["root"].to_numpy(), minhash):
+            is_close[probe] = is_close[others] = True
+        found = np.unique(tile["node"].to_numpy()[is_close & tile["outside"].to_numpy()])
+        return np.full_like(found, tile["hub"][0].as_py()), found
+
+    # An outsider near its hub is known to be close to another group, so most buckets of near copies need no tile.
+    signed, is_known = nodes.drop("digest"), F.col("outside") & F.col("near_hub")
+    unknown = placed.withColumn("outside", F.col("outside") & ~is_known)
+    close = in_tiles(unknown, signed, "key", F.lit(CAPACITY // tile_side), close_outsiders, "hub LONG, node LONG")
+    close = save(close.union(placed.where(is_known).select("hub", "node")).distinct())
+    around_hubs = placed.drop("key", "near_hub").distinct()
+    insiders = lookup(around_hubs.where("NOT outside"), close.select("hub").distinct(), ["hub"], "semi")
+    return around_hubs.join(close, ["hub", "node"], "semi").unionByName(insiders).join(signed, "node")
+
+
+def _links_between_groups(doubtful: DataFrame, texts: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
+    """Enough confirmed links to join all groups that any link would join: fewer per tile than it has rows."""
+
+    def join_groups(tile: pa.Table) -> Columns:
+        nodes, roots = tile["node"].to_numpy(), tile["root"].to_numpy().copy()
+        portions = in_portions(tile.select(["text"]).to_batches())
+        sets = NumberedSets([shingles for (some,) in portions for shingles in minhash.shingle_sets(some)])
+        links = []
+        for probe, others in _close_pairs(tile, roots, minhash):
+            linked = others[minhash.is_similar(sets.overlaps(probe, others), sets.sizes[probe] + sets.sizes[others])]
+            joined, firsts = np.unique(roots[linked], return_index=True)
+            roots[np.isin(roots, joined)] = roots[probe]
+            links += [(nodes[probe], node) for node in nodes[linked[firsts]]]
+        return np.array(links, np.int64).reshape(-1, 2).T
+
+    return in_tiles(doubtful, texts, "hub", F.col("n_shingles") + CAPACITY // tile_side, join_groups, _PAIRS)
+
+
+def _close_pairs(tile: pa.Table, roots: np.ndarray, minhash: MinHash) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probing row of a tile with the rows whose signatures are close and whose ``roots`` differ by then."""
+    node, outside, size, probing = (tile[name].to_numpy() for name in ("node", "outside", "n_shingles", "probing"))
     signatures = from_blobs(tile["signature"], SYMBOL, minhash.n_hashes)
-    firsts, seconds = [], []
     for probe in np.flatnonzero(probing):
-        # Two outsiders meet twice, once either way round.
-        others = np.flatnonzero(~probing & (root != root[probe]) & (~outside | (node > node[probe])))
+        # Two outsiders meet twice, once in each order.
+        others = np.flatnonzero(~probing & (roots != roots[probe]) & (~outside | (node > node[probe])))
         close = others[minhash.plausible(signatures[others], signatures[probe], (size[others], size[probe]))]
-        firsts += node[close].tolist()
-        seconds += [node[probe]] * len(close)
-    return firsts, seconds
+        if len(close):
+            yield probe, close
