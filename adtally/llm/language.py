@@ -11,9 +11,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.functions.frames import lookup
 from adtally.llm.arrays import as_blobs, from_blobs, spaced_bytes
 from adtally.llm.steps import Columns, annotate, map_portions, share, text_column, unused_name
 from adtally.llm.svm import OneVersusOne
@@ -64,7 +65,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame, max_examples: int = 8_000, families: Mapping[str, Sequence[str]] = FAMILIES
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``max_examples`` rows, shared evenly among the languages.
+    """Learn from ``text`` and ``lang`` of at most ``max_examples`` rows, about evenly from all languages.
 
     Rows without a language or without a letter are ignored, and copies count once. The examples are chosen by a hash
     of their texts, so a fit can be repeated exactly.
@@ -114,12 +115,13 @@ def keep_languages(
 
 
 def _balanced_draws(docs: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` values of ``draw``: the lowest of each language in turn."""
-    # Each language is ranked in enough shards for Spark to keep only the top of each before it shuffles.
-    shards = -(-limit // 500)
-    shard = Window.partitionBy("lang", F.pmod("draw", F.lit(shards))).orderBy("draw")
-    ranked = docs.select("lang", "draw").distinct().withColumn("place", F.row_number().over(shard))
-    return ranked.where("place < 1000").orderBy("place", "draw").limit(limit).select("draw")
+    """At most ``limit`` values of ``draw``: the lowest of each language, about equally many of each.
+
+    Draws are uniform, so a draw times its language's size stands in for its rank, and no language has to be sorted.
+    """
+    draws = docs.select("lang", "draw").distinct()
+    sized = lookup(draws, draws.groupBy("lang").count(), ["lang"])
+    return sized.orderBy(F.abs(F.col("draw").cast("double")) * F.col("count"), "draw").limit(limit).select("draw")
 
 
 def _profiles(texts: pa.Array) -> np.ndarray:
