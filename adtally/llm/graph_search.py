@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.llm.arrays import lengths, owners, portions, runs
+from adtally.llm.exact_search import exact_top_k
 from adtally.llm.neighbour_graph import NeighbourGraph, searchable
 from adtally.llm.steps import Layout, lasting, workspace
 from adtally.llm.vectors import as_matrix, best, best_positions, block_of, inner_product
@@ -22,12 +23,12 @@ from adtally.llm.vectors import as_matrix, best, best_positions, block_of, inner
 _PAIRS_AT_ONCE = 8192
 
 
-def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 128) -> DataFrame:
+def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 192) -> DataFrame:
     """The ``k`` rows of largest inner product found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries have ``vec_id`` and ``embedding``, like the indexed rows, and need not be among those. A query never finds
     its own id, ties go to the smaller id, and scores are exact doubles. A search ends when the better half of
-    its beam has been visited; a wider beam raises the recall.
+    its beam has been visited; a wider beam raises the :func:`recall`, and a larger graph needs one.
 
     Queries without an id, or with a null, zero or not finite vector, get no rows. A shorter vector is padded with
     zeros. Repeated rows count once, different queries with one id share a ranking, and other columns are ignored.
@@ -48,6 +49,16 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, b
         return lasting(_answers(better_half, searches, queries, graph, k), "neighbours")
 
 
+def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20) -> float | None:
+    """The share of the exact top ``k`` of ``queries`` among ``vectors`` that is in ``found``, if they have any.
+
+    The exact search compares each query with every row, so on a large table give it a sample of the queries.
+    """
+    exact = exact_top_k(*(searchable(rows).withColumnRenamed("vector", "embedding") for rows in (vectors, queries)), k)
+    hits = found.selectExpr("query_id", "vec_id", "true AS is_found").distinct()
+    return exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.isnotnull("is_found").cast("int"))).first()[0]
+
+
 def _entry_points(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
     """Start at a node in each of the query's cells, at the node equal to the query, and at the smallest node."""
     fitted = searches.select(F.col("search").alias("node"), F.slice("vector", 1, graph.cells.width).alias("vector"))

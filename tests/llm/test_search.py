@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from adtally.llm import graph_search
 from adtally.llm.exact_search import VerticalBlock, exact_top_k, quantized
 from adtally.llm.graph_search import nearest_neighbours
 from adtally.llm.neighbour_graph import Descent, build_graph
@@ -81,6 +82,12 @@ def test_queries_from_outside_among_vectors_of_unequal_length(spark):
     assert [row[2] for row in found if row[0] == 3] == [0, *range(6, 33, 3)]
 
 
+def test_recall_is_measured_against_the_exact_search(spark):
+    vectors = table(spark, VECTORS, [(id_, [float(id_)]) for id_ in range(5)])
+    found = table(spark, "query_id LONG, vec_id LONG", [(1, 4), (1, 2), (2, 4), (2, 3), (3, 1)])
+    assert graph_search.recall(found, vectors, vectors.where("vec_id < 3"), k=2) == 0.75
+
+
 def test_graph_search_of_odd_vectors(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.5]), (4, [-1.0, 2.0]), (5, [1.0, 4.0])]
     odd = [(6, [0.0, 0.0]), (7, []), rows[0], *UNUSABLE]
