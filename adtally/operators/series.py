@@ -38,16 +38,16 @@ def with_cumulative_ctr(series: DataFrame) -> DataFrame:
 def pivot_to_columns(series: DataFrame, line_item_id: int | None = None) -> DataFrame:
     """One line item's days with ``prints_<id>`` and ``ctr_<id>`` for each of its creatives, null where it did not run.
 
-    By default the line item is the one with the most prints, and of those the smallest id. Spark refuses more
-    creatives than ``spark.sql.pivotMaxValues``; :func:`pivot_to_arrays` has no such limit.
+    Its counts are added up over sites and campaigns. By default it is the one with the most prints, and of those the
+    smallest id. Spark refuses more creatives than ``spark.sql.pivotMaxValues``; :func:`pivot_to_arrays` does not.
     """
     if line_item_id is None:
         totals = series.where("line_item_id IS NOT NULL").groupBy("line_item_id").agg(*sums("n_prints"))
         busiest = totals.orderBy(F.desc("n_prints"), "line_item_id").first()
         line_item_id = busiest and busiest.line_item_id
-    keys = (*LINE_ITEM_KEY, "ds")
+    keys, prints = ("line_item_id", "ds"), F.sum("n_prints")
     days = series.where(F.col("line_item_id") == line_item_id).groupBy(*keys)
-    wide = days.pivot("creative_id").agg(F.max("n_prints").alias("prints"), F.max("ctr").alias("ctr"))
+    wide = days.pivot("creative_id").agg(prints.alias("prints"), F.try_divide(F.sum("n_clicks"), prints).alias("ctr"))
     return wide.toDF(*keys, *("_".join(reversed(name.split("_"))) for name in wide.columns[len(keys) :]))
 
 

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from adtally.jobs import publishing
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import artifacts
-from adtally.plans.publishing import site_artifact_documents
+from adtally.plans.publishing import publish_numbered_releases, site_artifact_documents
 from adtally.session import overridden
 from adtally.settings import PRODUCTION, Settings
 from adtally.sources import files
 from adtally.sources.artifacts import ArtifactStore
 from tests.rows import DAY, at, campaigns_of, click_row, day, fact, facts_of, frame, log_of, print_row, tuples
-from tests.sql import database
+from tests.sql import assert_same_rows, database
 
 SETTINGS = Settings(sites=("MLA", "MLB", "MEC"), minimum_prints=3)
 
@@ -143,6 +143,18 @@ def test_numbers_continue_the_greatest_earlier_one(plan):
     ]
 
 
+def test_the_restarted_release_holds_the_trees_of_all_facts(spark, sample_dir):
+    found = publish_numbered_releases(spark, sample_dir)
+    restarted = found.where("published_at = '2024-03-01 22:00:00Z' AND creative_id IS NOT NULL")
+    expected = database(sample_dir, "nest_artifact", "known_sites").sql("""
+        SELECT site, campaign_id, item.line_item AS line_item_id, unnest(entry),
+            item."default".alpha AS default_alpha, item."default".beta AS default_beta, item.epsilon AS epsilon
+        FROM (SELECT *, unnest(item.creatives) AS entry FROM (SELECT *, unnest(line_items) AS item FROM nest_artifact))
+        WHERE site IN (FROM known_sites)
+    """)
+    assert_same_rows(restarted.drop("version", "published_at").toArrow(), expected.to_arrow_table())
+
+
 def foreign_file(root, content, version="1"):
     path = Path(root, "imported", "site=MLA", f"version={version}", "parameters.json")
     path.parent.mkdir(parents=True)

@@ -47,14 +47,14 @@ def test_drilldown_shares_days_and_accumulates_over_gaps(plan):
 
 def test_the_wide_pivot_shows_the_busiest_or_the_chosen_line_item(plan):
     rows = [fact(DAY, "10", 30, 3), fact(DAY, "10", 10, 0, creative_id=99), fact(day(1), "10", 0, 0)]
-    rows += [fact(DAY, "10", 5, 1, line_item_id=12)]
+    rows += [fact(DAY, "10", 4, 1, line_item_id=12), fact(DAY, "10", 1, 0, line_item_id=12, site=None)]
     assert plan(
         "line_item_wide_pivot", hourly_counts=rows, columns=["ds", "prints_99", "ctr_99", "prints_101", "ctr_101"]
     ) == [
         (DAY, 10, 0.0, 30, 0.1),
         (day(1), None, None, 0, None),
     ]
-    assert plan("line_item_wide_pivot", hourly_counts=rows, line_item_id=12) == [("MLA", 1, 12, DAY, 5, 0.2)]
+    assert plan("line_item_wide_pivot", hourly_counts=rows, line_item_id=12) == [(12, DAY, 5, 0.2)]
     assert plan("line_item_wide_pivot", hourly_counts=[]) == []
 
 
