@@ -4,9 +4,9 @@
 2. Each node is posted under the keys of its signature. Nodes with close signatures meet in some *bucket*.
 3. Every member of a bucket is compared with the bucket's *hub* alone. That joins a group of near copies, of any
    size, by a linear number of comparisons.
-4. That leaves *outsiders*, which are not in their hub's group. Their signatures are compared with the rest of their
-   buckets, and those that are close to any are compared in full with the others around the same hub. Both happen in
-   tiles of bounded size, and pairs never leave a tile: it returns only nodes, or the links that join groups.
+4. That leaves *outsiders*, which are not in their hub's group. Those whose signature may be close to another in a
+   bucket are compared with the others around the same hub. Buckets and hubs are worked on in tiles of bounded size,
+   and pairs never leave a tile: it returns only nodes, or the links that join groups.
 
 A pair is linked only after its full shingle sets have been compared, and skipped only if it is in one group already.
 """
@@ -63,10 +63,13 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: in
         nodes = save(linkable.groupBy("digest", "n_shingles", "signature").agg(F.min("doc_id").alias("node")))
 
         members = _bucket_members(nodes, minhash, save)
-        spokes = save(_screened(members.selectExpr("node AS first", "hub AS second").distinct(), nodes, minhash))
-        roots = connected_components(_confirmed(spokes, texts, minhash, save), save)
+        spokes = save(members.groupBy("node", "hub").agg(F.max("count").alias("count")))
+        near = save(_screened(spokes.selectExpr("node AS first", "hub AS second"), nodes, minhash))
+        roots = connected_components(_confirmed(near, texts, minhash, save), save)
 
-        doubtful = save(_doubtful(save(_placed(members, roots, spokes)), nodes, minhash, tile_side, save))
+        # A bucket of two has no pair but that with its hub.
+        placed = save(_placed(spokes.where("count > 2"), roots, near))
+        doubtful = save(_doubtful(members.where("count > 2"), placed, nodes, minhash, tile_side, save))
         if doubtful.count():
             links = _links_between_groups(doubtful, _texts_of(doubtful, texts, save), minhash, tile_side)
             roots = connected_components(roots.union(links), save)
@@ -155,34 +158,42 @@ def _texts_of(nodes: DataFrame, texts: DataFrame, save: Save) -> DataFrame:
     return wanted.selectExpr("doc_id AS node", "text").distinct()
 
 
-def _placed(members: DataFrame, roots: DataFrame, spokes: DataFrame) -> DataFrame:
-    """The members that have more than the hub to meet: their ``root``, if they are ``outside`` and if ``near_hub``."""
+def _placed(spokes: DataFrame, roots: DataFrame, near: DataFrame) -> DataFrame:
+    """Each ``node`` around each ``hub``: its ``root``, whether it is ``outside``, and whether it is a ``stranger``."""
     hub_roots = roots.selectExpr("node AS hub", "root AS hub_root")
-    near = spokes.selectExpr("first AS node", "second AS hub", "true AS near_hub").distinct()
-    placed = members.where("count > 2").join(roots, "node", "left").join(hub_roots, "hub", "left")
-    placed = placed.join(near, ["node", "hub"], "left").withColumn("root", F.coalesce("root", "node"))
-    outside = "root != coalesce(hub_root, hub) AS outside"
-    return placed.selectExpr("key", "hub", "node", "root", outside, "near_hub IS NOT NULL AS near_hub")
+    near = near.selectExpr("first AS node", "second AS hub", "true AS is_near").distinct()
+    placed = spokes.join(roots, "node", "left").join(hub_roots, "hub", "left").join(near, ["node", "hub"], "left")
+    placed = placed.withColumn("root", F.coalesce("root", "node"))
+    placed = placed.withColumn("outside", F.col("root") != F.coalesce("hub_root", "hub"))
+    return placed.selectExpr("hub", "node", "root", "outside", "outside AND is_near IS NULL AS stranger")
 
 
-def _doubtful(placed: DataFrame, nodes: DataFrame, minhash: MinHash, tile_side: int, save: Save) -> DataFrame:
-    """By ``hub``, the outsiders whose signature is close to one of another group in a bucket, and then the insiders."""
+def _doubtful(
+    members: DataFrame, placed: DataFrame, nodes: DataFrame, minhash: MinHash, tile_side: int, save: Save
+) -> DataFrame:
+    """By ``hub``, the outsiders that may be close to another group in a bucket, and the insiders of such hubs.
 
-    def close_outsiders(tile: pa.Table) -> Columns:
+    An outsider whose signature is close to its hub's is one of them. The others are *strangers*. A bucket with many,
+    such as texts that share only a passage, is searched for the close ones; where there are few, all are taken.
+    """
+
+    def close_strangers(tile: pa.Table) -> Columns:
         is_close = np.zeros(tile.num_rows, bool)
         for probe, others in _close_pairs(tile, tile["root"].to_numpy(), minhash):
             is_close[probe] = is_close[others] = True
         found = np.unique(tile["node"].to_numpy()[is_close & tile["outside"].to_numpy()])
         return np.full_like(found, tile["hub"][0].as_py()), found
 
-    # An outsider near its hub is known to be close to another group, so most buckets of near copies need no tile.
-    signed, is_known = nodes.drop("digest"), F.col("outside") & F.col("near_hub")
-    unknown = placed.withColumn("outside", F.col("outside") & ~is_known)
-    close = in_tiles(unknown, signed, "key", F.lit(CAPACITY // tile_side), close_outsiders, "hub LONG, node LONG")
-    close = save(close.union(placed.where(is_known).select("hub", "node")).distinct())
-    around_hubs = placed.drop("key", "near_hub").distinct()
-    insiders = lookup(around_hubs.where("NOT outside"), close.select("hub").distinct(), ["hub"], "semi")
-    return around_hubs.join(close, ["hub", "node"], "semi").unionByName(insiders).join(signed, "node")
+    spoke, signed = ["hub", "node"], nodes.drop("digest")
+    strangers = members.join(placed.where("stranger"), spoke, "semi")
+    loose = strangers.groupBy("key", "count").agg(F.count("*").alias("n_strangers")).where("4 * n_strangers >= count")
+    loose = save(loose.select("key"))
+    searched = members.join(loose, "key", "semi").join(placed, spoke).withColumn("outside", F.col("stranger"))
+    close = in_tiles(searched, signed, "key", F.lit(CAPACITY // tile_side), close_strangers, "hub LONG, node LONG")
+    few, near_hub = strangers.join(loose, "key", "anti"), placed.where("outside AND NOT stranger")
+    outsiders = save(close.union(few.select(spoke)).union(near_hub.select(spoke)).distinct())
+    insiders = lookup(placed.where("NOT outside"), outsiders.select("hub").distinct(), ["hub"], "semi")
+    return placed.join(outsiders, spoke, "semi").unionByName(insiders).join(signed, "node")
 
 
 def _links_between_groups(doubtful: DataFrame, texts: DataFrame, minhash: MinHash, tile_side: int) -> DataFrame:
