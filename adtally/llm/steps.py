@@ -55,6 +55,8 @@ def in_portions(batches: Iterator[pa.RecordBatch], budget: int = PORTION_BYTES)
     for batch in batches:
         for rows in portions(lengths(batch.column(0)) + _ROW_BYTES, budget):
             yield batch[rows].columns
+        # Workers live on between tasks, and Arrow's allocator would keep their peak for itself.
+        pa.default_memory_pool().release_unused()
 
 
 def map_portions(rows: DataFrame, kernel: Callable[..., Columns], schema: str) -> DataFrame:
