@@ -5,7 +5,8 @@ through the graph, and a passage is repeated where its edges are walked more tha
 
 1. Paths are cut into *segments*: runs of edges with the same minimizer, the least hash of a shorter window within
    them. Equal edges have equal minimizers, so a segment whose minimizer occurs once is not repeated. Most of the
-   corpus is settled this way, at about one row for twelve words.
+   corpus is settled this way, at about one row for twelve words. Where a text runs in a cycle and walks a segment
+   again, the repeats are compacted on the spot and only the first goes on.
 2. Equal segments are repeated nonbranching paths as they stand. Only where different segments share a minimizer can
    the graph branch, and only there is one of each kind taken apart into its edges.
 3. Each repeated path or edge gets a *witness*: the source coordinates of another occurrence. A join glues together
@@ -65,10 +66,12 @@ def _doc() -> Column:
 
 def _repeated_spans(texts: DataFrame, window: int, save: Save) -> DataFrame:
     """For each ``doc`` with repeats, its ``spans``: ``start``, ``length`` and the ``digest`` of the witness's words."""
-    segments = save(map_portions(texts, partial(_segments, window), _PATHS))
+    walked = save(map_portions(texts, partial(_segments, window), f"{_PATHS}, shift INT"))
+    segments, cycles = walked.where("shift = 0").drop("shift"), walked.where("shift != 0")
     minimizers = segments.groupBy("minimizer").agg(F.count("*").alias("n"), F.expr("min(path) < max(path) AS forks"))
     shared = save(segments.join(save(minimizers.where("n > 1").drop("n")), "minimizer"))
-    sources = save(sift(texts, F.col("doc"), save(shared.select("doc").distinct())).distinct())
+    involved = save(shared.select("doc").union(cycles.select("doc")).distinct())
+    sources = save(sift(texts, F.col("doc"), involved).distinct())
     # Repeated rows have the same coordinates. Once they have been counted, one of them is enough.
     paths = save(_with_witness(shared).distinct())
 
@@ -78,7 +81,8 @@ def _repeated_spans(texts: DataFrame, window: int, save: Save) -> DataFrame:
     # The edges of a path that is repeated as a whole serve only as witnesses, so pieces never overlap.
     pieces = paths.drop("forks").unionByName(_with_witness(edges).where("NOT settled").drop("settled"))
     pieces = pieces.where("witness_doc IS NOT NULL").select("doc", "start", "n_edges", "witness_doc", "witness_start")
-    spans = save(_compacted(save(pieces), window))
+    cycles = cycles.selectExpr("doc", "start", f"n_edges + {window - 1}", "doc AS witness_doc", "start + shift")
+    spans = save(_compacted(save(pieces), window).union(cycles))
 
     places = spans.selectExpr("witness_doc AS doc", "witness_start AS start", "length")
     digests = map_portions(
@@ -131,7 +135,11 @@ def _compacted(pieces: DataFrame, window: int) -> DataFrame:
 
 
 def _segments(window: int, texts: pa.Array, docs: pa.Array) -> Columns:
-    """Cut each text's path wherever the position of the minimizer changes, so no edge repeats within a segment."""
+    """Cut each text's path wherever the position of the minimizer changes, so no edge repeats within a segment.
+
+    A text's distinct segments have ``shift`` 0. The other rows are its runs of segments that occur again in the same
+    text, that many words away.
+    """
     words, seed = Words(texts), max(1, window // 3)
     edges = words.leading(np.maximum(words.counts - window + 1, 0))
     seeds = words.window_hashes(seed)
@@ -139,8 +147,27 @@ def _segments(window: int, texts: pa.Array, docs: pa.Array) -> Columns:
     firsts, sizes = runs(minimizer_at)
     paths = np.add.reduceat(mix(words.window_hashes(window)[edges] + positions(sizes).astype(np.uint64)), firsts)
     text = words.text_of[edges[firsts]]
-    minimizers = seeds[minimizer_at[firsts]].view(np.int64)
-    return minimizers, paths.view(np.int64), docs.take(text), edges[firsts] - words.bounds[text], sizes
+    minimizers, starts = seeds[minimizer_at[firsts]], edges[firsts] - words.bounds[text]
+
+    shift, distinct = _nearest_repeats(text, paths, starts)
+    heads, _ = runs(shift + (text << 32))
+    is_cycle = shift[heads] != 0
+    rows = np.append(distinct, heads[is_cycle])
+    n_edges = np.append(sizes[distinct], np.add.reduceat(sizes, heads)[is_cycle])
+    shifts = np.append(np.zeros_like(distinct), shift[heads[is_cycle]])
+    keys = minimizers[rows].view(np.int64), paths[rows].view(np.int64)
+    return *keys, docs.take(text[rows]), starts[rows], n_edges, shifts
+
+
+def _nearest_repeats(text: np.ndarray, paths: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each segment is from its previous, or else next, equal in its text; and which have no previous one."""
+    order = np.argsort(paths, kind="stable")
+    equal = (np.diff(paths[order]) == 0) & (np.diff(text[order]) == 0)
+    earlier, later = order[:-1][equal], order[1:][equal]
+    shift = np.zeros_like(starts)
+    shift[earlier] = starts[later] - starts[earlier]
+    shift[later] = starts[earlier] - starts[later]
+    return shift, np.delete(np.arange(len(starts)), later)
 
 
 def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:

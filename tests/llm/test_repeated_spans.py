@@ -50,6 +50,10 @@ def test_white_space_outside_the_cuts_stays_also_when_no_ids_are_broadcast(spark
     assert assert_matches_counting(spark, docs, 3) == [" über\n\nrest\r\n", ""]
 
 
+def test_a_text_that_runs_in_a_cycle_leaves_its_task_as_a_few_rows():
+    assert len(repeated_spans._segments(35, pa.array(["to and fro " * 10_000]), pa.array([1]))[0]) < 10
+
+
 def test_a_span_whose_words_differ_from_its_witness_is_not_cut():
     claimed = [{"start": 0, "length": 2, "digest": xxhash.xxh3_128_digest(b"a b ")}]
     texts, _, n_removed = repeated_spans._cut(pa.array(["a b c", "a x c"]), pa.array([claimed, claimed]))
