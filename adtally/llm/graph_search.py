@@ -3,11 +3,16 @@
 Each query keeps a *beam* of the best nodes that it has seen. A hop joins the beam's unvisited nodes to their links,
 sends the query to the blocks that hold the nodes so reached, and merges the scores into the beam. Neither the graph
 nor the queries are ever gathered or broadcast.
+
+How wide a beam must be depends on the number and the structure of the vectors. So the answers to some queries are
+compared with an exact search, and while too many are missed, all searches go on with a beam twice as wide.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +22,34 @@ from pyspark.sql import functions as F
 from adtally.llm.arrays import lengths, owners, portions, runs
 from adtally.llm.exact_search import exact_top_k
 from adtally.llm.neighbour_graph import NeighbourGraph, searchable
-from adtally.llm.steps import Layout, lasting, workspace
+from adtally.llm.steps import Layout, Save, lasting, workspace
 from adtally.llm.vectors import as_matrix, best, best_positions, block_of, inner_product
 
+logger = logging.getLogger(__name__)
+
 _PAIRS_AT_ONCE = 8192
 
 
-def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 192) -> DataFrame:
+@dataclass(frozen=True)
+class RecallTarget:
+    """The :func:`recall` that a search must reach on at most ``n_queries`` of its queries, chosen by a hash."""
+
+    min_recall: float = 0.93
+    n_queries: int = 256
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.min_recall <= 1 or self.n_queries < 1:
+            raise ValueError("min_recall must lie from 0 to 1, and n_queries be positive")
+
+
+def nearest_neighbours(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 192, target: RecallTarget = RecallTarget()
+) -> DataFrame:
     """The ``k`` rows of largest inner product found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Queries have ``vec_id`` and ``embedding``, like the indexed rows, and need not be among those. A query never finds
-    its own id, ties go to the smaller id, and scores are exact doubles. A search ends when the better half of
-    its beam has been visited; a wider beam raises the :func:`recall`, and a larger graph needs one.
+    its own id, ties go to the smaller id, and scores are exact doubles. Beams start at ``beam_width`` and widen until
+    the ``target`` is met. If widening stops helping, as in a graph that has fallen apart, a warning is logged.
 
     Queries without an id, or with a null, zero or not finite vector, get no rows. A shorter vector is padded with
     zeros. Repeated rows count once, different queries with one id share a ranking, and other columns are ignored.
@@ -36,17 +57,30 @@ def nearest_neighbours(graph: NeighbourGraph, queries: DataFrame, k: int = 20, b
     if k < 1:
         raise ValueError("k must be positive")
     queries, beam_width = searchable(queries).distinct(), max(beam_width, 2 * (k + 1))
+    indexed = graph.members.distinct().join(graph.nodes, "node").selectExpr("vec_id", "vector AS embedding")
     with workspace(queries.sparkSession, "graph-search") as save:
+        audited = queries.orderBy(F.xxhash64("vec_id", "vector")).limit(target.n_queries)
+        audited = save(audited.withColumnRenamed("vector", "embedding"))
+        exact = save(exact_top_k(save(indexed), audited, k))
+
         searches = save(queries.groupBy("vector").agg(F.min("vec_id").alias("search")))
         blocks = graph.nodes.groupBy(block_of("node", graph.n_blocks).alias("block"))
         blocks = save(blocks.agg(F.sort_array(F.collect_list(F.struct("node", "vector"))).alias("held")))
-        beam = save(_narrowed(_scored(_entry_points(graph, searches), searches, blocks, graph, beam_width), beam_width))
-        while (frontier := beam.where("due")).count():
-            reached = frontier.join(graph.links, "node").selectExpr("search", "to_beat", "neighbours AS nodes")
-            seen = beam.selectExpr("search", "node", "score", "visited OR due AS visited")
-            beam = save(_narrowed(seen.union(_scored(reached, searches, blocks, graph, beam_width)), beam_width))
-        better_half = beam.where(F.col("rank") <= beam_width // 2)
-        return lasting(_answers(better_half, searches, queries, graph, k), "neighbours")
+        starts, earlier = _scored(_entry_points(graph, searches), searches, blocks, graph, beam_width), -1.0
+        while True:
+            beam = _walked(starts, searches, blocks, graph, beam_width, save)
+            answers = save(_answers(beam.where(F.col("rank") <= beam_width // 2), searches, queries, graph, k))
+            reached = _share_found(exact, answers)
+            logger.info("Recall %s with a beam of %d", reached, beam_width)
+            if reached is None or reached >= target.min_recall:
+                break
+            if reached <= earlier:
+                logger.warning("Recall stays at %.3f; build the graph with a higher degree", reached)
+                break
+            # The links of visited nodes are followed again, since a wider beam has room for more of them.
+            starts = beam.selectExpr("search", "node", "score", "false AS visited")
+            earlier, beam_width = reached, 2 * beam_width
+        return lasting(answers, "neighbours")
 
 
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20) -> float | None:
@@ -55,10 +89,26 @@ def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20
     The exact search compares each query with every row, so on a large table give it a sample of the queries.
     """
     exact = exact_top_k(*(searchable(rows).withColumnRenamed("vector", "embedding") for rows in (vectors, queries)), k)
+    return _share_found(exact, found)
+
+
+def _share_found(exact: DataFrame, found: DataFrame) -> float | None:
     hits = found.selectExpr("query_id", "vec_id", "true AS is_found").distinct()
     return exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.isnotnull("is_found").cast("int"))).first()[0]
 
 
+def _walked(
+    starts: DataFrame, searches: DataFrame, blocks: DataFrame, graph: NeighbourGraph, beam_width: int, save: Save
+) -> DataFrame:
+    """The beams after hopping on from ``starts`` until the better half of each has been visited."""
+    beam = save(_narrowed(starts, beam_width))
+    while (frontier := beam.where("due")).count():
+        reached = frontier.join(graph.links, "node").selectExpr("search", "to_beat", "neighbours AS nodes")
+        seen = beam.selectExpr("search", "node", "score", "visited OR due AS visited")
+        beam = save(_narrowed(seen.union(_scored(reached, searches, blocks, graph, beam_width)), beam_width))
+    return beam
+
+
 def _entry_points(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
     """Start at a node in each of the query's cells, at the node equal to the query, and at the smallest node."""
     fitted = searches.select(F.col("search").alias("node"), F.slice("vector", 1, graph.cells.width).alias("vector"))

@@ -1,5 +1,6 @@
 """The exact search equals comparing all pairs, and the graph search nearly does."""
 
+from dataclasses import replace
 from math import inf, nan
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 
 from adtally.llm import graph_search
 from adtally.llm.exact_search import VerticalBlock, exact_top_k, quantized
-from adtally.llm.graph_search import nearest_neighbours
+from adtally.llm.graph_search import RecallTarget, nearest_neighbours
 from adtally.llm.neighbour_graph import Descent, build_graph
 from adtally.llm.plans import approximate_neighbours
 from tests.llm.corpus import VECTORS, table, top_k_by_all_pairs, with_extras
@@ -82,6 +83,27 @@ def test_queries_from_outside_among_vectors_of_unequal_length(spark):
     assert [row[2] for row in found if row[0] == 3] == [0, *range(6, 33, 3)]
 
 
+def test_a_beam_that_misses_too_much_is_widened(spark):
+    random = np.random.default_rng(3)
+    rows = list(enumerate(random.normal(size=(1200, 32)).astype(np.float32).tolist()))
+    queries = list(enumerate(random.normal(size=(25, 32)).astype(np.float32).tolist(), 5000))
+    graph, wanted = build_graph(table(spark, VECTORS, rows), Descent(degree=12)), top_k_by_all_pairs(rows, queries, 5)
+
+    def recall_when_asked_for(min_recall):
+        found = nearest_neighbours(graph, table(spark, VECTORS, queries), 5, 16, RecallTarget(min_recall))
+        return recall(rows_of(found), wanted)
+
+    assert recall_when_asked_for(0) < 0.9 <= recall_when_asked_for(0.9)
+
+
+def test_a_target_out_of_reach_ends_with_a_warning(spark, caplog):
+    vectors = table(spark, VECTORS, [(id_, [float(id_), 1.0]) for id_ in range(30)])
+    graph = build_graph(vectors)
+    found = nearest_neighbours(replace(graph, links=graph.links.limit(0)), vectors.where("vec_id = 9"), k=2)
+    assert rows_of(found) == [(9, 1, 0, 1.0)]
+    assert "Recall stays at 0.000" in caplog.text
+
+
 def test_recall_is_measured_against_the_exact_search(spark):
     vectors = table(spark, VECTORS, [(id_, [float(id_)]) for id_ in range(5)])
     found = table(spark, "query_id LONG, vec_id LONG", [(1, 4), (1, 2), (2, 4), (2, 3), (3, 1)])
