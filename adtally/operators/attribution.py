@@ -149,7 +149,8 @@ def _with_summaries(
 ) -> DataFrame:
     """Add the ``summary`` of the print user's clicks as ``own`` and that of userless clicks as ``anonymous``.
 
-    All prints are shuffled once, by id. Only the few whose id has a click go on to be looked up by user.
+    All prints are shuffled once, by id. Only the few whose id has a click go on to be looked up by user. Prints
+    without an id can match nothing, so they are dealt out by their time instead of meeting in one task.
     """
     keys = (*also_on, *_PRINT_KEY)
     summaries = summaries.where("print_id IS NOT NULL")
@@ -158,10 +159,14 @@ def _with_summaries(
         F.expr("max(IF(user_id IS NULL, summary, NULL)) AS anonymous"), F.expr("max(summary) AS summary")
     )
     if how == "inner":
-        found = lookup(lookup(prints, by_id.drop("summary"), keys, how), summaries, ("user_id", *keys))
+        matched = lookup(prints.where("print_id IS NOT NULL"), by_id.drop("summary"), keys, how)
+        found = lookup(matched, summaries, ("user_id", *keys))
     else:
+        # A null argument leaves a hash as it is, so both sides agree wherever there is an id.
+        prints = prints.withColumn("spread", F.expr("xxhash64(print_id, IF(print_id IS NULL, ts, NULL))"))
+        by_id = by_id.withColumn("spread", F.xxhash64("print_id"))
         # Both branches read the same shuffled prints. After a broadcast, each would parse the log for itself.
-        matched = lookup(prints, by_id.hint("merge"), keys)
+        matched = lookup(prints, by_id.hint("merge"), (*keys, "spread")).drop("spread")
         clicked = lookup(matched.where("summary IS NOT NULL").drop("summary"), summaries, ("user_id", *keys))
         found = matched.where("summary IS NULL").unionByName(clicked)
     return found.withColumn("own", F.expr("IF(user_id IS NULL, NULL, summary)")).drop("summary")

@@ -114,6 +114,15 @@ def test_a_hot_print_id_is_split_across_tasks(spark, storm):
     assert plan.count("skew=true") == plan.count("Join") == 3
 
 
+def test_prints_without_an_id_are_spread_even_without_adaptive_execution(spark, storm):
+    prints = storm.withColumn("print_id", F.expr("nullif(print_id, 'hot')"))
+    with overridden(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        by_task = attribution.with_click_delay(prints, storm).groupBy(F.spark_partition_id())
+        sizes = by_task.agg(F.count("*").alias("n_prints"), F.count("delay_ms").alias("n_clicked")).collect()
+    assert [sum(task[name] for task in sizes) for name in ("n_prints", "n_clicked")] == [99_000, 66_000]
+    assert max(task.n_prints for task in sizes) < 2_000
+
+
 def test_prints_without_a_click_are_shuffled_only_by_id_and_to_drop_copies(spark, sample_dir):
     log = read_input(spark, sample_dir, "ad_log")
     prints = events.select_prints(log)
