@@ -70,13 +70,11 @@ def _repeated_spans(texts: DataFrame, window: int, save: Save) -> DataFrame:
     segments, cycles = walked.where("shift = 0").drop("shift"), walked.where("shift != 0")
     minimizers = segments.groupBy("minimizer").agg(F.count("*").alias("n"), F.expr("min(path) < max(path) AS forks"))
     shared = save(segments.join(save(minimizers.where("n > 1").drop("n")), "minimizer"))
-    involved = save(shared.select("doc").union(cycles.select("doc")).distinct())
-    sources = save(sift(texts, F.col("doc"), involved).distinct())
     # Repeated rows have the same coordinates. Once they have been counted, one of them is enough.
     paths = save(_with_witness(shared).distinct())
 
     forks = paths.where("forks AND is_first").withColumn("settled", F.col("witness_doc").isNotNull())
-    forks = _beside_text(sources, forks, "start", "n_edges", "minimizer", "settled")
+    forks = _beside_text(texts, forks.select("doc", "start", "n_edges", "minimizer", "settled"), save)
     edges = save(map_portions(forks, partial(_edges, window), f"{_PATHS}, settled BOOLEAN"))
     # The edges of a path that is repeated as a whole serve only as witnesses, so pieces never overlap.
     pieces = paths.drop("forks").unionByName(_with_witness(edges).where("NOT settled").drop("settled"))
@@ -86,7 +84,7 @@ def _repeated_spans(texts: DataFrame, window: int, save: Save) -> DataFrame:
 
     places = spans.selectExpr("witness_doc AS doc", "witness_start AS start", "length")
     digests = map_portions(
-        _beside_text(sources, places, "start", "length"),
+        _beside_text(texts, places, save),
         _witness_digests,
         "witness_doc LONG, witness_start INT, length INT, digest BINARY",
     )
@@ -94,10 +92,14 @@ def _repeated_spans(texts: DataFrame, window: int, save: Save) -> DataFrame:
     return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "length", "digest")).alias("spans"))
 
 
-def _beside_text(texts: DataFrame, places: DataFrame, *fields: str) -> DataFrame:
-    """``text``, ``doc`` and its distinct ``places``, whose number is bounded by the length of that text alone."""
-    listed = places.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("places"))
-    return texts.join(listed, "doc").select("text", "doc", "places")
+def _beside_text(texts: DataFrame, places: DataFrame, save: Save) -> DataFrame:
+    """``text``, ``doc`` and its distinct ``places``, whose number is bounded by the length of that text alone.
+
+    One shuffle by ``doc`` both drops the repeated rows and brings each text to its places.
+    """
+    listed = save(places.groupBy("doc").agg(F.collect_set(F.struct(*places.drop("doc").columns)).alias("places")))
+    wanted = sift(texts.dropDuplicates(["doc"]), F.col("doc"), listed.select("doc"))
+    return wanted.join(listed, "doc").select("text", "doc", "places")
 
 
 def _with_witness(occurrences: DataFrame) -> DataFrame:
