@@ -1,4 +1,4 @@
-"""What three of the plans return, in DuckDB SQL over views of the tables. It is plainly right rather than fast."""
+"""What four of the plans return, in DuckDB SQL over views of the tables. It is plainly right rather than fast."""
 
 _WORDS = r"regexp_extract_all(coalesce({text}, ''), '[^\x20\x09-\x0D]+')"
 _LOWER_CASE = "translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
@@ -69,3 +69,45 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored
 QUALIFY rank <= 20
 """
+
+DIVERGENCE_REPORT = rf"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source, text FROM documents
+),
+used AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all({_LOWER_CASE}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+),
+vocabulary AS (SELECT lang, term FROM used GROUP BY ALL HAVING count(DISTINCT doc) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counted AS (
+    SELECT lang, source, term, count(doc)::HUGEINT AS n
+    FROM sources JOIN vocabulary USING (lang) LEFT JOIN used USING (lang, source, term)
+    GROUP BY ALL
+),
+rates AS (SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p FROM counted),
+usual AS (
+    SELECT lang, term, 1 + 1000000000 * (sum(n) + 1) // sum(sum(n) + 1) OVER (PARTITION BY lang) AS q
+    FROM counted
+    GROUP BY lang, term
+),
+departures AS (
+    SELECT lang, a.source, 'pair' AS part, b.source AS item, 0 AS value FROM sources a JOIN sources b USING (lang)
+    UNION ALL
+    SELECT lang, a.source, 'pair', b.source, (a.p - b.p) * (a.p - b.p) // b.p
+    FROM rates a JOIN rates b USING (lang, term)
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q
+    FROM rates JOIN usual USING (lang, term)
+    WHERE n > 0 AND p > q
+),
+items AS (
+    SELECT lang, source, part, item, sum(value)::BIGINT AS value
+    FROM departures
+    WHERE part = 'term' OR item != source
+    GROUP BY ALL
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INTEGER AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 200
+"""

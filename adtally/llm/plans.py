@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtally.llm import quality
+from adtally.llm.divergence import source_divergence
 from adtally.llm.encoding import round_trip
 from adtally.llm.exact_search import exact_top_k, quantized
 from adtally.llm.graph_search import nearest_neighbours
@@ -14,12 +15,18 @@ from adtally.llm.near_duplicates import near_duplicates
 from adtally.llm.neighbour_graph import build_graph
 from adtally.llm.packing import pack
 from adtally.llm.repeated_spans import remove_repeated_spans
+from adtally.llm.simhash import simhash_groups
 from adtally.llm.tokenizer import Tokenizer
+from adtally.llm.whitening import Centre, fit_whitening, identity_error, whiten
 from adtally.sources.inputs import read_as_stored
+from adtally.sources.scratch import staged
 
 # One row in this many is a query of the search reports.
 _QUERY_EVERY = 20
 
+# The whitening report moves its vectors this far from zero, where only centring first keeps a covariance accurate.
+_FAR_FROM_ZERO = 1_000_000
+
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding, to compare tokenizers by."""
@@ -78,5 +85,43 @@ def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_graph(vectors), vectors.where(F.col("vec_id") % _QUERY_EVERY == 0))
 
 
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16 leading whitened components, fitted to the distinct vectors in steps of 1/64."""
+    steps = quantized(read_as_stored(spark, data_dir, "embeddings"), 64).where("embedding IS NOT NULL")
+    vectors = steps.select("vec_id", F.transform("embedding", lambda x: x + _FAR_FROM_ZERO).alias("embedding"))
+    with staged(vectors.select("embedding").distinct(), "distinct-vectors") as distinct:
+        model = fit_whitening(distinct, n_components=16)
+        error = identity_error(distinct, model)
+    rows = whiten(vectors, model).select("vec_id", _scaled_deviation(model.centre).alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.centre.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and its group of documents with close fingerprints."""
+    groups = simhash_groups(read_as_stored(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, how far it departs from the other sources of its language, and the terms that it overuses."""
+    return source_divergence(read_as_stored(spark, data_dir, "documents"))
+
+
+def _scaled_deviation(centre: Centre) -> Column:
+    """An integer ``embedding``'s squared distance from the mean times n squared: exact, or null beyond a long."""
+    origin, excess = (F.lit(part.tolist()).try_cast("array<long>") for part in (centre.origin, centre.excess))
+    offsets = F.zip_with("embedding", origin, lambda x, start: F.try_subtract(F.coalesce(x, F.lit(0)), start))
+    gaps = F.zip_with(offsets, excess, lambda x, total: F.try_subtract(F.try_multiply(x, F.lit(centre.n)), total))
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

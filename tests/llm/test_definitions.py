@@ -10,6 +10,7 @@ DEFINED = {
     plans.near_duplicate_groups: definitions.NEAR_DUPLICATE_GROUPS,
     plans.repeated_span_report: definitions.REPEATED_SPAN_REPORT,
     plans.exact_neighbours: definitions.EXACT_NEIGHBOURS,
+    plans.divergence_report: definitions.DIVERGENCE_REPORT,
 }
 
 
