@@ -37,8 +37,9 @@ def with_strings_marked(text: str, mark: str) -> Column:
     """Valid JSON ``text`` with ``mark`` put at the start of every string that begins with a bracket.
 
     Asked for a string, Spark gives an object or an array as its JSON text. The mark tells real strings from those.
+    A quote after a backslash never opens a string, so no other string is changed.
     """
-    return F.regexp_replace(text, r'"(?=[{\[]|\\u00[57][bB])', f'"{mark}')
+    return F.regexp_replace(text, r'(?<!\\)"(?=[{\[]|\\u00[57][bB])', f'"{mark}')
 
 
 def scalar_text(parsed: str, path: str, text: str) -> Column:

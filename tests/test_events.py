@@ -116,6 +116,12 @@ def test_an_entry_that_is_only_the_text_of_an_object_gets_no_credit(spark):
     assert tuples(events.select_conversions(log), "order_id", "creative_id") == [("{1}", None)] * 2
 
 
+def test_order_ids_with_quotes_before_brackets_come_back_unchanged(spark):
+    order_ids = ['a"{b', 'a"[b', '"[', '{"[a"{', 'a\\"{b', "[a]", '["{"]']
+    log = log_of(spark, [order_row(order_id, at(10)) for order_id in order_ids])
+    assert tuples(events.select_conversions(log), "order_id", "creative_id") == sorted((id_, 101) for id_ in order_ids)
+
+
 def test_strategy_is_the_greatest_among_doubly_encoded_goals(spark):
     rows = [
         campaign(1, "awareness"),
