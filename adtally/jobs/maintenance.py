@@ -1,16 +1,21 @@
-"""Repairs to the stored facts and marks. Only partitions that change are rewritten, and a stop loses no rows."""
+"""Repairs and upkeep of the stored tables. Only partitions that change are rewritten, and a stop loses no rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adtally.functions.literals import any_of, literal, one_of
+from adtally.functions.clock import HOUR_SECONDS
+from adtally.functions.literals import one_of
 from adtally.operators import corrections, marks
 from adtally.operators.facts import campaign_strategies
+from adtally.operators.serving import ARTIFACT_LIFETIME_HOURS
 from adtally.settings import SITES
 from adtally.sources.scratch import materialized
+from adtally.sources.tables import Table, scope_from
 from adtally.sources.warehouse import Warehouse
 
 
@@ -38,14 +43,28 @@ def rewind_open_hour(warehouse: Warehouse, sites: Sequence[str] = SITES) -> None
     makes the next run redo more.
     """
     warehouse.facts.recover()
-    warehouse.marks.recover()
-    latest = marks.latest_marks(warehouse.marks.read().where(one_of("site", sites))).collect()
-    newest = marks.newest_hours(warehouse.facts.read(), sites).collect()
     warehouse.marks.delete_where(
-        any_of(f"site = {literal(site)} AND ds_hour = {literal(mark)}" for site, mark in latest)
+        "array_contains(latest, array(site, ds_hour))",
+        latest=lambda rows: _as_list(marks.latest_marks(rows.where(one_of("site", sites))).dropna()),
     )
     warehouse.facts.delete_where(
-        any_of(f"site = {literal(site)} AND ds = DATE '{mark[:-3]}' AND hour = '{mark[-2:]}'" for site, mark in newest)
+        "array_contains(newest, array(site, concat(ds, 'T', hour)))",
+        scope_from(_newest_days(warehouse.facts, sites)),
+        newest=lambda rows: _as_list(marks.newest_hours(rows, sites)),
+    )
+
+
+def expire_releases(lines: Table, now: datetime, lifetime_hours: int = ARTIFACT_LIFETIME_HOURS) -> None:
+    """Delete the ``lines`` published ``lifetime_hours`` or more before the table's latest publication up to ``now``.
+
+    So a pause in publishing never empties the table, lines dated in the future neither expire nor age others, and a
+    second run deletes nothing.
+    """
+    if lifetime_hours < 1 or now.tzinfo is None:
+        raise ValueError("lifetime_hours must be positive, and now must have a time zone")
+    lines.delete_where(
+        f"unix_micros(published_at) <= unix_micros(latest) - {lifetime_hours * HOUR_SECONDS} * 1000000L",
+        latest=lambda rows: rows.where(F.col("published_at") <= now).agg(F.max("published_at")),
     )
 
 
@@ -58,3 +77,21 @@ def repair_marks(warehouse: Warehouse, hourly: DataFrame, sites: Sequence[str] =
     repaired = materialized(marks.repair_marks(warehouse.marks.read(), hourly, sites), "repaired-marks")
     warehouse.marks.rewrite(repaired)
     return repaired
+
+
+def _newest_days(facts: Table, sites: Sequence[str]) -> dict[str, date]:
+    """Each site's last day with a real hour, found by walking back from its newest partition in doubling steps."""
+    names = facts.partitions(site=sites).where("ds IS NOT NULL").groupBy("site")
+    unread = dict(names.agg(F.sort_array(F.collect_list("ds"), asc=False)).collect())
+    found, step = {}, 1
+    while unread:
+        recent = facts.read(scope_from({site: days[:step][-1] for site, days in unread.items()}))
+        found |= {site: date.fromisoformat(mark[:10]) for site, mark in marks.newest_hours(recent, sites).collect()}
+        unread = {site: days[step:] for site, days in unread.items() if site not in found and days[step:]}
+        step *= 2
+    return found
+
+
+def _as_list(rows: DataFrame) -> DataFrame:
+    """One value that lists the rows of a table with a row per site."""
+    return rows.agg(F.collect_list(F.array(*rows.columns)))

@@ -7,15 +7,16 @@ record its scope and be finished by a later run. A table has one writer at a tim
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +29,12 @@ from adtally.sources.scratch import written_to
 EVERYTHING = "true"
 NOTHING = "false"
 
+# A query over a table's rows: SQL that calls them `{table}`, or a function of them.
+Subquery = str | Callable[[DataFrame], DataFrame]
+
+# Deals a table's rows, with their partition columns, out to the tasks that write them.
+Dealer = Callable[[DataFrame], DataFrame]
+
 _FOLDER_NAME = r"^[A-Za-z0-9 ][\w -]{0,63}\z"
 
 # How Spark names the folder of a null partition value.
@@ -58,8 +65,10 @@ class Table:
         ``among`` gives the values wanted of partition columns, as numbers, days or plain words. It also saves
         listing the folders below any other value.
         """
-        if self.partition_by and (scope != EVERYTHING or among):
-            folders = [row.folder for row in self._partitions(among).where(scope).select("folder").collect()]
+        if self.partition_by and scope != EVERYTHING:
+            folders = [row.folder for row in self.partitions(**among).where(scope).select("folder").collect()]
+        elif among:
+            folders = self._folders(among)
         else:
             folders = [self.path] if self.exists() else []
         return self._from_stored(self._load(folders).where(scope)).selectExpr(*self._columns)
@@ -72,9 +81,12 @@ class Table:
         """Add rows and leave the stored ones as they are."""
         self._save(rows, "append")
 
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions in which ``rows`` lie, and no others. ``rows`` must not come from this table."""
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+    def overwrite_partitions(self, rows: DataFrame, deal: Dealer | None = None) -> None:
+        """Replace the partitions in which ``rows`` lie, and no others. ``rows`` must not come from this table.
+
+        If ``deal`` is given, each of its tasks writes exactly one file to each partition for which it has rows.
+        """
+        self._save(rows, "overwrite", deal, partitionOverwriteMode="dynamic")
 
     def replace(self, rows: DataFrame, scope: str = EVERYTHING) -> None:
         """Make ``rows`` the whole content of the partitions in ``scope``.
@@ -86,7 +98,7 @@ class Table:
             self.write(rows)
             return
         filled = self._to_stored(rows).select(*self.partition_by).distinct()
-        emptied = lookup(self._partitions({}).where(scope), filled, self.partition_by, "left_anti")
+        emptied = lookup(self.partitions().where(scope), filled, self.partition_by, "left_anti")
         by_parent = emptied.groupBy(F.regexp_replace("folder", "/[^/]*$", ""))
         with ThreadPoolExecutor() as pool:
             parents = by_parent.agg(F.collect_list(F.struct(self.partition_by[-1]))).collect()
@@ -94,48 +106,84 @@ class Table:
         self.overwrite_partitions(rows)
 
     def rewrite(self, rows: DataFrame, scope: str = EVERYTHING) -> None:
-        """Like :meth:`replace`, for rows derived from this table, which a stop halfway would destroy.
-
-        The new rows are first saved beside the table. Once their scope is noted there the change is
-        certain: if this call is stopped, :meth:`recover` finishes it.
+        """Like :meth:`replace`, for rows derived from this table, which a stop halfway would destroy."""
+        if scope != NOTHING:
+            with self.safeguarded(rows, scope) as saved:
+                self.replace(saved, scope)
+
+    @contextmanager
+    def safeguarded(
+        self, rows: DataFrame, scope: str, confirm: Callable[[DataFrame], None] | None = None
+    ) -> Iterator[DataFrame]:
+        """Save the future content of ``scope`` beside the table, for a block that then writes it into the table.
+
+        ``confirm`` sees the saved rows and can raise while the table is still untouched. After that their scope is
+        noted beside them and the change is certain: if the block is stopped, :meth:`recover` finishes it.
         """
-        if scope == NOTHING:
-            return
         pending = files.OwnFolder(self.spark, self._pending, "rewrite")
         saved = written_to(rows.selectExpr(*self._columns), f"{pending.path}/rows")
+        if confirm:
+            confirm(saved)
         files.write_note(self.spark, f"{pending.path}/scope", scope)
-        self._finish(pending.path, saved, scope)
+        yield saved
+        files.make_folder(self.spark, f"{pending.path}/finished")
         pending.remove()
 
-    def delete_where(self, predicate: str) -> None:
-        """Delete the rows on which a SQL predicate is true, rewriting only the partitions that hold any."""
+    def delete_where(self, predicate: str, scope: str = EVERYTHING, **subqueries: Subquery) -> None:
+        """Delete the rows in ``scope`` on which a SQL predicate is true, rewriting only the partitions that hold any.
+
+        The predicate can use scalar ``subqueries`` over the rows in scope by their names, as in
+        ``delete_where("ds = newest", newest="SELECT max(ds) FROM {table}")``. Each is evaluated once, before anything
+        changes, and is null if it has no row. It then is a constant, by which Spark prunes partitions and row groups.
+        """
+        if clashing := sorted(subqueries.keys() & set(self._columns)):
+            raise ValueError(f"a subquery cannot be named like a column: {', '.join(clashing)}")
         self.recover()
-        scope = self.scope_holding(self.read().where(predicate))
-        self.rewrite(self.read(scope).where(f"({predicate}) IS NOT TRUE"), scope)
+        rows = self.read(scope)
+        values = {name: _scalar(subquery, rows) for name, subquery in subqueries.items()}
+        touched = self.scope_holding(rows.withColumns(values).where(predicate))
+        self.rewrite(self.read(touched).withColumns(values).where(f"({predicate}) IS NOT TRUE"), touched)
 
     def scope_holding(self, rows: DataFrame) -> str:
-        """The scope of the partitions in which ``rows`` lie. Only their names are collected."""
-        if not self.partition_by:
-            return EVERYTHING
+        """The scope of the partitions in which ``rows`` lie."""
+        return self.scope_of(self.row_counts(rows)) if self.partition_by else EVERYTHING
+
+    def scope_of(self, partitions: DataFrame) -> str:
+        """The scope of the partitions with the given values. Only their names are collected."""
         first, *others = self.partition_by
-        partitions = self._to_stored(rows.select(*self.partition_by).distinct()).groupBy(*others)
-        terms = (
-            " AND ".join([one_of(first, row[-1]), *(f"{column} <=> {literal(row[column])}" for column in others)])
-            for row in partitions.agg(F.collect_set(first)).collect()
-        )
+        terms = []
+        for row in partitions.groupBy(*others).agg(F.collect_set(first), F.bool_or(F.isnull(first))).collect():
+            values = any_of([one_of(first, row[-2]), f"{first} IS NULL" if row[-1] else NOTHING])
+            if values != NOTHING:
+                terms.append(" AND ".join([f"({values})", *(f"{name} <=> {literal(row[name])}" for name in others)]))
         return any_of(terms)
 
+    def row_counts(self, rows: DataFrame) -> DataFrame:
+        """The values of each partition in which ``rows`` lie, with their ``count``."""
+        return self._to_stored(rows).groupBy(*self.partition_by).count()
+
+    def partitions(self, **among: Collection[str | int | date]) -> DataFrame:
+        """The ``folder`` and the values of each partition, from the names of the folders alone."""
+        folders, types = self._folders(among), StructType.fromDDL(self._stored_schema)
+        columns = {"folder": pa.array(folders, pa.string())}
+        for depth, column in enumerate(self.partition_by, -len(self.partition_by)):
+            columns[column] = pa.array([_value_of(folder.split("/")[depth]) for folder in folders], pa.string())
+        typed = {column: F.col(column).cast(types[column].dataType) for column in self.partition_by}
+        return self.spark.createDataFrame(pa.table(columns)).withColumns(typed)
+
+    def top_partitions(self) -> list[str]:
+        """The values of the first partition column other than null, as text. No folder below them is listed."""
+        folders = files.matching(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        return [value for folder in folders if (value := _value_of(folder.rpartition("/")[2])) is not None]
+
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Writers do this before they read the table."""
         for note in files.matching(self.spark, f"{self._pending}/*/scope"):
             folder = note.removesuffix("/scope")
             if not files.exists(self.spark, f"{folder}/finished"):
                 saved = self.spark.read.schema(self.schema).parquet(f"{folder}/rows")
-                self._finish(folder, saved, files.read_note(self.spark, note))
-
-    def _finish(self, folder: str, saved: DataFrame, scope: str) -> None:
-        self.replace(saved, scope)
-        files.make_folder(self.spark, f"{folder}/finished")
+                self.replace(saved, files.read_note(self.spark, note))
+                files.make_folder(self.spark, f"{folder}/finished")
 
     @property
     def _pending(self) -> str:
@@ -159,17 +207,10 @@ class Table:
     def _from_stored(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _partitions(self, among: Mapping[str, Collection[object]]) -> DataFrame:
-        """The ``folder`` and the values of each partition, from the names of the folders alone."""
+    def _folders(self, among: Mapping[str, Collection[object]]) -> list[str]:
         wanted = {column: f"{{{','.join(map(str, values))}}}" for column, values in among.items()}
         pattern = "/".join(f"{column}={wanted.get(column, '*')}" for column in self.partition_by)
-        folders = files.matching(self.spark, f"{self.path}/{pattern}")
-        columns = {"folder": pa.array(folders, pa.string())}
-        for depth, column in enumerate(self.partition_by, -len(self.partition_by)):
-            names = (folder.split("/")[depth].partition("=")[2] for folder in folders)
-            columns[column] = pa.array([None if name == _NULL_FOLDER else unquote(name) for name in names], pa.string())
-        typed = {column: F.col(column).cast(self._fields[column].dataType) for column in self.partition_by}
-        return self.spark.createDataFrame(pa.table(columns)).withColumns(typed)
+        return files.matching(self.spark, f"{self.path}/{pattern}")
 
     def _load(self, folders: Collection[str]) -> DataFrame:
         if not folders:
@@ -177,9 +218,11 @@ class Table:
         reader = self.spark.read.option("basePath", self.path) if self.partition_by else self.spark.read
         return reader.load(list(map(files.as_pattern, folders)), self.file_format, self._stored_schema)
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+    def _save(self, rows: DataFrame, mode: str, deal: Dealer | None = None, **options: str) -> None:
         stored = self._to_stored(rows.selectExpr(*self._columns))
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        if deal:
+            stored, options = deal(stored), options | {"maxRecordsPerFile": "0"}
+        elif rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             # Rebalancing gives a small partition one file and splits a large one across tasks.
             stored = stored.hint("rebalance", *self.partition_by)
         if self.sort_by:
@@ -223,8 +266,45 @@ class SiteTable(Table):
         return rows.withColumn("site", F.coalesce("site", "raw_site"))
 
 
+@dataclass(frozen=True)
+class ReleaseTable(Table):
+    """Published lines, partitioned by artifact and instant of publication, so that no file holds lines of two ages.
+
+    The folders carry a hash of the name and the instant in microseconds, which survive any text and time zone.
+    """
+
+    partition_by: tuple[str, ...] = ("artifact_hash", "published_us")
+
+    @property
+    def _stored_schema(self) -> str:
+        return f"{self.schema}, artifact_hash BIGINT, published_us BIGINT"
+
+    def _to_stored(self, rows: DataFrame) -> DataFrame:
+        derived = {"artifact_hash": F.xxhash64("artifact_name"), "published_us": F.unix_micros("published_at")}
+        return rows.withColumns(derived)
+
+    def _from_stored(self, rows: DataFrame) -> DataFrame:
+        # Taken from the folder, so that a condition on it prunes partitions.
+        return rows.withColumn("published_at", F.timestamp_micros("published_us"))
+
+
 def scope_from(first_days: Mapping[str, date | None]) -> str:
     """The scope of each given site from its first day on, or on all days where that is ``None``."""
     return any_of(
         f"site = {literal(site)}" + (f" AND ds >= {literal(day)}" if day else "") for site, day in first_days.items()
     )
+
+
+def _value_of(folder_name: str) -> str | None:
+    written = folder_name.partition("=")[2]
+    return None if written == _NULL_FOLDER else unquote(written)
+
+
+def _scalar(subquery: Subquery, rows: DataFrame) -> Column:
+    """The value of a scalar subquery as a constant of its type."""
+    query = subquery(rows) if callable(subquery) else rows.sparkSession.sql(subquery, table=rows)
+    # Through Arrow an instant keeps its zone, which a collected row would lose.
+    found = query.limit(2).toArrow()
+    if found.num_rows > 1 or found.num_columns != 1:
+        raise ValueError("a scalar subquery must have one column and at most one row")
+    return F.lit(found[0][0].as_py() if found.num_rows else None).cast(query.schema[0].dataType)

@@ -57,6 +57,32 @@ def test_a_delete_keeps_rows_on_which_the_predicate_is_null(spark, warehouse):
     assert not any("2024-01-11" in partition for partition in rewritten_partitions(table, before))
 
 
+def test_a_subquery_is_evaluated_once_and_prunes_the_partitions_of_a_delete(spark, warehouse):
+    table = warehouse.facts
+    table.write(facts_of(spark, [fact(day(offset), n_prints=n) for offset in range(3) for n in (10, 20, 60)]))
+    above_mean = {"newest": "SELECT max(ds) FROM {table}", "mean": "SELECT avg(n_prints) FROM {table}"}
+    table.delete_where("ds = newest AND n_prints > mean", **above_mean)
+    assert tuples(table.read().where("n_prints = 60"), "ds") == [(day(0),), (day(1),)]
+
+    # The first day is made unreadable on purpose, so that opening it would fail.
+    next(Path(table.path).glob(f"ds={DAY}/*/part-*")).write_bytes(b"not Parquet")
+    cutoff = Mock(return_value=spark.sql(f"SELECT DATE '{day(1)}'"))
+    table.delete_where("ds >= cutoff AND n_prints < 60", cutoff=cutoff)
+    assert cutoff.call_count == 1
+    assert tuples(table.read(f"ds > '{DAY}'"), "ds", "n_prints") == [(day(1), 60)]
+
+
+def test_a_subquery_without_a_row_is_null_and_one_with_several_is_refused(spark, warehouse):
+    table = warehouse.facts
+    table.write(facts_of(spark, [fact(), fact(day(1))]))
+    before = data_files(table)
+    table.delete_where("ds != none", none="SELECT ds FROM {table} WHERE n_prints < 0")
+    for subquery in ({"days": "SELECT ds FROM {table}"}, {"ds": "SELECT max(ds) FROM {table}"}):
+        with pytest.raises(ValueError, match="subquery"):
+            table.delete_where("true", **subquery)
+    assert data_files(table) == before
+
+
 def test_a_rewrite_stopped_at_the_worst_moment_is_finished_once(spark, warehouse):
     table, scope = warehouse.facts, scope_from({"MLA": DAY})
     table.write(facts_of(spark, [fact(hour="10"), fact(hour="11"), fact(site="MLB")]))
