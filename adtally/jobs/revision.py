@@ -2,13 +2,13 @@
 
 New input is found by arrival: a manifest lists the log files that have been taken in for each site. Their clean
 events go to a narrow ledger, and to two indexes by print id: the days of each print, and each user's first click on
-it. So a run knows which days its events can affect, and recomputes only those, without shuffling any other history.
+it. So a run knows which days its events can affect, and recomputes only those, without reading any other history.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,10 +20,11 @@ from adtally.functions.frames import lookup
 from adtally.functions.literals import any_of, literal, one_of
 from adtally.jobs.ingestion import Ingestion
 from adtally.operators import marks
+from adtally.operators.attribution import delay_limit_ms
 from adtally.operators.events import select_events
 from adtally.operators.facts import hourly_facts
+from adtally.session import side_by_side
 from adtally.settings import DEFAULTS, Settings
-from adtally.sources.buckets import OpenBuckets
 from adtally.sources.inputs import list_files, read_files
 from adtally.sources.scratch import staged
 from adtally.sources.tables import scope_from
@@ -31,8 +32,6 @@ from adtally.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-INDEX_BUCKETS = 16
-
 _DaysBySite = Mapping[str, Sequence[date]]
 
 
@@ -40,14 +39,12 @@ _DaysBySite = Mapping[str, Sequence[date]]
 class Revision:
     """Revises the facts of a warehouse. The first run has no manifest yet and takes in the whole log.
 
-    Attributes:
-        index_buckets: How many tasks share each index. It is fixed by the first run and never changes a result.
+    An index that is missing is built anew from the ledger.
     """
 
     warehouse: Warehouse
     campaigns: DataFrame
     settings: Settings = DEFAULTS
-    index_buckets: int = INDEX_BUCKETS
 
     def catch_up(self, log_path: str) -> None:
         """One scheduled run: take in the log's new or changed files, then record the hours that are now stored.
@@ -75,25 +72,29 @@ class Revision:
 
         The ledger is written last, and repeated index rows change nothing, so a stop only repeats work.
         """
-        warehouse = self.warehouse
+        warehouse, spark = self.warehouse, self.warehouse.facts.spark
         warehouse.facts.recover()
-        with staged(events, "events", warehouse.facts.spark) as new:
+        if warehouse.events.exists() and not (warehouse.print_days.exists() and warehouse.first_clicks.exists()):
+            side_by_side(spark, *self._index_steps(warehouse.events.read()))
+        with staged(events, "events", spark) as new:
             if new.isEmpty():
                 return
-            with (
-                warehouse.print_days.opened(self.index_buckets) as print_days,
-                warehouse.first_clicks.opened(self.index_buckets) as first_clicks,
-            ):
-                prints, clicks = new.where("kind = 'print'"), new.where("kind = 'click'")
-                revised = self._affected(new, print_days.matching(clicks), hold_back)
-                print_days.append(prints.select("print_id", "site", "ds").distinct())
-                first_clicks.append(clicks.groupBy("print_id", "site", "user_id").agg(F.min("ts").alias("ts")))
-                logger.info("Revising %d partitions of %s", sum(map(len, revised.values())), warehouse.facts.path)
-                warehouse.facts.overwrite_partitions(self._recount(new, revised, first_clicks, hold_back))
+            prints, clicks = new.where("kind = 'print'"), new.where("kind = 'click'")
+            in_reach = f"unix_millis(ts) - {delay_limit_ms(self.settings.click_window)}"
+            revised = self._affected(new, warehouse.print_days.matching(clicks, since_ms=in_reach), hold_back)
+            logger.info("Revising %d partitions of %s", sum(map(len, revised.values())), warehouse.facts.path)
+            recounted = self._recount(new, revised, hold_back)
+            side_by_side(spark, lambda: warehouse.facts.overwrite_partitions(recounted), *self._index_steps(new))
             if hold_back:
                 warehouse.newest_days.append(prints.groupBy("site").agg(F.max("ds").alias("ds")))
             warehouse.events.append(new)
 
+    def _index_steps(self, events: DataFrame) -> list[Callable[[], None]]:
+        key = "site", "print_id", "ds"
+        prints = events.where("kind = 'print'").groupBy(*key).agg(F.max("ts").alias("ts"))
+        clicks = events.where("kind = 'click'").groupBy(*key, "user_id").agg(F.min("ts").alias("ts"))
+        return [lambda: self.warehouse.print_days.append(prints), lambda: self.warehouse.first_clicks.append(clicks)]
+
     def _affected(self, new: DataFrame, clicked: DataFrame, hold_back: bool) -> _DaysBySite:
         """The days of the new prints and orders, of the known prints now ``clicked``, and of the held-back hours."""
         affected = new.where("kind != 'click'").select("site", "ds").union(clicked.select("site", "ds"))
@@ -102,14 +103,15 @@ class Revision:
             affected = affected.union(newest.join(new.select("site").distinct(), "site", "left_semi"))
         return dict(affected.distinct().groupBy("site").agg(F.collect_list("ds")).collect())
 
-    def _recount(self, new: DataFrame, days: _DaysBySite, first_clicks: OpenBuckets, hold_back: bool) -> DataFrame:
+    def _recount(self, new: DataFrame, days: _DaysBySite, hold_back: bool) -> DataFrame:
         known = self.warehouse.events.read(kind=["print", "conversion"], ds=set().union(*days.values()))
         on_those_days = any_of(f"site = {literal(site)} AND {one_of('ds', days[site])}" for site in days)
         events = known.unionByName(new).where(on_those_days)
         prints = events.where("kind = 'print'")
+        earlier_clicks = self.warehouse.first_clicks.matching(prints)
         return hourly_facts(
             marks.hold_back_open_hour(prints, self.settings.sites) if hold_back else prints,
-            first_clicks.matching(prints),
+            earlier_clicks.union(new.where("kind = 'click'").select(earlier_clicks.columns)),
             events.where("kind = 'conversion'"),
             self.campaigns,
             self.settings.click_window,

@@ -6,8 +6,8 @@ from pyspark.sql import SparkSession
 
 from adtally import schemas
 from adtally.sources.artifacts import ArtifactStore
-from adtally.sources.buckets import BucketedTable
-from adtally.sources.tables import SiteTable, Table
+from adtally.sources.index import KeyIndex
+from adtally.sources.tables import ReleaseTable, SiteTable, Table
 
 
 class Warehouse:
@@ -41,11 +41,9 @@ class Warehouse:
         self.click_facts = SiteTable(spark, at("hourly_clicks"), schemas.HOURLY_CLICKS)
         self.click_marks = Table(spark, at("click_marks"), schemas.INGEST_MARKS)
         self.events = Table(spark, at("clean_events"), schemas.EVENTS, partition_by=("kind", "ds"), sort_by=("site",))
-        by_print, key = "print_id STRING, site STRING", ("print_id", "site")
-        self.print_days = BucketedTable(spark, f"{root}/print_days", f"{by_print}, ds DATE", key)
-        self.first_clicks = BucketedTable(
-            spark, f"{root}/first_clicks", f"{by_print}, user_id STRING, ts TIMESTAMP", key
-        )
+        by_print, key = "site STRING, print_id STRING, ds DATE, ts TIMESTAMP", ("site", "print_id")
+        self.print_days = KeyIndex(spark, f"{root}/print_index", by_print, key)
+        self.first_clicks = KeyIndex(spark, f"{root}/click_index", f"{by_print}, user_id STRING", key)
         self.log_files = Table(spark, at("log_files"), "path STRING, length BIGINT, modified TIMESTAMP, site STRING")
         self.newest_days = Table(spark, at("newest_days"), "site STRING, ds DATE")
         self.sound_facts = SiteTable(spark, at("sound_counts"), schemas.HOURLY_COUNTS)
@@ -55,5 +53,5 @@ class Warehouse:
             spark, f"{root}/parameter_trees", f"site STRING, {schemas.CAMPAIGN_TREE}", ("site",), file_format="json"
         )
         self.artifacts = ArtifactStore(spark, f"{root}/artifacts")
-        self.artifact_lines = Table(spark, at("artifact_lines"), schemas.ARTIFACT_LINES, ("artifact_name",))
+        self.artifact_lines = ReleaseTable(spark, at("artifact_lines"), schemas.ARTIFACT_LINES)
         self.imported = Table(spark, at("imported_lines"), f"{schemas.ARTIFACT_LINES}, file STRING, accepted BOOLEAN")

@@ -7,10 +7,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from adtally.functions.frames import lookup, sums
-from adtally.jobs.revision import INDEX_BUCKETS, Revision
+from adtally.jobs.revision import Revision
 from adtally.operators import estimation
 from adtally.operators.estimation import HISTORY_KEY
 from adtally.operators.events import select_events
@@ -30,12 +30,10 @@ _PARAMETERS = f"""
 class FactUpserts(StreamJob):
     """Keeps the hourly facts of the warehouse in ``folder`` current from the log, the newest hour included.
 
-    Copies of events change no count, so neither does a replayed batch. For ``index_buckets``
-    see :class:`~adtally.jobs.revision.Revision`.
+    Copies of events change no count, so neither does a replayed batch.
     """
 
     campaigns: DataFrame
-    index_buckets: int = INDEX_BUCKETS
 
     def output(self) -> DataFrame:
         return Warehouse(self.spark, self.folder).facts.read()
@@ -44,8 +42,7 @@ class FactUpserts(StreamJob):
         return select_events(stream, self.settings)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        revision = Revision(Warehouse(self.spark, self.folder), self.campaigns, self.settings, self.index_buckets)
-        revision.absorb(batch, hold_back=False)
+        Revision(Warehouse(self.spark, self.folder), self.campaigns, self.settings).absorb(batch, hold_back=False)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -64,16 +61,16 @@ class CreativePosteriors(StreamJob):
     today: date
     compact_every: int = 16
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query. Raises ``ValueError`` if the window would need days that have been folded."""
+    def output(self) -> DataFrame:
+        return _latest(self._stored(self._latest_note())).where("is_eligible").select(*estimation.POSTERIOR_COLUMNS)
+
+    def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """Raises ``ValueError`` if the window would need days that have been folded."""
         if (note := self._latest_note()) and note["made_for"] != self._made_for:
             if note["made_for"]["last_folded"] > self._made_for["last_folded"]:
                 raise ValueError(f"the counts up to {note['made_for']['last_folded']} are no longer kept by day")
             self._write_tick(0)
-        return super().start(stream, **trigger)
-
-    def output(self) -> DataFrame:
-        return _latest(self._stored(self._latest_note())).where("is_eligible").select(*estimation.POSTERIOR_COLUMNS)
+        return super()._writers(stream)
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         return stream.unionByName(self._ticks(), allowMissingColumns=True).where("creative_id IS NOT NULL")

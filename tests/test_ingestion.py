@@ -1,6 +1,8 @@
 """Backfills, increments, revisions and repairs."""
 
 import uuid
+from dataclasses import replace
+from pathlib import Path
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -142,14 +144,19 @@ def test_revisions_can_take_over_from_a_backfill_and_read_a_partitioned_log(spar
 
 
 def test_rows_filed_under_days_long_finished_still_count(spark, warehouse, land):
-    Revision(warehouse, campaigns_of(spark), index_buckets=3).catch_up(
-        land([*WEEK, click_row("old", at(9, days=-400))])
-    )
+    Revision(warehouse, campaigns_of(spark)).catch_up(land([*WEEK, click_row("old", at(9, days=-400))]))
     late = [click_row("d1-10", at(12, days=1), ds=day(-400)), print_row("old", at(9, days=-30))]
     Revision(warehouse, campaigns_of(spark)).catch_up(land(late))
     assert clicked_days(warehouse.facts) == [day(-30), day(1)]
 
 
+def test_a_missing_index_is_built_anew_from_the_ledger(spark, warehouse, land):
+    Revision(warehouse, campaigns_of(spark)).catch_up(land(WEEK))
+    warehouse.print_days = replace(warehouse.print_days, path=f"{warehouse.root}/elsewhere")
+    Revision(warehouse, campaigns_of(spark)).catch_up(land([click_row("d1-10", at(10, days=2, seconds=0.999))]))
+    assert clicked_days(warehouse.facts) == [day(1)]
+
+
 def test_a_site_that_is_added_later_gets_the_files_that_others_have_taken_in(spark, warehouse, land):
     log = land([*MORNING, *(row | {"site": "MLB"} for row in MORNING)])
     for sites in (("MLA",), ("MLA", "MLB")):
@@ -195,3 +202,16 @@ def test_rewinding_removes_an_emptied_partition(spark, warehouse):
     assert rewritten_partitions(warehouse.facts, before) == ["ds=2024-01-10/site=MLA"]
     assert data_files(warehouse.facts) < before
     assert tuples(warehouse.marks.read()) == [("MLA", "2024-01-09T23")]
+
+
+def test_rewinding_walks_back_only_to_each_sites_newest_real_hour(spark, warehouse):
+    unreal = [fact(day(1), "24"), fact(day(2), None), fact(day(2), None, site="MLC")]
+    old = [fact(day(-5)), fact(day(-5), site="MLB")]
+    warehouse.facts.write(facts_of(spark, [*old, fact(hour="09"), fact(), fact(day(-3), site="MLB"), *unreal]))
+    # The oldest day is made unreadable on purpose, so that opening it would fail.
+    for file in Path(warehouse.facts.path).glob(f"ds={day(-5)}/*/part-*"):
+        file.write_bytes(b"not Parquet")
+    before = data_files(warehouse.facts)
+    maintenance.rewind_open_hour(warehouse)
+    assert rewritten_partitions(warehouse.facts, before) == ["ds=2024-01-07/site=MLB", "ds=2024-01-10/site=MLA"]
+    assert tuples(warehouse.facts.read(ds=[day(-3), DAY]), "site", "hour") == [("MLA", "09")]
