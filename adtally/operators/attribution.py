@@ -54,30 +54,33 @@ def attribute_clicks(prints: DataFrame, clicks: DataFrame, click_window: int = D
     return delays.select("id", *HOUR_KEY, clicked_within(click_window).alias("target")).distinct()
 
 
-def attribute_nearby_clicks(prints: DataFrame, clicks: DataFrame, click_window: int, max_early: int) -> DataFrame:
+def attribute_nearby_clicks(
+    prints: DataFrame, clicks: DataFrame, click_window: int, max_early: int, apart: Sequence[str] = ()
+) -> DataFrame:
     """Like :func:`attribute_clicks`, per instant and ignoring clicks over ``max_early`` seconds early.
 
     Time is cut into slots as long as the accepted interval. An interval then covers the end of one
     slot and the start of the next, so the last click of the one and the first of the other decide it.
+    Rows that differ in the columns ``apart``, which both sides have, are decided separately and keep those columns.
     """
     early_ms, late_ms = max_early * 1000, delay_limit_ms(click_window)
     slot_ms = early_ms + late_ms
     edges = (
-        clicks.selectExpr(*_CLICKER_KEY, "unix_millis(ts) AS ms", "explode(array(0, 1)) AS slots_back")
-        .groupBy(*_CLICKER_KEY, F.expr(f"floor(ms / {slot_ms}) - slots_back AS slot"))
+        clicks.selectExpr(*_CLICKER_KEY, *apart, "unix_millis(ts) AS ms", "explode(array(0, 1)) AS slots_back")
+        .groupBy(*_CLICKER_KEY, *apart, F.expr(f"floor(ms / {slot_ms}) - slots_back AS slot"))
         .agg(
             F.expr("max(ms) FILTER (WHERE slots_back = 0) AS last_ms"),
             F.expr("min(ms) FILTER (WHERE slots_back = 1) AS next_ms"),
         )
-        .selectExpr(*_CLICKER_KEY, "slot", "struct(last_ms, next_ms) AS summary")
+        .selectExpr(*_CLICKER_KEY, *apart, "slot", "struct(last_ms, next_ms) AS summary")
     )
     slotted = prints.withColumn("slot", F.expr(f"floor((unix_millis(ts) - {early_ms}) / {slot_ms})"))
     clicked = f"""
         greatest(own.last_ms, anonymous.last_ms) >= unix_millis(ts) - {early_ms}
         OR least(own.next_ms, anonymous.next_ms) < unix_millis(ts) + {late_ms}
     """
-    decided = _with_summaries(slotted, edges, ["slot"])
-    return decided.selectExpr("id", "ts", *CREATIVE_KEY, f"IF({clicked}, 1, 0) AS target").distinct()
+    decided = _with_summaries(slotted, edges, [*apart, "slot"])
+    return decided.selectExpr("id", "ts", *CREATIVE_KEY, f"IF({clicked}, 1, 0) AS target", *apart).distinct()
 
 
 def with_click_count(prints: DataFrame, clicks: DataFrame, click_window: int = DEFAULTS.click_window) -> DataFrame:

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.plans.common import FACTS_TODAY
+from adtally.schemas import COUNTS, CREATIVE_KEY
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.inputs import read_input, read_log
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
+from adtally.streaming.counts import CorrectedCounts
 from adtally.streaming.replay import replay
 from adtally.streaming.upserts import CreativePosteriors, FactUpserts
 from adtally.streaming.windows import HourlyConversions, SiteHealth
 
+# For results that are meant to be final: an hour outwaits rows that are three days late, in deliveries of several days.
+_PATIENT = {"lateness": timedelta(days=4), "max_jump": timedelta(days=2)}
+
 
 def stream_clean_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The clean prints, clicks and conversions without redeliveries, each with the print or order it refers to."""
@@ -24,17 +30,25 @@ def stream_clean_events(spark: SparkSession, data_dir: str, settings: Settings =
 
 def stream_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each impression with its final verdict, emitted once its clicks can no longer arrive."""
-    return replay(read_log(spark, data_dir), Attribution, settings=settings).output()
+    return replay(read_log(spark, data_dir), Attribution, settings=settings, **_PATIENT).output()
 
 
 def stream_hourly_ctr(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each creative's prints and clicked prints per event-time hour, emitted once the hour is final."""
-    return replay(read_log(spark, data_dir), HourlyClicks, settings=settings).output()
+    return replay(read_log(spark, data_dir), HourlyClicks, settings=settings, **_PATIENT).output()
 
 
 def stream_hourly_conversions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each creative's distinct orders per event-time hour, emitted once the hour is final."""
-    return replay(read_log(spark, data_dir), HourlyConversions, settings=settings).output()
+    return replay(read_log(spark, data_dir), HourlyConversions, settings=settings, **_PATIENT).output()
+
+
+def stream_late_corrections(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Hourly counts as first published after each day's delivery, and the signed corrections that followed them."""
+    job = replay(read_log(spark, data_dir), CorrectedCounts, deliveries=None, settings=settings)
+    first, later = job.first_output().withColumn("entry", F.lit("first")), job.corrections()
+    entries = first.union(later.withColumn("entry", F.lit("correction")))
+    return entries.select("delivery", "entry", "window_start", *CREATIVE_KEY, *COUNTS)
 
 
 def stream_site_health(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,28 +1,29 @@
 """Deciding on the stream which prints were clicked.
 
-A stream-stream join would hold days of prints in state, all those of one id under one key, and pair them with every
+A stream-stream join would hold a day of prints in state, all those of one id under one key, and pair them with every
 click. Here an hour waits until its clicks are due, and is then decided by the same skew-proof lookup as in batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import HOUR_SECONDS
-from adtally.functions.literals import one_of
 from adtally.operators.attribution import attribute_nearby_clicks
 from adtally.operators.events import select_prints_and_clicks
-from adtally.schemas import CREATIVE, CREATIVE_KEY
-from adtally.streaming.hours import EPOCH_HOUR, WINDOW_START, HourlyJob
+from adtally.schemas import CREATIVE
+from adtally.sources.scratch import scratch_folder
+from adtally.streaming.changes import IS_DUE, click_margin, hourly_verdicts, verdict_changes
+from adtally.streaming.hours import HourlyJob, Step
+from adtally.streaming.journal import CORRECTIONS, OUTPUT
 
 
 @dataclass(frozen=True, kw_only=True)
-class Attribution(HourlyJob):
-    """Appends each distinct print with its ``target``.
+class DecidingJob(HourlyJob):
+    """A job whose hours also wait for the click window.
 
     Attributes:
         max_early: How many seconds before its print a click may be stamped and still count.
@@ -31,26 +32,51 @@ class Attribution(HourlyJob):
     max_early: int = HOUR_SECONDS
 
     _entry_schema = f"id STRING, print_id STRING, user_id STRING, {CREATIVE}"
-    _result_schema = f"id STRING, ts TIMESTAMP, {CREATIVE}, target INT"
+
+    def _results(self, verdicts: DataFrame) -> DataFrame:
+        """What to publish for some weighted verdicts, each with a ``ts`` in its hour."""
+        return verdicts
+
+    @property
+    def _wait(self) -> int:
+        return super()._wait + self.settings.click_window + 1
 
     def _entries(self, stream: DataFrame) -> DataFrame:
         return select_prints_and_clicks(stream, self.settings)
 
-    def _reach(self) -> dict[str, tuple[int, int]]:
-        return {"click": (self.settings.click_window + 1, self.max_early)}
+    def _advance(self, step: Step) -> None:
+        closing = [(step.closed_before + 1, step.closed_now)] if step.closed_now > step.closed_before else []
+        if not (spans := closing + [(hour, hour) for hour in step.late_hours]):
+            return
+        limits = self.settings.click_window, self.max_early
+        entries = step.marked(self._recall(spans, click_margin(*limits)))
+        was_closed = F.unix_seconds("ts") < (step.closed_before + 1) * HOUR_SECONDS
+        with scratch_folder(self.spark, "verdicts") as folder:
+            if step.late_hours:
+                verdicts = verdict_changes(entries, *limits, folder)
+            else:
+                prints, clicks = entries.where(f"kind = 'print' AND {IS_DUE}"), entries.where("kind = 'click'")
+                verdicts = attribute_nearby_clicks(prints, clicks, *limits).selectExpr("*", "1L AS weight")
+            destination = F.when(was_closed, CORRECTIONS).otherwise(OUTPUT)
+            self._publish(self._results(verdicts).withColumn("destination", destination), step.batch_id)
+
+
+class Attribution(DecidingJob):
+    """Appends each distinct print with its ``target``. A correction's ``weight`` adds such a row or takes one back."""
+
+    _group_schema = f"id STRING, ts TIMESTAMP, {CREATIVE}, target INT"
+    _counts = ("weight",)
 
-    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
-        prints = entries.where(f"kind = 'print' AND {one_of(EPOCH_HOUR, hours)}")
-        clicks = entries.where("kind = 'click'")
-        decided = attribute_nearby_clicks(prints, clicks, self.settings.click_window, self.max_early)
-        return decided.withColumn("epoch_hour", F.expr(EPOCH_HOUR))
+    def output(self) -> DataFrame:
+        """The published prints with their present verdicts."""
+        return super().output().where("weight > 0").drop("weight")
 
 
-class HourlyClicks(Attribution):
+class HourlyClicks(DecidingJob):
     """Appends each creative's prints and clicked prints for an hour."""
 
-    _result_schema = f"window_start TIMESTAMP, {CREATIVE}, n_prints BIGINT, n_clicks BIGINT"
+    _group_schema = f"window_start TIMESTAMP, {CREATIVE}"
+    _counts = ("n_prints", "n_clicks")
 
-    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
-        decided = super()._report(entries, hours).groupBy("epoch_hour", *CREATIVE_KEY)
-        return decided.agg(F.expr("count(*) AS n_prints"), F.expr("sum(target) AS n_clicks"), F.expr(WINDOW_START))
+    def _results(self, verdicts: DataFrame) -> DataFrame:
+        return hourly_verdicts(verdicts).where("n_prints != 0 OR n_clicks != 0").selectExpr("*", "window_start AS ts")

@@ -1,53 +1,53 @@
-"""Jobs that write each event-time hour once it is over, and lose no row that comes after that.
-
-Rows go straight to a journal by day instead of into streaming state. When an hour is over, its result is computed
-from the journal by the same operators as in batch, and appended to ``output/status=closed``. If a row for that hour
-still comes, the hour is computed again and goes to ``output/status=corrected``.
-"""
+"""Jobs that publish each event-time hour once the feed has passed it."""
 
 from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime, timedelta
 from math import ceil
-from typing import ClassVar
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.clock import DAY_SECONDS, HOUR_SECONDS
-from adtally.functions.literals import one_of
-from adtally.sources.tables import Table
-from adtally.streaming.job import StreamJob
-from adtally.streaming.progress import Arrival, Progress
+from adtally.streaming.journal import JournalledJob
+from adtally.streaming.progress import Progress
 
 logger = logging.getLogger(__name__)
 
 # In epoch seconds: far beyond the year 9999, the last that a log timestamp can name, plus any lateness.
 _END_OF_TIME = 10**12
 
-# The hour of a journal entry, counted from the epoch, and the instant at which an `epoch_hour` begins.
-EPOCH_HOUR = f"floor(unix_seconds(ts) / {HOUR_SECONDS})"
-WINDOW_START = f"timestamp_seconds(epoch_hour * {HOUR_SECONDS}) AS window_start"
+
+class Step(NamedTuple):
+    """A batch with the last hour that was over before and after it, and the hours in which its late rows lie."""
+
+    batch_id: int
+    entries: DataFrame
+    closed_before: int
+    closed_now: int
+    late_hours: set[int]
+
+    def marked(self, entries: DataFrame) -> DataFrame:
+        """Journal entries with the columns that :mod:`~adtally.streaming.changes` goes by."""
+        closed = f"{self.closed_before}L AS closed_before", f"{self.closed_now}L AS closed_now"
+        return entries.selectExpr("*", f"batch = {self.batch_id} AS is_new", *closed)
 
 
 @dataclass(frozen=True, kw_only=True)
-class HourlyJob(StreamJob):
-    """A job with results per hour. Its limits decide only when an hour is written, never what counts.
+class HourlyJob(JournalledJob):
+    """A job with results per hour. Its limits decide only which rows come as corrections, never what counts.
 
     Attributes:
         lateness: How long an hour stays open for stragglers.
-        max_jump: How far ahead of the feed a row may be stamped and still close hours.
+        max_jump: How far ahead of the feed a row may be stamped and still close hours. For batches that span more
+            than this, hours close up to two batches later.
     """
 
-    lateness: timedelta = timedelta(days=4)
-    max_jump: timedelta = timedelta(days=2)
-
-    _entry_schema: ClassVar[str]
-    _result_schema: ClassVar[str]
+    lateness: timedelta = timedelta(hours=1)
+    max_jump: timedelta = timedelta(hours=3)
 
     def tick(self, now: datetime) -> None:
         """Declare that event time has reached ``now``, on a feed that has gone quiet."""
@@ -57,16 +57,6 @@ class HourlyJob(StreamJob):
         """Declare that the feed has ended, so that the next run writes all hours that are still open."""
         self._write_tick(_END_OF_TIME)
 
-    def output(self) -> DataFrame:
-        """The closed hours as they stand now, with the latest correction of each that has one."""
-        latest = self._results.read(status=["corrected"]).groupBy("epoch_hour").agg(F.max("batch").alias("latest"))
-        rows = self._results.read().join(F.broadcast(latest), "epoch_hour", "left")
-        return rows.where("latest IS NULL OR batch = latest").drop("epoch_hour", "status", "batch", "latest")
-
-    def first_output(self) -> DataFrame:
-        """The closed hours as they were first written, each once."""
-        return self._results.read(status=["closed"]).drop("epoch_hour", "status", "batch")
-
     def late_rows(self) -> int:
         """How many rows have come after an hour that they bear on was over. All are counted in :meth:`output`."""
         return Progress(**self._latest_note()).n_late
@@ -76,67 +66,34 @@ class HourlyJob(StreamJob):
         """The rows to journal, each with its ``kind`` and ``ts``."""
 
     @abstractmethod
-    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
-        """The results of these hours, each with its ``epoch_hour``, from at least all entries that bear on them."""
+    def _advance(self, step: Step) -> None:
+        """Publish the hours that a batch closes, and what its late rows change."""
 
-    def _reach(self) -> dict[str, tuple[int, int]]:
-        """The kinds of entries that bear on other times than their own, with how many seconds back and ahead."""
-        return {}
+    @property
+    def _wait(self) -> int:
+        """How many seconds after its end an hour is over."""
+        return ceil(self.lateness.total_seconds())
 
     def _prepare(self, stream: DataFrame) -> DataFrame:
         ticks = self._ticks().selectExpr("'tick' AS kind", "timestamp_seconds(tick) AS ts")
         return self._entries(stream).unionByName(ticks, allowMissingColumns=True)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        """A batch owns its partitions of journal and output, so a second attempt only overwrites the first."""
         if self._note(batch_id):
             return
-        epoch_day = F.expr(f"floor(unix_seconds(ts) / {DAY_SECONDS})")
-        self._journal.overwrite_partitions(batch.withColumns({"epoch_day": epoch_day, "batch": F.lit(batch_id)}))
-        arrivals, ticks = self._arrivals(batch_id)
-        before = Progress(**self._note(batch_id - 1))
-        wait = ceil(self.lateness.total_seconds()) + self._widest_reach()[0]
-        after = before.after(arrivals, ticks, wait, int(self.max_jump.total_seconds()))
-
-        corrected = {hour for arrival in arrivals for hour in arrival.hours}.intersection(before.closed_hours)
-        if hours := corrected | set(after.closed_hours).difference(before.closed_hours):
-            status = F.expr(f"IF({one_of('epoch_hour', corrected)}, 'corrected', 'closed')")
-            results = self._report(self._journal.read(epoch_day=self._days_bearing_on(hours)), sorted(hours))
-            self._results.overwrite_partitions(results.withColumns({"status": status, "batch": F.lit(batch_id)}))
-        if n_late := after.n_late - before.n_late:
-            logger.warning("%s took in %d late rows and corrected %d hours", self.folder, n_late, len(corrected))
-        self._leave_note(batch_id, asdict(after))
-
-    def _arrivals(self, batch_id: int) -> tuple[list[Arrival], list[int]]:
-        """A batch summed up by hour, which the calendar bounds, and its ticks."""
-
-        def hour_reached(direction: int) -> Column:
-            shift = F.lit(0)
-            for kind, (back, ahead) in self._reach().items():
-                shift = F.when(F.col("kind") == kind, ahead if direction > 0 else -back).otherwise(shift)
-            return F.floor((F.unix_seconds("ts") + shift) / HOUR_SECONDS)
-
-        entries = self._journal.read(batch=[batch_id])
-        hours = entries.groupBy("kind", hour_reached(-1).alias("first_hour"), hour_reached(1).alias("last_hour"))
-        rows = hours.agg(F.max(F.unix_seconds("ts")).alias("second"), F.count("*").alias("n_rows")).collect()
-        arrivals = [Arrival(*(row[name] for name in Arrival._fields)) for row in rows if row.kind != "tick"]
-        return arrivals, [row.second for row in rows if row.kind == "tick"]
-
-    def _widest_reach(self) -> tuple[int, int]:
-        backs, aheads = zip((0, 0), *self._reach().values())
-        return max(backs), max(aheads)
-
-    def _days_bearing_on(self, hours: Collection[int]) -> set[int]:
-        back, ahead = self._widest_reach()
-        spans = ((hour * HOUR_SECONDS - ahead, (hour + 1) * HOUR_SECONDS - 1 + back) for hour in hours)
-        return {day for first, last in spans for day in range(first // DAY_SECONDS, last // DAY_SECONDS + 1)}
-
-    @property
-    def _journal(self) -> Table:
-        schema = f"kind STRING, ts TIMESTAMP, {self._entry_schema}, epoch_day BIGINT, batch BIGINT"
-        return Table(self.spark, f"{self.folder}/journal", schema, ("epoch_day", "batch"))
-
-    @property
-    def _results(self) -> Table:
-        schema = f"{self._result_schema}, epoch_hour BIGINT, status STRING, batch BIGINT"
-        return Table(self.spark, f"{self.folder}/output", schema, ("status", "batch"))
+        entries, before = self._record(batch, batch_id), Progress(**self._note(batch_id - 1))
+        hours = entries.groupBy(F.expr("kind = 'tick' AS is_tick"), "epoch_hour").agg(
+            F.expr("max(unix_seconds(ts)) AS second"),
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"count_if(kind != 'tick' AND first_hour <= {before.closed_until}) AS n_late"),
+        )
+        # The calendar bounds the number of these rows.
+        hours = hours.collect()
+        rows_at = {hour.second: hour.n_rows for hour in hours if not hour.is_tick}
+        ticks = [hour.second for hour in hours if hour.is_tick]
+        after = before.after(rows_at, ticks, self._wait, int(self.max_jump.total_seconds()))
+        late_hours = {hour.epoch_hour for hour in hours if hour.n_late}
+        self._advance(Step(batch_id, entries, before.closed_until, after.closed_until, late_hours))
+        if n_late := sum(hour.n_late for hour in hours):
+            logger.warning("%s took in %d late rows", self.folder, n_late)
+        self._leave_note(batch_id, asdict(replace(after, n_late=before.n_late + n_late)))

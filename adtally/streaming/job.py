@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources import files
@@ -15,21 +15,20 @@ from adtally.sources import files
 
 @dataclass(frozen=True, kw_only=True)
 class StreamJob(ABC):
-    """A streaming query that keeps everything it writes under ``folder``."""
+    """One or more streaming queries that keep everything they write under ``folder``."""
 
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the query. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``."""
-        writer = self._prepare(stream).writeStream.foreachBatch(self._process)
-        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, stream: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
+        """Start or resume the job's queries. ``trigger`` holds the arguments of ``DataStreamWriter.trigger``."""
+        return [(writer.trigger(**trigger) if trigger else writer).start() for writer in self._writers(stream)]
 
     def run_available(self, stream: DataFrame) -> None:
         """Process all that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        for writer in self._writers(stream):
+            writer.trigger(availableNow=True).start().awaitTermination()
 
     @abstractmethod
     def output(self) -> DataFrame:
@@ -43,6 +42,11 @@ class StreamJob(ABC):
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         """Write what a batch of prepared rows changes. After a stop the last batch can come again."""
 
+    def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        """The job's queries, each after those whose output it reads."""
+        writer = self._prepare(stream).writeStream.foreachBatch(self._process)
+        return [writer.option("checkpointLocation", f"{self.folder}/checkpoint")]
+
     def _ticks(self) -> DataFrame:
         """A stream of the job's own, of epoch seconds, by which it can start a batch while no rows come."""
         files.make_folder(self.spark, f"{self.folder}/ticks")

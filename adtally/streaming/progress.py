@@ -1,83 +1,42 @@
-"""How far a feed's event time has come, and which hours that closes. Hours are counted from the epoch.
+"""How far a feed's event time has come. Times are epoch seconds, and hours are counted from the epoch.
 
-Spark's watermark follows the greatest timestamp and drops whatever falls behind it, so one row from a wrong clock
-would cost all later rows. Here a timestamp counts only if it is *plausible*: at most ``max_jump`` ahead of its batch's
-median and of the batch before. The clock is judged anew for each batch, so it recovers even from being misled.
+A watermark on the rows themselves would follow their greatest timestamp, so one row from a wrong clock would make all
+later rows late. Time therefore advances by what most rows of two batches in a row agree on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
-from typing import NamedTuple
 
 from adtally.functions.clock import HOUR_SECONDS
 
 
-class Arrival(NamedTuple):
-    """Rows of one batch and hour: the epoch second of the newest, their number, and the hours that they bear on."""
-
-    second: int
-    n_rows: int
-    first_hour: int
-    last_hour: int
-
-    @property
-    def hours(self) -> range:
-        return range(self.first_hour, self.last_hour + 1)
-
-
 @dataclass(frozen=True)
 class Progress:
     """What a job knows after a batch.
 
     Attributes:
-        newest: The newest second of the last batch with rows that was plausible within that batch.
-        declared: The latest second that a tick has declared to be reached.
-        closed_until: The last hour that the batch found to be over.
-        open_hours, closed_hours: The hours with rows that have not, and that have, been written.
+        newest: The newest time of the last batch with rows that was plausible within that batch.
+        closed_until: The last hour that is over. It never goes back.
         n_late: How many rows so far came after an hour that they bear on was over.
     """
 
     newest: int | None = None
-    declared: int | None = None
-    closed_until: int | None = None
-    open_hours: Sequence[int] = ()
-    closed_hours: Sequence[int] = ()
+    closed_until: int = -1
     n_late: int = 0
 
-    def after(self, arrivals: Sequence[Arrival], ticks: Sequence[int], wait: int, max_jump: int) -> Progress:
-        """The progress after another batch, if an hour is over ``wait`` seconds after its end."""
-        newest, reached = self.newest, None
-        if arrivals:
-            median = _median_second(arrivals)
-            newest = _newest_until(arrivals, median + max_jump)
-            reached = _newest_until(arrivals, min(median, median if self.newest is None else self.newest) + max_jump)
-        declared = _greatest(self.declared, *ticks)
-        now = _greatest(reached, declared)
-        closed_until = self.closed_until if now is None else (now - wait) // HOUR_SECONDS - 1
-
-        closed = set(self.closed_hours)
-        waiting = set(self.open_hours).union(*(arrival.hours for arrival in arrivals)) - closed
-        due = {hour for hour in waiting if closed_until is not None and hour <= closed_until}
-        n_late = self.n_late + sum(arrival.n_rows for arrival in arrivals if self._is_late(arrival, closed))
-        return Progress(newest, declared, closed_until, sorted(waiting - due), sorted(closed | due), n_late)
-
-    def _is_late(self, arrival: Arrival, closed: set[int]) -> bool:
-        was_over = self.closed_until is not None and arrival.first_hour <= self.closed_until
-        return was_over or not closed.isdisjoint(arrival.hours)
-
-
-def _median_second(arrivals: Sequence[Arrival]) -> int:
-    in_order = sorted(arrivals)
-    so_far = list(accumulate(arrival.n_rows for arrival in in_order))
-    return next(arrival.second for arrival, n_rows in zip(in_order, so_far) if 2 * n_rows >= so_far[-1])
-
-
-def _newest_until(arrivals: Sequence[Arrival], limit: int) -> int | None:
-    return _greatest(*(arrival.second for arrival in arrivals if arrival.second <= limit))
-
-
-def _greatest(*seconds: int | None) -> int | None:
-    return max((second for second in seconds if second is not None), default=None)
+    def after(self, rows_at: Mapping[int, int], ticks: Sequence[int], wait: int, max_jump: int) -> Progress:
+        """The progress after a batch with so many rows at each time, if an hour is over ``wait`` after its end."""
+        newest, reached = self.newest, list(ticks)
+        if times := sorted(rows_at):
+            so_far = list(accumulate(map(rows_at.get, times)))
+            median = next(time for time, n_rows in zip(times, so_far) if 2 * n_rows >= so_far[-1])
+            newest = max(time for time in times if time <= median + max_jump)
+            agreed = median if self.newest is None else min(median, self.newest)
+            # A first batch has no other to agree with, so it counts only if it spans more than the wait.
+            if self.newest is not None or newest - times[0] > wait:
+                reached.append(max(time for time in (agreed, *times) if time <= agreed + max_jump))
+        closed = [(time - wait) // HOUR_SECONDS - 1 for time in reached]
+        return replace(self, newest=newest, closed_until=max([self.closed_until, *closed]))

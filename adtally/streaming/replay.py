@@ -14,11 +14,13 @@ from adtally.streaming.hours import HourlyJob
 from adtally.streaming.job import StreamJob
 
 
-def replay(table: DataFrame, job_type: type[StreamJob], deliveries: int = 3, **job_arguments: object) -> StreamJob:
+def replay(
+    table: DataFrame, job_type: type[StreamJob], deliveries: int | None = 3, **job_arguments: object
+) -> StreamJob:
     """Deliver ``table`` in order of ``ds`` to a new job of the given type, and return the job once it is done.
 
-    The job is stopped after each delivery and resumes from its checkpoint for the next. It has the settings that it
-    would have on a live feed and is told only when the feed ends. By default it works in the shared scratch folder.
+    There are so many ``deliveries``, or with ``None`` one for each day. The job is stopped after each and resumes from
+    its checkpoint for the next. It is told only when the feed ends. By default it works in the shared scratch folder.
     """
     spark = table.sparkSession
     job = job_type(spark=spark, **({"folder": scratch_folder(spark, "stream").path} | job_arguments))
@@ -31,9 +33,11 @@ def replay(table: DataFrame, job_type: type[StreamJob], deliveries: int = 3, **j
     return job
 
 
-def _cut_days(table: DataFrame, deliveries: int) -> list[date]:
+def _cut_days(table: DataFrame, deliveries: int | None) -> list[date]:
     """The first day of each delivery but the first, chosen so that they hold about equally many rows."""
     n_rows = dict(sorted(table.groupBy("ds").count().collect()))
+    if deliveries is None:
+        return list(n_rows)[1:]
     total = sum(n_rows.values())
     first_days: dict[int, date] = {}
     for day, so_far in zip(n_rows, accumulate(n_rows.values())):

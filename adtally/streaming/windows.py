@@ -1,39 +1,101 @@
-"""Counts over event-time windows."""
+"""Counts over event-time windows, held in Spark's streaming state.
+
+Each job is two queries. The first parses the feed, turns its late rows into corrections, and hands the others on to
+the second, a watermarked window aggregate that appends each window once. No row that reaches it is behind its
+watermark, so it drops none.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from abc import abstractmethod
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from adtally.functions.clock import HOUR_SECONDS
-from adtally.functions.frames import sums
+from adtally.functions.frames import small_table, sums
 from adtally.functions.literals import one_of
 from adtally.operators.events import IS_TIMED, select_conversions
 from adtally.operators.traffic import logged_prints
 from adtally.schemas import CREATIVE, CREATIVE_KEY
-from adtally.streaming.hours import EPOCH_HOUR, WINDOW_START, HourlyJob
+from adtally.sources.inputs import read_landing
+from adtally.streaming.changes import order_changes
+from adtally.streaming.hours import HourlyJob, Step
+from adtally.streaming.journal import CORRECTIONS, OUTPUT
+
+_ON_TIME = "on_time"
+
+# Whether a row's `window` was still open when the row came.
+_WAS_OPEN = f"unix_seconds(window.end) > (closed_before + 1) * {HOUR_SECONDS}"
+
+
+class WindowedJob(HourlyJob):
+    """A job whose windows last whole hours and begin at every full hour."""
+
+    window_hours = 1
+
+    @abstractmethod
+    def _windows(self, tallies: DataFrame) -> DataFrame:
+        """The streaming aggregate over the tallies of the rows that came in time. A tick has no ``n_rows``."""
+
+    @abstractmethod
+    def _changes(self, step: Step) -> DataFrame:
+        """What the late rows of a batch add to windows that are closed."""
+
+    def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
+        schema = f"kind STRING, ts TIMESTAMP, {self._entry_schema}, n_rows BIGINT, closed_before BIGINT"
+        tallies = read_landing(self.spark, f"{self.folder}/{_ON_TIME}", schema)
+        # Spark goes by the lower of two watermarks. So ticks set the pace, and a row from the future waits in state.
+        rows, ticks = (part.withWatermark("ts", "0 seconds") for part in (tallies, tallies.where("kind = 'tick'")))
+        windows = self._windows(rows.union(ticks)).writeStream.format("parquet")
+        places = {"path": f"{self.folder}/{OUTPUT}", "checkpointLocation": f"{self.folder}/windows"}
+        return [*super()._writers(stream), windows.options(**places)]
 
+    def _advance(self, step: Step) -> None:
+        if step.late_hours:
+            self._publish(self._changes(step).withColumn("destination", F.lit(CORRECTIONS)), step.batch_id)
+        # Catalyst moves inferred null checks ahead of a watermark, so a tick must fill every column that is tested.
+        first_open = "tick", step.closed_now + 1, step.closed_before
+        tick = small_table(self.spark, "kind STRING, epoch_hour BIGINT, closed_before BIGINT", [first_open])
+        on_time = self._tallies(step).where(f"epoch_hour + {self.window_hours - 1} > closed_before")
+        handed_on = _at_hour_start(on_time.unionByName(tick, allowMissingColumns=True))
+        self._publish(handed_on.withColumn("destination", F.lit(_ON_TIME)), step.batch_id)
 
-class HourlyConversions(HourlyJob):
+    def _tallies(self, step: Step) -> DataFrame:
+        """How many equal entries a batch has in each hour."""
+        entries = step.marked(step.entries).where("kind != 'tick'")
+        alike = entries.groupBy("kind", "epoch_hour", "closed_before", *StructType.fromDDL(self._entry_schema).names)
+        return alike.agg(F.count("*").alias("n_rows"))
+
+
+class HourlyConversions(WindowedJob):
     """Appends the exact number of distinct orders per creative and hour."""
 
     _entry_schema = f"order_id STRING, {CREATIVE}"
-    _result_schema = f"window_start TIMESTAMP, {CREATIVE}, n_conversions BIGINT"
+    _group_schema = f"window_start TIMESTAMP, {CREATIVE}"
+    _counts = ("n_conversions",)
 
     def _entries(self, stream: DataFrame) -> DataFrame:
         return select_conversions(stream, self.settings).withColumn("kind", F.lit("conversion"))
 
-    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
-        orders = entries.where(f"kind = 'conversion' AND {one_of(EPOCH_HOUR, hours)}")
-        groups = orders.withColumn("epoch_hour", F.expr(EPOCH_HOUR)).groupBy("epoch_hour", *CREATIVE_KEY)
-        return groups.agg(F.expr("count(DISTINCT order_id) AS n_conversions"), F.expr(WINDOW_START))
+    def _windows(self, tallies: DataFrame) -> DataFrame:
+        # A stream cannot count distinct values. With a state key for each order, a busy creative is spread out too.
+        orders = tallies.groupBy(F.window("ts", "1 hour"), *CREATIVE_KEY, "order_id").agg(*sums("n_rows"))
+        hours = orders.groupBy(F.window("window", "1 hour"), *CREATIVE_KEY)
+        counted = hours.agg(F.expr("count(order_id) AS n_conversions"), *sums("n_rows")).where("n_rows > 0")
+        return counted.selectExpr("window.start AS window_start", *CREATIVE_KEY, "n_conversions")
+
+    def _changes(self, step: Step) -> DataFrame:
+        entries = step.marked(self._recall([(hour, hour) for hour in step.late_hours]))
+        return order_changes(entries.where(one_of("epoch_hour", step.late_hours)))
 
 
 @dataclass(frozen=True, kw_only=True)
-class SiteHealth(HourlyJob):
+class SiteHealth(WindowedJob):
     """Appends each site's logged, robot and kept prints in windows that begin every hour, with an ``alert``.
 
     Attributes:
@@ -42,33 +104,52 @@ class SiteHealth(HourlyJob):
         minimum_percent: The alert is raised when less than this share of them is kept.
     """
 
+    lateness: timedelta = timedelta(minutes=5)
     window_hours: int = 6
     minimum_rows: int = 20
     minimum_percent: int = 75
 
     _entry_schema = "site STRING, outcome STRING"
-    _result_schema = "site STRING, window_start TIMESTAMP, n_rows BIGINT, n_bots BIGINT, n_kept BIGINT, alert BOOLEAN"
+    _group_schema = "site STRING, window_start TIMESTAMP"
+    _counts = ("n_rows", "n_bots", "n_kept")
+    _label_schema = ("alert BOOLEAN",)
+
+    def output(self) -> DataFrame:
+        """The published windows with their corrections added, and the alerts that these counts raise."""
+        return super().output().select("*", self._alert)
+
+    def corrections(self) -> DataFrame:
+        """What late rows added to the windows' counts."""
+        return super().corrections().drop("alert")
 
     def _entries(self, stream: DataFrame) -> DataFrame:
         prints = logged_prints(stream.where(one_of("site", self.settings.sites)), self.settings)
         return prints.where(IS_TIMED).selectExpr("'print' AS kind", "ts", "site", "outcome")
 
-    def _reach(self) -> dict[str, tuple[int, int]]:
-        return {"print": ((self.window_hours - 1) * HOUR_SECONDS, 0)}
+    def _windows(self, tallies: DataFrame) -> DataFrame:
+        return self._counted(tallies, _WAS_OPEN).select("*", self._alert)
 
-    def _report(self, entries: DataFrame, hours: Collection[int]) -> DataFrame:
-        alert = f"n_rows >= {self.minimum_rows} AND 100 * n_kept < {self.minimum_percent} * n_rows"
+    def _changes(self, step: Step) -> DataFrame:
+        return self._counted(_at_hour_start(self._tallies(step)), f"NOT {_WAS_OPEN}")
+
+    def _counted(self, tallies: DataFrame, windows: str) -> DataFrame:
         return (
-            entries.where("kind = 'print'")
-            .groupBy("site", F.expr(f"{EPOCH_HOUR} AS own_hour"))
+            tallies.select("*", F.window("ts", f"{self.window_hours} hours", "1 hour"))
+            .where(windows)
+            .groupBy("site", "window")
             .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("count_if(outcome = 'bot') AS n_bots"),
-                F.expr("count_if(outcome = 'kept') AS n_kept"),
+                *sums("n_rows"),
+                F.expr("sum(IF(outcome = 'bot', n_rows, 0)) AS n_bots"),
+                F.expr("sum(IF(outcome = 'kept', n_rows, 0)) AS n_kept"),
             )
-            .withColumn("epoch_hour", F.expr(f"explode(sequence(own_hour - {self.window_hours - 1}, own_hour))"))
-            .where(one_of("epoch_hour", hours))
-            .groupBy("site", "epoch_hour")
-            .agg(*sums("n_rows", "n_bots", "n_kept"))
-            .selectExpr("*", WINDOW_START, f"{alert} AS alert")
+            .where("n_rows > 0")
+            .selectExpr("site", "window.start AS window_start", *self._counts)
         )
+
+    @property
+    def _alert(self) -> Column:
+        return F.expr(f"n_rows >= {self.minimum_rows} AND 100 * n_kept < {self.minimum_percent} * n_rows AS alert")
+
+
+def _at_hour_start(tallies: DataFrame) -> DataFrame:
+    return tallies.withColumn("ts", F.expr(f"timestamp_seconds(epoch_hour * {HOUR_SECONDS})"))

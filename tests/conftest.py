@@ -1,16 +1,18 @@
 """The session and the tables that the tests share."""
 
 import os
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
 
+from adtally import schemas
 from adtally.plans.catalog import all_plans
 from adtally.session import build_session
-from adtally.sources.inputs import INPUT_SCHEMAS
+from adtally.sources.inputs import INPUT_SCHEMAS, read_landing
 from adtally.sources.warehouse import Warehouse
 from tests.messy import write_messy_tables
-from tests.rows import arrow_table, in_order
+from tests.rows import arrow_table, frame, in_order
 
 
 def sample_tables(size):
@@ -75,3 +77,21 @@ def plan(spark, tmp_path_factory):
         return in_order(row.values() for row in result.to_pylist())
 
     return run
+
+
+@pytest.fixture
+def place(spark, tmp_path):
+    """The arguments that every job needs."""
+    return {"spark": spark, "folder": str(tmp_path / "job")}
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Land some rows, then let a job resume, catch up and stop."""
+
+    def land_and_run(job, rows=(), schema=schemas.AD_LOG):
+        if rows:
+            frame(spark, schema, rows).coalesce(1).write.parquet(str(tmp_path / "landing" / uuid.uuid4().hex))
+        job.run_available(read_landing(spark, str(tmp_path / "landing"), schema))
+
+    return land_and_run

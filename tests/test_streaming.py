@@ -1,6 +1,5 @@
 """When the streaming jobs emit, and that a failed batch is neither lost nor repeated."""
 
-import uuid
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -10,12 +9,11 @@ from pyspark.errors import StreamingQueryException
 
 from adtally import Settings, schemas
 from adtally.operators.estimation import creative_posteriors
-from adtally.sources.inputs import read_landing
 from adtally.sources.tables import Table
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
 from adtally.streaming.job import StreamJob
-from adtally.streaming.progress import Arrival, Progress
+from adtally.streaming.progress import Progress
 from adtally.streaming.replay import replay
 from adtally.streaming.upserts import CreativePosteriors, FactUpserts
 from adtally.streaming.windows import HourlyConversions, SiteHealth
@@ -27,7 +25,6 @@ from tests.rows import (
     day,
     fact,
     facts_of,
-    frame,
     log_of,
     order_row,
     print_row,
@@ -37,24 +34,6 @@ from tests.rows import (
 HOUR = timedelta(hours=1)
 
 
-@pytest.fixture
-def place(spark, tmp_path):
-    """The arguments that every job needs."""
-    return {"spark": spark, "folder": str(tmp_path / "job")}
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Land some rows, then let a job resume, catch up and stop."""
-
-    def land_and_run(job, rows=(), schema=schemas.AD_LOG):
-        if rows:
-            frame(spark, schema, rows).coalesce(1).write.parquet(str(tmp_path / "landing" / uuid.uuid4().hex))
-        job.run_available(read_landing(spark, str(tmp_path / "landing"), schema))
-
-    return land_and_run
-
-
 def stopping_after(method):
     """Make a method of ``Table`` do its work and then fail, which leaves the batch uncommitted."""
     original = getattr(Table, method)
@@ -125,13 +104,22 @@ def test_a_stamp_far_in_the_future_closes_nothing(place, deliver, alone):
     assert (tuples(job.first_output(), "id", "target"), job.late_rows()) == ([("a", 1), ("future", 0)], 0)
 
 
+def closed_after(*hours):
+    """The last hour that is over, two hours after its end, once a row has come for each of these hours in turn."""
+    progress = Progress()
+    for hour in hours:
+        progress = progress.after({hour * 3600: 1}, [], wait=7200, max_jump=86_400)
+    return progress.closed_until
+
+
 def test_the_clock_recovers_from_a_first_batch_that_is_all_wrong():
-    def batch(progress, hour):
-        return progress.after([Arrival(hour * 3600, 1, hour, hour)], [], wait=7200, max_jump=86_400)
+    assert closed_after(9000, 10) < 10
+    assert closed_after(9000, 10, 13) == 10
+
 
-    misled = batch(batch(Progress(), 9000), 10)
-    assert (misled.open_hours, misled.closed_hours) == ([10, 9000], [])
-    assert batch(misled, 13).closed_hours == [10]
+def test_the_clock_follows_a_feed_across_a_long_pause_and_never_goes_back():
+    assert closed_after(10, 13, 500) == closed_after(10, 13, 5) == 10
+    assert closed_after(10, 13, 500, 900) == 497
 
 
 def test_a_print_and_a_click_that_come_ten_days_late_are_counted(place, deliver):
