@@ -1,7 +1,7 @@
 """The published files that the bidder loads: ``<name>/site=<site>/version=<version>/parameters.json``.
 
 Each file is one UTF-8 JSON array. Those written here have one element per line, so the bidder parses them whole
-while Spark can split them. Those of other writers may have any layout, and are parsed whole.
+while Spark can split them. Those of other writers may have any layout, and are split by byte ranges.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import small_table
-from adtally.functions.payload import with_json, with_strings_marked
 from adtally.schemas import ARTIFACT_LINES, RELEASE_KEY
 from adtally.sources import files
+from adtally.sources.json_arrays import array_elements
+from adtally.sources.scratch import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -41,24 +42,28 @@ class ArtifactStore:
         """Add a release for each ``site`` and ``version`` in ``releases``, which has one row per site.
 
         Its file holds the ``body`` of the site's ``lines`` in order of ``campaign_id``, or is ``[]``, and is dated
-        ``at`` if that is given. Sorted ranges of lines are written in parallel, and only joining their bytes is serial.
-        A release appears whole, by one rename. One that exists is left alone, so a stopped call can be repeated.
+        ``at`` if that is given. Lines are rendered in parallel. A file can have only one writer, so a task per site
+        then joins them, all sites at the same time. A release appears whole, by one rename. One that exists is left
+        alone, so a stopped call can be repeated.
         """
-        releases, order = releases.select("site", "version"), ("site", "version", "is_end", "campaign_id", "value")
-        elements = lines.select("site", "campaign_id", F.expr(r"translate(body, '\r\n', '  ') || ',' AS value"))
-        # An empty last line gives a folder also to a release without elements.
-        ends = releases.withColumns({"is_end": F.lit(True), "value": F.lit("")})
-        rows = elements.join(F.broadcast(releases), "site").unionByName(ends, allowMissingColumns=True)
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("site", "version", "value")
+        releases = releases.select("site", "version")
+        elements = lines.select("site", "campaign_id", F.expr(r"translate(body, '\r\n', '  ') AS body"))
+        rows = elements.dropna(subset="body").join(F.broadcast(releases), "site")
+        # A first row without a body gives a file also to a release without elements.
+        rows = rows.unionByName(releases, allowMissingColumns=True)
+        in_file = Window.partitionBy("site", "version").orderBy("campaign_id", "body")
+        ends = {"is_first": F.isnull(F.lag("body").over(in_file)), "is_last": F.isnull(F.lead("body").over(in_file))}
+        line = "IF(is_first, '[', '') || coalesce(body, '') || IF(is_last, ']', ',') AS value"
+        text = rows.withColumns(ends).where("body IS NOT NULL OR is_last").selectExpr("site", "version", line)
         with files.OwnFolder(self.spark, f"{self.root}/_staging", "release") as staging:
-            writer = ordered.write.partitionBy("site", "version").options(maxRecordsPerFile=0, compression="none")
-            writer.text(f"{staging}/parts")
-            for parts in files.matching(self.spark, f"{staging}/parts/site=*/version=*"):
-                release = "/".join(parts.split("/")[-2:])
+            writer = text.write.partitionBy("site", "version").options(maxRecordsPerFile=0, compression="none")
+            writer.text(f"{staging}/written")
+            for written in files.matching(self.spark, f"{staging}/written/site=*/version=*/part-*"):
+                release = "/".join(written.split("/")[-3:-1])
                 if files.exists(self.spark, target := f"{self.root}/{name}/{release}"):
                     logger.warning("Keeping %s, which has been published before", target)
                 else:
-                    self._assemble(parts, f"{staging}/whole/{release}", at)
+                    self._assemble(written, f"{staging}/whole/{release}", at)
                     files.move(self.spark, f"{staging}/whole/{release}", target)
 
     def begin_run(self, name: str, label: str, elsewhere: DataFrame | None = None) -> int:
@@ -96,7 +101,7 @@ class ArtifactStore:
         lines = self._read(name, sorted(own)).selectExpr(*RELEASE_KEY, "nullif(btrim(value, '[],'), '') AS body")
         if foreign := sorted(set(self._files(name)) - own):
             failure = F.raise_error(F.concat("file", F.lit(" is not one JSON array")))
-            split = split_files(describe_files(self.spark, foreign))
+            split = split_files(describe_files(self.spark, foreign), scratch_folder(self.spark, "elements").path)
             checked = split.where(F.when(F.col("accepted"), True).otherwise(failure))
             lines = lines.union(checked.select(*RELEASE_KEY, "body"))
         return lines
@@ -116,10 +121,8 @@ class ArtifactStore:
     def _files(self, name: str) -> list[str]:
         return files.matching(self.spark, f"{self.root}/{name}/site=*/version=*/{DOCUMENT_FILE}")
 
-    def _assemble(self, parts: str, folder: str, at: datetime | None) -> None:
-        paths = [path for path in files.children(self.spark, parts) if "/part-" in path.removeprefix(parts)]
-        in_order = sorted(paths, key=lambda path: (len(path), path))
-        files.concatenate(self.spark, in_order, f"{folder}/{DOCUMENT_FILE}", b"[", b"]\n", drop_last=len(",\n\n"))
+    def _assemble(self, written: str, folder: str, at: datetime | None) -> None:
+        files.move(self.spark, written, f"{folder}/{DOCUMENT_FILE}")
         files.make_folder(self.spark, f"{folder}/{_LINES_MARKER}")
         if at is not None:
             files.set_modified(self.spark, f"{folder}/{DOCUMENT_FILE}", at)
@@ -150,19 +153,15 @@ def describe_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return dated.select("file", name, value(version), value(site), F.timestamp_millis("ms")).toDF("file", *RELEASE_KEY)
 
 
-def split_files(described: DataFrame) -> DataFrame:
+def split_files(described: DataFrame, folder: str) -> DataFrame:
     """Give each ``file`` a row per element of its array, with ``body`` and whether the file is ``accepted``.
 
     A file is accepted if it is one JSON array in UTF-8, in any layout. Any other file, and an empty array, gives one
-    row with a null ``body``; so does an element that is not an object.
+    row with a null ``body``; so does an element that is not an object. The result is read lazily from ``folder``.
     """
-    spark, paths = described.sparkSession, [files.as_pattern(row.file) for row in described.select("file").collect()]
-    stored = spark.read.load(paths, "binaryFile") if paths else small_table(spark, "path STRING, content BINARY")
-    # Spark's readers pass over files of no bytes, which the outer join brings back.
-    texts = stored.selectExpr("path AS file", "try_validate_utf8(string(content)) AS text")
-    parsed = with_json(described.join(texts, "file", "left"), "elements", "text", "ARRAY<STRING>")
-    marked = F.from_json(with_strings_marked("text", " "), "ARRAY<STRING>")
-    objects = F.zip_with("elements", marked, lambda element, mark: F.when(mark.startswith("{"), element))
-    return parsed.select(
-        *described.columns, F.isnotnull("elements").alias("accepted"), F.explode_outer(objects).alias("body")
-    )
+    paths = sorted({row.file for row in described.select("file").collect()})
+    elements = array_elements(described.sparkSession, paths, f"{folder}/chunks")
+    # Both broadcasts have a row for each of these paths at most.
+    accepted = elements.join(F.broadcast(described), "file").selectExpr(*described.columns, "true AS accepted", "body")
+    rejected = described.join(F.broadcast(elements.select("file").distinct()), "file", "left_anti")
+    return accepted.unionByName(rejected.withColumn("accepted", F.lit(False)), allowMissingColumns=True)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
 from contextlib import closing
 from datetime import datetime
 
@@ -33,12 +32,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return _paths(file_system.globStatus(location))
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The paths in a folder, in order of name."""
-    file_system, location = _locate(spark, folder)
-    return _paths(file_system.listStatus(location))
-
-
 def as_pattern(path: str) -> str:
     """The glob pattern that matches only this path. Spark's readers take every path for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -72,23 +65,6 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def concatenate(
-    spark: SparkSession, sources: Sequence[str], target: str, head: bytes, tail: bytes, drop_last: int = 0
-) -> None:
-    """Stream files into a new one between ``head`` and ``tail``, without the last ``drop_last`` of their bytes."""
-    file_system, destination = _locate(spark, target)
-    locations = [_locate(spark, source)[1] for source in sources]
-    sizes = [file_system.getFileStatus(location).getLen() for location in locations]
-    remaining = max(0, sum(sizes) - drop_last)
-    with closing(file_system.create(destination, False)) as output:
-        output.write(head)
-        for location, size in zip(locations, sizes):
-            with closing(file_system.open(location)) as source:
-                copy = getattr(spark._jvm, "org.apache.commons.io.IOUtils").copyLarge
-                remaining -= copy(source, output, 0, min(size, remaining))
-        output.write(tail)
-
-
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short new text file that appears whole or not at all."""
     draft = f"{path}.draft-{uuid.uuid4().hex}"

@@ -107,16 +107,16 @@ def test_two_runs_on_one_day_leave_two_releases(spark, warehouse):
 
 
 def test_a_stop_while_files_are_written_leaves_only_whole_releases(spark, warehouse):
-    store, concatenate = warehouse.artifacts, files.concatenate
+    store, move = warehouse.artifacts, files.move
     lines = frame(spark, "site STRING, campaign_id LONG, body STRING", [{"site": site, "body": "{}"} for site in "AB"])
 
-    def stop_at_the_second(spark, sources, *arguments, **options):
-        concatenate(spark, sources, *arguments, **options)
-        if "site=B" in sources[0]:
+    def stop_at_the_second(spark, source, target):
+        move(spark, source, target)
+        if "site=B" in source:
             raise InterruptedError
 
     store.publish("name", lines.withColumn("version", F.lit("1")), lines)
-    with patch.object(files, "concatenate", stop_at_the_second), pytest.raises(InterruptedError):
+    with patch.object(files, "move", stop_at_the_second), pytest.raises(InterruptedError):
         store.publish("name", lines.withColumn("version", F.lit("2")), lines)
     assert (load(store, "name", "1"), load(store, "name", "2")) == ({"A": [{}], "B": [{}]}, {"A": [{}]})
     store.publish("name", lines.withColumn("version", F.lit("2")), lines.limit(0))
