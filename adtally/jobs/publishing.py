@@ -1,4 +1,4 @@
-"""The production run, and the promotion of its artifacts from one environment to another."""
+"""The production run, and the import, promotion and repair of its artifacts."""
 
 from __future__ import annotations
 
@@ -16,11 +16,12 @@ from adtally.jobs.ingestion import Ingestion
 from adtally.operators import artifacts
 from adtally.operators.estimation import creative_estimates, line_item_defaults
 from adtally.operators.facts import site_activity
+from adtally.operators.serving import ARTIFACT_LIFETIME_HOURS
 from adtally.schemas import RELEASE_KEY
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
 from adtally.sources import files
 from adtally.sources.artifacts import ArtifactStore, describe_files, split_files
-from adtally.sources.scratch import materialized, staged
+from adtally.sources.scratch import materialized, scratch_folder, staged, written_to
 from adtally.sources.tables import scope_from
 from adtally.sources.warehouse import Warehouse
 
@@ -128,8 +129,9 @@ def import_files(described: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     table = warehouse.imported
     seen = table.read().select("file", "published_at").distinct()
-    with staged(described.join(seen, seen.columns, "left_anti"), "new-files") as new:
-        table.append(split_files(new))
+    with scratch_folder(table.spark, "import") as folder:
+        new = written_to(described.join(seen, seen.columns, "left_anti"), f"{folder}/new-files")
+        table.append(split_files(new, folder))
     return artifacts.import_report(table.read())
 
 
@@ -160,6 +162,28 @@ def promote(
     return promotions
 
 
+def roll_back(
+    lines: DataFrame,
+    store: ArtifactStore,
+    settings: Settings = PRODUCTION,
+    lifetime_hours: int = ARTIFACT_LIFETIME_HOURS,
+) -> DataFrame:
+    """Publish each site's newest release again as a new version, with every defective campaign put back or left out.
+
+    ``lines`` are the earlier releases, which stay as they are. Returns a row for each campaign, with the new
+    ``version`` and the ``action`` and ``source_version`` of :func:`artifacts.last_sound_campaigns`.
+    """
+    name = settings.artifact_name
+    own = lines.where(F.col("artifact_name") == name)
+    versions = artifacts.next_versions(lines.select("site", "version").union(store.versions(name)), settings.stage)
+    with (
+        staged(versions.join(own.select("site").distinct(), "site"), "versions") as releases,
+        staged(artifacts.last_sound_campaigns(own, lifetime_hours), "campaigns") as campaigns,
+    ):
+        store.publish(name, releases, campaigns.where("action != 'dropped'"))
+        return materialized(lookup(campaigns.drop("body"), releases, ["site"]), "rollback")
+
+
 def _same_rows(first: DataFrame, second: DataFrame) -> bool:
     weighed = first.withColumn("weight", F.lit(1)).union(second.withColumn("weight", F.lit(-1)))
     return weighed.groupBy(*first.columns).agg(F.sum("weight").alias("surplus")).where("surplus != 0").isEmpty()

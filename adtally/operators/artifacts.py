@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adtally.functions.clock import HOUR_SECONDS
 from adtally.functions.frames import lookup, site_list, sums
 from adtally.functions.literals import all_present, one_of
 from adtally.functions.payload import with_json
@@ -111,6 +112,42 @@ def find_defects(lines: DataFrame) -> DataFrame:
     ``no_creatives``, ``no_default`` or a ``bad_parameter``. Every readable line is emitted as a
     possible repeat and those counted once are dropped, so one parse and one shuffle find all six.
     """
+    return (
+        parse_lines(lines)
+        .selectExpr(*RELEASE_KEY, "campaign_id", f"inline({_defect_tests()})")
+        .where("found")
+        .groupBy(*RELEASE_KEY, "defect", "campaign_id", "line_item_id")
+        .agg(F.expr("count(*) AS n_cases"))
+        .where("defect != 'repeated_campaign' OR n_cases > 1")
+    )
+
+
+def last_sound_campaigns(lines: DataFrame, lifetime_hours: int) -> DataFrame:
+    """For each campaign in its site's newest release of one artifact, the newest ``body`` without any defect.
+
+    Its ``action`` is ``kept`` if that is the newest release's own, and ``restored`` if it comes from an earlier one,
+    named in ``source_version``, that is less than ``lifetime_hours`` older. Otherwise the campaign is ``dropped``.
+    """
+    newest = newest_releases(lines).selectExpr("site", "struct(published_at, version) AS newest")
+    age = "unix_micros(newest.published_at) - unix_micros(published_at)"
+    unexpired = lookup(lines, newest, ["site"], "inner").where(f"{age} < {lifetime_hours * HOUR_SECONDS} * 1000000L")
+    has_defect = f"exists({_defect_tests()}, test -> test.found AND test.defect != 'repeated_campaign')"
+    action = "CASE WHEN sound IS NULL THEN 'dropped' WHEN sound.release = newest THEN 'kept' ELSE 'restored' END"
+    return (
+        parse_lines(unexpired)
+        .where("campaign_id IS NOT NULL")
+        .groupBy("site", "newest", "campaign_id", F.expr("struct(published_at, version) AS release"))
+        .agg(F.expr(f"IF(count(*) = 1, max(IF({has_defect}, NULL, body)), NULL) AS body"))
+        .groupBy("site", "newest", "campaign_id")
+        .agg(F.expr("max(release) AS last"), F.expr("max(IF(body IS NULL, NULL, struct(release, body))) AS sound"))
+        .where("last = newest")
+        .withColumns({"action": F.expr(action), "source_version": F.col("sound.release.version")})
+        .select("site", "campaign_id", "action", "source_version", "sound.body")
+    )
+
+
+def _defect_tests() -> str:
+    """SQL for a parsed line's tests, each with its ``defect``, ``line_item_id`` and whether it was ``found``."""
     line_defects = """array(
         struct(NOT readable AS found, 'unreadable' AS defect, bigint(NULL) AS line_item_id),
         struct(readable AND coalesce(array_size(line_items), 0) = 0 AS found, 'empty' AS defect, NULL AS line_item_id),
@@ -128,15 +165,7 @@ def find_defects(lines: DataFrame) -> DataFrame:
         f"struct({test} AS found, '{defect}' AS defect, item.line_item AS line_item_id)"
         for defect, test in item_tests.items()
     )
-    cases = f"{line_defects} || flatten(transform(coalesce(line_items, array()), item -> array({item_defects})))"
-    return (
-        parse_lines(lines)
-        .selectExpr(*RELEASE_KEY, "campaign_id", f"inline({cases})")
-        .where("found")
-        .groupBy(*RELEASE_KEY, "defect", "campaign_id", "line_item_id")
-        .agg(F.expr("count(*) AS n_cases"))
-        .where("defect != 'repeated_campaign' OR n_cases > 1")
-    )
+    return f"{line_defects} || flatten(transform(coalesce(line_items, array()), item -> array({item_defects})))"
 
 
 def newest_releases(lines: DataFrame) -> DataFrame:

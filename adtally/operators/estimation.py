@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from adtally.functions.clock import hour_number
 from adtally.functions.frames import sums
 from adtally.schemas import COUNTS, CREATIVE_KEY, LINE_ITEM_KEY
-from adtally.settings import DEFAULTS, Settings
+from adtally.settings import CONVERSION_STRATEGY, DEFAULTS, Settings
 
 # A creative keeps its click history when its line item moves to another campaign.
 HISTORY_KEY = ("site", "line_item_id", "creative_id")
 TRAILING_SUMS = ("window_rows", "window_prints", "window_clicks", "past_rows", "past_prints", "past_clicks")
 POSTERIOR_COLUMNS = (*CREATIVE_KEY, "strategy", "basis", "alpha", "beta")
 
-_SEEKS_CONVERSIONS = "strategy <=> 'conversion'"
+_SEEKS_CONVERSIONS = f"strategy <=> '{CONVERSION_STRATEGY}'"
 SUCCESSES = f"IF({_SEEKS_CONVERSIONS}, n_conversions, n_clicks)"
 
 
@@ -38,10 +38,9 @@ def creative_tallies(hourly: DataFrame, today: date, window_days: int = DEFAULTS
     parts = hourly.where("creative_id IS NOT NULL").withColumns(
         {"period": period, "first_hour": hour_number(), "last_hour": hour_number()}
     )
-    if not hourly.isStreaming:
-        # The aggregate below has to sort its input, so a hash aggregate shrinks that first.
-        span = F.expr("min(first_hour) AS first_hour"), F.expr("max(last_hour) AS last_hour")
-        parts = parts.groupBy(*CREATIVE_KEY, "strategy", "period").agg(*sums(*COUNTS), *span)
+    # The aggregate below has to sort its input, so a hash aggregate shrinks that first.
+    span = F.expr("min(first_hour) AS first_hour"), F.expr("max(last_hour) AS last_hour")
+    parts = parts.groupBy(*CREATIVE_KEY, "strategy", "period").agg(*sums(*COUNTS), *span)
     in_past = f"period < DATE '{today}'"
     spans = {"past": in_past, "window": f"{in_past} AND period > DATE '{before_window}'"}
     measures = {

@@ -1,14 +1,17 @@
-"""Which published parameters the bidder had in hand when each impression was served."""
+"""Which published parameters the bidder had in hand when each impression was served, and how well they predicted."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import HOUR_SECONDS
 from adtally.functions.frames import lookup, sums
+from adtally.functions.literals import all_present
 from adtally.operators.artifacts import creative_entries
+from adtally.operators.attribution import clicked_within, with_click_delay
 from adtally.schemas import IDS
+from adtally.settings import CONVERSION_STRATEGY, DEFAULTS
 from adtally.sources.scratch import materialized
 
 # A published artifact expires after a week.
@@ -69,3 +72,49 @@ def served_parameter_mix(prints: DataFrame, lines: DataFrame) -> DataFrame:
     """
     listed = lookup(lookup(served, creatives, creative_key), line_items, line_item_key)
     return listed.groupBy("ds", "site", F.expr(basis)).agg(*sums("n_prints"))
+
+
+def release_calibration(
+    prints: DataFrame,
+    clicks: DataFrame,
+    lines: DataFrame,
+    strategies: DataFrame,
+    click_window: int = DEFAULTS.click_window,
+) -> DataFrame:
+    """Per release, day and ``basis``, the clicks that its parameters predicted and those that followed.
+
+    A print's prediction is the mean of its creative's Beta distribution, or of its line item's default if the creative
+    is not listed. Prints without usable parameters are left out, and so are campaigns whose parameters predict orders.
+    All prints of a creative share a prediction, so they are counted before they meet the parameters.
+    """
+    line_item_key = (*_RELEASE, "campaign_id", "line_item_id")
+    creative_key = (*line_item_key, "creative_id")
+    listed = creative_entries(lines).where(all_present(line_item_key)).groupBy(*creative_key)
+    listed = materialized(listed.agg(_best_pair("").alias("own"), _best_pair("default_").alias("fallback")), "pairs")
+    creatives = listed.where("creative_id IS NOT NULL").selectExpr(*creative_key, "own", "true AS is_listed")
+    line_items = listed.groupBy(*line_item_key).agg(F.expr("max(fallback) AS fallback"))
+
+    decided = with_click_delay(prints.distinct(), clicks).withColumn("n_clicks", clicked_within(click_window))
+    served = with_release_in_force(decided, lines).groupBy("ds", *creative_key)
+    served = served.agg(F.expr("count(*) AS n_prints"), *sums("n_clicks"))
+    for_orders = strategies.where(F.col("strategy") == CONVERSION_STRATEGY)
+    for_clicks = lookup(served, for_orders, ["campaign_id"], "left_anti")
+    return (
+        lookup(lookup(for_clicks, creatives, creative_key), line_items, line_item_key)
+        .selectExpr("*", "IF(is_listed, 'own', 'default') AS basis", "IF(is_listed, own, fallback) AS pair")
+        .where("pair IS NOT NULL")
+        .withColumn("p", F.expr("pair.a / (pair.a + pair.b)"))
+        .groupBy(*_RELEASE, "ds", "basis")
+        .agg(
+            *sums("n_prints", "n_clicks"),
+            F.expr("sum(n_prints * p) AS expected_clicks"),
+            F.expr("sum(n_clicks * (1 - p) * (1 - p) + (n_prints - n_clicks) * p * p) / sum(n_prints) AS brier_score"),
+        )
+    )
+
+
+def _best_pair(prefix: str) -> Column:
+    """The greatest alpha, then beta, among the pairs of a group whose values are both finite and positive."""
+    a, b = f"{prefix}alpha", f"{prefix}beta"
+    is_usable = f"{a} > 0 AND {b} > 0 AND greatest({a}, {b}) < double('Infinity')"
+    return F.expr(f"max(IF({is_usable}, struct({a} AS a, {b} AS b), NULL))")

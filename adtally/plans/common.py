@@ -22,6 +22,7 @@ def working_copy(spark: SparkSession, data_dir: str, *tables: str) -> Warehouse:
         "ad_log": warehouse.log,
         "hourly_counts": warehouse.facts,
         "ingest_marks": warehouse.marks,
+        "artifact_lines": warehouse.artifact_lines,
         "quality_audit": warehouse.audit,
     }
     for table in tables:

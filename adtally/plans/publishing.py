@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import UTC, date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import days_between
-from adtally.jobs import publishing
+from adtally.functions.frames import days_between, lookup
+from adtally.jobs import maintenance, publishing
 from adtally.operators import artifacts, estimation, serving
 from adtally.plans.common import FACTS_TODAY, LOG_TODAY, working_copy
 from adtally.plans.estimation import creative_posteriors, line_item_defaults
-from adtally.plans.events import clean_prints
+from adtally.plans.events import campaign_strategies, clean_clicks, clean_prints
 from adtally.settings import DEFAULTS, PRODUCTION, Settings
 from adtally.sources.inputs import read_input, read_log
 from adtally.sources.scratch import staged
@@ -99,6 +99,23 @@ def promote_artifact(spark: SparkSession, data_dir: str) -> DataFrame:
     return artifacts.creative_entries(written, keep=["site", "source_version"])
 
 
+def rollback_broken_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish sound production releases, and return their creative entries and a row for each dropped campaign."""
+    store, labels = working_copy(spark, data_dir).artifacts, ("site", "action", "source_version")
+    actions = publishing.roll_back(read_input(spark, data_dir, "artifact_lines"), store)
+    written = artifacts.parse_lines(store.lines(PRODUCTION.artifact_name).drop("site"))
+    entries = artifacts.flatten_parameters(lookup(written, actions, ["version", "campaign_id"], "inner"), labels)
+    dropped = actions.where("action = 'dropped'").select(*labels, "campaign_id")
+    return entries.unionByName(dropped, allowMissingColumns=True)
+
+
+def expire_releases(spark: SparkSession, data_dir: str, today: date = LOG_TODAY) -> DataFrame:
+    """Delete the expired releases from the stored lines when ``today`` ends in UTC, and return what is left."""
+    lines = working_copy(spark, data_dir, "artifact_lines").artifact_lines
+    maintenance.expire_releases(lines, datetime.combine(today + timedelta(days=1), time(), UTC))
+    return lines.read()
+
+
 def read_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every creative entry of every published release."""
     return artifacts.creative_entries(read_input(spark, data_dir, "artifact_lines"))
@@ -121,6 +138,15 @@ def served_parameter_mix(
     return serving.served_parameter_mix(clean_prints(spark, data_dir, settings), _lines_of(spark, data_dir, name))
 
 
+def release_calibration(
+    spark: SparkSession, data_dir: str, name: str = PRODUCTION.artifact_name, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The clicks that each production release predicted and those that followed, day by day as it aged."""
+    prints, clicks = clean_prints(spark, data_dir, settings), clean_clicks(spark, data_dir, settings)
+    lines, strategies = _lines_of(spark, data_dir, name), campaign_strategies(spark, data_dir)
+    return serving.release_calibration(prints, clicks, lines, strategies, settings.click_window)
+
+
 def _trees(spark: SparkSession, data_dir: str, today: date, settings: Settings) -> DataFrame:
     creatives = creative_posteriors(spark, data_dir, today, settings)
     return artifacts.nest_parameters(creatives, line_item_defaults(spark, data_dir, settings))

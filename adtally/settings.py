@@ -31,6 +31,7 @@ CONVERSION_PATH = "/display/attribution/orders"
 TRACKED_PATHS = ("/display/prints", "/display/clicks", "/display/views", CONVERSION_PATH)
 PROGRAMMATIC_SOURCE = "DSP"
 PROGRAMMATIC_CAMPAIGN = "PROGRAMMATIC"
+CONVERSION_STRATEGY = "conversion"
 
 # Site codes become folder names, so they are kept to characters that every file system stores.
 SITE_CODE = "[A-Za-z0-9][A-Za-z0-9_-]{0,31}"
