@@ -1,4 +1,4 @@
-"""Plans that fill, update and repair the hourly facts and their marks."""
+"""Plans that fill, update and repair the stored log, the hourly facts and their marks."""
 
 from __future__ import annotations
 
@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from adtally import schemas
 from adtally.functions.clock import hour_number
-from adtally.functions.frames import days_between, sums
+from adtally.functions.frames import days_between, lookup, sums
 from adtally.jobs import maintenance
 from adtally.jobs.ingestion import Ingestion, set_up_click_history
 from adtally.jobs.revision import Revision
-from adtally.operators import facts, marks, rollups
+from adtally.operators import events, facts, marks, rollups
 from adtally.plans.common import LOG_TODAY, working_copy
 from adtally.settings import DEFAULTS, Settings
+from adtally.sources.compaction import compact
 from adtally.sources.deliveries import deliver_by_day
 from adtally.sources.inputs import read_input, read_log
-from adtally.sources.scratch import scratch_folder
+from adtally.sources.scratch import scratch_folder, written_to
 
 # The days on which scheduled runs are rehearsed, before the one that sees the whole log.
 RUN_DAYS = (date(2024, 3, 2), date(2024, 3, 6))
@@ -128,3 +129,27 @@ def restate_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, "hourly_counts")
     maintenance.restate_strategy(warehouse, read_input(spark, data_dir, "campaigns"))
     return warehouse.facts.read()
+
+
+def compact_log_store(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Store the log by an append for each quarter of the day, compact it, and return its size per day and site.
+
+    Rows without a readable time are a fifth append.
+    """
+    warehouse, key = working_copy(spark, data_dir), ("ds", "site")
+    timed = events.with_event_time(read_log(spark, data_dir), settings.utc_offset_hours)
+    for quarter in (0, 1, 2, 3, None):
+        warehouse.log.append(timed.where(F.expr("int(hour) DIV 6").eqNullSafe(quarter)))
+
+    def per_day_and_site(*measures: str) -> DataFrame:
+        return warehouse.log.read().withColumn("file", F.input_file_name()).groupBy(*key).agg(*map(F.expr, measures))
+
+    before = written_to(per_day_and_site("count(DISTINCT file) AS files_before"), f"{warehouse.root}/files_before")
+    compact(warehouse.log)
+    after = per_day_and_site(
+        "count(*) AS n_rows",
+        "count(DISTINCT id) AS n_events",
+        "coalesce(sum(octet_length(event_data)), 0) AS payload_bytes",
+        "count(DISTINCT file) AS files_after",
+    )
+    return lookup(after, before, key).selectExpr("* EXCEPT (files_after)", "files_after")
