@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adtally.functions.literals import literal
@@ -39,6 +39,21 @@ def sums(*columns: str) -> list[Column]:
     return [F.expr(f"coalesce(sum({column}), 0) AS {column}") for column in columns]
 
 
+def with_running_sums(rows: DataFrame, keys: Sequence[str], position: str, stretch: int, **summed: str) -> DataFrame:
+    """Add, under each given name, a column's sum over its group up to and including the row's integer ``position``.
+
+    The sums run within stretches of that many positions and then across the stretches, so a large group is spread
+    over many tasks. ``rows`` is read twice.
+    """
+    rows, stretch_key = rows.withColumn("stretch", F.expr(f"floor({position} / {stretch})")), (*keys, "stretch")
+    across = Window.partitionBy(*keys).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy(*stretch_key).agg(*sums(*summed.values()))
+    earlier = earlier.select(*stretch_key, *(F.sum(column).over(across).alias(name) for name, column in summed.items()))
+    within = Window.partitionBy(*stretch_key).orderBy(position)
+    totals = {name: F.zeroifnull(name) + F.sum(column).over(within) for name, column in summed.items()}
+    return lookup(rows, earlier.dropna(subset=list(summed)), stretch_key).withColumns(totals).drop("stretch")
+
+
 def days_between(rows: DataFrame, start: date | None, end: date | None, column: str = "ds") -> DataFrame:
     """Keep the rows with ``start <= day < end``. Either bound may be open."""
     if start is not None:

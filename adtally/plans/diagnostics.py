@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators import events, orders, traffic
+from adtally.operators import events, fatigue, orders, traffic
 from adtally.plans.events import clean_clicks, clean_prints, extract_conversions
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.inputs import read_log
@@ -53,3 +53,9 @@ def conversion_leakage(spark: SparkSession, data_dir: str, settings: Settings =
 def conversion_touch_credit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each creative's orders if the first ad listed, the last one or all of them got the credit."""
     return orders.touch_credit(events.order_events(read_log(spark, data_dir), settings))
+
+
+def creative_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each creative's click rate by how often the user has seen it, and what a frequency limit would keep."""
+    prints, clicks = clean_prints(spark, data_dir, settings), clean_clicks(spark, data_dir, settings)
+    return fatigue.creative_fatigue(prints, clicks, settings.click_window)

@@ -4,8 +4,10 @@ import re
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from adtally.functions.frames import with_running_sums
 from adtally.operators import attribution, events, facts
 from adtally.plans.catalog import all_plans
 from adtally.session import overridden
@@ -36,6 +38,8 @@ SCANS = {
     "approx_campaign_reach": 1,
     "conversion_leakage": 2,
     "served_parameter_mix": 3,
+    "release_calibration": 5,
+    "creative_fatigue": 2,
     "creative_posteriors": 1,
     "output_quality_suite": 1,
     "best_creative_probability": 1,
@@ -131,13 +135,20 @@ def test_prints_without_a_click_are_shuffled_only_by_id_and_to_drop_copies(spark
     assert sum(size > prints.count() / 2 for size in sizes) == 2
 
 
-def test_a_lookup_in_a_bucketed_table_shuffles_only_its_keys(spark, warehouse, storm):
-    with overridden(spark, AS_IF_HUGE), warehouse.first_clicks.opened(4) as index:
-        index.append(storm)
-        found = index.matching(materialized(storm.where("id IN ('1', '2')"), "batch"))
+def test_a_lookup_in_an_index_shuffles_only_its_keys(spark, warehouse, storm):
+    warehouse.first_clicks.append(storm.withColumn("ds", F.lit(DAY)))
+    with overridden(spark, AS_IF_HUGE):
+        found = warehouse.first_clicks.matching(materialized(storm.where("id IN ('1', '2')"), "batch"))
         assert max(shuffled_rows(found)) == found.count() == 2
 
 
+def test_running_sums_in_stretches_equal_those_of_one_window(storm):
+    rows = storm.selectExpr("campaign_id", "bigint(id) - 50000 AS position", "bigint(id) % 7 AS n")
+    plain = F.sum("n").over(Window.partitionBy("campaign_id").orderBy("position"))
+    summed = with_running_sums(rows, ["campaign_id"], "position", 1000, so_far="n")
+    assert summed.withColumn("plain", plain).where("so_far = plain").count() == 99_000
+
+
 def test_a_hot_campaign_is_split_across_tasks(spark, storm):
     strategies = storm.groupBy("campaign_id").agg(F.max("site").alias("strategy"))
     with overridden(spark, AS_IF_HUGE):

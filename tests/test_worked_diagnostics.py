@@ -209,3 +209,16 @@ def test_no_text_can_break_out_of_its_value(plan):
     assert [
         row[4:] for row in plan("audit_artifacts", artifact_lines=lines)
     ] == [("unreadable", None, None, len(BREAKOUTS))]
+
+
+def test_fatigue_numbers_a_users_impressions_and_lets_simultaneous_ones_share(plan):
+    first = print_row("a", at(9))
+    one_user = [first, first, print_row("resent", at(12), id=first["id"]), print_row("b", at(10), {"campaign_id": 2})]
+    one_user += [print_row("c", at(10)), print_row("d", at(9, days=1))]
+    others = [print_row("e", at(11), user="8"), print_row("f", at(11), user=None)]
+    clicks = [click_row("resent", at(13)), click_row("d", at(10, days=1))]
+    assert plan("creative_fatigue", ad_log=one_user + others + clicks) == [
+        ("MLA", 101, 1, 2, 1, 0.5, 1.0, 2, 1),
+        ("MLA", 101, 2, 2, 0, 0.0, 0.0, 4, 1),
+        ("MLA", 101, 4, 1, 1, 1.0, 2.0, 5, 2),
+    ]
