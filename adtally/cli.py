@@ -8,7 +8,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,17 +16,20 @@ from adtally import schemas
 from adtally.functions.literals import one_of
 from adtally.jobs import auditing, maintenance, publishing
 from adtally.jobs.ingestion import Ingestion, set_up_click_history
-from adtally.jobs.revision import INDEX_BUCKETS, Revision
+from adtally.jobs.revision import Revision
 from adtally.operators.estimation import creative_posteriors
 from adtally.operators.lift import Floors
+from adtally.operators.serving import ARTIFACT_LIFETIME_HOURS
 from adtally.plans.catalog import all_plans
 from adtally.session import build_session
 from adtally.settings import PRODUCTION, Settings
+from adtally.sources.compaction import TARGET_BYTES, compact
 from adtally.sources.inputs import read_input, read_landing, read_log
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.attribution import Attribution, HourlyClicks
 from adtally.streaming.cleaning import CleanEvents
+from adtally.streaming.counts import CorrectedCounts
 from adtally.streaming.hours import HourlyJob
 from adtally.streaming.upserts import CreativePosteriors, FactUpserts
 from adtally.streaming.windows import HourlyConversions, SiteHealth
@@ -38,6 +41,7 @@ _STREAM_JOBS = {
     "attribution": Attribution,
     "hourly-clicks": HourlyClicks,
     "hourly-conversions": HourlyConversions,
+    "corrected-counts": CorrectedCounts,
     "site-health": SiteHealth,
     "fact-upserts": FactUpserts,
     "creative-posteriors": CreativePosteriors,
@@ -56,7 +60,10 @@ _OPTIONS = {
     "--replace": {"action": "store_true", "help": "replace an existing table, with all its sites and days"},
     "--target": {"default": PRODUCTION.artifact_name, "help": "name of the artifact to promote to"},
     "--earlier-clicks": {"action": "store_true", "help": "also look for clicks filed before the restart day"},
-    "--index-buckets": {"type": int, "default": INDEX_BUCKETS, "help": "tasks that share a new index of print ids"},
+    "--now": {"type": datetime.fromisoformat, "help": "the time of the run with its offset, as in 2024-03-10T00:00Z"},
+    "--lifetime-hours": {"type": int, "default": ARTIFACT_LIFETIME_HOURS, "help": "how long a release stays usable"},
+    "--table": {"choices": ("log", "facts", "events"), "default": "log", "help": "the table to compact"},
+    "--target-mb": {"type": int, "default": TARGET_BYTES >> 20, "help": "the size of file to compact towards"},
     "--files": {"help": "folder with files at <name>/site=<site>/version=<version>/*.json"},
     "--plan": {"choices": all_plans(), "metavar": "NAME", "help": "one of the names that `list` prints"},
     "--out": {"help": "new folder to write the result to as Parquet (default: print its first rows)"},
@@ -68,7 +75,8 @@ _OPTIONS = {
     "--landing": {"help": "folder in which the stream's Parquet files arrive"},
     "--folder": {"help": "folder for the job's checkpoint and output"},
     "--files-per-batch": {"type": int, "help": "most files to read in one micro-batch"},
-    "--lateness-hours": {"type": float, "default": 96, "help": "how long an hour waits before it is written"},
+    "--lateness-hours": {"type": float, "help": "how long an hour waits before it is written (default: by job)"},
+    "--max-jump-hours": {"type": float, "help": "how far ahead of the feed a row can be and still close hours"},
     "--close": {"action": "store_true", "help": "the feed has ended: write the hours that are still open"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every interval such as '5 minutes'"},
 }
@@ -134,6 +142,19 @@ def _promote(run: _Run) -> None:
     promotions.show(len(run.settings.sites), truncate=False)
 
 
+def _roll_back(run: _Run) -> None:
+    """Publish this environment's newest releases again, with defective campaigns put back to their last sound state."""
+    store = run.warehouse.artifacts
+    lines = store.lines(run.settings.artifact_name).where(one_of("site", run.settings.sites))
+    actions = publishing.roll_back(lines, store, run.settings, run.options.lifetime_hours)
+    actions.groupBy("version").pivot("action", ["kept", "restored", "dropped"]).count().show(truncate=False)
+
+
+def _expire_releases(run: _Run) -> None:
+    """Delete the expired releases from the table of published lines."""
+    maintenance.expire_releases(run.warehouse.artifact_lines, run.options.now, run.options.lifetime_hours)
+
+
 def _index_artifacts(run: _Run) -> None:
     """Copy this environment's published files into the table that the reports on releases read."""
     run.warehouse.artifact_lines.overwrite_partitions(run.warehouse.artifacts.lines(run.settings.artifact_name))
@@ -158,8 +179,7 @@ def _ingest(run: _Run) -> None:
 
 def _catch_up(run: _Run) -> None:
     """Take in the log's new files and revise exactly the days of facts that they affect."""
-    revision = Revision(run.warehouse, run.campaigns, run.settings, run.options.index_buckets)
-    revision.catch_up(f"{run.options.data}/ad_log.parquet")
+    Revision(run.warehouse, run.campaigns, run.settings).catch_up(f"{run.options.data}/ad_log.parquet")
 
 
 def _store_log(run: _Run) -> None:
@@ -167,6 +187,11 @@ def _store_log(run: _Run) -> None:
     run.warehouse.log.overwrite_partitions(read_input(run.spark, run.options.data, "ad_log"))
 
 
+def _compact(run: _Run) -> None:
+    """Merge the small files of the stored log, the facts or the ledger of events."""
+    compact(getattr(run.warehouse, run.options.table), run.options.target_mb << 20)
+
+
 def _audit(run: _Run) -> None:
     """Run the input and output checks and append their verdicts to the audit table."""
     hourly, today = run.filled_warehouse.facts.read(), run.options.today
@@ -204,19 +229,22 @@ def _stream(run: _Run) -> None:
     options, job_type = run.options, _STREAM_JOBS[run.options.job]
     schema, arguments = schemas.AD_LOG, {}
     if issubclass(job_type, HourlyJob):
-        arguments = {"lateness": timedelta(hours=options.lateness_hours)}
+        limits = {"lateness": options.lateness_hours, "max_jump": options.max_jump_hours}
+        arguments = {name: timedelta(hours=hours) for name, hours in limits.items() if hours is not None}
     elif options.close:
-        raise SystemExit(f"{options.job} holds nothing back that --close could write")
+        raise SystemExit(f"{options.job} has no open hours that --close could write")
     elif job_type is FactUpserts:
         run.require("data")
-        arguments = {"campaigns": run.campaigns, "index_buckets": options.index_buckets}
+        arguments = {"campaigns": run.campaigns}
     elif job_type is CreativePosteriors:
         run.require("today")
         schema, arguments = schemas.HOURLY_COUNTS, {"today": options.today}
     job = job_type(spark=run.spark, folder=options.folder, settings=run.settings, **arguments)
     stream = read_landing(run.spark, options.landing, schema, options.files_per_batch)
     if options.every:
-        job.start(stream, processingTime=options.every).awaitTermination()
+        job.start(stream, processingTime=options.every)
+        run.spark.streams.awaitAnyTermination()
+        return
     job.run_available(stream)
     if options.close:
         job.close()
@@ -245,13 +273,16 @@ def _report(run: _Run) -> None:
 _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
     "publish": (_publish, "--data --warehouse --today", "--version --strict --earlier-clicks"),
     "promote": (_promote, "--warehouse", "--target"),
+    "roll-back": (_roll_back, "--warehouse", "--lifetime-hours"),
+    "expire-releases": (_expire_releases, "--warehouse --now", "--lifetime-hours"),
     "import-artifacts": (_import_artifacts, "--files --warehouse", ""),
     "index-artifacts": (_index_artifacts, "--warehouse", ""),
     "backfill": (_backfill, "--data --warehouse", "--start --replace"),
     "backfill-clicks": (_backfill_clicks, "--data --warehouse --today", "--start --replace"),
     "ingest": (_ingest, "--data --warehouse --today", "--earlier-clicks"),
-    "catch-up": (_catch_up, "--data --warehouse", "--index-buckets"),
+    "catch-up": (_catch_up, "--data --warehouse", ""),
     "store-log": (_store_log, "--data --warehouse", ""),
+    "compact": (_compact, "--warehouse", "--table --target-mb"),
     "audit": (_audit, "--warehouse --today", ""),
     "quarantine": (_quarantine, "--warehouse", ""),
     "repair-hours": (_repair_hours, "--warehouse", ""),
@@ -261,7 +292,7 @@ _COMMANDS: dict[str, tuple[Callable[[_Run], None], str, str]] = {
     "stream": (
         _stream,
         "--job --landing --folder",
-        "--data --today --files-per-batch --lateness-hours --index-buckets --every --close",
+        "--data --today --files-per-batch --lateness-hours --max-jump-hours --every --close",
     ),
     "report": (
         _report,

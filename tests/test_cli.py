@@ -8,7 +8,7 @@ import pytest
 from adtally.cli import main
 from adtally.plans.catalog import all_plans
 from adtally.streaming.windows import HourlyConversions
-from tests.rows import at, fact, facts_of, log_of, order_row, tuples
+from tests.rows import at, data_files, fact, facts_of, frame, log_of, order_row, tuples
 
 
 @pytest.fixture
@@ -46,7 +46,7 @@ def test_a_warehouse_from_backfill_to_report(spark, run, messy_dir, warehouse, t
     ("command", "table"),
     [
         ("ingest --today 2024-03-09", "facts"),
-        ("catch-up --index-buckets 4", "facts"),
+        ("catch-up", "facts"),
         ("backfill-clicks --today 2024-03-09", "click_facts"),
     ],
 )
@@ -55,6 +55,18 @@ def test_ingestion_commands_fill_their_table(run, messy_dir, warehouse, command,
     assert tuples(getattr(warehouse, table).read().select("site").distinct()) == [("MLB",)]
 
 
+def test_upkeep_of_releases_and_of_the_log(spark, run, warehouse):
+    for version, days in (("0.0.1", 0), ("0.0.2", 7)):
+        line = {"site": "MLA", "version": version, "body": "{}"}
+        lines = frame(spark, "site STRING, version STRING, campaign_id BIGINT, body STRING", [line])
+        warehouse.artifacts.publish("prod_ctr_beta_parameters", lines, lines, at(10, days=days))
+        warehouse.log.append(log_of(spark, [order_row(days, at(10))]))
+    for command in ("roll-back", "index-artifacts", "expire-releases --now 2024-02-01T00:00Z", "compact"):
+        run(f"{command} --warehouse {warehouse.root} --env prod")
+    assert tuples(warehouse.artifact_lines.read(), "version") == [("0.0.2",), ("0.0.3-MLA-Production",)]
+    assert (warehouse.log.read().count(), len(data_files(warehouse.log))) == (2, 1)
+
+
 def test_a_backfill_replaces_facts_only_when_told_to(spark, run, messy_dir, warehouse):
     warehouse.facts.write(facts_of(spark, [fact()]))
     backfill = f"backfill --data {messy_dir} --warehouse {warehouse.root} --start 2042-01-01"
