@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType
 
 from adtally.llm.arrays import lengths, runs
 from adtally.llm.steps import Layout
-from adtally.llm.vectors import as_matrix, best, best_positions, block_of, inner_product, is_finite
+from adtally.llm.vectors import as_matrix, best, best_positions, block_of, is_finite
 
 _STEP_DIMENSIONS = 8
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 1024
@@ -29,6 +29,9 @@ _SPARSE_SHARE = 1 / 16
 # Bounds are loosened by this share of the greatest possible score, far more than rounding can take from them.
 _SLACK = 1e-9
 
+# Integer scores stop here, in both directions, as those in floating point stop at infinity.
+_LARGEST = 2**63 - 1
+
 
 def exact_top_k(
     candidates: DataFrame, queries: DataFrame, k: int = 20, block_rows: int = 32_768, block_queries: int = 8_192
@@ -38,16 +41,17 @@ def exact_top_k(
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds its own id, and
     ties go to the smaller id. Scores are exact longs if both tables hold integers, and otherwise doubles.
 
-    Rows take no part if their id or vector is null, if a component is null or not finite, or if the vector's
-    product with itself is too large for a score. A shorter vector is padded with zeros. A repeated candidate is found
-    once for each row, queries that share an id are ranked together, and an empty table gives no rows.
+    Rows take no part if their id or vector is null, or if a component is null or not finite. Any others do, however
+    large, and the search fails only if a score that belongs in the result is too large for its type. A shorter vector
+    is padded with zeros. A repeated candidate is found once for each row, queries that share an id are ranked together,
+    and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
     types = [side.select("embedding").schema[0].dataType.elementType for side in (candidates, queries)]
     integral = all(isinstance(element, IntegralType) for element in types)
-    dtype, score_type, limit = (np.int64, "LONG", 9.2e18) if integral else (np.float64, "DOUBLE", float("inf"))
-    candidates, queries = (_usable(side, limit) for side in (candidates, queries))
+    dtype, score_type, limit = (np.int64, "LONG", _LARGEST) if integral else (np.float64, "DOUBLE", float("inf"))
+    candidates, queries = _usable(candidates), _usable(queries)
     n_columns = max(ceil(candidates.count() / block_rows), candidates.sparkSession.sparkContext.defaultParallelism)
     n_rows = max(ceil(queries.count() / block_queries), 1)
     layout = Layout(f"query_id LONG, vec_id LONG, score {score_type}")
@@ -71,7 +75,9 @@ def exact_top_k(
     asking = tiled(queries, "row", n_rows, "column", n_columns).groupBy("row", "column")
     offered = tiled(candidates, "column", n_columns, "row", n_rows).groupBy("row", "column")
     found = asking.cogroup(offered).applyInArrow(search, layout.spark)
-    return best(found, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", "score")
+    overflow = F.raise_error(F.format_string("the score of query %d and vector %d overflows", "query_id", "vec_id"))
+    score = F.when(F.abs("score") < limit, F.col("score")).otherwise(overflow).alias("score")
+    return best(found, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", score)
 
 
 def quantized(vectors: DataFrame, steps: int) -> DataFrame:
@@ -80,10 +86,10 @@ def quantized(vectors: DataFrame, steps: int) -> DataFrame:
     return vectors.withColumn("embedding", F.when(is_finite(F.col("embedding")), integers))
 
 
-def _usable(vectors: DataFrame, limit: float) -> DataFrame:
+def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("embedding"))
-    return rows.where(F.col("vec_id").isNotNull() & is_finite(vector) & (inner_product(vector, vector) < limit))
+    return rows.where(F.col("vec_id").isNotNull() & is_finite(vector))
 
 
 class VerticalBlock:
@@ -104,7 +110,7 @@ class VerticalBlock:
             rows, columns = self._survivors(queries.T.astype(np.float64), slice(first, first + size), kth_best)
             other = query_ids[rows] != self.ids[columns]
             rows, columns = rows[other], columns[other]
-            exact = (queries[rows] * self.vectors[columns]).sum(axis=1)
+            exact = _row_products(queries[rows], self.vectors[columns])
             asker, found, scores = np.append(asker, rows), np.append(found, columns), np.append(scores, exact)
             kept = best_positions(asker, found, scores, k)
             asker, found, scores = asker[kept], found[kept], scores[kept]
@@ -114,7 +120,7 @@ class VerticalBlock:
         return query_ids[asker], self.ids[found], scores
 
     def _survivors(self, queries: np.ndarray, stretch: slice, to_beat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a query and a candidate of ``stretch`` that no bound rules out."""
+        """The pairs of a query and a candidate of ``stretch`` that no bound rules out, as none does that is NaN."""
         query_rest, rest = _remaining_norms(queries), self._remaining
         to_beat = to_beat - _SLACK * query_rest[0] * rest[0, stretch].max()
         steps = enumerate((slice(at, at + _STEP_DIMENSIONS) for at in range(0, len(queries), _STEP_DIMENSIONS)), 1)
@@ -123,7 +129,7 @@ class VerticalBlock:
         for step, dimensions in steps:
             partial = partial + queries[dimensions].T @ self._columns[dimensions, stretch]
             self.products += partial.size * len(queries[dimensions])
-            alive = partial + np.outer(query_rest[step], rest[step, stretch]) >= to_beat[:, None]
+            alive = ~(partial + np.outer(query_rest[step], rest[step, stretch]) < to_beat[:, None])
             if np.count_nonzero(alive) < _SPARSE_SHARE * alive.size:
                 break
         rows, columns = np.nonzero(alive)
@@ -131,11 +137,23 @@ class VerticalBlock:
         for step, dimensions in steps:
             partial += (queries[dimensions, rows] * self._columns[dimensions, columns]).sum(axis=0)
             self.products += partial.size * len(queries[dimensions])
-            alive = partial + query_rest[step, rows] * rest[step, columns] >= to_beat[rows]
+            alive = ~(partial + query_rest[step, rows] * rest[step, columns] < to_beat[rows])
             rows, columns, partial = rows[alive], columns[alive], partial[alive]
         return rows, columns
 
 
+def _row_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows. One that overflows becomes the most extreme score of its type."""
+    scores = (first * second).sum(axis=1)
+    if scores.dtype.kind == "f":
+        return np.where(np.isnan(scores), np.inf, scores)
+    magnitudes = np.einsum("ij,ij->i", np.abs(first, dtype=float), np.abs(second, dtype=float))
+    for at in np.flatnonzero(magnitudes > _LARGEST / 2):
+        unbounded = sum(x * y for x, y in zip(first[at].tolist(), second[at].tolist()))
+        scores[at] = min(max(unbounded, -_LARGEST), _LARGEST)
+    return scores
+
+
 def _remaining_norms(columns: np.ndarray) -> np.ndarray:
     """For each number of steps taken, from none to all, each vector's norm over the dimensions still to come."""
     masses = np.add.reduceat(columns**2, np.arange(0, len(columns), _STEP_DIMENSIONS))
