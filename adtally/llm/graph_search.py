@@ -5,7 +5,8 @@ sends the query to the blocks that hold the nodes so reached, and merges the sco
 nor the queries are ever gathered or broadcast.
 
 How wide a beam must be depends on the number and the structure of the vectors. So the answers to some queries are
-compared with an exact search, and while too many are missed, all searches go on with a beam twice as wide.
+compared with an exact search, and while too many are missed, all searches go on with a beam twice as wide and as many
+more entry points. These reach every piece of a graph that has fallen apart.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,16 +34,24 @@ _PAIRS_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class RecallTarget:
-    """The :func:`recall` that a search must reach on at most ``n_queries`` of its queries, chosen by a hash."""
+    """The :func:`recall` that a search must reach on at most ``n_queries`` of its queries, chosen by a hash.
+
+    It fails rather than widen its beams beyond ``max_beam``.
+    """
 
     min_recall: float = 0.93
     n_queries: int = 256
+    max_beam: int = 16_384
 
     def __post_init__(self) -> None:
         if not 0 <= self.min_recall <= 1 or self.n_queries < 1:
             raise ValueError("min_recall must lie from 0 to 1, and n_queries be positive")
 
 
+class RecallTooLow(RuntimeError):
+    """A search could not reach its target, and returns nothing rather than poor answers."""
+
+
 def nearest_neighbours(
     graph: NeighbourGraph, queries: DataFrame, k: int = 20, beam_width: int = 192, target: RecallTarget = RecallTarget()
 ) -> DataFrame:
@@ -49,7 +59,8 @@ def nearest_neighbours(
 
     Queries have ``vec_id`` and ``embedding``, like the indexed rows, and need not be among those. A query never finds
     its own id, ties go to the smaller id, and scores are exact doubles. Beams start at ``beam_width`` and widen until
-    the ``target`` is met. If widening stops helping, as in a graph that has fallen apart, a warning is logged.
+    the ``target`` is met. Otherwise :class:`RecallTooLow` is raised. A query for which the graph gives fewer than
+    ``k`` rows is answered by the exact search.
 
     Queries without an id, or with a null, zero or not finite vector, get no rows. A shorter vector is padded with
     zeros. Repeated rows count once, different queries with one id share a ranking, and other columns are ignored.
@@ -61,26 +72,28 @@ def nearest_neighbours(
     with workspace(queries.sparkSession, "graph-search") as save:
         audited = queries.orderBy(F.xxhash64("vec_id", "vector")).limit(target.n_queries)
         audited = save(audited.withColumnRenamed("vector", "embedding"))
-        exact = save(exact_top_k(save(indexed), audited, k))
+        indexed = save(indexed)
+        exact = save(exact_top_k(indexed, audited, k))
 
         searches = save(queries.groupBy("vector").agg(F.min("vec_id").alias("search")))
         blocks = graph.nodes.groupBy(block_of("node", graph.n_blocks).alias("block"))
         blocks = save(blocks.agg(F.sort_array(F.collect_list(F.struct("node", "vector"))).alias("held")))
-        starts, earlier = _scored(_entry_points(graph, searches), searches, blocks, graph, beam_width), -1.0
+        starts = _scored(_entry_points(graph, searches), searches, blocks, graph, beam_width)
+        n_entries = 0
         while True:
             beam = _walked(starts, searches, blocks, graph, beam_width, save)
             answers = save(_answers(beam.where(F.col("rank") <= beam_width // 2), searches, queries, graph, k))
             reached = _share_found(exact, answers)
             logger.info("Recall %s with a beam of %d", reached, beam_width)
-            if reached is None or reached >= target.min_recall:
-                break
-            if reached <= earlier:
-                logger.warning("Recall stays at %.3f; build the graph with a higher degree", reached)
-                break
+            # Once every node has been an entry point, the search was exhaustive.
+            if reached is None or reached >= target.min_recall or n_entries >= graph.n_nodes:
+                return lasting(_completed(answers, queries, indexed, k, save), "neighbours")
+            if 2 * beam_width > target.max_beam:
+                raise RecallTooLow(f"recall is {reached:.3f} with a beam of {beam_width}; try a graph of higher degree")
+            n_entries = beam_width = 2 * beam_width
+            entered = _scored(_scattered_entry_points(graph, searches, n_entries), searches, blocks, graph, beam_width)
             # The links of visited nodes are followed again, since a wider beam has room for more of them.
-            starts = beam.selectExpr("search", "node", "score", "false AS visited")
-            earlier, beam_width = reached, 2 * beam_width
-        return lasting(answers, "neighbours")
+            starts = beam.selectExpr("search", "node", "score", "false AS visited").union(entered)
 
 
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20) -> float | None:
@@ -97,16 +110,24 @@ def _share_found(exact: DataFrame, found: DataFrame) -> float | None:
     return exact.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.isnotnull("is_found").cast("int"))).first()[0]
 
 
+def _completed(answers: DataFrame, queries: DataFrame, indexed: DataFrame, k: int, save: Save) -> DataFrame:
+    """The answers, with every list of fewer than ``k`` rows replaced by the exact one."""
+    full = answers.where(F.col("rank") == k).select("query_id")
+    short = save(queries.join(full.toDF("vec_id"), "vec_id", "anti").withColumnRenamed("vector", "embedding"))
+    return answers if short.isEmpty() else answers.join(full, "query_id", "semi").union(exact_top_k(indexed, short, k))
+
+
 def _walked(
     starts: DataFrame, searches: DataFrame, blocks: DataFrame, graph: NeighbourGraph, beam_width: int, save: Save
 ) -> DataFrame:
-    """The beams after hopping on from ``starts`` until the better half of each has been visited."""
-    beam = save(_narrowed(starts, beam_width))
+    """The beams after hopping on from ``starts``. Each is set aside as soon as its better half has been visited."""
+    beams = [beam := save(_narrowed(starts, beam_width))]
     while (frontier := beam.where("due")).count():
         reached = frontier.join(graph.links, "node").selectExpr("search", "to_beat", "neighbours AS nodes")
-        seen = beam.selectExpr("search", "node", "score", "visited OR due AS visited")
+        seen = beam.where("unfinished").selectExpr("search", "node", "score", "true AS visited")
         beam = save(_narrowed(seen.union(_scored(reached, searches, blocks, graph, beam_width)), beam_width))
-    return beam
+        beams.append(beam)
+    return reduce(DataFrame.union, beams).where("NOT unfinished")
 
 
 def _entry_points(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
@@ -120,6 +141,13 @@ def _entry_points(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
     return starts.withColumn("to_beat", F.lit(float("-inf")))
 
 
+def _scattered_entry_points(graph: NeighbourGraph, searches: DataFrame, n_entries: int) -> DataFrame:
+    """Start every search at the same ``n_entries`` nodes, chosen by a hash."""
+    chosen = graph.nodes.select("node").orderBy(F.xxhash64("node", F.lit(n_entries))).limit(n_entries)
+    nodes = chosen.agg(F.collect_list("node")).scalar()
+    return searches.select("search", nodes.alias("nodes"), F.lit(float("-inf")).alias("to_beat"))
+
+
 def _scored(reached: DataFrame, searches: DataFrame, blocks: DataFrame, graph: NeighbourGraph, keep: int) -> DataFrame:
     """Score the ``nodes`` that each search has reached, and keep those that could enter its beam."""
     layout, width = Layout("search LONG, node LONG, score DOUBLE"), graph.cells.width
@@ -164,7 +192,7 @@ def _narrowed(seen: DataFrame, beam_width: int) -> DataFrame:
     whole, waiting = Window.partitionBy("search"), ~F.col("visited")
     last_score = F.max(F.when(F.col("rank") == beam_width, F.col("score")).otherwise(float("-inf"))).over(whole)
     unfinished = F.max(waiting & (F.col("rank") <= beam_width // 2)).over(whole)
-    return beam.withColumns({"to_beat": last_score, "due": waiting & unfinished})
+    return beam.withColumns({"to_beat": last_score, "unfinished": unfinished, "due": waiting & unfinished})
 
 
 def _answers(beam: DataFrame, searches: DataFrame, queries: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:

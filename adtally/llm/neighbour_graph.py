@@ -2,8 +2,9 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from the neighbours that share a random cell, each
 iteration joins every node's neighbourhood, in both directions, to the vectors of its members, and offers these members
-to each other. Nodes are handled in blocks of bounded size, so that a vector travels once to a block however many
-neighbourhoods it has there. Nearness is the inner product.
+to each other. Only neighbourhoods that have changed take part, until few edges do. Nodes are handled in blocks of
+bounded size, so that a vector travels once to a block however many neighbourhoods it has there. Nearness is the inner
+product.
 """
 
 from __future__ import annotations
@@ -33,17 +34,15 @@ class Descent:
 
     A node keeps ``degree`` neighbours, and as many of the nodes that chose it. In an iteration it hears of at most
     ``offers`` better ones from each block; the others come up again in the next. The first neighbours are from
-    ``partitions`` random divisions of the space into cells of about ``cell_nodes`` nodes.
+    ``partitions`` random divisions of the space into cells of about ``cell_nodes`` nodes. The descent ends once an
+    iteration replaces no more than ``settled_share`` of the edges.
     """
 
     degree: int = 32
     offers: int = 8
     partitions: int = 6
     cell_nodes: int = 256
-
-    def iterations(self, n_nodes: int) -> int:
-        """One more iteration for each sixteen times as many nodes."""
-        return max(1, ceil(log(max(n_nodes, 1) / self.degree, 16)))
+    settled_share: float = 0.05
 
 
 @dataclass(frozen=True)
@@ -83,6 +82,7 @@ class NeighbourGraph:
     links: DataFrame  # node, neighbours
     entries: DataFrame  # cell, node
     cells: Cells
+    n_nodes: int
     n_blocks: int
 
 
@@ -102,23 +102,26 @@ def build_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGr
     with workspace(spark, "nn-descent") as save:
         placed = save(cells.of(nodes))
         entries = lasting(placed.groupBy("cell").agg(F.min("node").alias("node"), F.count("*").alias("size")), "cells")
-        edges = save(_keep_best(_cellmates(placed, entries, cells.width, descent), descent))
-        for _ in range(descent.iterations(n_nodes)):
-            edges = save(_keep_best(edges.union(_offers(edges, nodes, cells.width, n_blocks, descent)), descent))
+        offered = _cellmates(placed, entries, cells.width, descent)
+        edges = save(_keep_best(offered.limit(0), offered, descent))
+        while (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > descent.settled_share:
+            edges = save(_keep_best(edges, _offers(edges, nodes, cells.width, n_blocks, descent), descent))
         links = _both_ways(edges, descent).groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
         links = lasting(links, "graph-links")
     members = rows.join(nodes, "vector").select("node", "vec_id")
-    return NeighbourGraph(nodes, members, links, entries.drop("size"), cells, n_blocks)
+    return NeighbourGraph(nodes, members, links, entries.drop("size"), cells, n_nodes, n_blocks)
 
 
-def _keep_best(edges: DataFrame, descent: Descent) -> DataFrame:
-    distinct = edges.groupBy("node", "neighbour").agg(F.max("score").alias("score"))
+def _keep_best(edges: DataFrame, offered: DataFrame, descent: Descent) -> DataFrame:
+    """Each node's best among its edges and those on offer, with whether an edge ``is_new``."""
+    both = edges.withColumn("is_new", F.lit(False)).union(offered.withColumn("is_new", F.lit(True)))
+    distinct = both.groupBy("node", "neighbour").agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
     return best(distinct, "node", "neighbour", descent.degree).drop("rank")
 
 
 def _both_ways(edges: DataFrame, descent: Descent) -> DataFrame:
     """The edges, and the best of those that lead to each node, reversed. So a hub's degree is bounded too."""
-    turned = edges.selectExpr("neighbour AS node", "node AS neighbour", "score")
+    turned = edges.selectExpr("neighbour AS node", "node AS neighbour", "score", "is_new")
     return edges.union(best(turned, "node", "neighbour", descent.degree).drop("rank"))
 
 
@@ -152,7 +155,11 @@ def _offers(edges: DataFrame, nodes: DataFrame, width: int, n_blocks: int, desce
     standing = edges.groupBy("node").agg(worst.alias("worst"), F.collect_list("neighbour").alias("known"))
     memberships = (
         _both_ways(edges, descent)
-        .groupBy(F.col("neighbour").alias("member"), block_of("node", n_blocks).alias("block"))
+        .groupBy("node")
+        .agg(F.collect_set("neighbour").alias("members"), F.max("is_new").alias("has_changed"))
+        .where("has_changed")
+        .select("node", F.explode("members").alias("member"))
+        .groupBy("member", block_of("node", n_blocks).alias("block"))
         .agg(F.collect_set("node").alias("centres"))
         .withColumnRenamed("member", "node")
     )

@@ -9,7 +9,7 @@ import pytest
 
 from adtally.llm import graph_search
 from adtally.llm.exact_search import VerticalBlock, exact_top_k, quantized
-from adtally.llm.graph_search import RecallTarget, nearest_neighbours
+from adtally.llm.graph_search import RecallTarget, RecallTooLow, nearest_neighbours
 from adtally.llm.neighbour_graph import Descent, build_graph
 from adtally.llm.plans import approximate_neighbours
 from tests.llm.corpus import VECTORS, table, top_k_by_all_pairs, with_extras
@@ -44,10 +44,18 @@ def test_bounds_save_most_products_where_the_mass_comes_first():
 
 def test_scores_too_large_for_doubles_stay_exact(spark):
     rows = [(at, [2**31, at % 5]) for at in range(60)]
-    vectors = table(spark, "vec_id LONG, embedding ARRAY<LONG>", [*rows, (99, [2**62, 0])])
+    vectors = table(spark, "vec_id LONG, embedding ARRAY<LONG>", rows)
     assert rows_of(exact_top_k(vectors, vectors, k=3)) == top_k_by_all_pairs(rows, rows, 3)
 
 
+def test_huge_vectors_take_part_and_only_a_wanted_score_that_overflows_fails(spark):
+    vectors = quantized(table(spark, VECTORS, [(0, [1, 0]), (1, [0.5, 0.5]), (2, [5e7, 0]), (3, [-1e16, 0])]), 64)
+    query = vectors.where("vec_id = 0")
+    assert rows_of(exact_top_k(vectors, query, k=2)) == [(0, 1, 2, 204_800_000_000), (0, 2, 1, 2048)]
+    with pytest.raises(Exception, match="query 0 and vector 3 overflows"):
+        exact_top_k(vectors, query, k=3).collect()
+
+
 def test_exact_search_of_odd_vectors(spark):
     rows = [(1, [0.51, -0.01]), (2, [0.0, 0.0]), (3, [1.0]), (4, []), (5, [-1.0, 1.0]), (5, [-1.0, 1.0])]
     vectors = quantized(table(spark, VECTORS, rows + UNUSABLE), 4)
@@ -96,12 +104,22 @@ def test_a_beam_that_misses_too_much_is_widened(spark):
     assert recall_when_asked_for(0) < 0.9 <= recall_when_asked_for(0.9)
 
 
-def test_a_target_out_of_reach_ends_with_a_warning(spark, caplog):
-    vectors = table(spark, VECTORS, [(id_, [float(id_), 1.0]) for id_ in range(30)])
-    graph = build_graph(vectors)
-    found = nearest_neighbours(replace(graph, links=graph.links.limit(0)), vectors.where("vec_id = 9"), k=2)
-    assert rows_of(found) == [(9, 1, 0, 1.0)]
-    assert "Recall stays at 0.000" in caplog.text
+def test_a_graph_that_has_fallen_apart_gives_whole_answers_or_none(spark):
+    rows = [(id_, [float(id_), 1.0]) for id_ in range(30)]
+    graph, query = build_graph(table(spark, VECTORS, rows)), table(spark, VECTORS, rows[9:10])
+    apart = replace(graph, links=graph.links.limit(0))
+    for target in (RecallTarget(), RecallTarget(min_recall=0)):
+        assert rows_of(nearest_neighbours(apart, query, k=2, target=target)) == top_k_by_all_pairs(rows, rows[9:10], 2)
+    with pytest.raises(RecallTooLow):
+        nearest_neighbours(apart, query, k=2, target=RecallTarget(max_beam=192))
+
+
+def test_the_descent_goes_on_from_a_poor_start_until_it_has_the_true_neighbours(spark):
+    vectors = np.random.default_rng(4).normal(size=(200, 8))
+    rows = list(enumerate((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).tolist()))
+    graph = build_graph(table(spark, VECTORS, rows), Descent(degree=16, offers=2, partitions=2, cell_nodes=4))
+    links = [(node, 0, neighbour) for node, neighbours in graph.links.collect() for neighbour in neighbours]
+    assert recall(links, top_k_by_all_pairs(rows, rows, 10)) > 0.98
 
 
 def test_recall_is_measured_against_the_exact_search(spark):
