@@ -1,6 +1,7 @@
 """Language identification in two steps: first the family, then the language among its close relatives.
 
 Both steps are one-versus-one linear support vector machines over hashed byte pairs and triples of the whole text.
+They choose among the learned languages, so a filter also asks whether a text resembles any of these at all.
 """
 
 from __future__ import annotations
@@ -15,13 +16,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import lookup
-from adtally.llm.arrays import as_blobs, from_blobs, spaced_bytes
+from adtally.llm.arrays import as_blobs, from_blobs, lengths, spaced_bytes
 from adtally.llm.steps import Columns, annotate, map_portions, share, text_column, unused_name
 from adtally.llm.svm import OneVersusOne
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 
+# By how many nats a text's byte pairs and triples may on average be less likely than a typical text's in a language.
+MAX_STRANGENESS = 1.2
+
 # ISO 639-1 codes by family. Any other label is a family of its own.
 FAMILIES = {
     "baltic": ("lt", "lv"),
@@ -40,6 +44,34 @@ _N_FEATURES = 1 << _HASH_BITS
 _GRAM_MASKS = (0xFFFF, 0xFFFFFF)
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
 
+# The share of a language that is left for features which its examples lack.
+_UNSEEN_SHARE = 0.01
+
+# Twice the spread of one feature's log share. A mean over n features strays by this much over the root of n.
+_CHANCE = 3.0
+
+
+@dataclass(frozen=True)
+class Habits:
+    """A column per language with the ``log_shares`` of the features, and their mean in a ``typical`` text of each."""
+
+    log_shares: np.ndarray
+    typical: np.ndarray
+
+    @classmethod
+    def fit(cls, features: np.ndarray, languages: np.ndarray) -> Habits:
+        """Learn from the profiles of some texts and their languages."""
+        log_shares, typical = [], []
+        for language in np.unique(languages):
+            shares = features[languages == language] ** 2
+            log_shares.append(np.log((1 - _UNSEEN_SHARE) * shares.mean(axis=0) + _UNSEEN_SHARE / _N_FEATURES))
+            typical.append(np.median(shares @ log_shares[-1]))
+        return cls(np.transpose(log_shares), np.array(typical))
+
+    def strangeness(self, features: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        """How far each text falls short of a typical one in the language that suits it best, beyond chance."""
+        return (self.typical - features**2 @ self.log_shares).min(axis=1) - _CHANCE / np.sqrt(n_bytes)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -47,19 +79,21 @@ class LanguageModel:
 
     between: OneVersusOne | None
     within: Mapping[str, OneVersusOne]
+    habits: Habits | None = None
 
     def predict(self, texts: pa.Array) -> Columns:
-        """Each text's language, and the product of the confidences of both steps."""
-        languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        """Each text's language, the product of the confidences of both steps, and its strangeness."""
+        languages, (scores, strangeness) = np.full(len(texts), UNDETERMINED, object), np.zeros((2, len(texts)))
         if self.between is not None:
             readable = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}").fill_null(False))
             features = _profiles(texts.take(readable))
+            strangeness[readable] = self.habits.strangeness(features, lengths(texts)[readable])
             families, scores[readable] = self.between.predict(features)
             for family, machines in self.within.items():
                 members = families == family
                 languages[readable[members]], confidence = machines.predict(features[members])
                 scores[readable[members]] *= confidence
-        return languages, scores.round(9)
+        return languages, scores.round(9), strangeness
 
 
 def fit_language_model(
@@ -88,7 +122,7 @@ def fit_language_model(
     kin = np.array([family_of.get(language, language) for language in languages], object)
     between = OneVersusOne.fit(features, kin, np.arange(len(kin)))
     within = {each: OneVersusOne.fit(features, languages, np.flatnonzero(kin == each)) for each in between.classes}
-    return LanguageModel(between, within)
+    return LanguageModel(between, within, Habits.fit(features, languages))
 
 
 def identify_languages(
@@ -99,19 +133,33 @@ def identify_languages(
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model had no examples.
     Other columns stay, every row gives one row, and equal texts get equal answers.
     """
-    shared = share(docs.sparkSession, model)
-    schema = f"{names[0]} STRING, {names[1]} DOUBLE"
-    return annotate(docs, [text_column()], lambda texts: shared.value.predict(texts), schema)
+    strangeness = unused_name()
+    return _with_predictions(docs, model, *names, strangeness).drop(strangeness)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Sequence[str] | None = None,
+    min_score: float = MIN_SCORE,
+    max_strangeness: float = MAX_STRANGENESS,
 ) -> DataFrame:
-    """The rows identified with ``min_score`` or more as a ``wanted`` language, by default any learned one."""
-    language, score = unused_name(), unused_name()
+    """The rows identified with ``min_score`` or more as a ``wanted`` language, by default any learned one.
+
+    A text that resembles none of the learned languages is dropped, however clearly one of them wins. Wanting a
+    language that was not learned raises ``ValueError``.
+    """
+    if unknown := set(wanted or ()).difference(*(machines.classes for machines in model.within.values())):
+        raise ValueError(f"the model has no examples of: {', '.join(sorted(unknown))}")
+    language, score, strangeness = names = unused_name(), unused_name(), unused_name()
     accepted = F.col(language) != UNDETERMINED if wanted is None else F.col(language).isin(*wanted)
-    identified = identify_languages(docs, model, (language, score))
-    return identified.where(accepted & (F.col(score) >= min_score)).drop(language, score)
+    is_clear = (F.col(score) >= min_score) & (F.col(strangeness) <= max_strangeness)
+    return _with_predictions(docs, model, *names).where(accepted & is_clear).drop(*names)
+
+
+def _with_predictions(docs: DataFrame, model: LanguageModel, language: str, score: str, strangeness: str) -> DataFrame:
+    shared, schema = share(docs.sparkSession, model), f"{language} STRING, {score} DOUBLE, {strangeness} DOUBLE"
+    return annotate(docs, [text_column()], lambda texts: shared.value.predict(texts), schema)
 
 
 def _balanced_draws(docs: DataFrame, limit: int) -> DataFrame:
@@ -121,7 +169,9 @@ def _balanced_draws(docs: DataFrame, limit: int) -> DataFrame:
     """
     draws = docs.select("lang", "draw").distinct()
     sized = lookup(draws, draws.groupBy("lang").count(), ["lang"])
-    return sized.orderBy(F.abs(F.col("draw").cast("double")) * F.col("count"), "draw").limit(limit).select("draw")
+    rank = F.abs(F.col("draw").cast("double")) * F.col("count") / 2.0**63
+    # Without the filter, every task would send on as many rows as are wanted in all.
+    return sized.where(rank <= 2 * limit + 100).orderBy(rank, "draw").limit(limit).select("draw")
 
 
 def _profiles(texts: pa.Array) -> np.ndarray:

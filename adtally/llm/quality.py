@@ -19,10 +19,14 @@ MIN_SCORE = 0.3
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Scores a text by nothing but its words. It takes about 5 MB, whatever it was fitted to."""
+    """Scores a text by nothing but its words. It takes about 5 MB, whatever it was fitted to.
+
+    It ``can_filter`` if its examples had both labels and it accepts at least one of the good ones.
+    """
 
     vectors: WordVectors
     network: Network
+    can_filter: bool
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text would be labelled 1, rounded so that equal texts tie."""
@@ -45,13 +49,17 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_examples: int = 30
 
     usable = labels.select("doc_id", F.col("quality").try_cast("double")).where("quality IN (0, 1)")
     usable = usable.groupBy("doc_id").agg(F.min("quality").alias("quality")).join(texts, "doc_id", "semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Hashes are uniform, so they stand in for ranks. Without the filter, every task would send on `max_examples` rows.
+    rank = (F.xxhash64("doc_id") / 2.0**64 + 0.5) * usable.count()
+    chosen = usable.where(rank <= 2 * max_examples + 100).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = texts.join(F.broadcast(chosen), "doc_id").select("text", "quality")
     examples = map_portions(labelled, pool, "features BINARY, quality DOUBLE")
     # Limited again, because many rows may share an id.
     examples = examples.orderBy(F.xxhash64("features"), "quality").limit(max_examples).toArrow()
-    features = from_blobs(examples["features"], np.float64, N_FEATURES)
-    return QualityModel(vectors, fit_network(features, examples["quality"].to_numpy()))
+    features, quality = from_blobs(examples["features"], np.float64, N_FEATURES), examples["quality"].to_numpy()
+    network = fit_network(features, quality)
+    accepts_some = (network.probabilities(features[quality == 1]) >= MIN_SCORE).any()
+    return QualityModel(vectors, network, bool(accepts_some and not quality.all()))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:

@@ -1,16 +1,21 @@
 """The quality and language models are accurate on held-out documents, and defined on odd ones."""
 
+from collections import Counter
+from itertools import combinations
+from math import exp, log1p, sqrt
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from adtally.llm.language import fit_language_model, identify_languages, keep_languages
+from adtally.llm.language import _profiles, fit_language_model, identify_languages, keep_languages
 from adtally.llm.network import best_temperature, fit_network, sigmoid
 from adtally.llm.plans import language_predictions, quality_scores
 from adtally.llm.quality import drop_low_quality, fit_quality_model, score_quality
+from adtally.llm.svm import OneVersusOne
 from adtally.llm.word_vectors import DIMENSIONS, learn_word_vectors
 from tests.llm.corpus import DOCS, table, with_extras
 
@@ -121,3 +126,46 @@ def test_languages_with_one_or_no_example(spark, no_docs):
     assert identify_languages(docs, fit_language_model(docs)).first()[2:] == ("en", 1.0)
     assert identify_languages(docs, fit_language_model(no_docs)).first()[2:] == ("und", 0.0)
     assert identify_languages(no_docs, fit_language_model(docs)).collect() == []
+
+
+def test_pooling_equals_a_loop_over_the_words(spark):
+    random = Random(2)
+    texts = [made_up(random, language, n_words) for language, n_words in (("da", 3), ("xx", 9000), ("es", 50))]
+    vectors = learn_word_vectors(table(spark, DOCS, enumerate(texts)))
+    for text, pooled in zip(texts, vectors.pool(pa.array(texts))):
+        words = text.split()
+        alone = {word: vectors.pool(pa.array([word]))[0, : 2 * DIMENSIONS] for word in set(words)}
+        assert pooled[: 2 * DIMENSIONS] == pytest.approx(sum(alone[word] for word in words) / len(words), abs=1e-4)
+        echoes = sum(word == before for before, word in zip(words, words[1:]))
+        assert pooled[[-4, -2, -1]] == pytest.approx([len(alone) / len(words), echoes / len(words), log1p(len(words))])
+
+
+def test_profiles_and_duels_equal_plain_loops():
+    random, languages = Random(3), np.array([*SYLLABLES] * 6, object)
+    texts = [made_up(random, language, 5) for language in languages]
+    features = _profiles(pa.array(texts))
+    machines = OneVersusOne.fit(features, languages, np.arange(20))
+    for text, profile, winner, confidence in zip(texts, features, *machines.predict(features)):
+        data = f"{text} ".encode()
+        grams = [data[at : at + size] for size in (2, 3) for at in range(len(data) - size + 1)]
+        slots = Counter(int.from_bytes(gram, "little") * 0x9E3779B1 % 2**32 >> 21 for gram in grams)
+        assert profile == pytest.approx([sqrt(slots[slot] / len(grams)) for slot in range(len(profile))])
+        leads = {language: [] for language in machines.classes}
+        for (first, second), weights in zip(combinations(machines.classes, 2), machines.weights.T):
+            margin = sum(profile[slot] * weights[slot] for slot in slots)
+            leads[first].append(margin)
+            leads[second].append(-margin)
+        assert winner == max(leads, key=lambda each: (sum(lead > 0 for lead in leads[each]), min(leads[each])))
+        assert confidence == pytest.approx(1 / (1 + exp(-4 * min(leads[winner]))))
+
+
+def test_changing_every_held_out_label_changes_no_score(spark, sample_dir, tmp_path):
+    changes = {
+        "documents": ("lang", "IF(crc32(string(doc_id)) % 4 = 2, 'zz', lang)"),
+        "labels": ("quality", "IF(crc32(string(doc_id)) % 5 = 0, 1 - quality, quality)"),
+    }
+    for name, (column, changed) in changes.items():
+        stored = spark.read.parquet(f"{sample_dir}/{name}.parquet")
+        stored.withColumn(column, F.expr(changed)).write.parquet(f"{tmp_path}/{name}.parquet")
+    for report in (quality_scores, language_predictions):
+        assert sorted(report(spark, str(tmp_path)).collect()) == sorted(report(spark, sample_dir).collect())

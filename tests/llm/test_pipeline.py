@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import table, with_extras, words_of
@@ -17,12 +18,12 @@ def sentence(random, n_words=90):
 
 @pytest.fixture(scope="module")
 def planted(spark, tmp_path_factory):
-    """A made-up corpus: 60 clean texts, 30 of junk, and one case for each later stage."""
+    """A made-up corpus: 60 clean texts, one of them very long, 30 of junk, and one case for each later stage."""
     random, folder = Random(0), str(tmp_path_factory.mktemp("corpus"))
     texts = {at: sentence(random) for at in range(60)} | {
         at: sentence(random).replace(" ", "$$$ ") for at in range(60, 90)
     }
-    passage = sentence(random, 50)
+    texts[5], passage = sentence(random, 160_000), sentence(random, 50)
     texts |= {
         100: texts[1],
         101: f"{texts[2]} more",
@@ -68,3 +69,29 @@ def test_the_whole_run_packs_what_the_stages_kept(spark, planted, library_tokeni
 def test_every_stage_passes_an_empty_table_on(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, table(spark, DOCUMENTS, []), planted[0]).collect() == []
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.filter_quality, corpus_pipeline.filter_language])
+def test_a_filter_with_nothing_to_learn_from_drops_nothing(spark, tmp_path, caplog, stage):
+    random = Random(1)
+    docs = table(spark, DOCUMENTS, [(at, sentence(random), None, None, None) for at in range(20)])
+    table(spark, "doc_id LONG, quality INT", [(at, 0) for at in range(3)]).write.parquet(f"{tmp_path}/labels.parquet")
+    assert stage(spark, docs, str(tmp_path)).count() == 20
+    assert "keeps every document" in caplog.text
+    with pytest.raises(corpus_pipeline.NoUsableModel):
+        stage(spark, docs, str(tmp_path), strict=True)
+
+
+def test_languages_that_are_not_labelled_or_not_wanted_are_dropped(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").withColumn("is_english", F.expr("lang = 'en'"))
+    docs = docs.join(spark.read.parquet(f"{sample_dir}/labels.parquet").where("quality = 1"), "doc_id", "semi")
+    only_english, n_docs = docs.withColumn("lang", F.expr("IF(is_english, lang, NULL)")), counts_by_english(docs)
+    for given, languages in ((only_english, None), (docs, ["en"])):
+        n_kept = counts_by_english(corpus_pipeline.filter_language(spark, given, sample_dir, languages=languages))
+        assert n_kept[True] >= 0.99 * n_docs[True] and n_kept[False] <= 0.02 * n_docs[False]
+    with pytest.raises(ValueError, match="no examples of: fr"):
+        corpus_pipeline.filter_language(spark, only_english, sample_dir, languages=["fr"])
+
+
+def counts_by_english(docs):
+    return Counter(dict(docs.groupBy("is_english").count().collect()))
