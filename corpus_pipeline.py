@@ -3,11 +3,16 @@
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given. Null and empty texts, repeated rows and empty tables are handled as each
 stage's operator describes.
+
+A filter that finds too few labels to learn from has no ground to reject anything. It warns and keeps every document,
+or raises :class:`NoUsableModel` if it is ``strict``, as it is on the command line.
 """
 
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +27,29 @@ from adtally.llm.tokenizer import Tokenizer
 from adtally.session import build_session
 from adtally.sources.inputs import read_as_stored
 
+logger = logging.getLogger(__name__)
+
+
+class NoUsableModel(RuntimeError):
+    """A filter has documents to judge, and could not learn how."""
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str, strict: bool = False) -> DataFrame:
     """Drop the documents that a classifier fitted to the folder's ``labels`` rejects."""
-    return drop_low_quality(docs, fit_quality_model(docs, read_as_stored(spark, sf_dir, "labels")))
+    model = fit_quality_model(docs, read_as_stored(spark, sf_dir, "labels"))
+    if not model.can_filter:
+        return _unfiltered(docs, "too few documents are labelled good, or none bad", strict)
+    return drop_low_quality(docs, model)
 
 
-def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not recognizably in one of the corpus's languages."""
-    return keep_languages(docs, fit_language_model(docs))
+def filter_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, strict: bool = False, languages: Sequence[str] | None = None
+) -> DataFrame:
+    """Drop the documents that are not recognizably in one of ``languages``, by default any that ``lang`` names."""
+    model = fit_language_model(docs)
+    if model.between is None:
+        return _unfiltered(docs, "no document with letters has a language", strict)
+    return keep_languages(docs, model, languages)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,23 +78,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, strict: bool = False, languages: Sequence[str] | None = None) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each reads its predecessor's result from Parquet."""
     *cleaning, (_, last) = STAGES
     docs = read_as_stored(spark, sf_dir, "documents")
+    options = {"quality": {"strict": strict}, "language": {"strict": strict, "languages": languages}}
     with workspace(spark, "corpus-pipeline") as save:
-        for _, stage in cleaning:
-            docs = save(stage(spark, docs, sf_dir))
+        for name, stage in cleaning:
+            docs = save(stage(spark, docs, sf_dir, **options.get(name, {})))
         return last(spark, docs, sf_dir)
 
 
+def _unfiltered(docs: DataFrame, reason: str, strict: bool) -> DataFrame:
+    if not docs.isEmpty():
+        if strict:
+            raise NoUsableModel(reason)
+        logger.warning("A filter keeps every document, because %s", reason)
+    return docs
+
+
 def main() -> None:
     """Run the pipeline and write its sequences, ready for training."""
     parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
     parser.add_argument("--data", required=True, help="folder that holds documents.parquet and labels.parquet")
     parser.add_argument("--out", required=True, help="new folder to write the sequences to as Parquet")
+    parser.add_argument("--languages", nargs="+", help="the languages to keep (default: all that are labelled)")
+    parser.add_argument("--lenient", action="store_true", help="skip a filter that has too few labels")
     options = parser.parse_args()
-    sequences(run(build_session("adtally corpus pipeline"), options.data)).write.parquet(options.out)
+    pieces = run(build_session("adtally corpus pipeline"), options.data, not options.lenient, options.languages)
+    sequences(pieces).write.parquet(options.out)
 
 
 if __name__ == "__main__":
