@@ -52,8 +52,8 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: in
     id is kept. Words are compared with A to Z lower-cased, and texts of any length are read whole.
 
     A null text, or one without words, has no shingles and no links. A row without an id has no links or component
-    and is kept. Rows that share an id each get a row and may share their links. Other columns are ignored, and an
-    empty table gives an empty one.
+    and is kept. Rows that share an id each get a row, and those with words are linked whatever their texts. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(text_column(), F.col("doc_id").cast("long"))
     with workspace(docs.sparkSession, "near-duplicates") as save:
@@ -65,7 +65,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile_side: in
         members = _bucket_members(nodes, minhash, save)
         spokes = save(members.groupBy("node", "hub").agg(F.max("count").alias("count")))
         near = save(_screened(spokes.selectExpr("node AS first", "hub AS second"), nodes, minhash))
-        roots = connected_components(_confirmed(near, texts, minhash, save), save)
+        roots = connected_components(_confirmed(near, texts, minhash, save).union(_namesakes(linkable, nodes)), save)
 
         # A bucket of two has no pair but that with its hub.
         placed = save(_placed(spokes.where("count > 2"), roots, near))
@@ -102,6 +102,13 @@ def _sketch(minhash: MinHash, texts: pa.Array, doc_ids: pa.Array) -> Columns:
     return doc_ids, [len(shingles) for shingles in sets], digests, as_blobs(minhash.signatures(sets))
 
 
+def _namesakes(sketches: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A link from each id that has several different texts to the node of each of them."""
+    differ = F.expr("min(xxhash64(digest)) != max(xxhash64(digest)) AS differ")
+    shared = sketches.join(sketches.groupBy("doc_id").agg(differ).where("differ"), "doc_id", "semi")
+    return shared.join(nodes, "digest").select("doc_id", "node")
+
+
 def _bucket_members(nodes: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
     """``key``, ``hub`` and each other ``node`` of the buckets with several members.
 

@@ -1,22 +1,60 @@
-"""The exact plans give what their SQL definitions give."""
+"""The exact plans give what their SQL definitions give, and what plain Python gives."""
+
+from hashlib import sha256
+from math import floor
 
 import duckdb
 import pytest
 
 from adtally.llm import definitions, plans
+from tests.llm.corpus import (
+    components_by_all_pairs,
+    dense_audit,
+    shingles_of,
+    top_k_by_all_pairs,
+    words_of,
+    words_outside_repeats,
+)
 from tests.sql import assert_same_rows
 
+
+def plain_groups(connection):
+    docs = connection.sql("SELECT doc_id, text FROM documents").fetchall()
+    component = components_by_all_pairs(docs)
+    return [(id_, len(shingles_of(text)), component[id_], component[id_] == id_) for id_, text in docs]
+
+
+def plain_spans(connection):
+    ids, texts = zip(*connection.sql("SELECT doc_id, text FROM documents").fetchall())
+    return [
+        (id_, len(words), len(words) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
+        for id_, words, kept in zip(ids, map(words_of, texts), words_outside_repeats(texts, 35))
+    ]
+
+
+def plain_neighbours(connection):
+    rows = connection.sql("SELECT vec_id, embedding FROM embeddings").fetchall()
+    vectors = [(id_, [floor(64 * x) for x in vector]) for id_, vector in rows]
+    return top_k_by_all_pairs(vectors, [row for row in vectors if row[0] % 20 == 0], 20)
+
+
+def plain_divergence(connection):
+    return dense_audit(connection.sql("SELECT lang, source, text FROM documents").fetchall(), 200)
+
+
 DEFINED = {
-    plans.near_duplicate_groups: definitions.NEAR_DUPLICATE_GROUPS,
-    plans.repeated_span_report: definitions.REPEATED_SPAN_REPORT,
-    plans.exact_neighbours: definitions.EXACT_NEIGHBOURS,
-    plans.divergence_report: definitions.DIVERGENCE_REPORT,
+    plans.near_duplicate_groups: (definitions.NEAR_DUPLICATE_GROUPS, plain_groups),
+    plans.repeated_span_report: (definitions.REPEATED_SPAN_REPORT, plain_spans),
+    plans.exact_neighbours: (definitions.EXACT_NEIGHBOURS, plain_neighbours),
+    plans.divergence_report: (definitions.DIVERGENCE_REPORT, plain_divergence),
 }
 
 
 @pytest.mark.parametrize("corpus_plan", DEFINED)
 def test_plan_matches_its_definition(spark, sample_dir, corpus_plan):
-    connection = duckdb.connect()
+    connection, (sql, in_python) = duckdb.connect(), DEFINED[corpus_plan]
     for table in ("documents", "embeddings"):
         connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
-    assert_same_rows(corpus_plan(spark, sample_dir).toArrow(), connection.sql(DEFINED[corpus_plan]).to_arrow_table())
+    found = corpus_plan(spark, sample_dir).toArrow()
+    assert_same_rows(found, connection.sql(sql).to_arrow_table())
+    assert sorted(tuple(row.values()) for row in found.to_pylist()) == sorted(in_python(connection))

@@ -1,7 +1,6 @@
 """The sparse audit equals a dense one in plain Python. All texts here are made up."""
 
-import re
-from collections import Counter, defaultdict
+from collections import Counter
 from random import Random
 from unittest.mock import patch
 
@@ -11,41 +10,12 @@ from hypothesis import strategies as st
 
 from adtally.llm.divergence import Audit, source_divergence
 from adtally.llm.terms import term_counts, terms_of
-from tests.llm.corpus import table, with_extras
+from tests.llm.corpus import dense_audit, plain_rates, plain_terms, table, with_extras
 from tests.rows import tuples
 
 SOURCED = "lang STRING, source STRING, text STRING"
 
 
-def plain_terms(text):
-    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
-    return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", lowered)
-
-
-def plain_rates(counts, vocabulary):
-    total = sum(counts[term] + 1 for term in vocabulary)
-    return {term: 1 + 10**9 * (counts[term] + 1) // total for term in vocabulary}
-
-
-def dense_audit(docs, top_terms):
-    counts, n_docs, rows = defaultdict(lambda: defaultdict(Counter)), defaultdict(Counter), []
-    for lang, source, text in docs:
-        counts[lang or ""][source or ""].update(plain_terms(text))
-        n_docs[lang or ""].update(set(plain_terms(text)))
-    for lang, sources in counts.items():
-        vocabulary = [term for term, n in n_docs[lang].items() if n >= 3]
-        rates = {source: plain_rates(own, vocabulary) for source, own in sources.items()}
-        usual = plain_rates(sum(sources.values(), Counter()), vocabulary)
-        for source, p in rates.items():
-            others = {other: q for other, q in rates.items() if other != source}
-            pairs = {other: sum((p[t] - q[t]) ** 2 // q[t] for t in p) for other, q in others.items()}
-            terms = {t: (p[t] - usual[t]) ** 2 // usual[t] for t in p if sources[source][t] and p[t] > usual[t]}
-            for part, values, limit in (("pair", pairs, None), ("term", terms, top_terms)):
-                ranked = sorted((-value, item.encode()) for item, value in values.items())[:limit]
-                rows += [(lang, source, part, item.decode(), -value, at) for at, (value, item) in enumerate(ranked, 1)]
-    return sorted(rows)
-
-
 @given(st.text() | st.text("@AZ[`az{\x7f\x80É9_ \x1c"))
 def test_the_translate_table_finds_the_terms_of_the_pattern(text):
     assert terms_of(text.encode()) == Counter(term.encode() for term in plain_terms(text))

@@ -91,5 +91,11 @@ def test_dropping_keeps_one_row_of_each_group_and_rows_without_ids(spark):
     )
 
 
+def test_an_id_with_two_texts_joins_the_groups_of_both(spark):
+    docs = table(spark, DOCS, [(1, "a b"), (2, "c d"), (7, "a b"), (7, "c d"), (8, "e f")])
+    found = sorted(near_duplicates(docs).select("doc_id", "component_id").collect())
+    assert found == [(1, 1), (2, 1), (7, 1), (7, 1), (8, 8)]
+
+
 def test_an_empty_table_gives_an_empty_one(no_docs):
     assert near_duplicates(no_docs).collect() == []
