@@ -163,5 +163,6 @@ def split_files(described: DataFrame, folder: str) -> DataFrame:
     elements = array_elements(described.sparkSession, paths, f"{folder}/chunks")
     # Both broadcasts have a row for each of these paths at most.
     accepted = elements.join(F.broadcast(described), "file").selectExpr(*described.columns, "true AS accepted", "body")
-    rejected = described.join(F.broadcast(elements.select("file").distinct()), "file", "left_anti")
-    return accepted.unionByName(rejected.withColumn("accepted", F.lit(False)), allowMissingColumns=True)
+    readable = elements.selectExpr("file", "true AS accepted").distinct()
+    rejected = described.join(F.broadcast(readable), "file", "left").where("accepted IS NULL")
+    return accepted.unionByName(rejected.fillna({"accepted": False}), allowMissingColumns=True)
