@@ -23,6 +23,7 @@ from adtally.llm.arrays import as_lists, bounds_of, lengths
 from adtally.llm.encoding import ENCODING_BYTES
 from adtally.llm.steps import Columns, Layout, annotate, in_portions, lasting, share, text_column
 from adtally.llm.tokenizer import Tokenizer
+from adtally.session import overridden
 
 _PIECES = "doc_id LONG, start LONG, doc_tokens LONG, ids BINARY, length LONG, sequence_id LONG, offset LONG"
 _ID = np.dtype("<u4")
@@ -30,6 +31,9 @@ _ID = np.dtype("<u4")
 # How many tasks' leftovers are merged together.
 _TASKS_PER_MERGE = 64
 
+# The JVM and the worker each hold a batch twice over, and the encoder gains nothing from one above its portion.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_BYTES * 3 // 4)}
+
 # A sequence id is its packer's number, followed by this many bits for a running number.
 _SERIAL_BITS = 32
 
@@ -178,7 +182,8 @@ def pack(docs: DataFrame, tokenizer: Tokenizer, packing: Packing = Packing()) ->
         return layout.table(as_columns(packer.take()))
 
     texts = docs.select(text_column(), F.col("doc_id").cast("long"))
-    pieces = lasting(texts.mapInArrow(pack_task, layout.spark), "packed")
+    with overridden(docs.sparkSession, _SMALL_BATCHES):
+        pieces = lasting(texts.mapInArrow(pack_task, layout.spark), "packed")
     merged = pieces.where("merge IS NOT NULL").groupBy("merge").applyInArrow(merge_leftovers, layout.spark)
     return pieces.where("merge IS NULL").unionByName(merged).drop("merge")
 

@@ -30,7 +30,7 @@ _SYMBOL_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE} | {
 _ADDED = "\0"
 
 # A bound on what each memo of a worker holds. It affects speed only.
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 24 << 20
 
 
 class Tokenizer:
