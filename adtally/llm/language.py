@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import lookup
-from adtally.llm.arrays import as_blobs, from_blobs, lengths, spaced_bytes
+from adtally.llm.arrays import as_blobs, lengths, spaced_bytes
 from adtally.llm.steps import Columns, annotate, map_portions, share, text_column, unused_name
 from adtally.llm.svm import OneVersusOne
 
@@ -63,9 +63,10 @@ class Habits:
         """Learn from the profiles of some texts and their languages."""
         log_shares, typical = [], []
         for language in np.unique(languages):
-            shares = features[languages == language] ** 2
-            log_shares.append(np.log((1 - _UNSEEN_SHARE) * shares.mean(axis=0) + _UNSEEN_SHARE / _N_FEATURES))
-            typical.append(np.median(shares @ log_shares[-1]))
+            members = languages == language
+            shares = np.einsum("ij,ij,i->j", features, features, np.float32(members / members.sum()))
+            log_shares.append(np.log((1 - _UNSEEN_SHARE) * shares + _UNSEEN_SHARE / _N_FEATURES))
+            typical.append(np.median(np.einsum("ij,ij,j->i", features, features, log_shares[-1])[members]))
         return cls(np.transpose(log_shares), np.array(typical))
 
     def strangeness(self, features: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
@@ -112,12 +113,11 @@ def fit_language_model(
 
     chosen = usable.join(F.broadcast(_balanced_draws(usable, max_examples)), "draw", "semi").dropDuplicates(["draw"])
     examples = map_portions(chosen.select("text", "lang", "draw"), profile, "features BINARY, lang STRING, draw LONG")
-    examples = examples.toArrow().sort_by("draw")
-    if not examples.num_rows:
+    features, languages = _in_order_of_draw(examples.toArrow())
+    pa.default_memory_pool().release_unused()
+    if not len(languages):
         return LanguageModel(None, {})
 
-    features = from_blobs(examples["features"], np.float16, _N_FEATURES).astype(np.float32)
-    languages = examples["lang"].to_numpy()
     family_of = {language: family for family, members in families.items() for language in members}
     kin = np.array([family_of.get(language, language) for language in languages], object)
     between = OneVersusOne.fit(features, kin, np.arange(len(kin)))
@@ -162,6 +162,15 @@ def _with_predictions(docs: DataFrame, model: LanguageModel, language: str, scor
     return annotate(docs, [text_column()], lambda texts: shared.value.predict(texts), schema)
 
 
+def _in_order_of_draw(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The features and the languages. Rows go straight to their place, so the driver holds no further copy of them."""
+    order = np.argsort(examples["draw"].to_numpy())
+    features = np.empty((len(order), _N_FEATURES), np.float32)
+    for place, blob in zip(np.argsort(order), examples["features"]):
+        features[place] = np.frombuffer(blob.as_buffer(), np.float16)
+    return features, examples["lang"].to_numpy()[order]
+
+
 def _balanced_draws(docs: DataFrame, limit: int) -> DataFrame:
     """At most ``limit`` values of ``draw``: the lowest of each language, about equally many of each.
 

@@ -29,6 +29,8 @@ class OneVersusOne:
         weights = []
         for first, second in combinations(classes, 2):
             both = rows[(labels[rows] == first) | (labels[rows] == second)]
+            # Indexing by rows would copy the whole matrix where a pair has all of them.
+            both = slice(None) if len(both) == len(features) else both
             weights.append(_separate(features[both], np.where(labels[both] == first, 1.0, -1.0)))
         return cls(classes, np.reshape(weights, (-1, features.shape[1])).T)
 
