@@ -31,13 +31,13 @@ def bloom_filter(hashes: str) -> Column:
     return build(hashes)
 
 
-def might_hold_any(bloom: str, hashes: str) -> Column:
-    """Whether a filter may have been built from any long of an array. If it was, the answer is always true."""
+def accepted_hashes(bloom: str, hashes: str) -> Column:
+    """Those longs of an array from which a filter may have been built. None from which it was is left out."""
 
-    @F.arrow_udf("BOOLEAN")
+    @F.arrow_udf("ARRAY<BIGINT>")
     def probe(filters: pa.Array, arrays: pa.Array) -> pa.Array:
-        counts = (count_accepted(held.as_buffer(), array.values.to_numpy()) for held, array in zip(filters, arrays))
-        return pa.array([count > 0 for count in counts], pa.bool_())
+        kept = [accepted(held.as_buffer(), array.values.to_numpy()) for held, array in zip(filters, arrays)]
+        return pa.array(kept, pa.list_(pa.int64()))
 
     return probe(bloom, hashes)
 
@@ -51,13 +51,14 @@ def filter_of(hashes: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def count_accepted(bloom: bytes | pa.Buffer, hashes: np.ndarray) -> int:
-    """How many hashes have all their bits set. Each bit rules out half of the absent ones, which so cost two tests."""
+def accepted(bloom: bytes | pa.Buffer, hashes: np.ndarray) -> np.ndarray:
+    """The hashes that have all their bits set. Each bit rules out half of the absent ones, which so cost two tests."""
     bits, states = np.frombuffer(bloom, np.uint8), hashes.view(np.uint64)
     for _ in range(_BITS_SET):
         states, places = _next_places(states, 8 * len(bits))
-        states = states[(bits[places >> 3] >> (places & 7)) & 1 == 1]
-    return len(states)
+        is_set = (bits[places >> 3] >> (places & 7)) & 1 == 1
+        states, hashes = states[is_set], hashes[is_set]
+    return hashes
 
 
 def _next_places(states: np.ndarray, n_bits: int) -> tuple[np.ndarray, np.ndarray]:

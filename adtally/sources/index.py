@@ -4,13 +4,18 @@ Each append is a *segment*, a folder that appears by one rename and never change
 by the hash of their key into as many *slots* as their number needs. Each slot has a summary: its newest ``ts`` and a
 Bloom filter of its keys. A lookup tests its keys against the summaries and opens only the slots that pass.
 
+A key that may lie on any day would have to be tested against every day's filter. So a segment of many days can also have
+an *overview*: filters over all its days together. A key is tested there once, and only if it passes against the days.
+
 Frequent appends leave many small segments, so runs of them are merged, and the merged ones again. A segment is named
 after the appends that it holds, and is passed over once a wider one holds them too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 from typing import NamedTuple
 
@@ -18,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adtally.functions.bloom import bloom_filter, might_hold_any
+from adtally.functions.bloom import accepted_hashes, bloom_filter
 from adtally.functions.frames import lookup, small_table
 from adtally.functions.literals import all_present
 from adtally.sources import files
+from adtally.sources.scratch import staged
 
 _SLOT = ("ds", "n_slots", "slot")
 _SUMMARIES = "folder STRING, n_slots BIGINT, slot BIGINT, newest_ms BIGINT, bloom BINARY"
@@ -54,6 +60,7 @@ class KeyIndex:
         slot_rows: A day gets enough slots for each to have at most about this many rows.
         fan_in: This many segments of equally many appends are merged into one.
         max_appends: No merge spans more appends, so none rewrites all of history.
+        overview_days: A segment of this many days gets an overview. Lookups that are bounded in time need none.
     """
 
     spark: SparkSession
@@ -63,6 +70,7 @@ class KeyIndex:
     slot_rows: int = 500_000
     fan_in: int = 8
     max_appends: int = 512
+    overview_days: int | None = None
 
     def __post_init__(self) -> None:
         if self.slot_rows < 1 or self.fan_in < 2:
@@ -131,8 +139,8 @@ class KeyIndex:
         return 1 << (ceil(n_rows / self.slot_rows) - 1).bit_length()
 
     def _write(self, rows: DataFrame, segment: _Segment) -> None:
-        days = [(day, self._n_slots(n_rows)) for day, n_rows in rows.groupBy("ds").count().collect()]
-        if not days:
+        n_rows = dict(rows.groupBy("ds").count().collect())
+        if not (days := [(day, self._n_slots(n)) for day, n in n_rows.items()]):
             return
         columns, key_hash = StructType.fromDDL(self.schema).names, F.xxhash64(*self.keys)
         divisions = F.broadcast(small_table(self.spark, "ds DATE, n_slots BIGINT", days))
@@ -141,27 +149,57 @@ class KeyIndex:
         with files.OwnFolder(self.spark, f"{self.path}.staging", "segment") as staging:
             draft = f"{staging}/{segment.name}"
             slotted.hint("rebalance", "place").write.partitionBy("place").parquet(f"{draft}/rows")
-            slots = self.spark.read.schema(slotted.schema).parquet(f"{draft}/rows").groupBy("place", "n_slots", "slot")
-            slots = slots.agg(F.expr("max(unix_millis(ts)) AS newest_ms"), F.collect_set(key_hash).alias("hashes"))
-            folder = F.concat(F.lit(f"{segment.name}/rows/place="), "place").alias("folder")
-            summaries = slots.select(folder, "n_slots", "slot", "newest_ms", bloom_filter("hashes").alias("bloom"))
-            summaries.write.parquet(f"{draft}/summaries")
+            written = self.spark.read.schema(slotted.schema).parquet(f"{draft}/rows").withColumn("hash", key_hash)
+            folder = F.concat(F.lit(f"{segment.name}/rows/place="), "place")
+            _summaries(written.withColumn("folder", folder)).write.parquet(f"{draft}/summaries")
+            if self.overview_days and len(days) >= self.overview_days:
+                whole = {"folder": F.lit(segment.name), "n_slots": F.expr(f"{self._n_slots(sum(n_rows.values()))}L")}
+                _summaries(written.withColumns(whole)).write.parquet(f"{draft}/overview")
             files.move(self.spark, draft, f"{self.path}/{segment.name}")
 
     def _slots_holding(self, probes: DataFrame, n_probes: int, earliest_ms: int) -> list[str]:
         """The folders of the slots that may hold any of the keys. Only these names are collected."""
-        paths = (files.as_pattern(f"{self.path}/{segment.name}/summaries") for segment in self._live())
-        summaries = self.spark.read.schema(_SUMMARIES).parquet(*paths).where(F.col("newest_ms") >= earliest_ms)
-        if not (divisions := summaries.agg(F.collect_set("n_slots")).first()[0]):
-            return []
+        hashes = probes.select(F.xxhash64(*self.keys).alias("hash"), "since_ms")
+        ask = partial(self._questions, n_lists=self._n_slots(n_probes), earliest_ms=earliest_ms)
+        live = {segment.name for segment in self._live()}
+        wide = live & {path.split("/")[-2] for path in files.matching(self.spark, f"{self.path}/*/overview")}
+        folders = _accepting(ask("summaries", live - wide, hashes))
+        if wide:
+            passing = F.explode(accepted_hashes("bloom", "hashes")).alias("hash")
+            with staged(ask("overview", wide, hashes).select("segment", passing, "since_ms"), "index-keys") as passed:
+                holding = [row.segment for row in passed.select("segment").distinct().collect()]
+                folders += _accepting(ask("summaries", holding, passed))
+        return sorted(folders)
+
+    def _questions(
+        self, table: str, segments: Collection[str], hashes: DataFrame, n_lists: int, earliest_ms: int
+    ) -> DataFrame:
+        """The filters in a table of some segments, each with the lists of ``hashes`` that fall into its slot.
+
+        Hashes that have a ``segment`` meet only the filters of that one.
+        """
+        paths = [files.as_pattern(f"{self.path}/{segment}/{table}") for segment in segments]
+        filters = self.spark.read.schema(_SUMMARIES).parquet(*paths) if paths else small_table(self.spark, _SUMMARIES)
+        filters = filters.where(F.col("newest_ms") >= earliest_ms)
+        divisions = F.lit(filters.agg(F.collect_set("n_slots")).first()[0]).cast("array<bigint>")
+        place = [*hashes.drop("hash", "since_ms").columns, "n_slots", "slot"]
         # For each division in use, the keys are packed into lists that lie within one slot and are no larger than one.
         lists = (
-            probes.select(F.xxhash64(*self.keys).alias("hash"), "since_ms")
-            .withColumn("n_slots", F.explode(F.lit(divisions)))
-            .withColumn("list", F.expr(f"pmod(hash, greatest(n_slots, {self._n_slots(n_probes)}))"))
-            .groupBy("n_slots", F.expr("list % n_slots AS slot"), "list")
+            hashes.withColumn("n_slots", F.explode(divisions))
+            .withColumn("slot", F.pmod("hash", "n_slots"))
+            .groupBy(*place, F.expr(f"pmod(hash, {n_lists}) AS list"))
             .agg(F.collect_set("hash").alias("hashes"), F.min("since_ms").alias("since_ms"))
         )
-        tests = summaries.join(lists, ["n_slots", "slot"]).where("newest_ms >= since_ms")
-        passed = tests.where(might_hold_any("bloom", "hashes")).select("folder").distinct()
-        return sorted(row.folder for row in passed.collect())
+        filters = filters.withColumn("segment", F.substring_index("folder", "/", 1))
+        return filters.join(lists, place).where("newest_ms >= since_ms")
+
+
+def _summaries(rows: DataFrame) -> DataFrame:
+    slots = rows.groupBy("folder", "n_slots", F.pmod("hash", "n_slots").alias("slot"))
+    slots = slots.agg(F.expr("max(unix_millis(ts)) AS newest_ms"), F.collect_set("hash").alias("hashes"))
+    return slots.withColumn("bloom", bloom_filter("hashes")).drop("hashes")
+
+
+def _accepting(questions: DataFrame) -> list[str]:
+    passed = questions.where(F.size(accepted_hashes("bloom", "hashes")) > 0)
+    return [row.folder for row in passed.select("folder").distinct().collect()]

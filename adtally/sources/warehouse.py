@@ -43,7 +43,11 @@ class Warehouse:
         self.events = Table(spark, at("clean_events"), schemas.EVENTS, partition_by=("kind", "ds"), sort_by=("site",))
         by_print, key = "site STRING, print_id STRING, ds DATE, ts TIMESTAMP", ("site", "print_id")
         self.print_days = KeyIndex(spark, f"{root}/print_index", by_print, key)
-        self.first_clicks = KeyIndex(spark, f"{root}/click_index", f"{by_print}, user_id STRING", key)
+        # A click counts however long before its print it is, so this index is searched over all days. Clicks are few,
+        # which allows the wide merges that keep the number of its segments logarithmic.
+        self.first_clicks = KeyIndex(
+            spark, f"{root}/click_index", f"{by_print}, user_id STRING", key, max_appends=8**6, overview_days=8
+        )
         self.log_files = Table(spark, at("log_files"), "path STRING, length BIGINT, modified TIMESTAMP, site STRING")
         self.newest_days = Table(spark, at("newest_days"), "site STRING, ds DATE")
         self.sound_facts = SiteTable(spark, at("sound_counts"), schemas.HOURLY_COUNTS)

@@ -1,5 +1,6 @@
 """An index finds all rows of its keys and opens few files for it."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -7,7 +8,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from adtally.functions.bloom import count_accepted, filter_of
+from adtally.functions.bloom import accepted, filter_of
 from adtally.sources import files
 from adtally.sources.index import KeyIndex
 from tests.rows import tuples
@@ -35,7 +36,7 @@ def make_index(spark, tmp_path):
 def test_a_filter_accepts_all_its_hashes_and_none_of_a_million_others(size):
     held, others = np.split(np.random.default_rng(size).integers(-(2**63), 2**63, size + 10**6), [size])
     bloom = filter_of(held)
-    assert (count_accepted(bloom, held), count_accepted(bloom, others)) == (size, 0)
+    assert np.array_equal(accepted(bloom, np.append(others, held)), held)
 
 
 def test_a_lookup_opens_the_same_slots_after_history_has_grown_tenfold(spark, make_index):
@@ -80,6 +81,36 @@ def test_small_appends_are_merged_and_a_stopped_merge_loses_nothing(spark, make_
     assert [Path(folder).name for folder in index.superseded()] == [f"000000000{number}-1" for number in range(4)]
 
 
+def test_a_key_is_tested_once_for_a_segment_of_many_days_unless_it_is_there(spark, make_index):
+    index, ask, n_tests = make_index(slot_rows=4000, overview_days=4), KeyIndex._questions, Counter()
+
+    def count_and_ask(index, table, *arguments, **options):
+        questions = ask(index, table, *arguments, **options)
+        for segment, n_hashes in questions.selectExpr("segment", "size(hashes)").collect():
+            n_tests[table, int(segment.partition("-")[0])] += n_hashes
+        return questions
+
+    for history in (range(20_000), range(20_000, 30_000), range(30_000, 31_000)):
+        index.append(entries(spark, history))
+    wanted = entries(spark, range(20_500, 31_000, 5000))
+    with patch.object(KeyIndex, "_questions", count_and_ask):
+        found = index.matching(wanted.union(entries(spark, range(9997), key="'absent' || id")))
+    assert tuples(found) == tuples(wanted) and len(slots_read(found)) == 3
+    every_key = dict.fromkeys([("overview", 0), ("overview", 1), ("summaries", 2)], 10_000)
+    assert n_tests == every_key | {("summaries", 1): 2 * 10}
+
+
+def test_a_merge_gives_days_that_came_apart_one_overview(spark, make_index):
+    index, reused = make_index(fan_in=2, overview_days=2), "string(id % 700)"
+    for first in (0, 1000):
+        index.append(entries(spark, range(first, first + 1000), reused))
+    assert [folder.parent.name for folder in Path(index.path).glob("*/overview")] == ["0000000000-2"]
+    wanted = entries(spark, range(5, 2000, 700), reused)
+    assert tuples(index.matching(wanted)) == tuples(wanted)
+    assert [index.matching(wanted, since_ms=str(days * DAY_MS)).count() for days in (1, 2)] == [1, 0]
+    assert index.matching(entries(spark, range(3), "'absent'")).isEmpty()
+
+
 def test_an_index_without_rows_finds_nothing(spark, make_index):
     index, probes = make_index(), entries(spark, range(3))
     assert not index.exists() and index.matching(probes).isEmpty()
