@@ -16,7 +16,7 @@ from adtally.operators.attribution import attribute_nearby_clicks
 from adtally.operators.events import select_prints_and_clicks
 from adtally.schemas import CREATIVE
 from adtally.sources.scratch import scratch_folder
-from adtally.streaming.changes import IS_DUE, click_margin, hourly_verdicts, verdict_changes
+from adtally.streaming.changes import IS_DUE, hourly_verdicts, in_reach, verdict_changes
 from adtally.streaming.hours import HourlyJob, Step
 from adtally.streaming.journal import CORRECTIONS, OUTPUT
 
@@ -46,10 +46,11 @@ class DecidingJob(HourlyJob):
 
     def _advance(self, step: Step) -> None:
         closing = [(step.closed_before + 1, step.closed_now)] if step.closed_now > step.closed_before else []
-        if not (spans := closing + [(hour, hour) for hour in step.late_hours]):
+        if not closing and not step.late_hours:
             return
         limits = self.settings.click_window, self.max_early
-        entries = step.marked(self._recall(spans, click_margin(*limits)))
+        hours = in_reach(closing + step.late_hours.get("print", []), step.late_hours.get("click", []), *limits)
+        entries = step.marked(self._recall(**hours))
         was_closed = F.unix_seconds("ts") < (step.closed_before + 1) * HOUR_SECONDS
         with scratch_folder(self.spark, "verdicts") as folder:
             if step.late_hours:

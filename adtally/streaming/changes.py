@@ -6,6 +6,8 @@ hour that was published before the batch and is to be after it, as ``closed_befo
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from adtally.functions.frames import lookup
 from adtally.operators.attribution import attribute_nearby_clicks
 from adtally.schemas import CREATIVE_KEY
 from adtally.sources.scratch import written_to
-from adtally.streaming.journal import WINDOW_START
+from adtally.streaming.journal import WINDOW_START, Span
 
 WAS_PUBLISHED = "NOT is_new AND epoch_hour <= closed_before"
 IS_DUE = "(is_new OR epoch_hour > closed_before) AND epoch_hour <= closed_now"
@@ -23,9 +25,11 @@ IS_LATE = "is_new AND first_hour <= closed_before"
 _PRINT_KEY = ("site", "print_id")
 
 
-def click_margin(click_window: int, max_early: int) -> int:
-    """How many hours can lie between two clicks on one print."""
-    return (click_window + max_early) // HOUR_SECONDS + 1
+def in_reach(prints: list[Span], clicks: list[Span], click_window: int, max_early: int) -> dict[str, list[Span]]:
+    """By kind, the hours that decide the ``prints`` of some hours and those that the ``clicks`` of others can match."""
+    late, early = ceil((click_window + 1) / HOUR_SECONDS), ceil(max_early / HOUR_SECONDS)
+    decided = prints + [(first - late, last + early) for first, last in clicks]
+    return {"print": decided, "click": [(first - early, last + late) for first, last in decided]}
 
 
 def verdict_changes(entries: DataFrame, click_window: int, max_early: int, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from adtally.functions.frames import sums
 from adtally.operators.events import select_events
 from adtally.schemas import COUNTS, CREATIVE, CREATIVE_KEY
 from adtally.sources.scratch import scratch_folder
-from adtally.streaming.changes import WAS_PUBLISHED, click_margin, hourly_verdicts, order_changes, verdict_changes
+from adtally.streaming.changes import WAS_PUBLISHED, hourly_verdicts, in_reach, order_changes, verdict_changes
 from adtally.streaming.journal import CORRECTIONS, OUTPUT, WINDOW_START, JournalledJob
 
 _GROUP = ("window_start", *CREATIVE_KEY)
@@ -56,10 +56,11 @@ class CorrectedCounts(JournalledJob):
                 held_now[site] = max(hour, held_now.get(site, _NO_HOUR))
         if arrivals:
             limits = self.settings.click_window, self.max_early
-            released = {hour for site, hour in held_before.items() if hour < held_now[site]}
-            spans = [(hour, hour) for hour in released.union(arrival.epoch_hour for arrival in arrivals)]
+            counted = [(hour, hour) for site, hour in held_before.items() if hour < held_now[site]]
+            counted += [(hour, hour) for _, kind, hour, _ in arrivals if kind != "click"]
+            hours = in_reach(counted, [(hour, hour) for _, kind, hour, _ in arrivals if kind == "click"], *limits)
             closed = {"closed_before": _hour_before(held_before), "closed_now": _hour_before(held_now)}
-            entries = self._recall(spans, click_margin(*limits)).withColumns(closed)
+            entries = self._recall(**hours, conversion=hours["print"]).withColumns(closed)
             entries = entries.withColumn("is_new", F.col("batch") == batch_id)
             delivery = F.lit(max(arrival.ds for arrival in arrivals))
             with scratch_folder(self.spark, "verdicts") as folder:

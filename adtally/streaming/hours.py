@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.streaming.journal import JournalledJob
+from adtally.streaming.journal import JournalledJob, Span
 from adtally.streaming.progress import Progress
 
 logger = logging.getLogger(__name__)
@@ -22,13 +22,13 @@ _END_OF_TIME = 10**12
 
 
 class Step(NamedTuple):
-    """A batch with the last hour that was over before and after it, and the hours in which its late rows lie."""
+    """A batch with the last hour that was over before and after it, and the hours of its late rows by kind."""
 
     batch_id: int
     entries: DataFrame
     closed_before: int
     closed_now: int
-    late_hours: set[int]
+    late_hours: dict[str, list[Span]]
 
     def marked(self, entries: DataFrame) -> DataFrame:
         """Journal entries with the columns that :mod:`~adtally.streaming.changes` goes by."""
@@ -82,17 +82,22 @@ class HourlyJob(JournalledJob):
         if self._note(batch_id):
             return
         entries, before = self._record(batch, batch_id), Progress(**self._note(batch_id - 1))
+        is_late = f"kind != 'tick' AND first_hour <= {before.closed_until}"
         hours = entries.groupBy(F.expr("kind = 'tick' AS is_tick"), "epoch_hour").agg(
             F.expr("max(unix_seconds(ts)) AS second"),
             F.expr("count(*) AS n_rows"),
-            F.expr(f"count_if(kind != 'tick' AND first_hour <= {before.closed_until}) AS n_late"),
+            F.expr(f"count_if({is_late}) AS n_late"),
+            F.expr(f"collect_set(kind) FILTER (WHERE {is_late}) AS late_kinds"),
         )
         # The calendar bounds the number of these rows.
         hours = hours.collect()
         rows_at = {hour.second: hour.n_rows for hour in hours if not hour.is_tick}
         ticks = [hour.second for hour in hours if hour.is_tick]
         after = before.after(rows_at, ticks, self._wait, int(self.max_jump.total_seconds()))
-        late_hours = {hour.epoch_hour for hour in hours if hour.n_late}
+        late_hours: dict[str, list[Span]] = {}
+        for hour in hours:
+            for kind in hour.late_kinds:
+                late_hours.setdefault(kind, []).append((hour.epoch_hour, hour.epoch_hour))
         self._advance(Step(batch_id, entries, before.closed_until, after.closed_until, late_hours))
         if n_late := sum(hour.n_late for hour in hours):
             logger.warning("%s took in %d late rows", self.folder, n_late)

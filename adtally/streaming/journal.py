@@ -6,6 +6,7 @@ know what a late row changes, a job keeps its rows in a journal by day.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Collection
 from typing import ClassVar
 
@@ -13,12 +14,16 @@ from pyspark.sql import DataFrame
 
 from adtally.functions.clock import HOUR_SECONDS
 from adtally.functions.frames import sums
+from adtally.functions.literals import any_of, one_of
 from adtally.sources import files
 from adtally.sources.tables import Table
 from adtally.streaming.job import StreamJob
 
 OUTPUT, CORRECTIONS = "output", "corrections"
 
+# The first and the last of some consecutive hours, counted from the epoch.
+Span = tuple[int, int]
+
 WINDOW_START = f"timestamp_seconds(floor(unix_seconds(ts) / {HOUR_SECONDS}) * {HOUR_SECONDS}) AS window_start"
 
 
@@ -60,14 +65,15 @@ class JournalledJob(StreamJob):
         )
         return self._journal.read(batch=[batch_id])
 
-    def _recall(self, spans: Collection[tuple[int, int]], margin: int = 0) -> DataFrame:
-        """At least the entries within ``margin`` hours of any of these spans of hours, both ends included."""
-        days = [
-            day
-            for day in map(int, self._journal.top_partitions())
-            if any((first - margin) // 24 <= day <= (last + margin) // 24 for first, last in spans)
-        ]
-        return self._journal.read(epoch_day=days)
+    def _recall(self, **spans: Collection[Span]) -> DataFrame:
+        """The entries of each named kind in its spans. Files are sorted by kind and hour, so the rest is skipped."""
+        stored = [24 * day + hour for day in sorted(map(int, self._journal.top_partitions())) for hour in range(24)]
+        hours = {
+            kind: {hour for first, last in wanted for hour in stored[bisect(stored, first - 1) : bisect(stored, last)]}
+            for kind, wanted in spans.items()
+        }
+        entries = self._journal.read(epoch_day={hour // 24 for hour in set().union(*hours.values())})
+        return entries.where(any_of(f"kind = '{kind}' AND {one_of('epoch_hour', hours[kind])}" for kind in hours))
 
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         """Append each row to the table that its ``destination`` names. A batch adds to a table once, by a rename."""

@@ -90,8 +90,7 @@ class HourlyConversions(WindowedJob):
         return counted.selectExpr("window.start AS window_start", *CREATIVE_KEY, "n_conversions")
 
     def _changes(self, step: Step) -> DataFrame:
-        entries = step.marked(self._recall([(hour, hour) for hour in step.late_hours]))
-        return order_changes(entries.where(one_of("epoch_hour", step.late_hours)))
+        return order_changes(step.marked(self._recall(**step.late_hours)))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -48,6 +48,26 @@ def test_one_late_click_decides_one_print_again_and_writes_one_change(place, del
     assert earlier < published_files(job)
 
 
+def test_a_late_row_reads_only_the_hours_that_it_can_change(place, deliver):
+    job, recall, recalled = Attribution(**place), Attribution._recall, []
+
+    def note_and_recall(job, **spans):
+        entries = recall(job, **spans)
+        recalled.append([print_id for (print_id,) in tuples(entries.where("kind = 'print'"), "print_id")])
+        return entries
+
+    # The first and the last print that a click at noon of the next day can match, and one an hour beyond each.
+    first, last, noon = at(11, 59, seconds=59.5), at(13, days=1), at(12, days=1)
+    times = {"before": first - timedelta(hours=1), "first": first, "last": last, "after": last + timedelta(hours=1)}
+    job.close()
+    deliver(job, [*(print_row(*each) for each in times.items()), click_row("late", noon)])
+    with patch.object(Attribution, "_recall", note_and_recall):
+        deliver(job, [click_row(print_id, noon) for print_id in times])
+        deliver(job, [print_row("late", first)])
+    assert recalled == [["first", "last"], ["first", "late"]]
+    assert timed(job.output().where("target = 1"), "ts") == [(first,), (first,), (last,)]
+
+
 def test_a_verdict_is_taken_back_only_when_no_copy_of_the_print_still_has_it(place, deliver):
     job = Attribution(**place)
     job.close()
