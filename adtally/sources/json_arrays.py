@@ -5,7 +5,9 @@ Spark's text reader deals out byte ranges, and each task cuts its range into *pi
 both readings: begun outside a string, and inside. A prefix scan over these few numbers gives each piece its true state
 and so a comma between two elements of the array, if it has one. The text between two such commas is a *chunk*.
 
-Chunks are parsed on their own, as arrays. A file is valid exactly if all its chunks are, so nothing else is checked.
+Chunks are parsed on their own, as arrays, and a file is valid exactly if all its chunks are. After a stray quote or
+bracket no comma would be recognized, and the rest of the file would be one chunk. So a file whose sums do not come out
+even, or that does not begin as an array, is rejected before any of its bytes are brought together.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ ship_with_tasks(__name__)
 
 _PLACE = ("file_id", "range_start", "number")
 _PIECES = """
-    file_id BIGINT, range_start BIGINT, number BIGINT, data BINARY, n_bytes BIGINT, n_quotes BIGINT,
+    file_id BIGINT, range_start BIGINT, number BIGINT, data BINARY, n_bytes BIGINT, n_quotes BIGINT, opens BOOLEAN,
     readings ARRAY<STRUCT<depth_change: BIGINT, comma: INT, comma_depth: BIGINT>>
 """
 
@@ -94,13 +96,15 @@ def _summary(data: bytes) -> dict:
             depths = steps.cumsum()[commas]
             reading |= {"comma": int(commas[depths.argmin()]), "comma_depth": int(depths.min())}
         readings.append(reading)
-    return {"n_bytes": len(data), "n_quotes": int(np.count_nonzero(codes == _QUOTE)), "readings": readings}
+    n_quotes, opens = int(np.count_nonzero(codes == _QUOTE)), data.lstrip().startswith(b"[")
+    return {"n_bytes": len(data), "n_quotes": n_quotes, "opens": opens, "readings": readings}
 
 
 def _chunks(pieces: DataFrame) -> DataFrame:
     """Each file's numbered chunks. The scan over a file sees only the summaries of its pieces, never their bytes."""
     whole = Window.partitionBy("file_id")
     earlier = whole.orderBy("range_start", "number").rowsBetween(Window.unboundedPreceding, -1)
+    is_balanced = (F.sum("n_quotes").over(whole) % 2 == 0) & (F.sum("reading.depth_change").over(whole) == 0)
     states = (
         pieces.drop("data")
         .withColumn("reading", F.get("readings", (F.zeroifnull(F.sum("n_quotes").over(earlier)) % 2).cast("int")))
@@ -108,6 +112,8 @@ def _chunks(pieces: DataFrame) -> DataFrame:
         .withColumn("cut", F.expr("IF(depth + reading.comma_depth = 1, reading.comma, NULL)"))
         .withColumn("earlier_cuts", F.count("cut").over(earlier))
         .withColumns({"last_chunk": F.count("cut").over(whole), "length": F.sum("n_bytes").over(whole)})
+        .withColumn("may_be_valid", F.bool_or("opens").over(whole) & is_balanced)
+        .where("may_be_valid")
     )
     sides = "IF(cut IS NULL, array(data), array(substring(data, 1, cut), substring(data, cut + 2)))"
     in_order = "sort_array(collect_list(struct(range_start, number, string(part) AS part)))"

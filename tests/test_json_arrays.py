@@ -92,3 +92,10 @@ def test_a_large_one_line_array_is_never_held_whole_and_one_fault_rejects_all_of
     assert parsed_in_ranges(spark, tmp_path, [sound, damaged], 100_000, 10_000) == [objects_of(elements), None]
     chunks = spark.read.parquet(str(tmp_path / "chunks"))
     assert chunks.selectExpr("max(size(objects))").first()[0] < len(elements) / 10
+
+
+def test_a_large_file_in_which_no_element_can_be_found_is_rejected_without_being_gathered(spark, tmp_path):
+    sound = json.dumps([{"id": number} for number in range(20_000)]).encode()
+    damaged = [b'["' + sound[1:], b"[{" + sound[1:], sound[:-1], b'{"campaigns": ' + sound + b"}"]
+    assert parsed_in_ranges(spark, tmp_path, damaged, 100_000, 10_000) == [None] * len(damaged)
+    assert spark.read.parquet(str(tmp_path / "chunks")).isEmpty()
