@@ -25,6 +25,7 @@ from adtally.session import build_session
 from adtally.settings import PRODUCTION, Settings
 from adtally.sources.compaction import TARGET_BYTES, compact
 from adtally.sources.inputs import read_input, read_landing, read_log
+from adtally.sources.scratch import scratch_scope
 from adtally.sources.tables import Table
 from adtally.sources.warehouse import Warehouse
 from adtally.streaming.attribution import Attribution, HourlyClicks
@@ -319,7 +320,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("adtally").setLevel(logging.INFO)
     began = time.monotonic()
     handler = _COMMANDS[options.command][0]
-    handler(_Run(spark or build_session(f"adtally {options.command}"), options, settings))
+    with scratch_scope():
+        handler(_Run(spark or build_session(f"adtally {options.command}"), options, settings))
     logger.info("%s finished in %.1f s", options.command, time.monotonic() - began)
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,8 @@ SPLITTABLE = {"parquet.block.size": str(4 << 20)}
 # With one split per core, a filter on days that only some files hold would leave most cores idle.
 _SPLITS_PER_CORE = 4
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave that setting unset."""
@@ -30,8 +33,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder in the :func:`shared_folder`."""
-    return OwnFolder(spark, shared_folder(spark), purpose)
+    """A new folder in the :func:`shared_folder`, which lasts at most as long as the present :func:`scratch_scope`."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """When a block ends, remove the intermediate results that this thread made in it, also those behind lazy results.
+
+    Write or collect such results within the block. Scopes can be nested, and a folder belongs to the innermost.
+    """
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def written_to(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
@@ -43,7 +60,7 @@ def written_to(rows: DataFrame, path: str, spark: SparkSession | None = None) ->
 
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once for several uses. The files stay, because the caller's result is read lazily."""
+    """Compute ``rows`` once for several uses. It is read lazily, so only a :func:`scratch_scope` removes it."""
     return written_to(rows, f"{scratch_folder(rows.sparkSession, purpose).path}/rows")
 
 
