@@ -6,17 +6,22 @@ from which on every chain of l consecutive segments holds at most ``l * d / m``
 The beginning of each chain is tested by an equi-join. Its budgets leave only a few ways to place differences, and each
 way names segments that must be equal, which make a key. The fingerprints under one key then follow their chain on
 round the ring, and only pairs that stay within every budget have all their bits compared.
+
+A large group of near copies crowds a few keys. Their other bits are dealt into d + 1 parts, of which a close pair has
+one equal, and each part gives a longer key. That is repeated until no crowd is left, so the number of comparisons for
+a fingerprint has a bound that does not depend on the size of its group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.frames import lookup
@@ -25,7 +30,7 @@ from adtally.llm.steps import Columns, Save, map_portions
 
 BITS = 64
 
-_BUCKET = ("pattern", "key")
+_BUCKET = ("start", "mask", "key")
 _PAIRS_AT_ONCE = 1 << 19
 
 
@@ -39,18 +44,21 @@ class Ring:
         n_segments: How many segments the ring has.
         keyed_segments: How many segments of each chain the join tests. More of them give more and longer keys.
         block_size: A bucket with more fingerprints is dealt into blocks of about this many, which meet in pairs.
+        crowd_size: A bucket with more fingerprints is divided by longer keys instead, if its other bits are enough
+            for that to save comparisons. With the defaults they always are.
     """
 
     max_distance: int = 3
     n_segments: int = 8
     keyed_segments: int = 5
     block_size: int = 512
+    crowd_size: int = 8192
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_distance < self.n_segments <= BITS:
             raise ValueError(f"n_segments must be above max_distance, which is not negative, and at most {BITS}")
-        if not 1 <= self.keyed_segments <= self.n_segments or self.block_size < 1:
-            raise ValueError("keyed_segments must lie from 1 to n_segments, and block_size be positive")
+        if not 1 <= self.keyed_segments <= self.n_segments or min(self.block_size, self.crowd_size) < 1:
+            raise ValueError("keyed_segments must lie from 1 to n_segments, and both sizes be positive")
 
     def budget(self, length: int) -> int:
         """How many differing bits a chain of this many segments may hold."""
@@ -97,28 +105,50 @@ def spanning_links(fingerprints: DataFrame, ring: Ring, save: Save) -> DataFrame
 
     Close pairs are reduced to stars where they are found, so a crowd of similar fingerprints never emits all its pairs.
     """
-    starts, masks = zip(*ring.patterns)
-    keys = [F.col("fingerprint").bitwiseAND(mask) for mask in np.array(masks, np.uint64).view(np.int64).tolist()]
-    keyed = fingerprints.select("fingerprint", F.posexplode(F.array(*keys)).alias(*_BUCKET))
-    shared = keyed.groupBy(*_BUCKET).count().where("count > 1")
-    shared = save(shared.select(*_BUCKET, F.ceil(F.col("count") / ring.block_size).alias("n_blocks")))
-    blocks = save(
-        lookup(keyed, shared, _BUCKET, "inner")
-        .groupBy(*_BUCKET, "n_blocks", F.expr("pmod(xxhash64(fingerprint), n_blocks) AS block"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
+    blocks = reduce(DataFrame.union, _blocks_by_key_length(fingerprints, ring, save))
     # Each block visits the half of its bucket that follows it, so that all blocks get equally many visitors.
     hosts = "explode(transform(sequence(1, n_blocks DIV 2), step -> (block + step) % n_blocks)) AS block"
     visits = blocks.where("n_blocks > 1").selectExpr(*_BUCKET, hosts, "members AS visitors")
-    across = blocks.join(visits.hint("merge"), [*_BUCKET, "block"]).select("members", "visitors", "pattern")
+    across = blocks.join(visits.hint("merge"), [*_BUCKET, "block"]).select("members", "visitors", "start")
 
-    def link(members: pa.Array, visitors: pa.Array, patterns: pa.Array) -> Columns:
-        return _link_blocks(members, visitors, np.array(starts)[patterns.to_numpy()], ring)
+    def link(members: pa.Array, visitors: pa.Array, starts: pa.Array) -> Columns:
+        return _link_blocks(members, visitors, starts.to_numpy(), ring)
 
-    meetings = blocks.selectExpr("members", "members AS visitors", "pattern").union(across)
+    meetings = blocks.selectExpr("members", "members AS visitors", "start").union(across)
     return map_portions(meetings, link, "one LONG, other LONG").distinct()
 
 
+def _blocks_by_key_length(fingerprints: DataFrame, ring: Ring, save: Save) -> Iterator[DataFrame]:
+    """The blocks of the ring's own buckets, then those of the buckets into which the crowded ones divide, and so on."""
+    starts, masks = zip(*ring.patterns)
+    masks = F.lit(np.array(masks, np.uint64).view(np.int64)).alias("mask")
+    masked = fingerprints.select("fingerprint", F.inline(F.arrays_zip(F.lit(list(starts)).alias("start"), masks)))
+    n_parts = ring.max_distance + 1
+    # Dividing copies a bucket once for each part, so a part must be able to take more values than there are parts.
+    is_crowd = F.expr(f"count > {ring.crowd_size} AND bit_count(~mask) >= {n_parts * n_parts.bit_length()}")
+    while True:
+        keyed = masked.selectExpr("fingerprint", "start", "mask", "fingerprint & mask AS key")
+        shared = save(keyed.groupBy(*_BUCKET).count().where("count > 1"))
+        settled = shared.where(~is_crowd).select(*_BUCKET, F.ceil(F.col("count") / ring.block_size).alias("n_blocks"))
+        yield save(
+            lookup(keyed, settled, _BUCKET, "inner")
+            .groupBy(*_BUCKET, "n_blocks", F.expr("pmod(xxhash64(fingerprint), n_blocks) AS block"))
+            .agg(F.collect_list("fingerprint").alias("members"))
+        )
+        crowds = shared.where(is_crowd).select(*_BUCKET, _longer_masks(n_parts).alias("longer"))
+        if crowds.isEmpty():
+            return
+        masked = save(lookup(keyed, crowds, _BUCKET, "inner")).withColumn("mask", F.explode("longer"))
+
+
+def _longer_masks(n_parts: int) -> Column:
+    """``mask`` with each part of its other bits added. They are dealt out in turn, so that varying runs are shared."""
+    others = f"filter(sequence(0, {BITS - 1}), bit -> bit_get(mask, bit) = 0)"
+    dealt = f"filter({others}, (bit, turn) -> turn % {n_parts} = part)"
+    longer = f"aggregate({dealt}, mask, (bits, bit) -> bits | shiftleft(1L, bit))"
+    return F.expr(f"transform(sequence(0, {n_parts - 1}), part -> {longer})")
+
+
 def _link_blocks(members: pa.Array, visitors: pa.Array, starts: np.ndarray, ring: Ring) -> Columns:
     """Compare each row's members with its visitors, a bounded number of pairs at a time."""
     left, right = (side.flatten().to_numpy() for side in (members, visitors))

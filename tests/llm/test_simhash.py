@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from adtally.llm.pigeonring import Ring, spanning_links
+from adtally.llm.pigeonring import Ring, _blocks_by_key_length, spanning_links
 from adtally.llm.plans import fingerprint_groups
 from adtally.llm.simhash import drop_simhash_duplicates, fingerprints, simhash_groups
 from adtally.llm.steps import workspace
@@ -73,19 +73,33 @@ def test_chains_prune_nearly_all_pairs_that_share_a_key_by_chance():
     assert len(Ring().viable(differences, np.full(len(differences), start))) < 20
 
 
-@pytest.mark.parametrize("block_size", [7, 512])
-def test_a_crowd_is_connected_as_by_all_its_pairs_without_emitting_them(spark, block_size):
+@pytest.mark.parametrize("ring", [Ring(block_size=7), Ring(), Ring(block_size=20, crowd_size=50)])
+def test_a_crowd_is_connected_as_by_all_its_pairs_without_emitting_them(spark, ring):
     random = Random(0)
     centres = [random.getrandbits(64) - 2**63 for _ in range(3)]
     loose = {centre ^ sum(1 << bit for bit in random.sample(range(30), 4)) for centre in centres for _ in range(200)}
     values = loose | set(range(512))
     with workspace(spark, "test") as save:
         stored = save(table(spark, "fingerprint LONG", [(value,) for value in values]))
-        links = spanning_links(stored, Ring(block_size=block_size), save).collect()
+        links = spanning_links(stored, ring, save).collect()
     assert groups_of(values, links) == groups_of(values, close_pairs(values))
     assert len(links) < len(close_pairs(values)) / 4
 
 
+def test_a_crowded_bucket_is_divided_until_few_pairs_are_compared_and_no_link_is_lost(spark):
+    random, ring = Random(2), Ring(crowd_size=30)
+    # All share their upper half. Each has one partner, so that no lost link could be made up for by another.
+    halves = [random.getrandbits(32) - 2**63 for _ in range(1000)]
+    values = {*halves, *(half ^ sum(1 << bit for bit in random.sample(range(32), 3)) for half in halves)}
+    with workspace(spark, "test") as save:
+        stored = save(table(spark, "fingerprint LONG", [(value,) for value in values]))
+        levels = _blocks_by_key_length(stored, ring, save)
+        sizes = [size for blocks in levels for (size,) in blocks.selectExpr("size(members)").collect()]
+        links = spanning_links(stored, ring, save).collect()
+    assert groups_of(values, links) == groups_of(values, close_pairs(values))
+    assert max(sizes) <= ring.crowd_size and sum(size**2 for size in sizes) < len(values) ** 2 / 10
+
+
 def test_groups_of_odd_rows(spark):
     random = Random(1)
     words, long = prose(random, 400), " ".join(prose(random, 30) * 3000)
@@ -113,7 +127,7 @@ def test_the_report_on_the_sample_equals_comparing_all_pairs(spark, sample_dir):
     assert found == [(doc_id, f"{value:016x}", name) for doc_id, value, name in wanted]
 
 
-@pytest.mark.parametrize("numbers", [(-1, 8, 5), (8, 8, 5), (3, 65, 5), (3, 8, 9), (3, 8, 5, 0)])
+@pytest.mark.parametrize("numbers", [(-1, 8, 5), (8, 8, 5), (3, 65, 5), (3, 8, 9), (3, 8, 5, 0), (3, 8, 5, 1, 0)])
 def test_impossible_rings_are_refused(numbers):
     with pytest.raises(ValueError):
         Ring(*numbers)
