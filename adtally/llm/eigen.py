@@ -14,6 +14,9 @@ import numpy as np
 _EPSILON = np.finfo(np.float64).eps
 _MAX_SWEEPS = 60
 
+# Columns are rotated in groups that stay in the processor's cache.
+_BYTES_AT_ONCE = 1 << 19
+
 # A dimension is explained by the others once this many rounding errors per dimension could be all that is left of it.
 _NOISE_FACTOR = 64
 
@@ -50,32 +53,31 @@ def pivoted_cholesky(matrix: np.ndarray) -> np.ndarray:
 def orthogonalized(factor: np.ndarray) -> np.ndarray:
     """Rotate pairs of columns until all are orthogonal to working precision."""
     columns, tolerance = factor.T.copy(), max(len(factor), 8) * _EPSILON
+    n_parts = columns.nbytes // _BYTES_AT_ONCE + 1
+    sweep = [pairs for disjoint in _pairings(len(columns)) for pairs in np.array_split(disjoint, n_parts)]
     for _ in range(_MAX_SWEEPS):
-        n_rotations = sum(_rotate(columns, first, second, tolerance) for first, second in _pairings(len(columns)))
-        if not n_rotations:
+        if not sum(_rotate(columns, pairs, tolerance) for pairs in sweep):
             return columns.T
     raise ArithmeticError(f"the columns are not orthogonal after {_MAX_SWEEPS} sweeps")
 
 
-def _pairings(n: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pairings(n: int) -> Iterator[np.ndarray]:
     """Every pair of ``n`` numbers once, as the rounds of a tournament, whose pairs can be rotated together."""
     seats = np.arange(n + n % 2)
     for _ in range(len(seats) - 1):
-        first, second = seats[: len(seats) // 2], seats[::-1][: len(seats) // 2]
-        playing = (first < n) & (second < n)
-        yield first[playing], second[playing]
+        pairs = np.column_stack([seats, seats[::-1]])[: len(seats) // 2]
+        yield pairs[pairs.max(axis=1) < n]
         seats[1:] = np.roll(seats[1:], 1)
 
 
-def _rotate(columns: np.ndarray, first: np.ndarray, second: np.ndarray, tolerance: float) -> int:
+def _rotate(columns: np.ndarray, pairs: np.ndarray, tolerance: float) -> int:
     """Make each of some disjoint pairs orthogonal by the smaller angle that does so. Returns how many were not."""
-    left, right = columns[first], columns[second]
-    left_mass, right_mass = np.einsum("ij,ij->i", left, left), np.einsum("ij,ij->i", right, right)
-    overlap = np.einsum("ij,ij->i", left, right)
+    paired = columns[pairs]
+    (left_mass, right_mass), overlap = np.vecdot(paired, paired).T, np.vecdot(paired[:, 0], paired[:, 1])
     skewed = np.abs(overlap) > tolerance * np.sqrt(left_mass) * np.sqrt(right_mass)
     ratio = (right_mass - left_mass)[skewed] / (2 * overlap[skewed])
-    tangent = (np.copysign(1, ratio) / (np.abs(ratio) + np.hypot(1, ratio)))[:, None]
+    tangent = np.copysign(1, ratio) / (np.abs(ratio) + np.hypot(1, ratio))
     cosine = 1 / np.hypot(1, tangent)
-    columns[first[skewed]] = cosine * (left[skewed] - tangent * right[skewed])
-    columns[second[skewed]] = cosine * (right[skewed] + tangent * left[skewed])
+    rotations = np.column_stack([cosine, -cosine * tangent, cosine * tangent, cosine]).reshape(-1, 2, 2)
+    columns[pairs[skewed]] = rotations @ paired[skewed]
     return np.count_nonzero(skewed)
