@@ -22,13 +22,21 @@ EVERY_DOCUMENT = ""
 
 _TRANSLATION = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256)).lower()
 
+# A list of terms takes about ten times the memory of their text, so a long text is split about this much at a time.
+_SPLIT_BYTES = 1 << 18
+
 # A task adds up this many counts of single documents before it sends them on.
 _ENTRIES_AT_ONCE = 1 << 20
 
 
 def terms_of(text: bytes) -> Counter[bytes]:
     """How often each term occurs in a UTF-8 text."""
-    return Counter(text.translate(_TRANSLATION).split())
+    blanked, counted, start = text.translate(_TRANSLATION), Counter(), 0
+    while (end := blanked.find(b" ", start + _SPLIT_BYTES)) >= 0:
+        counted.update(blanked[start:end].split())
+        start = end
+    counted.update(blanked[start:].split())
+    return counted
 
 
 def term_counts(docs: DataFrame, by: Sequence[str]) -> DataFrame:

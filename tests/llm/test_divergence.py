@@ -1,5 +1,6 @@
 """The sparse audit equals a dense one in plain Python. All texts here are made up."""
 
+import tracemalloc
 from collections import Counter
 from random import Random
 from unittest.mock import patch
@@ -21,6 +22,20 @@ def test_the_translate_table_finds_the_terms_of_the_pattern(text):
     assert terms_of(text.encode()) == Counter(term.encode() for term in plain_terms(text))
 
 
+@given(st.text("aBé -"), st.integers(1, 5))
+def test_no_term_is_cut_where_a_long_text_is_divided(text, n_bytes):
+    with patch("adtally.llm.terms._SPLIT_BYTES", n_bytes):
+        assert terms_of(text.encode()) == Counter(term.encode() for term in plain_terms(text))
+
+
+def test_a_very_long_text_is_counted_whole_in_little_more_memory_than_its_own():
+    text = b"One,two-THREE " * 600_000
+    tracemalloc.start()
+    counted, (_, peak) = terms_of(text), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counted == dict.fromkeys([b"one", b"two", b"three"], 600_000) and peak < 2 * len(text)
+
+
 def test_counts_are_whole_when_a_task_sends_them_on_in_parts(spark):
     docs = table(spark, SOURCED, [("en", "a", "Ab,ab1é " * 150_000)] * 3 + [("en", None, "42")], partitions=1)
     with patch("adtally.llm.terms._ENTRIES_AT_ONCE", 1):
