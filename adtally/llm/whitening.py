@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -62,6 +62,20 @@ class Whitening:
         """Each row centred, projected on the components and scaled to unit variance."""
         return self.centre.subtracted_from(vectors) @ (self.components / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder as one Parquet row, so that later vectors can be put in the same space."""
+        values = vars(self.centre) | {"variances": self.variances, "total_variance": self.total_variance}
+        values["components"] = self.components.ravel()
+        spark.createDataFrame(pa.Table.from_pylist([values])).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model that :meth:`save` wrote, to the last bit."""
+        (row,) = spark.read.parquet(path).toArrow().to_pylist()
+        origin, excess, variances = (np.array(row[name]) for name in ("origin", "excess", "variances"))
+        components = np.reshape(row["components"], (len(origin), len(variances)))
+        return cls(Centre(row["n"], origin, excess), components, variances, row["total_variance"])
+
 
 def fit_whitening(vectors: DataFrame, n_components: int | None = None) -> Whitening:
     """Fit the leading ``n_components``, or all, to the covariance (divisor n) of every row's ``embedding``.

@@ -8,7 +8,7 @@ import pytest
 
 from adtally.llm.eigen import eigenpairs, pivoted_cholesky
 from adtally.llm.plans import whitening_report
-from adtally.llm.whitening import fit_whitening, identity_error, mean_and_covariance, whiten
+from adtally.llm.whitening import Whitening, fit_whitening, identity_error, mean_and_covariance, whiten
 from tests.llm.corpus import VECTORS, table, with_extras
 
 DOUBLES = "vec_id LONG, embedding ARRAY<DOUBLE>"
@@ -30,6 +30,13 @@ def test_eigenpairs_equal_those_of_a_dense_solver_up_to_the_rank(n_rows, width):
     assert np.abs(matrix @ vectors - vectors * values).max() < 1e-12 * values[0]
 
 
+def test_wide_vectors_whose_columns_are_rotated_in_several_groups():
+    data = np.random.default_rng(0).normal(size=(99, 800))
+    values, vectors = eigenpairs(data.T @ data)
+    assert values == pytest.approx(np.linalg.svdvals(data) ** 2, rel=1e-11)
+    assert np.abs(vectors.T @ vectors - np.eye(99)).max() < 1e-12
+
+
 def test_the_factor_is_triangular_in_the_order_of_its_pivots():
     matrix = np.array([[1.0, 1, 0], [1, 9, 3], [0, 3, 5]])
     factor = pivoted_cholesky(matrix)
@@ -66,6 +73,16 @@ def test_whitened_vectors_have_unit_covariance_and_others_show_their_drift(spark
     assert identity_error(table(spark, DOUBLES, enumerate((2 * data).tolist())), model) == pytest.approx(3)
 
 
+@pytest.mark.parametrize("n_rows", [0, 1, 50])
+def test_a_saved_model_whitens_later_vectors_as_the_fitted_one_does(spark, tmp_path, n_rows):
+    data = np.random.default_rng(4).normal(size=(60, 5))
+    model = fit_whitening(table(spark, DOUBLES, enumerate(data[:n_rows].tolist())), n_components=3)
+    model.save(spark, str(tmp_path / "model"))
+    loaded, later = Whitening.load(spark, str(tmp_path / "model")), table(spark, DOUBLES, [(1, data[-1].tolist())])
+    assert whiten(later, loaded).collect() == whiten(later, model).collect()
+    assert np.array_equal(loaded.explained, model.explained)
+
+
 def test_odd_rows_keep_their_place_and_their_other_columns(spark):
     rows = [(1, [3.0]), (1, [3.0]), (2, [-1.0, 0.0]), (None, [-1.0, 0.0]), *UNUSABLE]
     vectors = with_extras(table(spark, VECTORS, rows), "whitened", "cell")
