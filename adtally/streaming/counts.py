@@ -60,7 +60,7 @@ class CorrectedCounts(JournalledJob):
             counted += [(hour, hour) for _, kind, hour, _ in arrivals if kind != "click"]
             hours = in_reach(counted, [(hour, hour) for _, kind, hour, _ in arrivals if kind == "click"], *limits)
             closed = {"closed_before": _hour_before(held_before), "closed_now": _hour_before(held_now)}
-            entries = self._recall(**hours, conversion=hours["print"]).withColumns(closed)
+            entries = self._recall_days(hours["click"]).withColumns(closed)
             entries = entries.withColumn("is_new", F.col("batch") == batch_id)
             delivery = F.lit(max(arrival.ds for arrival in arrivals))
             with scratch_folder(self.spark, "verdicts") as folder:

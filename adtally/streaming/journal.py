@@ -75,6 +75,12 @@ class JournalledJob(StreamJob):
         entries = self._journal.read(epoch_day={hour // 24 for hour in set().union(*hours.values())})
         return entries.where(any_of(f"kind = '{kind}' AND {one_of('epoch_hour', hours[kind])}" for kind in hours))
 
+    def _recall_days(self, spans: Collection[Span]) -> DataFrame:
+        """All entries of the days on which any of these spans lies."""
+        days = map(int, self._journal.top_partitions())
+        wanted = [day for day in days if any(first // 24 <= day <= last // 24 for first, last in spans)]
+        return self._journal.read(epoch_day=wanted)
+
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         """Append each row to the table that its ``destination`` names. A batch adds to a table once, by a rename."""
         with files.OwnFolder(self.spark, f"{self.folder}/staging", "batch") as staging:
