@@ -4,31 +4,47 @@ Queries and candidates are dealt into blocks of bounded size, and each pair of b
 candidates are laid out vertically, one dimension after the other, and scores are accumulated a few dimensions at a
 time. What the remaining dimensions can still add is at most the product of the two remaining norms, so after each
 step the pairs that cannot reach their query's k-th best score are dropped and the survivors are compacted.
+
+Blocks of candidates are ordered by falling norm and searched in waves of growing size. A query takes its k-th best
+score so far into the next wave as a *floor*. It is not sent to blocks whose vectors are all too short to reach that
+floor, and the others return only what does. So the rows found for a query grow with the waves, not with the blocks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from adtally.functions.frames import lookup, small_table
 from adtally.llm.arrays import lengths, runs
-from adtally.llm.steps import Layout
-from adtally.llm.vectors import as_matrix, best, best_positions, block_of, is_finite
+from adtally.llm.steps import Layout, lasting, workspace
+from adtally.llm.vectors import as_matrix, best, best_positions, block_of, inner_product, is_finite
 
 _STEP_DIMENSIONS = 8
 _QUERIES_AT_ONCE, _CANDIDATES_AT_ONCE = 128, 1024
 
+# Candidates are sorted into at most this many ranges of norm, within which they are dealt out by id.
+_BANDS = 32
+
+# Each wave has this many times the blocks of the one before.
+_WAVE_GROWTH = 8
+
 # Below this share of surviving pairs, listing them is cheaper than multiplying whole blocks.
 _SPARSE_SHARE = 1 / 16
 
 # Bounds are loosened by this share of the greatest possible score, far more than rounding can take from them.
 _SLACK = 1e-9
 
+# This is added to a squared norm, so that it remains a bound where squares underflow.
+_LEAST_MASS = 1e-300
+
 # Integer scores stop here, in both directions, as those in floating point stop at infinity.
 _LARGEST = 2**63 - 1
 
@@ -50,34 +66,24 @@ def exact_top_k(
         raise ValueError("k must be positive")
     types = [side.select("embedding").schema[0].dataType.elementType for side in (candidates, queries)]
     integral = all(isinstance(element, IntegralType) for element in types)
-    dtype, score_type, limit = (np.int64, "LONG", _LARGEST) if integral else (np.float64, "DOUBLE", float("inf"))
-    candidates, queries = _usable(candidates), _usable(queries)
-    n_columns = max(ceil(candidates.count() / block_rows), candidates.sparkSession.sparkContext.defaultParallelism)
-    n_rows = max(ceil(queries.count() / block_queries), 1)
-    layout = Layout(f"query_id LONG, vec_id LONG, score {score_type}")
-
-    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        if not asking.num_rows or not offered.num_rows:
-            return layout.arrow.empty_table()
-        offered = offered.sort_by("vec_id")
-        width = max(1, *(lengths(side["embedding"]).max() for side in (asking, offered)))
-        block = VerticalBlock(offered["vec_id"].to_numpy(), as_matrix(offered["embedding"], width, dtype))
-        found = [
-            layout.batch(block.search(some["vec_id"].to_numpy(), as_matrix(some["embedding"], width, dtype), k))
-            for some in asking.to_batches(_QUERIES_AT_ONCE)
-        ]
-        return pa.Table.from_batches(found)
-
-    def tiled(side: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1)))
-        return side.select("*", block_of("vec_id", n_own).alias(own), every.alias(other))
-
-    asking = tiled(queries, "row", n_rows, "column", n_columns).groupBy("row", "column")
-    offered = tiled(candidates, "column", n_columns, "row", n_rows).groupBy("row", "column")
-    found = asking.cogroup(offered).applyInArrow(search, layout.spark)
+    score_type, limit = ("LONG", _LARGEST) if integral else ("DOUBLE", float("inf"))
+    spark, schema = candidates.sparkSession, f"query_id LONG, vec_id LONG, score {score_type}"
+    n_cores = spark.sparkContext.defaultParallelism
+    with workspace(spark, "exact-search") as save:
+        candidates, queries = save(_usable(candidates)), save(_usable(queries))
+        bands, query_blocks = NormBands.of(candidates, block_rows, n_cores), ceil(queries.count() / block_queries)
+        found = small_table(spark, f"{schema}, rank INT")
+        for wave in bands.waves():
+            found = save(found) if wave.start else found
+            floors = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "double(score) AS floor")
+            asking = bands.visits(lookup(queries, floors, ["vec_id"]), wave)
+            n_rows = max(query_blocks, ceil(n_cores / len(wave)))
+            better = _search_tiles(asking, bands.members(candidates, wave), n_rows, k, Layout(schema))
+            found = best(found.drop("rank").union(better), "query_id", "vec_id", k)
+        found = lasting(found, "exact-neighbours")
     overflow = F.raise_error(F.format_string("the score of query %d and vector %d overflows", "query_id", "vec_id"))
     score = F.when(F.abs("score") < limit, F.col("score")).otherwise(overflow).alias("score")
-    return best(found, "query_id", "vec_id", k).select("query_id", "rank", "vec_id", score)
+    return found.select("query_id", "rank", "vec_id", score)
 
 
 def quantized(vectors: DataFrame, steps: int) -> DataFrame:
@@ -89,7 +95,80 @@ def quantized(vectors: DataFrame, steps: int) -> DataFrame:
 def _usable(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("embedding"))
-    return rows.where(F.col("vec_id").isNotNull() & is_finite(vector))
+    rows = rows.where(F.col("vec_id").isNotNull() & is_finite(vector))
+    return rows.withColumn("norm", F.sqrt(inner_product(vector, vector) + _LEAST_MASS))
+
+
+@dataclass(frozen=True)
+class NormBands:
+    """How candidates are dealt into blocks, which are the columns of the grid of tiles.
+
+    Attributes:
+        bands: From the longest vectors to the shortest, each band's least and greatest norm and its columns.
+        n_columns: How many columns they have in all.
+    """
+
+    bands: list[tuple[float, float, range]]
+    n_columns: int
+
+    @classmethod
+    def of(cls, candidates: DataFrame, block_rows: int, min_bands: int) -> NormBands:
+        """Cut ``norm`` at its quantiles. A band that equal norms make large gets as many columns as it needs."""
+        n_bands = min(max(ceil(candidates.count() / block_rows), min_bands), _BANDS)
+        cuts = candidates.approxQuantile("norm", [at / n_bands for at in range(n_bands)], 0.1 / n_bands)
+        band = sum(((F.col("norm") < cut).cast("int") for cut in cuts[1:]), F.lit(0)).alias("band")
+        extents = candidates.groupBy(band).agg(F.min("norm"), F.max("norm"), F.count("*"))
+        bands, n_columns = [], 0
+        for _, shortest, longest, size in sorted(extents.collect()):
+            first, n_columns = n_columns, n_columns + ceil(size / block_rows)
+            bands.append((shortest, longest, range(first, n_columns)))
+        return cls(bands, n_columns)
+
+    def waves(self) -> Iterator[range]:
+        """All columns, in runs of growing length."""
+        first, size = 0, 1
+        while first < self.n_columns:
+            yield range(first, min(first + size, self.n_columns))
+            first, size = first + size, size * _WAVE_GROWTH
+
+    def members(self, candidates: DataFrame, wave: range) -> DataFrame:
+        """The candidates of a wave, each with its ``column``."""
+        by_band = (
+            F.when(F.col("norm") >= shortest, columns.start + block_of("vec_id", len(columns)))
+            for shortest, _, columns in self.bands
+        )
+        return candidates.withColumn("column", F.coalesce(*by_band)).where(F.col("column").between(wave[0], wave[-1]))
+
+    def visits(self, queries: DataFrame, wave: range) -> DataFrame:
+        """Each query once for every ``column`` of a wave in which a score can reach its ``floor``, if it has one."""
+        out_of_reach = (
+            F.when(F.col("norm") * longest * (1 + _SLACK) < F.col("floor"), columns.start)
+            for _, longest, columns in self.bands
+        )
+        last = (F.least(*out_of_reach, F.lit(wave.stop)) - 1).cast("long")
+        return queries.where(last >= wave.start).withColumn("column", F.explode(F.sequence(F.lit(wave.start), last)))
+
+
+def _search_tiles(queries: DataFrame, candidates: DataFrame, n_rows: int, k: int, layout: Layout) -> DataFrame:
+    """Deal the queries into rows, and find in each tile their ``k`` best candidates that reach their ``floor``."""
+    dtype = layout.arrow.field("score").type.to_pandas_dtype()
+
+    def search(asking: pa.Table, offered: pa.Table) -> pa.Table:
+        if not asking.num_rows or not offered.num_rows:
+            return layout.arrow.empty_table()
+        offered = offered.sort_by("vec_id")
+        width = max(1, *(lengths(side["embedding"]).max() for side in (asking, offered)))
+        block = VerticalBlock(offered["vec_id"].to_numpy(), as_matrix(offered["embedding"], width, dtype))
+        found = []
+        for some in asking.to_batches(_QUERIES_AT_ONCE):
+            vectors, floors = as_matrix(some["embedding"], width, dtype), some["floor"].fill_null(-np.inf).to_numpy()
+            found.append(layout.batch(block.search(some["vec_id"].to_numpy(), vectors, k, floors)))
+        return pa.Table.from_batches(found)
+
+    every_row = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_rows - 1)))
+    asking = queries.select("vec_id", "embedding", "floor", "column", block_of("vec_id", n_rows).alias("row"))
+    offered = candidates.select("vec_id", "embedding", "column", every_row.alias("row"))
+    return asking.groupBy("row", "column").cogroup(offered.groupBy("row", "column")).applyInArrow(search, layout.spark)
 
 
 class VerticalBlock:
@@ -100,19 +179,22 @@ class VerticalBlock:
         self._columns = np.ascontiguousarray(vectors.T, np.float64)
         self._remaining = _remaining_norms(self._columns)
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query id, candidate id and score of each query's ``k`` best candidates here."""
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query id, candidate id and score of each query's ``k`` best candidates here that reach its floor."""
         asker, found, scores = np.empty(0, int), np.empty(0, int), np.empty(0, queries.dtype)
-        kth_best = np.full(len(queries), -np.inf)
-        first, size = 0, k + 1
-        # The first stretches are short, since nothing can be dropped until there are scores to beat.
+        kth_best = np.full(len(queries), floors, np.float64)
+        # Without floors the first stretches are short, since nothing can be dropped until there are scores to beat.
+        first, size = 0, k + 1 if np.isneginf(kth_best).any() else _CANDIDATES_AT_ONCE
         while first < len(self.ids):
             rows, columns = self._survivors(queries.T.astype(np.float64), slice(first, first + size), kth_best)
             other = query_ids[rows] != self.ids[columns]
             rows, columns = rows[other], columns[other]
             exact = _row_products(queries[rows], self.vectors[columns])
             asker, found, scores = np.append(asker, rows), np.append(found, columns), np.append(scores, exact)
-            kept = best_positions(asker, found, scores, k)
+            kept = np.flatnonzero(scores >= kth_best[asker])
+            kept = kept[best_positions(asker[kept], found[kept], scores[kept], k)]
             asker, found, scores = asker[kept], found[kept], scores[kept]
             starts, sizes = runs(asker)
             kth_best[asker[starts[sizes == k]]] = scores[starts[sizes == k] + k - 1]
@@ -156,5 +238,5 @@ def _row_products(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 def _remaining_norms(columns: np.ndarray) -> np.ndarray:
     """For each number of steps taken, from none to all, each vector's norm over the dimensions still to come."""
-    masses = np.add.reduceat(columns**2, np.arange(0, len(columns), _STEP_DIMENSIONS))
+    masses = np.add.reduceat(columns**2, np.arange(0, len(columns), _STEP_DIMENSIONS)) + _LEAST_MASS
     return np.sqrt(np.cumsum(np.vstack([masses, np.zeros(columns.shape[1])])[::-1], axis=0)[::-1])

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adtally.llm import graph_search
-from adtally.llm.exact_search import VerticalBlock, exact_top_k, quantized
+from adtally.llm.exact_search import NormBands, VerticalBlock, exact_top_k, quantized
 from adtally.llm.graph_search import RecallTarget, RecallTooLow, nearest_neighbours
 from adtally.llm.neighbour_graph import Descent, build_graph
 from adtally.llm.plans import approximate_neighbours
@@ -42,6 +42,49 @@ def test_bounds_save_most_products_where_the_mass_comes_first():
     assert block.products < 0.3 * 30 * vectors.size
 
 
+def test_a_floor_saves_products_and_rows_but_keeps_a_score_that_equals_it():
+    vectors = np.random.default_rng(4).integers(-20, 21, (2000, 64))
+    queries = vectors[:30] + 1
+    highest = (queries @ vectors.T).max(axis=1)
+    unseeded, seeded = (VerticalBlock(np.arange(len(vectors)), vectors) for _ in range(2))
+    assert len(unseeded.search(np.full(30, -1), queries, 5)[2]) == 150
+    assert np.array_equal(seeded.search(np.full(30, -1), queries, 5, highest)[2], highest)
+    assert seeded.products < 0.5 * unseeded.products
+
+
+def test_a_query_visits_only_the_columns_that_can_reach_its_floor(spark):
+    bands = NormBands([(8.0, 9.0, range(0, 1)), (4.0, 5.0, range(1, 3)), (0.0, 1.0, range(3, 4))], 4)
+    rows = [(1, 2.0, 10.5), (2, 2.0, 10.0), (3, 2.0, -1.0), (4, 2.0, None), (5, inf, 99.0)]
+    visits = bands.visits(table(spark, "vec_id LONG, norm DOUBLE, floor DOUBLE", rows), range(1, 4))
+    everywhere = [(query, column) for query in (3, 4, 5) for column in (1, 2, 3)]
+    assert rows_of(visits.select("vec_id", "column")) == [(2, 1), (2, 2), *everywhere]
+
+
+def test_equal_norms_are_spread_over_columns_and_every_candidate_is_in_one_wave(spark):
+    candidates = spark.range(3000).selectExpr("id AS vec_id", "double(IF(id % 3 = 0, 1500, id)) AS norm")
+    bands = NormBands.of(candidates, block_rows=100, min_bands=1)
+    dealt = [row for wave in bands.waves() for row in bands.members(candidates, wave).collect()]
+    assert sorted(row.vec_id for row in dealt) == list(range(3000))
+    assert np.bincount([row.column for row in dealt]).max() < 150
+
+
+@pytest.mark.parametrize("k", [3, 70])
+def test_waves_over_unequal_norms_also_find_the_short_vectors_that_opposite_queries_want(spark, k):
+    random = np.random.default_rng(5)
+    rows = list(enumerate((random.integers(0, 4, (600, 10)) * 2 ** random.integers(0, 9, (600, 1))).tolist()))
+    queries = rows[:15] + [(1000 + id_, [-x for x in vector]) for id_, vector in rows[:15]] + [(2000, [0])]
+    tables = (table(spark, "vec_id LONG, embedding ARRAY<INT>", side) for side in (rows, queries))
+    padded = [(id_, (vector + [0] * 10)[:10]) for id_, vector in queries]
+    assert rows_of(exact_top_k(*tables, k=k, block_rows=40)) == top_k_by_all_pairs(rows, padded, k)
+
+
+def test_vectors_whose_squares_underflow_are_not_ruled_out(spark):
+    schema = "vec_id LONG, embedding ARRAY<DOUBLE>"
+    candidates = table(spark, schema, [(at, [0.0] * 8 + [at * 1e-170]) for at in range(200)])
+    found = exact_top_k(candidates, table(spark, schema, [(-1, [0.0] * 8 + [1e100])]), k=2, block_rows=40)
+    assert [row[2] for row in rows_of(found)] == [199, 198]
+
+
 def test_scores_too_large_for_doubles_stay_exact(spark):
     rows = [(at, [2**31, at % 5]) for at in range(60)]
     vectors = table(spark, "vec_id LONG, embedding ARRAY<LONG>", rows)
