@@ -9,7 +9,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -30,6 +30,13 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Events take many times their stored size in a sort or a hash table. And a batch spans only a few days, so at Spark's
+# default sizes a few tasks would write each day, and as few read it back.
+_TASK_BYTES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.files.maxPartitionBytes": 32 << 20,
+}
+
 
 def build_session(app_name: str = "adtally", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's tuning, overridden by ``conf``."""
@@ -52,6 +59,18 @@ def overridden(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def unsorted_writes(spark: SparkSession, n_folders: int) -> AbstractContextManager[None]:
+    """Within a block, a task that writes to at most ``n_folders`` partitions keeps them open instead of sorting."""
+    return overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(n_folders + 1)})
+
+
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within a block, cut scans and shuffles into small tasks, unless the session's own limits are lower still."""
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    lowered = {key: str(most) for key, most in _TASK_BYTES.items() if as_bytes(spark.conf.get(key)) > most}
+    return overridden(spark, lowered)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], None]) -> None:
     """Run independent steps at the same time, in the caller's job group. All end before any error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -8,18 +8,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.session import unsorted_writes
 from adtally.sources import files
 from adtally.sources.scratch import SPLITTABLE, scratch_folder
 
+# A task keeps a file open for each delivery of a pass, and buffers one small row group for it.
+_DELIVERIES_PER_PASS = 16
+
 
 def deliver_by_day(table: DataFrame, cuts: Sequence[date], landing: str) -> Iterator[bool]:
     """Cut ``table`` before each of the given days, and land one part per step. Yields whether it was the last."""
     spark = table.sparkSession
     delivery = sum(((F.col("ds") >= cut).cast("int") for cut in cuts), F.lit(0))
     with scratch_folder(spark, "deliveries") as waiting:
-        writer = table.withColumn("delivery", delivery).write.options(**SPLITTABLE).partitionBy("delivery")
-        writer.parquet(f"{waiting}/rows")
         for number in range(len(cuts) + 1):
-            if files.exists(spark, part := f"{waiting}/rows/delivery={number}"):
+            if number % _DELIVERIES_PER_PASS == 0:
+                folder, is_next = f"{waiting}/{number}", delivery.between(number, number + _DELIVERIES_PER_PASS - 1)
+                writer = table.where(is_next).withColumn("delivery", delivery).write.options(**SPLITTABLE)
+                with unsorted_writes(spark, _DELIVERIES_PER_PASS):
+                    writer.partitionBy("delivery").parquet(folder)
+            if files.exists(spark, part := f"{folder}/delivery={number}"):
                 files.move(spark, part, f"{landing}/delivery={number}")
             yield number == len(cuts)

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from adtally.session import small_tasks
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources import files
 
@@ -44,7 +45,12 @@ class StreamJob(ABC):
 
     def _writers(self, stream: DataFrame) -> list[DataStreamWriter]:
         """The job's queries, each after those whose output it reads."""
-        writer = self._prepare(stream).writeStream.foreachBatch(self._process)
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with small_tasks(self.spark), small_tasks(batch.sparkSession):
+                self._process(batch, batch_id)
+
+        writer = self._prepare(stream).writeStream.foreachBatch(process)
         return [writer.option("checkpointLocation", f"{self.folder}/checkpoint")]
 
     def _ticks(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from adtally.functions.clock import HOUR_SECONDS
 from adtally.functions.frames import sums
 from adtally.functions.literals import any_of, one_of
+from adtally.session import unsorted_writes
 from adtally.sources import files
 from adtally.sources.tables import Table
 from adtally.streaming.job import StreamJob
@@ -84,7 +85,8 @@ class JournalledJob(StreamJob):
     def _publish(self, rows: DataFrame, batch_id: int) -> None:
         """Append each row to the table that its ``destination`` names. A batch adds to a table once, by a rename."""
         with files.OwnFolder(self.spark, f"{self.folder}/staging", "batch") as staging:
-            rows.write.partitionBy("destination").parquet(f"{staging}/rows")
+            with unsorted_writes(self.spark, len((OUTPUT, CORRECTIONS))):
+                rows.write.partitionBy("destination").parquet(f"{staging}/rows")
             for part in files.matching(self.spark, f"{staging}/rows/destination=*"):
                 target = f"{self.folder}/{part.rpartition('=')[2]}/batch={batch_id}"
                 if not files.exists(self.spark, target):
