@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from adtally.sources.deliveries import deliver_by_day
-from adtally.streaming import attribution, cleaning
+from adtally.streaming import attribution, cleaning, windows
 from adtally.streaming.replay import replay
 from tests.rows import at, day, log_of, print_row, tuples
 
@@ -17,6 +17,7 @@ TASK_SIZES = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.files
 JOBS = [
     attribution.Attribution,
     cleaning.CleanEvents,
+    windows.HourlyConversions,
 ]
 
 
