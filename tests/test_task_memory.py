@@ -18,6 +18,7 @@ JOBS = [
     attribution.Attribution,
     cleaning.CleanEvents,
     windows.HourlyConversions,
+    attribution.HourlyClicks,
 ]
 
 
