@@ -19,6 +19,7 @@ JOBS = [
     cleaning.CleanEvents,
     windows.HourlyConversions,
     attribution.HourlyClicks,
+    windows.SiteHealth,
 ]
 
 
