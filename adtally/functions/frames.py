@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from adtally.functions.literals import literal
 
+# A sieve has at most this many words of 64 bits. That is a byte for each of two million keys.
+_SIEVE_WORDS = 1 << 18
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row per key. Null keys are equal.
@@ -25,6 +28,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def with_may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``may_match``: true for every row whose keys are in ``table``, nulls being equal, and for a few others.
+
+    The keys must have the same types on both sides. ``rows`` are not shuffled: the keys of ``table`` are broadcast as a
+    *sieve*, a Bloom filter of bounded size. However many they are, they only make it let more rows through.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (32, 40, 48))
+    place = f"{key_hash} & {_SIEVE_WORDS - 1} AS sieve_word", f"{bits} AS sieve_bits"
+    sieve = table.selectExpr(*place).groupBy("sieve_word").agg(F.expr("bit_or(sieve_bits) AS sieve_set"))
+    met = rows.selectExpr("*", *place).join(F.broadcast(sieve), "sieve_word", "left")
+    may_match = "(sieve_set & sieve_bits) <=> sieve_bits AS may_match"
+    return met.selectExpr("* EXCEPT (sieve_word, sieve_bits, sieve_set)", may_match)
+
+
+def sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows for which :func:`with_may_match` is true."""
+    return with_may_match(rows, table, keys).where("may_match").drop("may_match")
+
+
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is computed once per row, however many filters use it.
 

@@ -23,7 +23,7 @@ from adtally.operators import marks
 from adtally.operators.attribution import delay_limit_ms
 from adtally.operators.events import select_events
 from adtally.operators.facts import hourly_facts
-from adtally.session import side_by_side
+from adtally.session import side_by_side, small_tasks
 from adtally.settings import DEFAULTS, Settings
 from adtally.sources.inputs import list_files, read_files
 from adtally.sources.scratch import staged
@@ -76,7 +76,7 @@ class Revision:
         warehouse.facts.recover()
         if warehouse.events.exists() and not (warehouse.print_days.exists() and warehouse.first_clicks.exists()):
             side_by_side(spark, *self._index_steps(warehouse.events.read()))
-        with staged(events, "events", spark) as new:
+        with small_tasks(spark), staged(events, "events", spark) as new:
             if new.isEmpty():
                 return
             prints, clicks = new.where("kind = 'print'"), new.where("kind = 'click'")
@@ -91,7 +91,8 @@ class Revision:
 
     def _index_steps(self, events: DataFrame) -> list[Callable[[], None]]:
         key = "site", "print_id", "ds"
-        prints = events.where("kind = 'print'").groupBy(*key).agg(F.max("ts").alias("ts"))
+        # Nearly every print has an id of its own, so combining them would cost two shuffles and save nothing.
+        prints = events.where("kind = 'print'").select(*key, "ts")
         clicks = events.where("kind = 'click'").groupBy(*key, "user_id").agg(F.min("ts").alias("ts"))
         return [lambda: self.warehouse.print_days.append(prints), lambda: self.warehouse.first_clicks.append(clicks)]
 
@@ -115,6 +116,7 @@ class Revision:
             events.where("kind = 'conversion'"),
             self.campaigns,
             self.settings.click_window,
+            stored=True,
         )
 
     def _record_marks(self) -> None:

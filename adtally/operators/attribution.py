@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import lookup
+from adtally.functions.frames import lookup, with_may_match
 from adtally.schemas import CREATIVE_KEY, HOUR_KEY
 from adtally.settings import DEFAULTS
 
@@ -32,30 +32,39 @@ def clicked_within(click_window: int) -> Column:
     return F.expr(f"IF(delay_ms < {delay_limit_ms(click_window)}, 1, 0)")
 
 
-def with_click_delay(prints: DataFrame, clicks: DataFrame, how: str = "left") -> DataFrame:
+def with_click_delay(prints: DataFrame, clicks: DataFrame, how: str = "left", stored: bool = False) -> DataFrame:
     """Add ``delay_ms``, the time from each print to its earliest click: negative if before, null if none.
 
-    With ``how="inner"``, prints whose id has no click are left out.
+    With ``how="inner"``, prints whose id has no click are left out. Prints and clicks that are ``stored``, and so cheap
+    to read twice, are sieved first: only the prints that may have a click are shuffled to meet it.
     """
     earliest = clicks.groupBy(*_CLICKER_KEY).agg(F.expr("min(unix_millis(ts)) AS summary"))
     return (
-        _with_summaries(prints, earliest, how=how)
+        _with_summaries(prints, earliest, how=how, sieve=clicks if stored else None)
         .withColumn("delay_ms", F.expr("least(own, anonymous) - unix_millis(ts)"))
         .drop("own", "anonymous")
     )
 
 
-def attribute_clicks(prints: DataFrame, clicks: DataFrame, click_window: int = DEFAULTS.click_window) -> DataFrame:
+def attribute_clicks(
+    prints: DataFrame, clicks: DataFrame, click_window: int = DEFAULTS.click_window, stored: bool = False
+) -> DataFrame:
     """One row per distinct print, with ``target`` 1 if it was clicked no later than ``click_window`` after.
 
-    Clocks differ between servers, so a click stamped any time before its print counts too.
+    Clocks differ between servers, so a click stamped any time before its print counts too. For ``stored``, see
+    :func:`with_click_delay`.
     """
-    delays = with_click_delay(prints, clicks)
+    delays = with_click_delay(prints, clicks, stored=stored)
     return delays.select("id", *HOUR_KEY, clicked_within(click_window).alias("target")).distinct()
 
 
 def attribute_nearby_clicks(
-    prints: DataFrame, clicks: DataFrame, click_window: int, max_early: int, apart: Sequence[str] = ()
+    prints: DataFrame,
+    clicks: DataFrame,
+    click_window: int,
+    max_early: int,
+    apart: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """Like :func:`attribute_clicks`, per instant and ignoring clicks over ``max_early`` seconds early.
 
@@ -79,7 +88,7 @@ def attribute_nearby_clicks(
         greatest(own.last_ms, anonymous.last_ms) >= unix_millis(ts) - {early_ms}
         OR least(own.next_ms, anonymous.next_ms) < unix_millis(ts) + {late_ms}
     """
-    decided = _with_summaries(slotted, edges, [*apart, "slot"])
+    decided = _with_summaries(slotted, edges, [*apart, "slot"], sieve=clicks if stored else None)
     return decided.selectExpr("id", "ts", *CREATIVE_KEY, f"IF({clicked}, 1, 0) AS target", *apart).distinct()
 
 
@@ -148,12 +157,17 @@ def with_click_outcome(clicks: DataFrame, prints: DataFrame, click_window: int =
 
 
 def _with_summaries(
-    prints: DataFrame, summaries: DataFrame, also_on: Sequence[str] = (), how: str = "left"
+    prints: DataFrame,
+    summaries: DataFrame,
+    also_on: Sequence[str] = (),
+    how: str = "left",
+    sieve: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``summary`` of the print user's clicks as ``own`` and that of userless clicks as ``anonymous``.
 
     All prints are shuffled once, by id. Only the few whose id has a click go on to be looked up by user. Prints
-    without an id can match nothing, so they are dealt out by their time instead of meeting in one task.
+    without an id can match nothing, so they are dealt out by their time instead of meeting in one task. With the clicks
+    as a ``sieve``, the prints that it rules out and those without an id are not shuffled at all.
     """
     keys = (*also_on, *_PRINT_KEY)
     summaries = summaries.where("print_id IS NOT NULL")
@@ -164,6 +178,11 @@ def _with_summaries(
     if how == "inner":
         matched = lookup(prints.where("print_id IS NOT NULL"), by_id.drop("summary"), keys, how)
         found = lookup(matched, summaries, ("user_id", *keys))
+    elif sieve is not None:
+        marked, is_candidate = with_may_match(prints, sieve, _PRINT_KEY), F.expr("may_match AND print_id IS NOT NULL")
+        matched = lookup(marked.where(is_candidate), by_id.drop("summary"), keys)
+        found = lookup(matched, summaries, ("user_id", *keys))
+        found = found.unionByName(marked.where(~is_candidate), allowMissingColumns=True).drop("may_match")
     else:
         # A null argument leaves a hash as it is, so both sides agree wherever there is an id.
         prints = prints.withColumn("spread", F.expr("xxhash64(print_id, IF(print_id IS NULL, ts, NULL))"))

@@ -26,10 +26,12 @@ def campaign_strategies(campaigns: DataFrame) -> DataFrame:
     return goals.groupBy("campaign_id").agg(F.max(scalar_text("fields", "strategy", "content")).alias("strategy"))
 
 
-def hourly_clicks(prints: DataFrame, clicks: DataFrame, click_window: int = DEFAULTS.click_window) -> DataFrame:
+def hourly_clicks(
+    prints: DataFrame, clicks: DataFrame, click_window: int = DEFAULTS.click_window, stored: bool = False
+) -> DataFrame:
     """Prints and clicked prints per creative and hour. A click counts in its print's hour."""
     return (
-        attribute_clicks(prints, clicks, click_window)
+        attribute_clicks(prints, clicks, click_window, stored)
         .groupBy(*HOUR_KEY)
         .agg(F.expr("count(*) AS n_prints"), F.expr("sum(target) AS n_clicks"))
         .selectExpr(*HOUR_KEY, "CAST(NULL AS STRING) AS sample_type", "n_prints", "n_clicks")
@@ -57,9 +59,10 @@ def hourly_facts(
     conversions: DataFrame,
     campaigns: DataFrame,
     click_window: int = DEFAULTS.click_window,
+    stored: bool = False,
 ) -> DataFrame:
-    """The full fact rows for the given clean events."""
-    counts = attach_conversions(hourly_clicks(prints, clicks, click_window), hourly_conversions(conversions))
+    """The full fact rows for the given clean events. Those that are ``stored`` are read twice to save a shuffle."""
+    counts = attach_conversions(hourly_clicks(prints, clicks, click_window, stored), hourly_conversions(conversions))
     return attach_strategy(counts, campaign_strategies(campaigns))
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adtally.functions.bloom import accepted_hashes, bloom_filter
-from adtally.functions.frames import lookup, small_table
+from adtally.functions.frames import lookup, sieved, small_table
 from adtally.functions.literals import all_present
 from adtally.sources import files
 from adtally.sources.scratch import staged
@@ -99,10 +99,11 @@ class KeyIndex:
         n_probes, earliest_ms = probes.agg(F.count("*"), F.min("since_ms")).first() if self._live() else (0, None)
         if not n_probes:
             return self._rows([])
-        wanted = probes.groupBy(*self.keys).agg(F.min("since_ms").alias("since_ms"))
-        if n_probes <= _BROADCAST_KEYS:
-            wanted = F.broadcast(wanted)
-        found = lookup(self._rows(self._slots_holding(probes, n_probes, earliest_ms)), wanted, self.keys, "inner")
+        stored, are_few = self._rows(self._slots_holding(probes, n_probes, earliest_ms)), n_probes <= _BROADCAST_KEYS
+        # Of many keys most are absent, and the sieve keeps those out of the shuffle.
+        wanted = probes if are_few else sieved(probes, stored, self.keys)
+        wanted = wanted.groupBy(*self.keys).agg(F.min("since_ms").alias("since_ms"))
+        found = lookup(stored, F.broadcast(wanted) if are_few else wanted, self.keys, "inner")
         return found.where("unix_millis(ts) >= since_ms").drop("since_ms")
 
     def superseded(self) -> list[str]:
