@@ -49,6 +49,13 @@ class Revision:
     def catch_up(self, log_path: str) -> None:
         """One scheduled run: take in the log's new or changed files, then record the hours that are now stored.
 
+        A run that stopped between the two is finished by the next, which does not read those files again.
+        """
+        self._record_marks(only_if_behind=not self.take_in(log_path))
+
+    def take_in(self, log_path: str) -> bool:
+        """Revise the facts for the log's new or changed files, and return whether there were any.
+
         The manifest is written last. Until then the files count as new, so a stop only repeats work.
         """
         spark, manifest = self.campaigns.sparkSession, self.warehouse.log_files
@@ -57,8 +64,8 @@ class Revision:
             if paths := [row.path for row in arrived.select("path").distinct().collect()]:
                 logger.info("Taking in %d files of %s", len(paths), log_path)
                 self.update_facts(read_files(spark, log_path, paths, schemas.AD_LOG))
-                self._record_marks()
                 manifest.append(arrived)
+        return bool(paths)
 
     def update_facts(self, log: DataFrame) -> None:
         """Absorb the events of these log rows that the ledger lacks, whichever days they are filed under."""
@@ -119,9 +126,11 @@ class Revision:
             stored=True,
         )
 
-    def _record_marks(self) -> None:
+    def _record_marks(self, only_if_behind: bool) -> None:
         facts, stored, sites = self.warehouse.facts, self.warehouse.marks, self.settings.sites
         stored.recover()
         latest = marks.latest_marks(stored.read().where(one_of("site", sites))).collect()
         first_days = dict.fromkeys(sites) | {site: date.fromisoformat(mark[:10]) for site, mark in latest if mark}
-        Ingestion(facts, stored, self.campaigns, self.settings).record_marks(scope_from(first_days))
+        scope = scope_from(first_days)
+        if not (only_if_behind and marks.unrecorded_hours(stored.read(), facts.read(scope), sites).isEmpty()):
+            Ingestion(facts, stored, self.campaigns, self.settings).record_marks(scope)

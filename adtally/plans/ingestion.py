@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adtally import schemas
 from adtally.functions.clock import hour_number
 from adtally.functions.frames import days_between, lookup, sums
 from adtally.jobs import maintenance
@@ -78,7 +77,7 @@ def ingest_runs_with_restart(
     with scratch_folder(spark, "landing") as landing:
         for number, _ in enumerate(deliver_by_day(read_log(spark, data_dir), run_days, landing), start=1):
             if number == len(run_days):
-                revision.update_facts(spark.read.schema(schemas.AD_LOG).parquet(landing))
+                revision.take_in(landing)
             revision.catch_up(landing)
         revision.catch_up(landing)
     return revision.warehouse.facts.read()

@@ -136,6 +136,18 @@ def test_a_stopped_revision_is_made_good_by_the_next(spark, warehouse, land, sto
     assert tuples(warehouse.marks.read(), "ds_hour") == [(f"2024-01-10T{hour}",) for hour in (10, 11, 12)]
 
 
+def test_a_restart_after_the_facts_records_the_marks_without_reading_the_log_again(spark, warehouse, land):
+    revision, log = Revision(warehouse, campaigns_of(spark)), land(MORNING + AFTERNOON)
+    with patch.object(Ingestion, "record_marks", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        revision.catch_up(log)
+    with patch.object(Revision, "update_facts") as update:
+        revision.catch_up(log)
+        recorded = data_files(warehouse.marks)
+        revision.catch_up(log)
+    assert not update.called and data_files(warehouse.marks) == recorded
+    assert tuples(warehouse.marks.read(), "ds_hour") == [(f"2024-01-10T{hour}",) for hour in (10, 11, 12)]
+
+
 def test_revisions_can_take_over_from_a_backfill_and_read_a_partitioned_log(spark, warehouse, ingestion):
     ingestion.backfill(log_of(spark, WEEK))
     warehouse.log.write(log_of(spark, [*WEEK, click_row("d1-10", at(12, days=1), ds=day(6))]))
