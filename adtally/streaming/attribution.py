@@ -57,7 +57,7 @@ class DecidingJob(HourlyJob):
                 verdicts = verdict_changes(entries, *limits, folder)
             else:
                 prints, clicks = entries.where(f"kind = 'print' AND {IS_DUE}"), entries.where("kind = 'click'")
-                verdicts = attribute_nearby_clicks(prints, clicks, *limits).selectExpr("*", "1L AS weight")
+                verdicts = attribute_nearby_clicks(prints, clicks, *limits, stored=True).selectExpr("*", "1L AS weight")
             destination = F.when(was_closed, CORRECTIONS).otherwise(OUTPUT)
             self._publish(self._results(verdicts).withColumn("destination", destination), step.batch_id)
 

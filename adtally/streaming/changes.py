@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import HOUR_SECONDS
-from adtally.functions.frames import lookup
+from adtally.functions.frames import lookup, sieved, with_may_match
 from adtally.operators.attribution import attribute_nearby_clicks
 from adtally.schemas import CREATIVE_KEY
 from adtally.sources.scratch import written_to
@@ -32,25 +32,31 @@ def in_reach(prints: list[Span], clicks: list[Span], click_window: int, max_earl
     return {"print": decided, "click": [(first - early, last + late) for first, last in decided]}
 
 
-def verdict_changes(entries: DataFrame, click_window: int, max_early: int, folder: str) -> DataFrame:
-    """The decided prints to publish, with ``weight`` 1, and the published ones to take back, with ``weight`` -1.
+def signed_verdicts(entries: DataFrame, click_window: int, max_early: int, folder: str) -> DataFrame:
+    """The prints that are due or decided again, with ``sign`` 1, and the latter as published, with ``sign`` -1.
 
-    A published print is decided again only if a late click has its site and print id, or if it is a copy of a print
-    that is late or decided again; copies may differ in print id and still count as one. Each is decided with and
-    without the new entries, and equal verdicts cancel. Keys are saved in the new ``folder`` before they are joined,
-    so that Spark knows their size and can broadcast them past the journal.
+    A published print is decided again if a late click has its site and print id, or if it is a copy of a print that is
+    late or decided again; copies may differ in print id and still count as one. These prints are sieved out of the
+    journal, which is never shuffled, and saved in the new ``folder``. One that passes in vain gets one verdict twice.
     """
     prints, clicks = entries.where("kind = 'print'"), entries.where("kind = 'click' AND print_id IS NOT NULL")
-    published = prints.where(WAS_PUBLISHED)
-    clicked = written_to(clicks.where(IS_LATE).select(*_PRINT_KEY).distinct(), f"{folder}/clicked")
-    touched = lookup(published, clicked, _PRINT_KEY, "left_semi").union(prints.where(IS_LATE))
-    touched = written_to(touched.select("ts", "id").distinct(), f"{folder}/touched")
-    again = lookup(published, touched, touched.columns, "left_semi").selectExpr("*", "explode(array(1, -1)) AS sign")
-    signed = written_to(again.union(prints.where(IS_DUE).withColumn("sign", F.lit(1))), f"{folder}/prints")
-
-    their_clicks = lookup(clicks, signed.select(*_PRINT_KEY).distinct(), _PRINT_KEY, "left_semi")
-    their_clicks = their_clicks.selectExpr("*", "explode(IF(is_new, array(1), array(1, -1))) AS sign")
-    decided = attribute_nearby_clicks(signed, their_clicks, click_window, max_early, apart=["sign"])
+    touched = sieved(prints.where(WAS_PUBLISHED), clicks.where(IS_LATE), _PRINT_KEY).union(prints.where(IS_LATE))
+    earlier = with_may_match(prints.where("NOT is_new"), touched, ("ts", "id"))
+    earlier = earlier.where(f"IF({WAS_PUBLISHED}, may_match, {IS_DUE})").selectExpr(
+        "* EXCEPT (may_match)", f"explode(IF({WAS_PUBLISHED}, array(1, -1), array(1))) AS sign"
+    )
+    new = prints.where(f"is_new AND {IS_DUE}").withColumn("sign", F.lit(1))
+    signed = written_to(earlier, f"{folder}/prints").union(new)
+
+    signs = "explode(IF(is_new, array(1), array(1, -1))) AS sign"
+    their_clicks = sieved(clicks, signed, _PRINT_KEY).selectExpr(*_PRINT_KEY, "user_id", "ts", signs)
+    their_clicks = written_to(their_clicks, f"{folder}/clicks")
+    return attribute_nearby_clicks(signed, their_clicks, click_window, max_early, apart=["sign"], stored=True)
+
+
+def verdict_changes(entries: DataFrame, click_window: int, max_early: int, folder: str) -> DataFrame:
+    """The :func:`signed_verdicts` that do not cancel: to publish with ``weight`` 1, to take back with ``weight`` -1."""
+    decided = signed_verdicts(entries, click_window, max_early, folder)
     return decided.groupBy(*decided.drop("sign").columns).agg(F.sum("sign").alias("weight")).where("weight != 0")
 
 

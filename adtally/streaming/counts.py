@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.clock import HOUR_SECONDS
-from adtally.functions.frames import sums
+from adtally.functions.frames import sieved, sums
 from adtally.operators.events import select_events
 from adtally.schemas import COUNTS, CREATIVE, CREATIVE_KEY
 from adtally.sources.scratch import scratch_folder
-from adtally.streaming.changes import WAS_PUBLISHED, hourly_verdicts, in_reach, order_changes, verdict_changes
+from adtally.streaming.changes import IS_LATE, WAS_PUBLISHED, in_reach, order_changes, signed_verdicts
 from adtally.streaming.journal import CORRECTIONS, OUTPUT, WINDOW_START, JournalledJob
 
 _GROUP = ("window_start", *CREATIVE_KEY)
@@ -64,7 +64,7 @@ class CorrectedCounts(JournalledJob):
             entries = entries.withColumn("is_new", F.col("batch") == batch_id)
             delivery = F.lit(max(arrival.ds for arrival in arrivals))
             with scratch_folder(self.spark, "verdicts") as folder:
-                changes = _routed(entries, hourly_verdicts(verdict_changes(entries, *limits, folder)))
+                changes = _routed(entries, signed_verdicts(entries, *limits, folder))
                 self._publish(changes.withColumn("delivery", delivery), batch_id)
         self._leave_note(batch_id, {"held_back": held_now})
 
@@ -74,12 +74,19 @@ def _hour_before(held_back: Mapping[str, int]) -> Column:
     return F.coalesce(*by_site, F.lit(_NO_HOUR))
 
 
-def _routed(entries: DataFrame, print_changes: DataFrame) -> DataFrame:
-    """Each group's changes, bound for the output if nothing of the group was published before."""
-    changes = print_changes.unionByName(order_changes(entries), allowMissingColumns=True)
-    published = entries.where(f"kind != 'click' AND {WAS_PUBLISHED}").selectExpr(WINDOW_START, *CREATIVE_KEY)
+def _routed(entries: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each group's changes, bound for the output if nothing of the group was published before.
+
+    A print that is decided again shows that its group was. Only late prints and orders need a look at the journal.
+    """
+    tallies = "sign AS n_prints", "sign * target AS n_clicks", "IF(sign < 0, true, NULL) AS published"
+    changes = verdicts.selectExpr(WINDOW_START, *CREATIVE_KEY, *tallies)
+    changes = changes.unionByName(order_changes(entries), allowMissingColumns=True)
+    counted = entries.where("kind != 'click'")
+    published = sieved(counted.where(WAS_PUBLISHED), counted.where(IS_LATE), ("epoch_hour", *CREATIVE_KEY))
+    published = published.selectExpr(WINDOW_START, *CREATIVE_KEY, "true AS published")
     return (
-        changes.unionByName(published.withColumn("published", F.lit(True)), allowMissingColumns=True)
+        changes.unionByName(published, allowMissingColumns=True)
         .groupBy(*_GROUP)
         .agg(*sums(*COUNTS), F.expr(f"IF(count(published) = 0, '{OUTPUT}', '{CORRECTIONS}') AS destination"))
         .where(" OR ".join([f"destination = '{OUTPUT}'", *(f"{count} != 0" for count in COUNTS)]))

@@ -18,6 +18,7 @@ from adtally.streaming.replay import replay
 from adtally.streaming.windows import HourlyConversions, SiteHealth
 from tests.rows import AD, at, click_row, day, in_order, order_row, print_row, tuples
 from tests.sql import assert_same_rows, database
+from tests.test_scale import shuffled_rows
 
 
 def timed(rows, *columns):
@@ -139,3 +140,18 @@ def test_without_any_wait_output_plus_corrections_still_equals_the_batch_answer(
     assert_same_rows(job.output().toArrow(), database(messy_dir).sql(sql_definition(definition)).to_arrow_table())
     groups = tuples(job.first_output().drop(*COUNTS))
     assert len(groups) == len(set(groups)) and not job.corrections().isEmpty()
+
+
+def test_a_small_delivery_shuffles_none_of_the_groups_that_it_leaves_alone(place, deliver):
+    job, publish, shuffled = CorrectedCounts(**place), CorrectedCounts._publish, []
+
+    def note_and_publish(job, rows, batch_id):
+        shuffled.extend(shuffled_rows(rows))
+        publish(job, rows, batch_id)
+
+    deliver(job, [print_row("held", at(11)), *(print_row(f"p{n}", at(10), {"creative_id": n}) for n in range(200))])
+    with patch.object(CorrectedCounts, "_publish", note_and_publish):
+        deliver(job, [click_row("p1", at(12)), *(print_row("late", at(10), {"creative_id": n}) for n in (2, 200))])
+    assert max(shuffled) < 10
+    assert tuples(job.corrections(), "creative_id", *COUNTS) == [(1, 0, 1, 0), (2, 1, 0, 0)]
+    assert tuples(job.first_output(), "creative_id", "n_prints") == [(n, 1) for n in range(201)]
