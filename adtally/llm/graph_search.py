@@ -2,34 +2,46 @@
 
 Each query keeps a *beam* of the best nodes that it has seen. A hop joins the beam's unvisited nodes to their links,
 sends the query to the blocks that hold the nodes so reached, and merges the scores into the beam. Neither the graph
-nor the queries are ever gathered or broadcast.
+nor the queries are ever gathered or broadcast. Searches travel in :mod:`~adtally.llm.blocks` too, here called groups.
 
 How wide a beam must be depends on the number and the structure of the vectors. So the answers to some queries are
-compared with an exact search, and while too many are missed, all searches go on with a beam twice as wide and as many
-more entry points. These reach every piece of a graph that has fallen apart.
+compared with an exact search, and while too many are missed, the search is repeated with a beam twice as wide and as
+many more entry points. These reach every piece of a graph that has fallen apart. Of many queries, only the compared
+ones take part until the width is found.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.llm.arrays import lengths, owners, portions, runs
+from adtally.llm.arrays import as_lists, bounds_of, lengths, positions, runs
+from adtally.llm.blocks import SMALL_BATCHES, Blocks, Parcel, mapped, numbered, pending, unpacked
 from adtally.llm.exact_search import exact_top_k
 from adtally.llm.neighbour_graph import NeighbourGraph, searchable
-from adtally.llm.steps import Layout, Save, lasting, workspace
-from adtally.llm.vectors import as_matrix, best, best_positions, block_of, inner_product
+from adtally.llm.steps import Columns, Save, lasting, workspace
+from adtally.llm.vectors import as_matrix, best, best_distinct, inner_product, join_equal, kth_scores
+from adtally.session import overridden
+from adtally.sources.files import OwnFolder
+from adtally.sources.scratch import scratch_folder, written_to
 
 logger = logging.getLogger(__name__)
 
-_PAIRS_AT_ONCE = 8192
+# A group has at most this many searches, and their beams together at most this many nodes.
+_GROUP_SEARCHES, _GROUP_NODES = 1024, 1 << 19
+
+# With more than this many queries for each audited one, a wasted search costs more than a trial on the audited ones.
+_TRIAL_RATIO = 16
 
 
 @dataclass(frozen=True)
@@ -69,31 +81,39 @@ def nearest_neighbours(
         raise ValueError("k must be positive")
     queries, beam_width = searchable(queries).distinct(), max(beam_width, 2 * (k + 1))
     indexed = graph.members.distinct().join(graph.nodes, "node").selectExpr("vec_id", "vector AS embedding")
-    with workspace(queries.sparkSession, "graph-search") as save:
+    spark = queries.sparkSession
+    with workspace(spark, "graph-search") as save, overridden(spark, SMALL_BATCHES):
         audited = queries.orderBy(F.xxhash64("vec_id", "vector")).limit(target.n_queries)
         audited = save(audited.withColumnRenamed("vector", "embedding"))
         indexed = save(indexed)
         exact = save(exact_top_k(indexed, audited, k))
 
-        searches = save(queries.groupBy("vector").agg(F.min("vec_id").alias("search")))
-        blocks = graph.nodes.groupBy(block_of("node", graph.n_blocks).alias("block"))
-        blocks = save(blocks.agg(F.sort_array(F.collect_list(F.struct("node", "vector"))).alias("held")))
-        starts = _scored(_entry_points(graph, searches), searches, blocks, graph, beam_width)
-        n_entries = 0
+        vectors = save(graph.blocks.packed(graph.nodes, "node", partial(_pack_vectors, graph.cells.width)))
+        links = graph.nodes.select("node").join(graph.links, "node", "left")
+        links = save(graph.blocks.packed(links, "node", partial(_pack_links, graph.blocks.dtype)))
+        is_trial, n_entries = queries.count() > _TRIAL_RATIO * target.n_queries, 0
         while True:
-            beam = _walked(starts, searches, blocks, graph, beam_width, save)
-            answers = save(_answers(beam.where(F.col("rank") <= beam_width // 2), searches, queries, graph, k))
+            asking = audited.withColumnRenamed("embedding", "vector") if is_trial else queries
+            distinct = asking.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
+            searches = numbered(distinct, ["first_id", "vector"], "search", save).drop("first_id")
+            entries = _entry_points(graph, searches)
+            if n_entries:
+                entries = entries.union(_scattered_entry_points(graph, searches, n_entries))
+            walk = _Walk.of(graph, vectors, links, searches, beam_width, save)
+            # Beams are ordered by scores in double precision. The margin is for those that tie but for rounding.
+            found = walk.leaders(entries, 2 * (k + 1), save)
+            answers = save(_answers(found, searches, asking, graph, k))
             reached = _share_found(exact, answers)
             logger.info("Recall %s with a beam of %d", reached, beam_width)
             # Once every node has been an entry point, the search was exhaustive.
             if reached is None or reached >= target.min_recall or n_entries >= graph.n_nodes:
-                return lasting(_completed(answers, queries, indexed, k, save), "neighbours")
-            if 2 * beam_width > target.max_beam:
+                if not is_trial:
+                    return lasting(_completed(answers, queries, indexed, k, save), "neighbours")
+                is_trial = False
+            elif 2 * beam_width > target.max_beam:
                 raise RecallTooLow(f"recall is {reached:.3f} with a beam of {beam_width}; try a graph of higher degree")
-            n_entries = beam_width = 2 * beam_width
-            entered = _scored(_scattered_entry_points(graph, searches, n_entries), searches, blocks, graph, beam_width)
-            # The links of visited nodes are followed again, since a wider beam has room for more of them.
-            starts = beam.selectExpr("search", "node", "score", "false AS visited").union(entered)
+            else:
+                n_entries = beam_width = 2 * beam_width
 
 
 def recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20) -> float | None:
@@ -117,82 +137,184 @@ def _completed(answers: DataFrame, queries: DataFrame, indexed: DataFrame, k: in
     return answers if short.isEmpty() else answers.join(full, "query_id", "semi").union(exact_top_k(indexed, short, k))
 
 
-def _walked(
-    starts: DataFrame, searches: DataFrame, blocks: DataFrame, graph: NeighbourGraph, beam_width: int, save: Save
-) -> DataFrame:
-    """The beams after hopping on from ``starts``. Each is set aside as soon as its better half has been visited."""
-    beams = [beam := save(_narrowed(starts, beam_width))]
-    while (frontier := beam.where("due")).count():
-        reached = frontier.join(graph.links, "node").selectExpr("search", "to_beat", "neighbours AS nodes")
-        seen = beam.where("unfinished").selectExpr("search", "node", "score", "true AS visited")
-        beam = save(_narrowed(seen.union(_scored(reached, searches, blocks, graph, beam_width)), beam_width))
-        beams.append(beam)
-    return reduce(DataFrame.union, beams).where("NOT unfinished")
-
-
 def _entry_points(graph: NeighbourGraph, searches: DataFrame) -> DataFrame:
     """Start at a node in each of the query's cells, at the node equal to the query, and at the smallest node."""
     fitted = searches.select(F.col("search").alias("node"), F.slice("vector", 1, graph.cells.width).alias("vector"))
     in_cell = graph.cells.of(fitted).selectExpr("cell", "node AS search").join(graph.entries, "cell")
-    equal = searches.join(graph.nodes, "vector", "left")
+    equal = join_equal(searches, graph.nodes, "left")
     smallest = F.lit(graph.entries.agg(F.min("node")).first()[0]).cast("long")
     starts = in_cell.select("search", F.array("node").alias("nodes"))
-    starts = starts.union(equal.select("search", F.array_compact(F.array("node", smallest))))
-    return starts.withColumn("to_beat", F.lit(float("-inf")))
+    return starts.union(equal.select("search", F.array_compact(F.array("node", smallest))))
 
 
 def _scattered_entry_points(graph: NeighbourGraph, searches: DataFrame, n_entries: int) -> DataFrame:
     """Start every search at the same ``n_entries`` nodes, chosen by a hash."""
     chosen = graph.nodes.select("node").orderBy(F.xxhash64("node", F.lit(n_entries))).limit(n_entries)
     nodes = chosen.agg(F.collect_list("node")).scalar()
-    return searches.select("search", nodes.alias("nodes"), F.lit(float("-inf")).alias("to_beat"))
-
-
-def _scored(reached: DataFrame, searches: DataFrame, blocks: DataFrame, graph: NeighbourGraph, keep: int) -> DataFrame:
-    """Score the ``nodes`` that each search has reached, and keep those that could enter its beam."""
-    layout, width = Layout("search LONG, node LONG, score DOUBLE"), graph.cells.width
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A block's own row comes first and its requests stream past, so a popular block needs no more memory.
-        for batch in batches:
-            for first, size in zip(*runs(batch["block"].to_numpy())):
-                rows = batch.slice(first, size)
-                if rows["held"][0].is_valid:
-                    held, rows = rows["held"][0].values, rows.slice(1)
-                    nodes, vectors = held.field("node").to_numpy(), as_matrix(held.field("vector"), width)
-                for some in portions(lengths(rows["nodes"]), _PAIRS_AT_ONCE):
-                    yield layout.batch(_score_requests(rows[some], nodes, vectors, keep))
-
-    wanted = reached.groupBy("search").agg(
-        F.max("to_beat").alias("to_beat"), F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes")
-    )
-    by_block = wanted.select("search", "to_beat", F.explode("nodes").alias("node"))
-    by_block = by_block.groupBy("search", "to_beat", block_of("node", graph.n_blocks).alias("block"))
-    requests = by_block.agg(F.collect_list("node").alias("nodes")).join(searches, "search")
-    work = blocks.unionByName(requests.withColumn("vector", F.slice("vector", 1, width)), allowMissingColumns=True)
-    work = work.repartition(graph.n_blocks, "block").sortWithinPartitions("block", F.isnull("held"))
-    return work.mapInArrow(score, layout.spark).withColumn("visited", F.lit(False))
-
-
-def _score_requests(requests: pa.RecordBatch, nodes: np.ndarray, vectors: np.ndarray, keep: int) -> list[np.ndarray]:
-    request, wanted = owners(lengths(requests["nodes"])), requests["nodes"].flatten().to_numpy()
-    queries = as_matrix(requests["vector"], vectors.shape[1])
-    scores = np.einsum("ij,ij->i", queries[request], vectors[np.searchsorted(nodes, wanted)])
-    good = np.flatnonzero(scores >= requests["to_beat"].to_numpy()[request])
-    kept = good[best_positions(request[good], wanted[good], scores[good], keep)]
-    return [requests["search"].to_numpy()[request[kept]], wanted[kept], scores[kept]]
-
-
-def _narrowed(seen: DataFrame, beam_width: int) -> DataFrame:
-    """Each search's beam, with the score ``to_beat`` to enter it and the nodes that are ``due`` for a visit."""
-    # A search has a bounded number of rows, so they can all be brought together by one shuffle.
-    by_node = seen.repartition("search").groupBy("search", "node")
-    distinct = by_node.agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
-    beam = best(distinct, "search", "node", beam_width)
-    whole, waiting = Window.partitionBy("search"), ~F.col("visited")
-    last_score = F.max(F.when(F.col("rank") == beam_width, F.col("score")).otherwise(float("-inf"))).over(whole)
-    unfinished = F.max(waiting & (F.col("rank") <= beam_width // 2)).over(whole)
-    return beam.withColumns({"to_beat": last_score, "unfinished": unfinished, "due": waiting & unfinished})
+    return searches.select("search", nodes.alias("nodes"))
+
+
+@dataclass(frozen=True)
+class _Walk:
+    """The parcels that hops join: each block's ``vectors`` and ``links``, and each group's ``queries``.
+
+    A group's beams are arrays of the search's position, the node, its score and whether it has been visited.
+    """
+
+    blocks: Blocks
+    groups: Blocks
+    width: int
+    beam_width: int
+    vectors: DataFrame
+    links: DataFrame
+    queries: DataFrame
+
+    @classmethod
+    def of(
+        cls, graph: NeighbourGraph, vectors: DataFrame, links: DataFrame, searches: DataFrame, beam: int, save: Save
+    ) -> _Walk:
+        width, n_cores = graph.cells.width, searches.sparkSession.sparkContext.defaultParallelism
+        groups = Blocks.of(searches.count(), min(_GROUP_SEARCHES, ceil(_GROUP_NODES / beam)), n_cores)
+        fitted = searches.withColumn("vector", F.slice("vector", 1, width))
+        queries = save(groups.packed(fitted, "search", partial(_pack_vectors, width)))
+        return cls(graph.blocks, groups, width, beam, vectors, links, queries)
+
+    def leaders(self, entries: DataFrame, n_nodes: int, save: Save) -> DataFrame:
+        """Hop on from each ``search``'s entry ``nodes``, and give a row for each of the best ``n_nodes`` that it finds.
+
+        A beam rests as soon as its better half has been visited.
+        """
+        spark, groups = entries.sparkSession, self.groups
+
+        def unpack(group: int, search: np.ndarray, node: np.ndarray, *_: np.ndarray) -> Columns:
+            leads = positions(runs(search)[1]) < n_nodes
+            return groups.numbers(group, search[leads]).astype(np.int64), node[leads].astype(np.int64)
+
+        with scratch_folder(spark, "beams") as folder:
+            latest = OwnFolder(spark, folder, "hop")
+            beams = written_to(self._entered(entries), f"{latest.path}/beams")
+            while pending(beams):
+                earlier, latest = latest, OwnFolder(spark, folder, "hop")
+                moved = self._hopped(beams.where("pending > 0"))
+                beams = written_to(moved.union(beams.where("pending = 0")), f"{latest.path}/beams")
+                earlier.remove()
+            return save(unpacked(beams, unpack, "search LONG, node LONG"))
+
+    def _entered(self, entries: DataFrame) -> DataFrame:
+        """The beams of the entry points."""
+        blocks, groups, width = self.blocks, self.groups, self.width
+
+        def pack(rows: pa.Table) -> list[np.ndarray]:
+            search = np.repeat(rows["search"].to_numpy() % groups.size, lengths(rows["nodes"]))
+            return [np.bincount(search), pc.list_flatten(rows["nodes"]).to_numpy()]
+
+        def request(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            (queries,), (sizes, nodes) = (parcel.arrays for parcel in parcels)
+            reached = enumerate(nodes[first:end] for first, end in pairwise(bounds_of(sizes)))
+            return _requests(reached, queries.reshape(-1, width), np.full(groups.size, -np.inf), blocks)
+
+        requests = groups.joined(request, self.queries, groups.packed(entries, "search", pack))
+        return self._narrowed([self._scored(requests)], after_hop=False)
+
+    def _hopped(self, beams: DataFrame) -> DataFrame:
+        """The beams after a visit to each node that is due."""
+        blocks, groups, width, beam_width = self.blocks, self.groups, self.width, self.beam_width
+
+        def ask(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            search, node, _, visited = next(parcels).arrays
+            return blocks.addressed(_distinct(node[_due(search, visited, beam_width)]))
+
+        def answer(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            sizes, neighbours = next(parcels).arrays
+            links = as_lists(neighbours, sizes)
+            for sender, (place,), _ in parcels:
+                yield Parcel(sender, [sizes[place], links.take(place).flatten().to_numpy()])
+
+        def request(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            (queries,), moving = next(parcels).arrays, next(parcels, None)
+            if moving is None:
+                return
+            search, node, score, visited = moving.arrays
+            sizes, neighbours = map(np.concatenate, zip(*(parcel.arrays for parcel in parcels)))
+            links, due = as_lists(neighbours, sizes), _due(search, visited, beam_width)
+            visitor, row = search[due], np.unique(node[due], return_inverse=True)[1]
+            reached = (
+                (visitor[first], links.take(row[first : first + size]).flatten().to_numpy())
+                for first, size in zip(*runs(visitor))
+            )
+            to_beat = kth_scores(search, score, groups.size, beam_width)
+            yield from _requests(reached, queries.reshape(-1, width), to_beat, blocks)
+
+        requests = groups.joined(request, self.queries, beams, blocks.joined(answer, self.links, mapped(ask, beams)))
+        return self._narrowed([beams, self._scored(requests)], after_hop=True)
+
+    def _scored(self, requests: DataFrame) -> DataFrame:
+        """Score the nodes that each search has reached, and send back those that could enter its beam."""
+        blocks, width = self.blocks, self.width
+
+        def score(block: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            # A block's own parcel comes first and its requests stream past, so a popular block needs no more memory.
+            vectors = next(parcels).arrays[0].reshape(-1, width).astype(np.float64)
+            for sender, (search, queries, to_beat, sizes, place), _ in parcels:
+                asked = zip(queries.reshape(-1, width).astype(np.float64), pairwise(bounds_of(sizes).tolist()))
+                scores = np.concatenate([vectors.take(place[first:end], 0) @ query for query, (first, end) in asked])
+                good = np.flatnonzero(scores >= np.repeat(to_beat, sizes))
+                yield Parcel(sender, [np.repeat(search, sizes)[good], blocks.numbers(block, place[good]), scores[good]])
+
+        return blocks.joined(score, self.vectors, requests)
+
+    def _narrowed(self, seen: list[DataFrame], after_hop: bool) -> DataFrame:
+        """Each search's best nodes, with those that are due as pending. After a hop, the beams before it come first."""
+        groups, beam_width = self.groups, self.beam_width
+
+        def flagged(parcels: Iterator[Parcel]) -> Iterator[list[np.ndarray]]:
+            if after_hop:
+                search, node, score, visited = next(parcels).arrays
+                yield [search, node, score, visited | _due(search, visited, beam_width)]
+            for parcel in parcels:
+                yield [*parcel.arrays[:3], np.zeros(len(parcel.arrays[0]), bool)]
+
+        def narrow(group: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+            search, _, _, visited = beams = best_distinct(flagged(parcels), groups.size, beam_width)
+            yield Parcel(group, beams, _due(search, visited, beam_width).sum())
+
+        return groups.joined(narrow, *seen)
+
+
+def _pack_vectors(width: int, rows: pa.Table) -> list[np.ndarray]:
+    is_single = pa.types.is_float32(rows["vector"].type.value_type)
+    return [as_matrix(rows["vector"], width, np.float32 if is_single else np.float64)]
+
+
+def _pack_links(dtype: type, rows: pa.Table) -> list[np.ndarray]:
+    return [lengths(rows["neighbours"]), pc.list_flatten(rows["neighbours"]).to_numpy().astype(dtype)]
+
+
+def _due(search: np.ndarray, visited: np.ndarray, beam_width: int) -> np.ndarray:
+    """Which nodes to visit next: all the unvisited ones of each beam that has any in its better half."""
+    in_better_half = positions(runs(search)[1]) < beam_width // 2
+    return ~visited & np.isin(search, search[~visited & in_better_half])
+
+
+def _distinct(nodes: np.ndarray) -> np.ndarray:
+    ordered = np.sort(nodes)
+    return ordered[np.diff(ordered, prepend=ordered[:1] - 1) != 0]
+
+
+def _requests(
+    reached: Iterable[tuple[int, np.ndarray]], queries: np.ndarray, to_beat: np.ndarray, blocks: Blocks
+) -> Iterator[Parcel]:
+    """For each block, the searches that have ``reached`` nodes of it, with the positions of these nodes."""
+    wanted: dict[int, dict[int, np.ndarray]] = {}
+    for search, found in reached:
+        nodes = _distinct(found)
+        block = nodes // blocks.size
+        places, starts = blocks.narrow(nodes - block * blocks.size), runs(block)[0]
+        for number, (first, end) in zip(block[starts].tolist(), pairwise([*starts.tolist(), len(nodes)])):
+            wanted.setdefault(number, {})[search] = places[first:end]
+    for number, places in wanted.items():
+        search, sizes = np.array(list(places), np.uint16), np.array(list(map(len, places.values())))
+        yield Parcel(number, [search, queries[search], to_beat[search], sizes, np.concatenate(list(places.values()))])
 
 
 def _answers(beam: DataFrame, searches: DataFrame, queries: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
@@ -203,6 +325,6 @@ def _answers(beam: DataFrame, searches: DataFrame, queries: DataFrame, graph: Ne
     # Equal vectors tie, so beyond k of them and the query's own row none can be an answer.
     first_members = best(graph.members.distinct().withColumn("score", F.lit(0)), "node", "vec_id", k + 1)
     rows = best(found.join(first_members.select("node", "vec_id"), "node"), "search", "vec_id", k + 1)
-    askers = queries.join(searches, "vector").selectExpr("search", "vec_id AS query_id")
+    askers = join_equal(queries, searches).selectExpr("search", "vec_id AS query_id")
     answers = best(askers.join(rows, "search").where("vec_id != query_id"), "query_id", "vec_id", k)
     return answers.select("query_id", "rank", "vec_id", "score")

@@ -2,40 +2,48 @@
 
 A neighbour of a neighbour is likely to be a neighbour. Starting from the neighbours that share a random cell, each
 iteration joins every node's neighbourhood, in both directions, to the vectors of its members, and offers these members
-to each other. Only neighbourhoods that have changed take part, until few edges do. Nodes are handled in blocks of
-bounded size, so that a vector travels once to a block however many neighbourhoods it has there. Nearness is the inner
-product.
+to each other. Only pairs of which one is new to the neighbourhood take part, until few edges change. Nodes are handled
+in :mod:`~adtally.llm.blocks`, so that a vector travels once to a block however many neighbourhoods it has there, and in
+half precision, which is enough to choose edges by. Nearness is the inner product.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.frames import lookup
-from adtally.llm.arrays import lengths, owners, positions, runs
+from adtally.llm.arrays import as_lists, owners, positions, runs
+from adtally.llm.blocks import SMALL_BATCHES, Blocks, Parcel, mapped, numbered, pending, unpacked
 from adtally.llm.steps import Columns, Layout, lasting, map_portions, workspace
-from adtally.llm.vectors import as_matrix, best, best_positions, block_of, is_finite
+from adtally.llm.vectors import as_matrix, best_distinct, is_finite, join_equal, kth_scores
+from adtally.session import overridden
+from adtally.sources.files import OwnFolder
+from adtally.sources.scratch import scratch_folder, written_to
+
+logger = logging.getLogger(__name__)
 
 _EDGES = "node LONG, neighbour LONG, score DOUBLE"
-_BLOCK_NODES = 4096
-_NEIGHBOURHOODS_AT_ONCE = 64
+
+# A block has at most this many nodes, and their vectors at most this many components.
+_BLOCK_NODES, _BLOCK_COMPONENTS = 16_384, 1 << 20
+_NEIGHBOURHOODS_AT_ONCE, _NEIGHBOURHOODS_PER_PARCEL = 32, 512
 
 
 @dataclass(frozen=True)
 class Descent:
     """How the graph is built.
 
-    A node keeps ``degree`` neighbours, and as many of the nodes that chose it. In an iteration it hears of at most
-    ``offers`` better ones from each block; the others come up again in the next. The first neighbours are from
-    ``partitions`` random divisions of the space into cells of about ``cell_nodes`` nodes. The descent ends once an
-    iteration replaces no more than ``settled_share`` of the edges.
+    A node keeps ``degree`` neighbours, and as many of the nodes that chose it. Its first neighbours are its best
+    ``offers`` in each of ``partitions`` random divisions of the space into cells of about ``cell_nodes`` nodes. The
+    descent ends once an iteration replaces no more than ``settled_share`` of the edges that there is room for.
     """
 
     degree: int = 32
@@ -75,7 +83,7 @@ class Cells:
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """An index whose tables lie in the shared folder. Equal vectors are one node, named after their smallest id."""
+    """An index whose tables lie in the shared folder. Equal vectors are one node, numbered in order of smallest id."""
 
     nodes: DataFrame  # node, vector
     members: DataFrame  # node, vec_id
@@ -83,7 +91,7 @@ class NeighbourGraph:
     entries: DataFrame  # cell, node
     cells: Cells
     n_nodes: int
-    n_blocks: int
+    blocks: Blocks
 
 
 def searchable(vectors: DataFrame) -> DataFrame:
@@ -95,34 +103,88 @@ def searchable(vectors: DataFrame) -> DataFrame:
 def build_graph(vectors: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
     """Index every :func:`searchable` row. Other columns are ignored, and an empty table gives an empty graph."""
     spark, rows = vectors.sparkSession, searchable(vectors)
-    nodes = lasting(rows.groupBy("vector").agg(F.min("vec_id").alias("node")), "graph-nodes")
-    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    cells = Cells(width or 1, max(1, ceil(n_nodes / descent.cell_nodes)), descent.partitions)
-    n_blocks = max(ceil(n_nodes / _BLOCK_NODES), 2 * spark.sparkContext.defaultParallelism)
-    with workspace(spark, "nn-descent") as save:
+    with workspace(spark, "nn-descent") as save, overridden(spark, SMALL_BATCHES):
+        distinct = rows.groupBy("vector").agg(F.min("vec_id").alias("first_id"))
+        nodes = lasting(numbered(distinct, ["first_id", "vector"], "node", save).drop("first_id"), "graph-nodes")
+        n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
+        cells = Cells(width or 1, max(1, ceil(n_nodes / descent.cell_nodes)), descent.partitions)
+        block_nodes = min(_BLOCK_NODES, ceil(_BLOCK_COMPONENTS / cells.width))
+        blocks = Blocks.of(n_nodes, block_nodes, spark.sparkContext.defaultParallelism)
         placed = save(cells.of(nodes))
         entries = lasting(placed.groupBy("cell").agg(F.min("node").alias("node"), F.count("*").alias("size")), "cells")
-        offered = _cellmates(placed, entries, cells.width, descent)
-        edges = save(_keep_best(offered.limit(0), offered, descent))
-        while (edges.agg(F.avg(F.col("is_new").cast("int"))).first()[0] or 0) > descent.settled_share:
-            edges = save(_keep_best(edges, _offers(edges, nodes, cells.width, n_blocks, descent), descent))
-        links = _both_ways(edges, descent).groupBy("node").agg(F.collect_set("neighbour").alias("neighbours"))
-        links = lasting(links, "graph-links")
-    members = rows.join(nodes, "vector").select("node", "vec_id")
-    return NeighbourGraph(nodes, members, links, entries.drop("size"), cells, n_nodes, n_blocks)
+        rounded = save(blocks.packed(nodes, "node", lambda held: _rounded(as_matrix(held["vector"], cells.width))))
+        links = _descended(_cellmates(placed, entries, cells.width, descent), rounded, blocks, descent)
+    members = lasting(join_equal(rows, nodes).select("node", "vec_id"), "graph-members")
+    return NeighbourGraph(nodes, members, links, entries.drop("size"), cells, n_nodes, blocks)
+
+
+def _rounded(vectors: np.ndarray) -> list[np.ndarray]:
+    """Each vector's largest magnitude, and the vector in units of that, which half precision can hold."""
+    scales = np.abs(vectors).max(axis=1)
+    return [scales, (vectors / scales[:, None]).astype(np.float16)]
+
+
+def _descended(cellmates: DataFrame, rounded: DataFrame, blocks: Blocks, descent: Descent) -> DataFrame:
+    """Improve the first edges until they have settled, and return each node's ``neighbours`` in both directions.
+
+    A block's edges are arrays of the node's position, the neighbour, the score and whether the edge is new.
+    """
+
+    def first_edges(rows: pa.Table) -> list[np.ndarray]:
+        node, neighbour, score = (rows[name].to_numpy() for name in ("node", "neighbour", "score"))
+        edges = blocks.narrow(node % blocks.size), neighbour.astype(blocks.dtype), score, np.ones(len(node), bool)
+        return best_distinct([edges], blocks.size, descent.degree)
+
+    def as_links(block: int, centre: np.ndarray, member: np.ndarray, _: np.ndarray) -> Columns:
+        starts, sizes = runs(centre)
+        return blocks.numbers(block, centre[starts]).astype(np.int64), as_lists(member.astype(np.int64), sizes)
 
+    spark, n_edges = rounded.sparkSession, blocks.n_rows * min(descent.degree, blocks.n_rows - 1)
+    with scratch_folder(spark, "edges") as folder:
+        latest, n_new = OwnFolder(spark, folder, "iteration"), n_edges
+        edges = written_to(blocks.packed(cellmates, "node", first_edges), f"{latest.path}/edges")
+        while n_new > descent.settled_share * n_edges:
+            earlier, latest = latest, OwnFolder(spark, folder, "iteration")
+            neighbourhoods = written_to(_both_ways(edges, blocks, descent), f"{earlier.path}/neighbourhoods")
+            offered = _offers(neighbourhoods, edges, rounded, blocks, descent)
+            edges = written_to(_keep_best(edges, offered, blocks, descent), f"{latest.path}/edges")
+            n_new = pending(edges)
+            logger.info("Replaced %d of %d edges", n_new, n_edges)
+            earlier.remove()
+        links = unpacked(_both_ways(edges, blocks, descent), as_links, "node LONG, neighbours ARRAY<LONG>")
+        return lasting(links, "graph-links")
 
-def _keep_best(edges: DataFrame, offered: DataFrame, descent: Descent) -> DataFrame:
-    """Each node's best among its edges and those on offer, with whether an edge ``is_new``."""
-    both = edges.withColumn("is_new", F.lit(False)).union(offered.withColumn("is_new", F.lit(True)))
-    distinct = both.groupBy("node", "neighbour").agg(F.max("score").alias("score"), F.min("is_new").alias("is_new"))
-    return best(distinct, "node", "neighbour", descent.degree).drop("rank")
 
+def _keep_best(edges: DataFrame, offered: DataFrame, blocks: Blocks, descent: Descent) -> DataFrame:
+    """Each node's best among its edges and those on offer. The new ones are pending."""
 
-def _both_ways(edges: DataFrame, descent: Descent) -> DataFrame:
-    """The edges, and the best of those that lead to each node, reversed. So a hub's degree is bounded too."""
-    turned = edges.selectExpr("neighbour AS node", "node AS neighbour", "score", "is_new")
-    return edges.union(best(turned, "node", "neighbour", descent.degree).drop("rank"))
+    def keep(block: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        flagged = ([*each.arrays[:3], np.full(len(each.arrays[0]), at > 0)] for at, each in enumerate(parcels))
+        kept = best_distinct(flagged, blocks.size, descent.degree)
+        yield Parcel(block, kept, kept[3].sum())
+
+    return blocks.joined(keep, edges, offered)
+
+
+def _both_ways(edges: DataFrame, blocks: Blocks, descent: Descent) -> DataFrame:
+    """The edges, and the best of those that lead to each node, reversed. So a hub's degree is bounded too.
+
+    These neighbourhoods are arrays of the centre's position, the member and whether it is new there.
+    """
+
+    def turn(block: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        place, neighbour, *values = next(parcels).arrays
+        return blocks.addressed(neighbour, blocks.numbers(block, place), *values)
+
+    def unite(block: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        own = next(parcels).arrays
+        arriving = chain([[array[:0] for array in own]], (parcel.arrays for parcel in parcels))
+        turned = best_distinct(arriving, blocks.size, descent.degree)
+        centre, member, _, is_new = map(np.concatenate, zip(own, turned))
+        _, firsts = np.unique(centre.astype(np.int64) * blocks.n_rows + member, return_index=True)
+        yield Parcel(block, [centre[firsts], member[firsts], is_new[firsts]])
+
+    return blocks.joined(unite, edges, mapped(turn, edges))
 
 
 def _cellmates(placed: DataFrame, cells: DataFrame, width: int, descent: Descent) -> DataFrame:
@@ -144,55 +206,65 @@ def _cellmates(placed: DataFrame, cells: DataFrame, width: int, descent: Descent
     return split.groupBy("cell", "part").applyInArrow(compare, layout.spark)
 
 
-def _offers(edges: DataFrame, nodes: DataFrame, width: int, n_blocks: int, descent: Descent) -> DataFrame:
+def _offers(
+    neighbourhoods: DataFrame, edges: DataFrame, rounded: DataFrame, blocks: Blocks, descent: Descent
+) -> DataFrame:
     """The neighbours of neighbours that are better than a node's worst neighbour."""
-    layout = Layout(_EDGES)
 
-    def introduce(members: pa.Table) -> pa.Table:
-        return layout.table(_local_join(members.sort_by("node"), width, descent.offers))
-
-    worst = F.when(F.count("*") >= descent.degree, F.min("score")).otherwise(float("-inf"))
-    standing = edges.groupBy("node").agg(worst.alias("worst"), F.collect_list("neighbour").alias("known"))
-    memberships = (
-        _both_ways(edges, descent)
-        .groupBy("node")
-        .agg(F.collect_set("neighbour").alias("members"), F.max("is_new").alias("has_changed"))
-        .where("has_changed")
-        .select("node", F.explode("members").alias("member"))
-        .groupBy("member", block_of("node", n_blocks).alias("block"))
-        .agg(F.collect_set("node").alias("centres"))
-        .withColumnRenamed("member", "node")
-    )
-    members = lookup(memberships, nodes.join(standing, "node"), ["node"], "inner")
-    return members.repartition(n_blocks, "block").groupBy("block").applyInArrow(introduce, layout.spark)
-
-
-def _local_join(members: pa.Table, width: int, offers: int) -> Columns:
-    """Compare the members of each neighbourhood of a block, and keep each member's best new finds."""
-    nodes, worst = members["node"].to_numpy(), np.append(members["worst"].to_numpy(), np.inf)
-    n, centres = len(nodes), pc.list_flatten(members["centres"]).to_numpy()
-    vectors = np.vstack([as_matrix(members["vector"], width), np.full(width, np.nan)])
-    order = np.argsort(centres, kind="stable")
-    _, sizes = runs(centres[order])
-    neighbourhoods = np.full((len(sizes), sizes.max()), n)
-    neighbourhoods[owners(sizes), positions(sizes)] = owners(lengths(members["centres"]))[order]
-
-    # A pair is the positions of its two nodes in one number. Each node also counts as known to itself.
-    known = pc.list_flatten(members["known"]).to_numpy()
-    at = np.searchsorted(nodes, known)
-    known = (owners(lengths(members["known"])) * n + at)[nodes.take(at, mode="clip") == known]
-    known = np.sort(np.append(known, np.arange(n) * (n + 1)))
-    pairs, scores = [], []
-    for first in range(0, len(neighbourhoods), _NEIGHBOURHOODS_AT_ONCE):
-        some = neighbourhoods[first : first + _NEIGHBOURHOODS_AT_ONCE]
-        gathered = vectors[some]
-        products = gathered @ gathered.transpose(0, 2, 1)
-        centre, row, column = np.nonzero(products > worst[some][:, :, None])
-        found, firsts = np.unique(some[centre, row] * n + some[centre, column], return_index=True)
-        new = known.take(np.searchsorted(known, found), mode="clip") != found
-        pairs.append(found[new])
-        scores.append(products[centre, row, column][firsts[new]])
-    pairs, firsts = np.unique(np.concatenate(pairs), return_index=True)
-    (rows, columns), scores = np.divmod(pairs, n), np.concatenate(scores)[firsts]
-    kept = best_positions(rows, columns, scores, offers)
-    return nodes[rows[kept]], nodes[columns[kept]], scores[kept]
+    def ask(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        members = np.sort(_changed(*next(parcels).arrays)[1])
+        return blocks.addressed(members[runs(members)[0]])
+
+    def answer(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        scales, units = next(parcels).arrays
+        units, worst = units.reshape(len(scales), -1), np.full(blocks.size, -np.inf)
+        for sender, (place, *edge), _ in parcels:
+            if edge:
+                worst = kth_scores(place, edge[1], blocks.size, descent.degree)
+            else:
+                yield Parcel(sender, [worst[place], scales[place], units[place]])
+
+    def introduce(_: int, parcels: Iterator[Parcel]) -> Iterator[Parcel]:
+        sizes, member, is_new = _changed(*next(parcels).arrays)
+        if len(member):
+            nodes, member = np.unique(member, return_inverse=True)
+            answers = list(map(np.concatenate, zip(*(parcel.arrays for parcel in parcels))))
+            for row, column, score in _local_join(sizes, member, is_new, *answers, descent.degree):
+                yield from blocks.addressed(nodes[row], nodes[column], score)
+
+    return blocks.joined(introduce, neighbourhoods, blocks.joined(answer, rounded, edges, mapped(ask, neighbourhoods)))
+
+
+def _changed(centre: np.ndarray, member: np.ndarray, is_new: np.ndarray) -> list[np.ndarray]:
+    """The sizes of the neighbourhoods that have a new member, their members, and which of these are new."""
+    has_changed = np.isin(centre, centre[is_new])
+    return [runs(centre[has_changed])[1], member[has_changed], is_new[has_changed]]
+
+
+def _local_join(
+    sizes: np.ndarray,
+    member: np.ndarray,
+    is_new: np.ndarray,
+    worst: np.ndarray,
+    scales: np.ndarray,
+    units: np.ndarray,
+    degree: int,
+) -> Iterator[list[np.ndarray]]:
+    """Compare the members of each neighbourhood of a block, and give each member's best finds a stretch at a time."""
+    units, cells = units.reshape(len(scales), -1), (owners(sizes), positions(sizes))
+    # A pair counts if these add up to 3 or more: 0 is no member, 1 an old and 2 a new one.
+    members, novelty = np.zeros((len(sizes), sizes.max()), np.int32), np.zeros((len(sizes), sizes.max()), np.int8)
+    members[cells], novelty[cells] = member, 1 + is_new
+    others = ~np.eye(sizes.max(), dtype=bool)
+
+    def finds(first: int) -> list[np.ndarray]:
+        some, novel = (matrix[first : first + _NEIGHBOURHOODS_AT_ONCE] for matrix in (members, novelty))
+        gathered, scale = units.take(some, axis=0).astype(np.float32), scales[some]
+        products = gathered @ gathered.transpose(0, 2, 1) * (scale[:, :, None] * scale[:, None, :])
+        good = (products > worst[some][:, :, None]) & (novel[:, :, None] + novel[:, None, :] > 2) & others
+        centre, row, column = np.unravel_index(np.flatnonzero(good), good.shape)
+        return [some[centre, row], some[centre, column], products[centre, row, column]]
+
+    for start in range(0, len(sizes), _NEIGHBOURHOODS_PER_PARCEL):
+        firsts = range(start, min(start + _NEIGHBOURHOODS_PER_PARCEL, len(sizes)), _NEIGHBOURHOODS_AT_ONCE)
+        yield best_distinct(map(finds, firsts), len(scales), degree)

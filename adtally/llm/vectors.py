@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 
 from adtally.llm.arrays import lengths, positions, runs
 
+_ROWS_AT_ONCE = 1 << 18
+
 
 def is_finite(vector: Column) -> Column:
     """Whether a vector is there and has only finite components."""
@@ -23,6 +27,13 @@ def inner_product(first: Column, second: Column) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
+def join_equal(rows: DataFrame, others: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``vector``. A hash leads the key, because arrays are slow to sort by."""
+    digest = F.xxhash64(F.col("vector").cast("array<double>"))
+    rows, others = (side.withColumn("digest", digest) for side in (rows, others))
+    return rows.join(others, ["digest", "vector"], how).drop("digest")
+
+
 def block_of(column: str, n_blocks: int | Column) -> Column:
     """Deal ids out evenly to blocks, whatever pattern the ids have."""
     return F.pmod(F.xxhash64(column), F.lit(n_blocks))
@@ -48,3 +59,34 @@ def best_positions(groups: np.ndarray, items: np.ndarray, scores: np.ndarray, k:
     """What :func:`best` would keep of three arrays, as positions in order of group and rank."""
     order = np.lexsort((items, -scores, groups))
     return order[positions(runs(groups[order])[1]) < k]
+
+
+def best_distinct(parts: Iterable[Sequence[np.ndarray]], n_groups: int, k: int) -> list[np.ndarray]:
+    """Each group's ``k`` best distinct items in order of group and rank. Of equal items the first one counts.
+
+    A part is arrays of groups below ``n_groups``, items, scores and any further values. Parts are merged as they come.
+    """
+    held, n_waiting, to_beat = [], 0, np.full(n_groups, -np.inf)
+    for part in parts:
+        good = ~(part[2] < to_beat[part[0]])
+        held.append([array[good] for array in part])
+        n_waiting += np.count_nonzero(good)
+        if n_waiting > max(_ROWS_AT_ONCE, 2 * n_groups * k):
+            held, n_waiting = [merged := _merged(held, k)], 0
+            to_beat = kth_scores(merged[0], merged[2], n_groups, k)
+    return _merged(held, k)
+
+
+def kth_scores(groups: np.ndarray, scores: np.ndarray, n_groups: int, k: int) -> np.ndarray:
+    """Each group's ``k``-th score, or minus infinity if it has fewer, from arrays in order of group and rank."""
+    kth, last = np.full(n_groups, -np.inf), positions(runs(groups)[1]) == k - 1
+    kth[groups[last]] = scores[last]
+    return kth
+
+
+def _merged(parts: Sequence[Sequence[np.ndarray]], k: int) -> list[np.ndarray]:
+    groups, items, scores, *_ = columns = [np.concatenate(arrays) for arrays in zip(*parts)]
+    _, firsts = np.unique(groups.astype(np.int64) * (int(items.max(initial=0)) + 1) + items, return_index=True)
+    order = firsts[np.lexsort((-scores[firsts], groups[firsts]))]
+    kept = order[positions(runs(groups[order])[1]) < k]
+    return [column[kept] for column in columns]

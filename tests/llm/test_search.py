@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 from math import inf, nan
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from adtally.llm import graph_search
 from adtally.llm.exact_search import NormBands, VerticalBlock, exact_top_k, quantized
@@ -182,3 +184,25 @@ def test_graph_search_of_odd_vectors(spark):
 def test_a_graph_without_links_finds_nothing(spark, rows):
     vectors = table(spark, VECTORS, rows)
     assert nearest_neighbours(build_graph(vectors), vectors).collect() == []
+
+
+def test_edges_and_beams_are_never_stored_one_to_a_row_and_all_queries_are_searched_once(spark):
+    rows = list(enumerate(np.random.default_rng(6).normal(size=(600, 24)).astype(np.float32).tolist()))
+    vectors, write, enter = table(spark, VECTORS, rows), DataFrameWriter.parquet, graph_search._entry_points
+    n_stored, n_searched = [], []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        n_stored.append(pq.read_table(path, columns=[]).num_rows)
+
+    def count_and_enter(graph, searches):
+        n_searched.append(searches.count())
+        return enter(graph, searches)
+
+    with patch.object(DataFrameWriter, "parquet", write_and_count):
+        graph = build_graph(vectors, Descent(degree=12, partitions=2))
+        with patch.object(graph_search, "_entry_points", count_and_enter):
+            found = rows_of(nearest_neighbours(graph, vectors, 2, 32, RecallTarget(n_queries=20)))
+    assert max(n_stored) <= 6 * len(rows)
+    assert set(n_searched[:-1]) == {20} and n_searched[-1] == len(rows)
+    assert recall(found, top_k_by_all_pairs(rows, rows, 2)) > 0.95
